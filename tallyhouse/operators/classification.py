@@ -43,7 +43,7 @@ def fit_classifier(
         array_to_vector(F.expr(f"array({', '.join(_centred(means))})")).alias("features"),
         is_positive.cast("double").alias("label"),
     )
-    model = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4).fit(training)
+    model = LogisticRegression(family="binomial", regParam=penalty, tol=1e-3).fit(training)
     return Classifier(means, model.coefficients.toArray().tolist(), model.intercept)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import column, columns
 from tallyhouse.operators.joins import attach, join_on
 from tallyhouse.operators.ranking import running_total
-from tallyhouse.operators.snapshots import checkpoint, snapshot
+from tallyhouse.operators.snapshots import Snapshot, snapshot
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -54,8 +54,8 @@ def box_plots(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5)
     The fences lie ``reach`` times the height of the box away from it. Whiskers end at the furthest
     values on or inside the fences, and values beyond the fences are outliers.
     """
-    counts = checkpoint(_value_counts(df, value, by).where("_value IS NOT NULL"))
-    placed = attach(counts, _fences(counts, by, reach), by, "inner")
+    counts = _value_counts(df, value, by)
+    placed = attach(counts.rows, _fences(counts, by, reach), by, "inner")
     return placed.groupBy(*columns(by), "count", *QUARTILES).agg(
         F.expr("min(_value) FILTER (WHERE _value >= fence_low) AS whisker_low"),
         F.expr("max(_value) FILTER (WHERE _value <= fence_high) AS whisker_high"),
@@ -80,7 +80,7 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 30) -> D
     A bin includes its start, and the last one also its end. A group without spread has one bin.
     For 32-bit whole numbers the arithmetic is exact, also for a value on an edge.
     """
-    counts = checkpoint(_value_counts(df, value, by).where("_value IS NOT NULL"))
+    counts = _value_counts(df, value, by).rows.where("_count > 0")
     ranges = snapshot(
         counts.groupBy(columns(by)).agg(
             F.expr("double(min(_value)) AS _low"),
@@ -105,13 +105,13 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 30) -> D
     )
 
 
-def _value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def _value_counts(df: DataFrame, value: str, by: Sequence[str]) -> Snapshot:
     values = df.select(*columns(by), column(value).alias("_value"))
-    return values.groupBy(*columns(by), "_value").agg(F.count("_value").alias("_count"))
+    return snapshot(values.groupBy(*columns(by), "_value").agg(F.count("_value").alias("_count")))
 
 
 def _describe_counts(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+    counts: Snapshot, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     ranked = running_total(counts, "_count", ["_value"], by)
     return ranked.groupBy(columns(by)).agg(
@@ -134,7 +134,8 @@ def _quantile(share: float) -> Column:
 
 def _fences(counts: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     margin = (F.col("q3") - F.col("q1")) * reach
-    return _describe_counts(counts, by, QUARTILES).select(
+    quartiles = _describe_counts(counts, by, QUARTILES).where("count > 0")
+    return quartiles.select(
         *columns(by),
         "count",
         *QUARTILES,

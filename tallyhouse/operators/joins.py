@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import columns, quote
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.snapshots import Snapshot, snapshot
+from tallyhouse.session import shuffle_partitions
 
 # A key with more than this share of the rows is spread over many tasks.
 HOT_KEY_SHARE = 0.005
@@ -56,7 +57,7 @@ def _salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: s
     The salt is the row's input partition. Unlike a hash of the row it separates identical rows,
     and unlike a random number it comes out the same when a lost task runs again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     is_hot = _hot_key_test(rows, keys)
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import columns
-from tallyhouse.operators import ranking
 from tallyhouse.operators.joins import attach, join_on
-from tallyhouse.operators.snapshots import checkpoint, snapshot
+from tallyhouse.operators.ranking import running_total
+from tallyhouse.operators.snapshots import Snapshot, snapshot
 from tallyhouse.operators.summaries import finite_pairs
 from tallyhouse.operators.trends import (
     BAND_COLUMNS,
@@ -22,6 +22,7 @@ from tallyhouse.operators.trends import (
     along_grid,
     with_band,
 )
+from tallyhouse.session import rows_per_block, shuffle_partitions
 
 # A quadratic is only fitted where three different x weigh more than this.
 LEAST_WEIGHT = 1e-6
@@ -70,7 +71,7 @@ def loess_band(
     curve = snapshot(_local_fits(sites, by, span, points).withColumns(following))
 
     place = f"(x - min_x) / (max_x - min_x) * {points - 1}"
-    placed = sites.selectExpr(
+    placed = sites.rows.selectExpr(
         *columns(by),
         "n",
         "sum_y",
@@ -85,19 +86,20 @@ def loess_band(
     return with_band(banded, "degrees", confidence).select(*columns(by), *BAND_COLUMNS)
 
 
-def _sites(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct x, beside the group's range, spread over all cores."""
+def _sites(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Snapshot:
+    """One row per group and distinct x, beside the group's range."""
     merged = (
         finite_pairs(df, x, y, by)
         .groupBy(*columns(by), "x")
         .agg(*map(F.expr, ["count(*) AS n", "sum(y) AS sum_y", "var_pop(y) * count(*) AS scatter"]))
     )
-    sites = checkpoint(merged)
-    ranges = sites.groupBy(columns(by)).agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
-    return attach(sites, ranges.where("min_x < max_x"), by, "inner")
+    # A site is few bytes but much work, so Spark must not merge these partitions.
+    sites = snapshot(merged.repartition(shuffle_partitions(df.sparkSession), *columns(by), "x"))
+    ranges = sites.rows.groupBy(columns(by)).agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
+    return sites.projected(attach(sites.rows, ranges.where("min_x < max_x"), by, "inner"))
 
 
-def _neighbourhoods(sites: DataFrame, by: Sequence[str], span: float) -> DataFrame:
+def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFrame:
     """From each x as ``left_x``, the shortest stretch up to ``right_x`` that holds enough points.
 
     ``right_x`` is the x at a given rank. Questions and answers meet in blocks of ranks, where
@@ -105,8 +107,8 @@ def _neighbourhoods(sites: DataFrame, by: Sequence[str], span: float) -> DataFra
     """
     if not 0 < span <= 1:
         raise ValueError(f"The span is a share of the points, unlike {span}")
-    block = ranking.ROWS_PER_BLOCK
-    ranked = ranking.running_total(sites, "n", ["x"], by).selectExpr(
+    block = rows_per_block(sites.rows.sparkSession)
+    ranked = running_total(sites, "n", ["x"], by).selectExpr(
         *columns(by),
         "min_x",
         "max_x",
@@ -141,7 +143,7 @@ def _neighbourhoods(sites: DataFrame, by: Sequence[str], span: float) -> DataFra
     )
 
 
-def _bandwidths(sites: DataFrame, by: Sequence[str], span: float, points: int) -> DataFrame:
+def _bandwidths(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
     """The nearest points of a grid point form the neighbourhood whose far end is closest."""
     reach = "greatest(abs(left_x - grid_x), abs(right_x - grid_x))"
     return (
@@ -154,13 +156,13 @@ def _bandwidths(sites: DataFrame, by: Sequence[str], span: float, points: int) -
     )
 
 
-def _local_fits(sites: DataFrame, by: Sequence[str], span: float, points: int) -> DataFrame:
+def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
     """Solve each grid point's normal equations, in an x centred on its neighbourhood.
 
     Besides ``fitted`` this gives ``leverage``, the weight in the fit of a reading at the grid
     point, and ``gain``, the sum of all squared weights.
     """
-    weighted = attach(sites, _bandwidths(sites, by, span, points), by, "inner").selectExpr(
+    weighted = attach(sites.rows, _bandwidths(sites, by, span, points), by, "inner").selectExpr(
         "*",
         "coalesce(try_divide(abs(x - grid_x), bandwidth), 1) AS d",
         "greatest(1 - d * d * d, 0) AS taper",

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike, column, columns
+from tallyhouse.operators.rows import keep_complete
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
-
-ROWS_PER_BLOCK = 1_000_000
+from tallyhouse.session import rows_per_block
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -42,58 +42,27 @@ def numbered_snapshot(
 
 def renumber_within(df: DataFrame, position: str, by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, in the order of a position that ``number_rows`` gave."""
-    block = F.floor(column(position) / ROWS_PER_BLOCK)
-    numbered = running_total(df, F.lit(1), [position], by, block=block)
-    return numbered.withColumnRenamed("running_total", name).drop("group_total")
+    blocks = df.withColumn("_block", F.floor(column(position) / rows_per_block(df.sparkSession)))
+    numbered = _total_by_blocks(blocks, F.lit(1), [position], by)
+    return numbered.select(*columns(df.columns), F.col("running_total").alias(name))
 
 
 def running_total(
-    df: DataFrame,
-    amount: ColumnLike,
-    order: Sequence[ColumnLike],
-    by: Sequence[str] = (),
-    *,
-    block: Column | None = None,
+    rows: Snapshot, amount: ColumnLike, order: Sequence[ColumnLike], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the ``running_total`` of an amount along an order without ties, and its ``group_total``.
 
-    ``block`` cuts groups into pieces and must never decrease along the order. By default the
-    pieces are range partitions, which Spark balances whatever the distribution of the rows.
+    If every group fits into one block, a window does it. Otherwise the blocks are range
+    partitions, which Spark balances whatever the distribution of the rows.
     """
-    if block is None:
-        ranges = df.repartitionByRange(*columns([*by, *order]))
-        # Range bounds come from a sample, so the pieces are fixed before they are read twice.
-        rows = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
-    else:
-        rows = df.withColumn("_block", block)
-    rows = rows.withColumns({"_amount": column(amount), "_is_row": F.lit(True)})
-
-    # Each block is opened by one extra row that brings the earlier blocks' total forward.
-    blocks = Window.partitionBy(columns(by)).orderBy("_block")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    brought_forward = (
-        rows.groupBy(*columns(by), "_block")
-        .agg(F.sum("_amount").alias("_sum"))
-        .select(
-            *columns(by),
-            "_block",
-            F.sum("_sum").over(earlier).alias("_amount"),
-            F.sum("_sum").over(every).alias("_total"),
-            F.lit(False).alias("_is_row"),
-        )
-    )
-    so_far = (
-        Window.partitionBy(*columns(by), "_block")
-        .orderBy("_is_row", *columns(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {
-        "running_total": F.sum("_amount").over(so_far),
-        "group_total": F.first("_total").over(so_far),
-    }
-    opened = rows.unionByName(brought_forward, allowMissingColumns=True)
-    return opened.withColumns(totals).where("_is_row").select(*columns(df.columns), *totals)
+    df = rows.rows
+    if _groups_fit_blocks(rows, by):
+        return _total_by_window(df, column(amount), order, by)
+    ranges = df.repartitionByRange(*columns([*by, *order]))
+    # Range bounds come from a sample, so the blocks are fixed before they are read twice.
+    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
+    totals = _total_by_blocks(blocks, column(amount), order, by)
+    return totals.select(*columns(df.columns), "running_total", "group_total")
 
 
 def top_distinct_rows(
@@ -104,9 +73,57 @@ def top_distinct_rows(
     No such row lies below the ``count``-th greatest distinct value. Finding that value reads one
     column, and spares the shuffle that removing repeats from the whole table would take.
     """
-    rows = df.where(column(value).isNotNull())
-    greatest_values = rows.select(column(value)).distinct().orderBy(column(value).desc())
+    greatest_values = df.select(column(value)).distinct().orderBy(column(value).desc())
     floor = greatest_values.limit(count).agg(F.min(column(value))).scalar()
     order = [column(value).desc(), *columns(ties)]
-    top = rows.where(column(value) >= floor).distinct().orderBy(order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(order)).alias(name), "*")
+    contenders = keep_complete(df, [value]).where(column(value) >= floor)
+    top = contenders.distinct().orderBy(order).limit(count)
+    return numbered_snapshot(top, order, name, "int").rows.select(columns([name, *df.columns]))
+
+
+def _groups_fit_blocks(rows: Snapshot, by: Sequence[str]) -> bool:
+    limit = rows_per_block(rows.rows.sparkSession)
+    if rows.row_count <= limit:
+        return True
+    sizes = rows.rows.groupBy(columns(by)).agg(F.count("*").alias("_size"))
+    return sizes.agg(F.max("_size")).first()[0] <= limit
+
+
+def _total_by_window(
+    df: DataFrame, amount: Column, order: Sequence[ColumnLike], by: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(columns(by)).orderBy(columns(order))
+    ends = {"running_total": Window.currentRow, "group_total": Window.unboundedFollowing}
+    return df.withColumns(
+        {
+            name: F.sum(amount).over(group.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in ends.items()
+        }
+    )
+
+
+def _total_by_blocks(
+    blocks: DataFrame, amount: Column, order: Sequence[ColumnLike], by: Sequence[str]
+) -> DataFrame:
+    """Open each ``_block`` with one extra row that brings the earlier blocks' total forward."""
+    rows = blocks.withColumns({"_amount": amount, "_is_row": F.lit(True)})
+    sums = rows.groupBy(*columns(by), "_block").agg(F.sum("_amount").alias("_sum"))
+    group = Window.partitionBy(columns(by)).orderBy("_block")
+    brought_forward = _total_by_window(sums, F.col("_sum"), ["_block"], by).select(
+        *columns(by),
+        "_block",
+        F.lag("running_total").over(group).alias("_amount"),
+        F.col("group_total").alias("_total"),
+        F.lit(False).alias("_is_row"),
+    )
+    so_far = (
+        Window.partitionBy(*columns(by), "_block")
+        .orderBy("_is_row", *columns(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {
+        "running_total": F.sum("_amount").over(so_far),
+        "group_total": F.first("_total").over(so_far),
+    }
+    opened = rows.unionByName(brought_forward, allowMissingColumns=True)
+    return opened.withColumns(totals).where("_is_row")

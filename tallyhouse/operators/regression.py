@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
+from tallyhouse.operators.rows import keep_complete
 
 # Features count as collinear if their correlation matrix has an eigenvalue below this.
 COLLINEAR_BELOW = 1e-12
@@ -43,9 +44,10 @@ class LinearModel:
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit the label on an intercept and the features, over the rows that lack none of them."""
-    count, means, varies, covariance = _covariances(df, [*features, label])
-    if varies[:-1].all():
-        scale = np.sqrt(np.diag(covariance)[:-1])
+    count, means, covariance = _covariances(df, [*features, label])
+    variances = np.diag(covariance)[:-1]
+    if (variances > 0).all():
+        scale = np.sqrt(variances)
         correlation = covariance[:-1, :-1] / np.outer(scale, scale)
         if np.linalg.eigvalsh(correlation)[0] > COLLINEAR_BELOW:
             weights = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
@@ -67,19 +69,25 @@ def regression_metrics(
     )
 
 
-def _covariances(
-    df: DataFrame, names: Sequence[str]
-) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The row count, and for the columns their means, whether they vary, and their covariances."""
-    variables = [f"v{position}" for position in range(len(names))]
-    complete = df.select([column(name).cast("double") for name in names]).toDF(*variables).dropna()
-    upper = np.triu_indices(len(names))
-    summary = complete.selectExpr(
-        "count(*) AS n",
-        f"array({', '.join(f'avg({v})' for v in variables)}) AS means",
-        f"array({', '.join(f'min({v}) < max({v})' for v in variables)}) AS varies",
-        f"array({', '.join(f'covar_pop(v{i}, v{j})' for i, j in zip(*upper))}) AS covariances",
-    ).first()
-    covariance = np.empty((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = np.array(summary.covariances, float)
-    return summary.n, np.array(summary.means, float), np.array(summary.varies, bool), covariance
+def _covariances(df: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of complete rows, and the means and covariances of the columns over them.
+
+    Values are summed as distances from one of the rows. That keeps a large offset, such as that
+    of a year, from swamping the sums, and gives a constant column a variance of exactly 0.
+    """
+    size = len(names)
+    variables = [f"v{position}" for position in range(size)]
+    values = df.select([column(name).cast("double") for name in names]).toDF(*variables)
+    complete = keep_complete(values, variables)
+    origin = complete.first()
+    if origin is None:
+        return 0, np.zeros(size), np.zeros((size, size))
+
+    shifted = complete.select([(F.col(name) - origin[name]).alias(name) for name in variables])
+    upper = np.triu_indices(size)
+    terms = [*variables, *(f"v{i} * v{j}" for i, j in zip(*upper))]
+    count, *sums = shifted.selectExpr("count(*)", *(f"sum({term})" for term in terms)).first()
+    offsets, products = np.split(np.array(sums) / count, [size])
+    second_moments = np.empty((size, size))
+    second_moments[upper] = second_moments.T[upper] = products
+    return count, np.array(origin) + offsets, second_moments - np.outer(offsets, offsets)

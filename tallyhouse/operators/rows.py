@@ -25,6 +25,18 @@ def remove_value(df: DataFrame, name: str, value: Any) -> DataFrame:
     return df.where(~column(name).eqNullSafe(_like_column(df, name, value)))
 
 
+def keep_complete(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep the rows in which none of these computed columns is null, computing them only once.
+
+    Spark pushes a plain filter below the projection that computes its columns, and then computes
+    them on both sides of it. It pushes none below a generator.
+    """
+    others = [name for name in df.columns if name not in names]
+    computed = df.select(*columns(others), F.stack(F.lit(1), *columns(names)).alias(*names))
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in columns(names))
+    return computed.where(is_complete).selectExpr(columns(df.columns))
+
+
 def append(*tables: DataFrame, distinct: bool = False) -> DataFrame:
     """Put tables with the same column names under each other, with or without repeated rows."""
     rows = reduce(lambda upper, lower: upper.unionByName(lower), tables)

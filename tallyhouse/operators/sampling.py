@@ -62,9 +62,14 @@ def sample_per_group(
 
 
 def is_held_out(key: str, test_share: float, seed: int) -> Column:
-    """Hold out about ``test_share`` of the keys. A key keeps its side however the table grows."""
+    """Hold out about ``test_share`` of the keys. A key keeps its side however the table grows.
+
+    The first eight hex digits of the MD5 of ``<seed>:<key>`` decide, so any tool can repeat it.
+    """
+    if not 0 <= test_share < 1:
+        raise ValueError(f"The test share must lie from 0 to below 1, unlike {test_share}")
     digest = F.md5(F.concat_ws("", F.lit(f"{seed}:"), column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") < test_share * 2**32
+    return digest < f"{math.ceil(test_share * 2**32):08x}"
 
 
 def exact_split(df: DataFrame, key: str, test_share: float, seed: int) -> DataFrame:

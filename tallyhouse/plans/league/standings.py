@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import day_first_date
 from tallyhouse.operators.columns import insert, pick
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rows import append
 from tallyhouse.operators.snapshots import checkpoint
 from tallyhouse.plans.league.results import (
@@ -108,25 +108,27 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
 
     season = Window.partitionBy(team).orderBy("as_of_date")
     figures = ["played", "gd", "points"]
-    stretches = (
-        join_on(daily, calendars, COMPETITION)
-        .withColumn("day", F.expr("int(array_position(days, as_of_date))"))
-        .select(
-            *team,
-            "days",
-            F.col("as_of_date").alias("since"),
-            F.when(F.row_number().over(season) > 1, F.col("day")).otherwise(1).alias("first_day"),
-            F.coalesce(F.lead("day").over(season), F.size("days") + 1).alias("next_day"),
-            *(F.sum(name).over(season).alias(name) for name in figures),
-        )
+    stretches = daily.select(
+        *team,
+        F.col("as_of_date").alias("since"),
+        F.lead("as_of_date").over(season).alias("until"),
+        F.lag("as_of_date").over(season).isNull().alias("is_opener"),
+        *(F.sum(name).over(season).alias(name) for name in figures),
     )
-    lines = stretches.selectExpr(
-        "*", "explode(slice(days, first_day, next_day - first_day)) AS as_of_date"
-    ).selectExpr(
-        *COMPETITION,
-        "as_of_date",
-        "team",
-        *(f"if(as_of_date < since, 0, {name}) AS {name}" for name in figures),
+    lines = (
+        attach(stretches, calendars, COMPETITION)
+        .selectExpr(
+            "*",
+            "int(if(is_opener, 1, array_position(days, since))) AS first_day",
+            "int(coalesce(array_position(days, until), size(days) + 1)) AS next_day",
+        )
+        .selectExpr("*", "explode(slice(days, first_day, next_day - first_day)) AS as_of_date")
+        .selectExpr(
+            *COMPETITION,
+            "as_of_date",
+            "team",
+            *(f"if(as_of_date < since, 0, {name}) AS {name}" for name in figures),
+        )
     )
     ranked = lines.withColumn("position", _position([*COMPETITION, "as_of_date"]))
     return ranked.withColumn("places_gained", F.lag("position").over(season) - F.col("position"))

@@ -52,15 +52,14 @@ def refresh_monthly_summary(
     if not pending and table.exists():
         return []
 
-    sales = typed_sales(raw_sales).select(_COUNTED_FIELDS)
+    movements = _movements(raw_sales, lines, pending, from_scratch=not settled)
+    kept = []
     if settled:
         kept = [table.read().where(F.col("file_month") <= settled[-1])]
         opening = kept[0].where(F.col("file_month") == settled[-1]).drop("file_month")
-    else:
-        kept = []
-        opening = sales.distinct().groupBy(SUMMARY_KEYS).agg(*_figures("1"))
+        movements = append(movements, opening.withColumn("step", F.lit(1)))
 
-    summaries = _summaries(opening, _movements(sales, lines, pending), pending)
+    summaries = _accumulate(movements, pending)
     ledger = {month.isoformat(): line_count for month, line_count in delivered.items()}
     table.overwrite(append(summaries, *kept), note={"applied_months": ledger})
     log.info("Applied %d months to %s", len(pending), table.path)
@@ -74,34 +73,46 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read().drop("priced_count")
 
 
-def _movements(sales: DataFrame, lines: DataFrame, pending: Sequence[date]) -> DataFrame:
-    """Net changes per group and ``step``. Pending months are steps 1 and up, settled ones 0."""
+def _movements(
+    raw_sales: DataFrame, lines: DataFrame, pending: Sequence[date], from_scratch: bool
+) -> DataFrame:
+    """Net changes per group and ``step``. Pending months are steps 1 and up, settled ones 0.
+
+    Every version of a sale enters at its own step and leaves at the next version's. The sales of
+    the complete file enter at step 1 if the summary is built ``from_scratch``.
+    """
     step = F.array_position(_calendar(pending), F.col("file_month")).cast("int").alias("step")
     changes = typed_sales(sale_changes(lines)).select(
         *_COUNTED_FIELDS, *LINE_ORDER, "is_deleted", step
     )
-    monthly = checkpoint(latest_rows(changes, [*SALE_KEY, "step"], LINE_ORDER).drop(*LINE_ORDER))
-    touched = attach(sales, monthly.where("step > 0").select(SALE_KEY).distinct(), SALE_KEY, "inner")
-    originals = touched.distinct().selectExpr("*", "false AS is_deleted", "-1 AS step")
-
-    next_step = F.lead("step").over(Window.partitionBy(SALE_KEY).orderBy("step"))
+    history = Window.partitionBy(SALE_KEY).orderBy("step")
+    versions = checkpoint(
+        latest_rows(changes, [*SALE_KEY, "step"], LINE_ORDER).withColumns(
+            {"next_step": F.lead("step").over(history), "last_step": F.lag("step").over(history)}
+        )
+    )
+    first_changes = versions.where("last_step IS NULL").selectExpr(*SALE_KEY, "step AS next_step")
+    sales = typed_sales(raw_sales).select(_COUNTED_FIELDS)
+    originals = attach(sales, first_changes, SALE_KEY, "left" if from_scratch else "inner")
+    originals = originals.distinct().withColumn("step", F.lit(1 if from_scratch else 0))
     return (
-        append(monthly, originals)
-        .withColumn("next_step", next_step)
-        .where("NOT is_deleted")
+        append(originals, versions.where("NOT is_deleted").select(originals.columns))
         .selectExpr(*SUMMARY_KEYS, "price", "stack(2, step, 1, next_step, -1) AS (step, sign)")
         .where("step > 0")
         .groupBy("step", *SUMMARY_KEYS)
-        .agg(*_figures("sign"))
+        .agg(
+            F.expr("sum(sign) AS sale_count"),
+            F.expr("sum(if(price IS NULL, 0, sign)) AS priced_count"),
+            F.expr("sum(bigint(price) * sign) AS price_sum"),
+        )
     )
 
 
-def _summaries(opening: DataFrame, movements: DataFrame, pending: Sequence[date]) -> DataFrame:
-    """Let the opening figures and every movement count from their month onwards."""
+def _accumulate(movements: DataFrame, pending: Sequence[date]) -> DataFrame:
+    """Let every movement count from its month onwards."""
     months_from_then = F.slice(_calendar(pending), F.col("step"), len(pending))
     return (
-        append(movements, opening.withColumn("step", F.lit(1)))
-        .withColumn("file_month", F.explode(months_from_then))
+        movements.withColumn("file_month", F.explode(months_from_then))
         .groupBy("file_month", *SUMMARY_KEYS)
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
         .where("sale_count > 0")
@@ -109,13 +120,5 @@ def _summaries(opening: DataFrame, movements: DataFrame, pending: Sequence[date]
     )
 
 
-def _figures(sign: str) -> list[Column]:
-    return [
-        F.expr(f"sum({sign}) AS sale_count"),
-        F.expr(f"sum(if(price IS NULL, 0, {sign})) AS priced_count"),
-        F.expr(f"sum(bigint(price) * {sign}) AS price_sum"),
-    ]
-
-
 def _calendar(months: Sequence[date]) -> Column:
     return F.lit([month.isoformat() for month in months]).cast("array<date>")

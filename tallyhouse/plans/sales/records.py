@@ -7,6 +7,7 @@ from tallyhouse.functions.parsing import leading_date, minute_timestamp, whole_n
 from tallyhouse.functions.recoding import replace_substrings
 from tallyhouse.functions.scales import year_label
 from tallyhouse.operators.columns import Step, convert, drop, insert, recipe
+from tallyhouse.operators.rows import keep_complete
 from tallyhouse.sources.csv_files import read_headerless_csv
 from tallyhouse.sources.tables import read_table
 
@@ -64,7 +65,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
 
 def priced_and_dated(sales: DataFrame) -> DataFrame:
     """Keep the typed sales that have both a price and a date."""
-    return sales.where("price IS NOT NULL AND transaction_date IS NOT NULL")
+    return keep_complete(sales, ["price", "transaction_date"])
 
 
 def summarise_sales(sales: DataFrame) -> DataFrame:

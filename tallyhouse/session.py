@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BLOCK_ROWS_SETTING = "spark.tallyhouse.rowsPerBlock"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +57,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def rows_per_block(spark: SparkSession) -> int:
+    """Return how many rows of one group a task may put in order. Larger groups are split."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, "250000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""

@@ -31,7 +31,7 @@ def inspect_lines(df: DataFrame, line: str, names: Sequence[str]) -> DataFrame:
         for position, name in enumerate(names)
     ]
     # A generator is a barrier to filter pushdown, which would repeat the split in each condition.
-    split = df.withColumn("_fields", F.explode(F.array(_split(column(line)))))
+    split = df.withColumn("_fields", F.explode(F.array(_split(line))))
     counted = split.withColumn("field_count", F.array_size("_fields"))
     return counted.selectExpr("*", *fields).drop("_fields")
 
@@ -42,6 +42,15 @@ def parse_lines(df: DataFrame, line: str, names: Sequence[str]) -> DataFrame:
     return inspected.where(F.col("field_count") == len(names)).drop("field_count")
 
 
-def _split(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    return F.when((line != "") & matches_wholly(line, _RECORD), fields)
+def _split(line: str) -> Column:
+    """The fields of a well-quoted line, with inner quotes still doubled.
+
+    Nearly every line quotes all its fields and has no other quotes. A plain split reads those
+    several times faster than the patterns do.
+    """
+    text, between_fields = column(line), '","'
+    padded = F.concat(F.lit('",'), text, F.lit(',"'))
+    is_plain = ~F.replace(padded, F.lit(between_fields)).contains('"')
+    plain_fields = F.split(text.substr(F.lit(2), F.length(text) - 2), between_fields)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(is_plain, plain_fields).when((text != "") & matches_wholly(text, _RECORD), fields)

@@ -18,6 +18,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores; leave others alone."""
+    """Spread a small scan evenly before costly work on each row. A large one is left alone.
+
+    A scan is small if it has no more partitions than the cluster has cores. It may then be a
+    single row group, which only one task can read.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
