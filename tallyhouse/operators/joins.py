@@ -1,7 +1,10 @@
-"""Equi-joins that hold up when one key has a large share of the rows. Null keys match."""
+"""Equi-joins that hold up when one key has a large share of the rows.
+
+Keys match the way groups do: null equals null, and without keys a table is a single group.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,8 @@ def attach(
     """Join ``values``, which has a bounded number of rows per key, onto ``rows``.
 
     ``values`` is computed once and measured. If it is within the session's broadcast threshold,
-    ``rows`` is not shuffled at all. Otherwise both sides are shuffled, with hot keys salted.
+    ``rows`` is not shuffled at all. Otherwise both sides are shuffled, with hot keys salted
+    unless ``rows`` is a stream, whose keys are not known in advance.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"Values are attached by a left or an inner join, not by {how!r}")
@@ -29,6 +33,8 @@ def attach(
         values = snapshot(values)
     if values.byte_count <= _broadcast_threshold(rows.sparkSession):
         return join_on(rows, F.broadcast(values.rows), keys, how)
+    if rows.isStreaming or not keys:
+        return join_on(rows, values.rows, keys, how)
     return _salted_join(rows, values.rows, keys, how)
 
 
@@ -39,11 +45,11 @@ def attach_totals(rows: DataFrame, source: DataFrame, **aggregates: Column) -> D
     return rows.withColumn("_totals", totals).select("*", "_totals.*").drop("_totals")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equally named keys, keeping them once, and leave the strategy to Spark."""
-    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(rename(right, aliases), F.expr(condition), how).drop(*aliases.values())
+    return _join(left, right, dict.fromkeys(keys, "<=>"), how)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,26 +57,38 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on(rows, others.select(columns(keys)), keys, "left_anti")
 
 
+def _join(left: DataFrame, right: DataFrame, operators: Mapping[str, str], how: str) -> DataFrame:
+    aliases = {key: f"_key_{position}" for position, key in enumerate(operators)}
+    matches = [f"{quote(key)} {operators[key]} {alias}" for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(matches) or "true")
+    return left.join(rename(right, aliases), condition, how).drop(*aliases.values())
+
+
 def _salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal the rows of hot keys out over all tasks, and copy only those keys' values to each.
 
-    The salt is the row's input partition. Unlike a hash of the row it separates identical rows,
-    and unlike a random number it comes out the same when a lost task runs again.
+    The salt is the number of the task that joins the row. For a hot key it follows from the row's
+    input partition: unlike a hash of the row that separates identical rows, and unlike a random
+    number it comes out the same when a lost task runs again.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = _hot_key_test(rows, keys)
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    tasks = shuffle_partitions(rows.sparkSession)
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast({quote(key)} AS {types[key]})' for key in keys)})"
+    is_hot, home = _hot_key_test(rows, digest), f"int(pmod({digest}, {tasks}))"
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.withColumn("_salt", F.expr(salt)).repartitionById(tasks, "_salt")
+
+    dealt = salted(rows, f"if({is_hot}, (spark_partition_id() + {home}) % {tasks}, {home})")
+    copied = salted(values, f"explode(if({is_hot}, sequence(0, {tasks - 1}), array({home})))")
+    operators = {**dict.fromkeys(keys, "<=>"), "_salt": "="}
+    return _join(dealt, copied.hint("merge"), operators, how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _hot_key_test(rows: DataFrame, digest: str) -> str:
     """Find the hot keys, of which there are at most 1 / HOT_KEY_SHARE, without a shuffle."""
-    types = dict(rows.dtypes)
-    digest = f"xxhash64({', '.join(f'try_cast({quote(key)} AS {types[key]})' for key in keys)})"
     hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    return F.expr(f"{digest} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
+    return f"{digest} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

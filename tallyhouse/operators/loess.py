@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import columns
 from tallyhouse.operators.joins import attach, join_on
 from tallyhouse.operators.ranking import running_total
+from tallyhouse.operators.rows import spread
 from tallyhouse.operators.snapshots import Snapshot, snapshot
 from tallyhouse.operators.summaries import finite_pairs
 from tallyhouse.operators.trends import (
@@ -22,7 +23,7 @@ from tallyhouse.operators.trends import (
     along_grid,
     with_band,
 )
-from tallyhouse.session import rows_per_block, shuffle_partitions
+from tallyhouse.session import rows_per_block
 
 # A quadratic is only fitted where three different x weigh more than this.
 LEAST_WEIGHT = 1e-6
@@ -93,9 +94,9 @@ def _sites(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Snapshot:
         .groupBy(*columns(by), "x")
         .agg(*map(F.expr, ["count(*) AS n", "sum(y) AS sum_y", "var_pop(y) * count(*) AS scatter"]))
     )
-    # A site is few bytes but much work, so Spark must not merge these partitions.
-    sites = snapshot(merged.repartition(shuffle_partitions(df.sparkSession), *columns(by), "x"))
-    ranges = sites.rows.groupBy(columns(by)).agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
+    sites = snapshot(spread(merged, [*by, "x"]))
+    ends = [F.min("x").alias("min_x"), F.max("x").alias("max_x")]
+    ranges = sites.rows.groupBy(columns(by)).agg(*ends)
     return sites.projected(attach(sites.rows, ranges.where("min_x < max_x"), by, "inner"))
 
 
@@ -136,7 +137,7 @@ def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFram
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        entries.where("rank <= group_total")
+        spread(entries.where("rank <= group_total"), [*by, "block"])
         .withColumn("right_x", F.expr("max(if(asks, NULL, x))").over(so_far))
         .where("asks")
         .select(*columns(by), "min_x", "max_x", F.col("x").alias("left_x"), "right_x")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.rows import spread
 from tallyhouse.operators.snapshots import Snapshot, snapshot
-from tallyhouse.session import shuffle_partitions
 
 # A cell splits into 8 by 8 smaller ones, until none holds more candidates than that.
 _BITS_PER_LEVEL = 3
@@ -42,9 +42,7 @@ def nearest_neighbour(df: DataFrame, candidates: DataFrame, x: str, y: str, labe
         south=F.expr("coalesce(min(y), 0)"),
         width=F.expr("coalesce(greatest(max(x) - min(x), max(y) - min(y)), 0)"),
     )
-    # An origin is few bytes but much work, so Spark must not merge these partitions.
-    origins = rows.select(*place).where(located).distinct()
-    shortlist = _search(origins.repartition(shuffle_partitions(df.sparkSession), *place), sites)
+    shortlist = _search(spread(rows.select(*place).where(located).distinct(), list(place)), sites)
 
     squared = " + ".join(f"decimal({axis} - _{axis}) * decimal({axis} - _{axis})" for axis in "xy")
     winners = (

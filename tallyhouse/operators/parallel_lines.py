@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
 from tallyhouse.functions.parsing import non_empty
-from tallyhouse.operators.joins import attach, join_on
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.snapshots import Snapshot, snapshot
 from tallyhouse.operators.summaries import pair_moments
 
@@ -72,13 +72,11 @@ class ParallelLines:
         slope, metrics = F.lit(self.slope).cast("double"), self.levels.metrics
         intercept = F.col("mean_y") - slope * F.col("mean_x")
         intercepts = self.levels.rows.select("_level", intercept.alias("_intercept"))
-        if df.isStreaming:
-            joined = join_on(df, intercepts, ["_level"], "left")
-        else:
-            joined = attach(df, self.levels.projected(intercepts), ["_level"])
         baseline = F.lit(metrics["baseline_y"]) - slope * F.lit(metrics["baseline_x"])
         fallback = baseline if unseen_as_baseline else F.lit(None)
-        return joined.withColumns({"_slope": slope, "_intercept": F.coalesce("_intercept", fallback)})
+        return attach(df, self.levels.projected(intercepts), ["_level"]).withColumns(
+            {"_slope": slope, "_intercept": F.coalesce("_intercept", fallback)}
+        )
 
 
 def holdout_score(df: DataFrame, x: str, y: str, category: str, held_out: str) -> DataFrame:

@@ -75,7 +75,7 @@ def top_distinct_rows(
     """
     greatest_values = df.select(column(value)).distinct().orderBy(column(value).desc())
     floor = greatest_values.limit(count).agg(F.min(column(value))).scalar()
-    order = [column(value).desc(), *columns(ties)]
+    order = [column(value).desc(), *map(column, ties)]
     contenders = keep_complete(df, [value]).where(column(value) >= floor)
     top = contenders.distinct().orderBy(order).limit(count)
     return numbered_snapshot(top, order, name, "int").rows.select(columns([name, *df.columns]))

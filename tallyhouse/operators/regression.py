@@ -4,8 +4,9 @@ MLlib's solver answers a fit that is not unique with one of its many solutions.
 say that there is no answer, so the covariances are aggregated here and their rank is checked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,31 +45,55 @@ class LinearModel:
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit the label on an intercept and the features, over the rows that lack none of them."""
-    count, means, covariance = _covariances(df, [*features, label])
-    variances = np.diag(covariance)[:-1]
-    if (variances > 0).all():
-        scale = np.sqrt(variances)
-        correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-        if np.linalg.eigvalsh(correlation)[0] > COLLINEAR_BELOW:
-            weights = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
-            intercept = float(means[-1] - weights @ means[:-1])
-            return LinearModel(intercept, dict(zip(features, weights.tolist())), count)
-    return LinearModel(None, dict.fromkeys(features), count)
+    return fit_alternatives(df, {"all": features}, label)["all"]
+
+
+def fit_alternatives(
+    df: DataFrame, alternatives: Mapping[str, Sequence[str]], label: str
+) -> dict[str, LinearModel]:
+    """Fit one model per named list of features, all on the same rows and in the same pass."""
+    names = list(dict.fromkeys(chain.from_iterable(alternatives.values())))
+    count, means, covariance = _covariances(df, [*names, label])
+    models = {}
+    for model, features in alternatives.items():
+        used = [*map(names.index, features), len(names)]
+        models[model] = _solve(features, count, means[used], covariance[np.ix_(used, used)])
+    return models
 
 
 def regression_metrics(
     df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give ``row_count``, mean squared error ``mse`` and ``r2``, which is negative for a bad fit."""
+    """Judge predictions by ``mean_error`` (actual minus predicted), ``mse`` and ``r2``.
+
+    ``r2`` is negative if the rows' own mean would do better, and null if they do not vary.
+    """
     truth = column(actual).cast("double")
     error = truth - column(predicted)
     mse = F.avg(error * error)
-    r2 = F.when(F.min(truth) < F.max(truth), 1 - mse / F.var_pop(truth))
     return df.groupBy(columns(by)).agg(
-        F.count("*").alias("row_count"), mse.alias("mse"), r2.alias("r2")
+        F.count("*").alias("test_rows"),
+        F.avg(error).alias("mean_error"),
+        mse.alias("mse"),
+        F.when(F.min(truth) < F.max(truth), 1 - mse / F.var_pop(truth)).alias("r2"),
     )
 
 
+def _solve(
+    features: Sequence[str], count: int, means: np.ndarray, covariance: np.ndarray
+) -> LinearModel:
+    """Solve the normal equations. The label comes last in ``means`` and ``covariance``."""
+    variances = np.diag(covariance)[:-1]
+    if (variances > 0).all():
+        scale = np.sqrt(variances)
+        correlation = covariance[:-1, :-1] / np.outer(scale, scale)
+        if np.linalg.eigvalsh(correlation)[0] > COLLINEAR_BELOW:
+            weights = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
+            intercept = float(means[-1] - weights @ means[:-1])
+            return LinearModel(intercept, dict(zip(features, weights.tolist())), count)
+    return LinearModel(None, dict.fromkeys(features), count)
+
+
 def _covariances(df: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of complete rows, and the means and covariances of the columns over them.
 

@@ -31,12 +31,13 @@ def to_long(
         raise ValueError("Name the identifier columns, the value columns or both")
     ids = [name for name in df.columns if name not in values] if ids is None else ids
     values = [name for name in df.columns if name not in ids] if values is None else values
+    shared_type = df.select(F.coalesce(*columns(values))).schema[0].dataType
     rows = []
     for name in values:
         parts = read_name(name)
         if len(parts) != len(names_to):
             raise ValueError(f"Column {name!r} does not split into {list(names_to)}")
-        rows.append([*map(F.lit, parts), name])
+        rows.append([*map(F.lit, parts), column(name).cast(shared_type)])
     return _stack(df, ids, rows, [*names_to, values_to])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
+from tallyhouse.session import shuffle_partitions
 
 
 def keep_values(df: DataFrame, name: str, *values: Any) -> DataFrame:
@@ -60,6 +61,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return winners.select(columns(df.columns))
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are few bytes but much work, which Spark would merge into few tasks."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *columns(keys))
+
+
 def _like_column(df: DataFrame, name: str, value: Any) -> Column:
     """Give a value the column's type, so that the filter reaches the scan and cannot fail."""
     return F.lit(value).cast(df.schema[name].dataType)

@@ -10,14 +10,14 @@ from tallyhouse.functions.names import column, columns
 from tallyhouse.functions.parsing import is_finite
 
 
-def sum_numeric_columns(df: DataFrame, by: Sequence[str], count_as: str = "row_count") -> DataFrame:
-    """Count each group's rows and total every numeric column that is not a key."""
+def sum_numeric_columns(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Total every numeric column that is not a key. A total without values is null."""
     totals = [
         F.sum(column(field.name)).alias(field.name)
         for field in df.schema
         if isinstance(field.dataType, NumericType) and field.name not in by
     ]
-    return df.groupBy(columns(by)).agg(F.count("*").alias(count_as), *totals)
+    return df.groupBy(columns(by)).agg(*totals)
 
 
 def finite_pairs(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:

@@ -9,8 +9,14 @@ from tallyhouse.functions.recoding import flag, look_up
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.joins import attach, attach_totals
 from tallyhouse.operators.reshape import to_wide
-from tallyhouse.operators.rows import keep_values
-from tallyhouse.plans.areas.boundaries import OLD_EDITION, edition, read_areas
+from tallyhouse.operators.rows import append, keep_values
+from tallyhouse.plans.areas.boundaries import (
+    NEW_EDITION,
+    OLD_EDITION,
+    edition,
+    nearest_successors,
+    read_areas,
+)
 from tallyhouse.sources.tables import read_table
 
 TOPICS = ["admissions", "measles", "polio", "prescriptions", "rubella", "smallpox"]
@@ -81,6 +87,41 @@ def intervention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccine_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each area's mean disease rate before and since the vaccine, for a dumbbell chart."""
+    return (
+        disease_rates(read_returns(spark, data_dir))
+        .groupBy("disease", "org_code")
+        .agg(
+            F.expr("avg(rate) FILTER (WHERE vaccine_introduced = 0) AS rate_before"),
+            F.expr("avg(rate) FILTER (WHERE vaccine_introduced = 1) AS rate_after"),
+        )
+        .withColumn("relative_change", F.try_divide("rate_after", "rate_before") - 1)
+    )
+
+
+def returns_on_current_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the returns per current area, moving those of a retired code to the nearest area.
+
+    Returns that fit no current area stay in the totals, under a null code.
+    """
+    areas = read_areas(spark, data_dir)
+    current = keep_values(areas, "edition_year", NEW_EDITION).select("area_code").distinct()
+    placements = append(
+        current.selectExpr("area_code AS org_code", "area_code"),
+        nearest_successors(areas).selectExpr("area_code AS org_code", "nearest_code AS area_code"),
+    )
+    return (
+        attach(read_returns(spark, data_dir), placements, ["org_code"])
+        .groupBy("area_code", "year_text", "topic")
+        .agg(
+            F.expr("count(*) AS return_rows"),
+            F.expr("count_if(org_code != area_code) AS moved_rows"),
+            F.expr("sum(item_count) AS item_sum"),
+        )
+    )
+
+
 def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each boundary edition, the codes whose returns a join to it would lose."""
     areas = read_areas(spark, data_dir)

@@ -91,6 +91,24 @@ FROM {_DISEASE_RATES}
 GROUP BY ALL
 """
 
+RATES_AROUND_VACCINE_SQL = f"""
+SELECT disease, org_code, avg(rate) FILTER (vaccine_introduced = 0) AS rate_before,
+       avg(rate) FILTER (vaccine_introduced = 1) AS rate_after,
+       (rate_after - rate_before) / nullif(rate_before, 0) AS relative_change
+FROM {_DISEASE_RATES}
+GROUP BY disease, org_code
+"""
+
+CURRENT_AREA_TOTALS_SQL = f"""
+SELECT coalesce(kept.area_code, nearest_code) AS area_code, year_text, topic,
+       count(*) AS return_rows, count(nearest_code) AS moved_rows,
+       sum(item_count)::BIGINT AS item_sum
+FROM area_returns
+LEFT JOIN {_NEW} AS kept ON kept.area_code = org_code
+LEFT JOIN ({NEAREST_SUCCESSORS_SQL}) AS retired ON retired.area_code = org_code
+GROUP BY 1, 2, 3
+"""
+
 ORPHAN_RETURNS_SQL = """
 SELECT edition_year, org_code, count(*) AS return_rows, sum(item_count)::BIGINT AS item_sum,
        org_code IN (SELECT area_code FROM health_areas) AS in_other_edition

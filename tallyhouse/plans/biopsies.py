@@ -43,5 +43,10 @@ def biopsy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def biopsy_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the holdout biopsies by diagnosis and prediction, beside the classifier's accuracy."""
+    return holdout_report(score_holdout(read_table(spark, data_dir, "biopsies")))
+
+
 def _labelled(biopsies: DataFrame) -> DataFrame:
     return keep_values(biopsies, "diagnosis", BENIGN, MALIGNANT)

@@ -115,3 +115,25 @@ def survey_threshold_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         month_year_label("survey_date").alias("month_label"),
         "label_date",
     )
+
+
+def survey_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each release revised the central rates of days that were already published.
+
+    ``left_band`` counts the days whose new rate lies outside the bounds given the time before.
+    """
+    releases = Window.partitionBy("study_id", "survey_date", "region").orderBy("released_on")
+    lower, central, upper = (F.lag(f"{measure}_rate").over(releases) for measure in MEASURES)
+    rate = F.col("central_rate")
+    return (
+        rates_by_region(read_sheets(spark, data_dir).distinct())
+        .withColumns({"revision": rate - central, "left_band": ~rate.between(lower, upper)})
+        .where("revision IS NOT NULL")
+        .groupBy(*RELEASE_KEY, "region")
+        .agg(
+            F.expr("count(*) AS revised_days"),
+            F.expr("avg(revision) AS mean_revision"),
+            F.expr("max(abs(revision)) AS largest_revision"),
+            F.expr("count_if(left_band) AS left_band"),
+        )
+    )

@@ -80,6 +80,7 @@ def team_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     own_figures = {
         venue: {
             "team": side["team"],
+            "match_rows": F.lit(1),
             "goals": side["gf"],
             "half_time_goals": f"half_time_{venue}_goals",
             **{name: f"{venue}_{name}" for name in MATCH_STATISTICS},
@@ -87,7 +88,7 @@ def team_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         for venue, side in SIDES.items()
     }
     sides = fold_columns(read_matches(spark, data_dir), COMPETITION, "venue", own_figures)
-    return sum_numeric_columns(sides.where("team IS NOT NULL"), [*COMPETITION, "team"], "match_rows")
+    return sum_numeric_columns(sides.where("team IS NOT NULL"), [*COMPETITION, "team"])
 
 
 def league_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:

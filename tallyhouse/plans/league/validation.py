@@ -61,6 +61,7 @@ def validate_matches(matches: DataFrame, output: str) -> DataFrame:
     )
 
 
-def match_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store sound and faulty matches apart, and count the faults per league and season."""
-    return validate_matches(read_matches(spark, data_dir), new_work_folder(spark, "matches"))
+    output = output or new_work_folder(spark, "matches")
+    return validate_matches(read_matches(spark, data_dir), output)

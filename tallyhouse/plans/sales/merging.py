@@ -91,9 +91,11 @@ def merge_lines(lines: DataFrame, table: StoredTable) -> MergeCounts:
     return counts
 
 
-def price_paid_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_paid_merge_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the complete file, merge the monthly lines into it and read the result back."""
-    table = StoredTable(spark, new_work_folder(spark, "sales"))
+    table = StoredTable(spark, output or new_work_folder(spark, "sales"))
     store_complete_file(read_raw_sales(spark, data_dir), table)
     merge_lines(read_lines(spark, data_dir), table)
     return current_sales(table).select(*SALE_FIELDS[:5], "town", "line_id")

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.features import one_hot
 from tallyhouse.operators.parallel_lines import ParallelLines, fit_by_group, holdout_score
-from tallyhouse.operators.regression import fit_least_squares
+from tallyhouse.operators.regression import fit_alternatives, fit_least_squares, regression_metrics
+from tallyhouse.operators.reshape import fold_columns
 from tallyhouse.operators.rows import keep_values, remove_value
 from tallyhouse.operators.sampling import is_held_out
 from tallyhouse.plans.sales.records import (
     HOME_TYPES,
     OTHER_TYPE,
+    SUMMARY_KEYS,
     priced_and_dated,
     read_sales,
     read_sales_csv,
@@ -20,6 +22,13 @@ from tallyhouse.plans.sales.samples import SEED, TEST_SHARE
 
 LEVELS = {"property_type": HOME_TYPES, "is_new_build": ["N", "Y"]}
 
+_TYPE_INDICATORS = [f"property_type_{code}" for code in HOME_TYPES[1:]]
+FEATURE_SETS = {
+    "year": ["transaction_year"],
+    "year_type": ["transaction_year", *_TYPE_INDICATORS],
+    "year_type_new_build": ["transaction_year", *_TYPE_INDICATORS, "is_new_build_Y"],
+}
+
 
 def home_sales(sales: DataFrame) -> DataFrame:
     """Keep the priced and dated sales whose type is one of the four kinds of home."""
@@ -67,11 +76,28 @@ def price_features_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the coefficients of the model with the new-build flag as a second category."""
-    homes = home_sales(read_sales(spark, data_dir))
-    known = keep_values(homes, "is_new_build", *LEVELS["is_new_build"])
-    training = with_holdout(known).where("NOT is_test").select("price", "transaction_year", *LEVELS)
-    features = one_hot(training, LEVELS)
-    return fit_least_squares(features, features.columns[1:], "price").terms(spark)
+    training = _encoded_homes(read_sales(spark, data_dir)).where("NOT is_test")
+    return fit_least_squares(training, FEATURE_SETS["year_type_new_build"], "price").terms(spark)
+
+
+def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the model with ever more features on the same held-out sales, to see what each adds."""
+    homes = _encoded_homes(read_sales(spark, data_dir))
+    models = fit_alternatives(homes.where("NOT is_test"), FEATURE_SETS, "price")
+    predictions = {name: {"predicted": model.prediction()} for name, model in models.items()}
+    scored = fold_columns(homes.where("is_test"), ["price"], "features", predictions)
+    return regression_metrics(scored, "price", "predicted", ["features"])
+
+
+def price_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the held-out errors per year and property type, to show where straight lines fail."""
+    predictions = price_model_predictions(spark, data_dir)
+    return regression_metrics(predictions, "actual_price", "predicted_price", SUMMARY_KEYS)
+
+
+def _encoded_homes(sales: DataFrame) -> DataFrame:
+    known = keep_values(home_sales(sales), "is_new_build", *LEVELS["is_new_build"])
+    return one_hot(with_holdout(known), LEVELS)
 
 
 def _modelled(sales: DataFrame) -> DataFrame:

@@ -80,9 +80,10 @@ def quarantine_lines(lines: DataFrame, output: str) -> SortedLines:
     return SortedLines(accepted, quarantine, judged.metrics)
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the monthly lines into a typed table and a quarantine, and list each line's verdict."""
-    result = quarantine_lines(read_lines(spark, data_dir), new_work_folder(spark, "lines"))
+    output = output or new_work_folder(spark, "lines")
+    result = quarantine_lines(read_lines(spark, data_dir), output)
     passed = result.accepted.read().withColumns(
         {"verdict": F.lit("ok"), "field_count": F.lit(len(SALE_FIELDS))}
     )
@@ -90,10 +91,10 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return append(passed.select(listed), result.quarantine.read().select(listed))
 
 
-def price_paid_wrangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_paid_wrangle(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Clean every well-formed monthly line with the wrangling recipe."""
     sales = parse_sale_lines(read_lines(spark, data_dir)).select("line_id", *SALE_FIELDS)
-    return sales.transform(wrangling_recipe())
+    return sales.transform(wrangling_recipe(strict))
 
 
 def price_paid_append(spark: SparkSession, data_dir: str) -> DataFrame:

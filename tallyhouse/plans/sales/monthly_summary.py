@@ -66,9 +66,11 @@ def refresh_monthly_summary(
     return pending
 
 
-def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_incremental_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store and return the sales per year and property type as of each monthly file."""
-    table = StoredTable(spark, new_work_folder(spark, "monthly-summary"))
+    table = StoredTable(spark, output or new_work_folder(spark, "monthly-summary"))
     refresh_monthly_summary(read_raw_sales(spark, data_dir), read_lines(spark, data_dir), table)
     return table.read().drop("priced_count")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.charts import order_levels
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.distributions import (
+    QUARTILES,
     approximate_quantiles,
     box_plot_outliers,
     box_plots,
@@ -14,6 +15,7 @@ from tallyhouse.operators.distributions import (
 )
 from tallyhouse.operators.joins import attach, attach_totals
 from tallyhouse.operators.ranking import number_rows, renumber_within, top_distinct_rows
+from tallyhouse.operators.reshape import separate
 from tallyhouse.plans.sales.records import SUMMARY_KEYS, priced_and_dated, read_sales
 
 LISTED_FIELDS = ["transaction_id", "town", "price"]
@@ -45,6 +47,14 @@ def town_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def postcode_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the quartiles of price per postcode district, the part before the space, for a map."""
+    sales = separate(read_sales(spark, data_dir), "postcode", ["postcode_district"], " ")
+    return describe(sales, "price", ["postcode_district"], QUARTILES).selectExpr(
+        "postcode_district", "count AS priced_sales", "q1", "median AS median_price", "q3"
+    )
+
+
 def price_against_town_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each sale beside its town's median, the town's place by median, and the overall mean."""
     sales = read_sales(spark, data_dir).select(LISTED_FIELDS)

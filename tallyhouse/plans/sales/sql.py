@@ -13,7 +13,7 @@ SALE_TIME = r"""CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d\d-\d\d(
 SPELT_OUT_TYPE = """replace(replace(replace(replace(replace(property_type,
     'F', 'Flat'), 'T', 'Terraced'), 'O', 'Other'), 'S', 'Semi'), 'D', 'Detached')"""
 _TYPE_NAMES = "MAP {'D': 'Detached', 'F': 'Flat', 'O': 'Other', 'S': 'Semi', 'T': 'Terraced'}"
-_IS_TEST = "('0x' || left(md5('42:' || transaction_id), 8))::BIGINT < 0.2 * 4294967296"
+IS_TEST = "('0x' || left(md5('42:' || transaction_id), 8))::BIGINT < 0.2 * 4294967296"
 IS_HOME = "price IS NOT NULL AND transaction_date IS NOT NULL AND property_type IN ('D','F','S','T')"
 
 
@@ -227,6 +227,14 @@ LEFT JOIN years AS b
   ON a.town IS NOT DISTINCT FROM b.town AND b.transaction_year = a.transaction_year - 1
 """
 
+POSTCODE_DISTRICT_PRICES_SQL = f"""
+SELECT string_split(postcode, ' ')[1] AS postcode_district, count(price) AS priced_sales,
+       quantile_cont(price::DOUBLE, 0.25) AS q1, median(price::DOUBLE) AS median_price,
+       quantile_cont(price::DOUBLE, 0.75) AS q3
+FROM {SALES}
+GROUP BY ALL
+"""
+
 PRICES_AGAINST_MEDIAN_SQL = f"""
 WITH sales AS {SALES}, towns AS (
     SELECT town AS town_name, median(price::DOUBLE) AS town_median,
@@ -289,7 +297,7 @@ GROUP BY ALL
 
 HELD_OUT_PREDICTIONS = f"""(
     WITH usable AS (
-        SELECT *, {_IS_TEST} AS is_test FROM {SALES}
+        SELECT *, {IS_TEST} AS is_test FROM {SALES}
         WHERE price IS NOT NULL AND transaction_date IS NOT NULL
           AND property_type IS DISTINCT FROM 'O'
     ), known AS (
@@ -313,6 +321,15 @@ FROM {HELD_OUT_PREDICTIONS}
 WHERE is_test
 """
 
+HELD_OUT_ERRORS_SQL = f"""
+SELECT transaction_year, property_type, count(*) AS test_rows,
+       avg(price - predicted_price) AS mean_error, avg((price - predicted_price) ** 2) AS mse,
+       1 - mse / nullif(var_pop(price), 0) AS r2
+FROM {HELD_OUT_PREDICTIONS}
+WHERE is_test
+GROUP BY transaction_year, property_type
+"""
+
 TOWN_MODELS_SQL = f"""
 WITH centred AS (
     SELECT town,

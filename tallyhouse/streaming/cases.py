@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import week_start
-from tallyhouse.plans.cases.measures import REPORT_KEY
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import keep_current, read_arrivals
+from tallyhouse.streaming.runner import keep_summary_current, read_arrivals
 
 REPORT_SCHEMA = (
     "area_code string, country string, report_date date, new_cases bigint, "
@@ -22,16 +21,16 @@ def keep_weekly_cases_current(
 
     There is no watermark: a report revises its week however late it comes.
     """
+    reports = read_arrivals(spark, source, REPORT_SCHEMA, files_per_batch)
+    figures = {"report_count": F.sum, "late_reports": F.sum, "cases": F.sum, "peak_cases": F.max}
+    return keep_summary_current(reports, StoredTable(spark, f"{output}/weeks"), _by_week, figures)
+
+
+def _by_week(reports: DataFrame) -> DataFrame:
     delay = F.datediff(F.col("published_at").cast("date"), "report_date")
-    weeks = (
-        read_arrivals(spark, source, REPORT_SCHEMA, files_per_batch)
-        .dropDuplicates(REPORT_KEY)
-        .groupBy("country", week_start("report_date").alias("week_start"))
-        .agg(
-            F.count("*").alias("report_count"),
-            F.count_if(delay > LATE_AFTER_DAYS).alias("late_reports"),
-            F.sum("new_cases").alias("cases"),
-            F.max("new_cases").alias("peak_cases"),
-        )
+    return reports.groupBy("country", week_start("report_date").alias("week_start")).agg(
+        F.count("*").alias("report_count"),
+        F.count_if(delay > LATE_AFTER_DAYS).alias("late_reports"),
+        F.sum("new_cases").alias("cases"),
+        F.max("new_cases").alias("peak_cases"),
     )
-    return keep_current(weeks, StoredTable(spark, f"{output}/weeks"), ["country", "week_start"])

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import join_on, without_keys
 from tallyhouse.operators.rows import append
 from tallyhouse.operators.snapshots import checkpoint
+from tallyhouse.operators.summaries import sum_numeric_columns
 from tallyhouse.plans.league.results import COMPETITION, MATCH_SCHEMA, played_matches, team_results
 from tallyhouse.plans.league.standings import rank_teams, team_totals
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import keep_current, read_arrivals
+from tallyhouse.streaming.runner import first_arrivals, keep_current, read_arrivals
 
 TEAM_KEY = [*COMPETITION, "team"]
 
@@ -18,18 +18,17 @@ def keep_standings_current(
 ) -> DataFrame:
     """Keep ranked standings stored as results arrive. A result that is sent twice counts once.
 
-    Each batch ranks and writes only the leagues and seasons in which it changed a team's totals.
+    Each batch ranks and writes only the leagues and seasons that it has new results for.
     """
     table = StoredTable(spark, f"{output}/standings")
 
-    def rank_with_rivals(changed: DataFrame) -> DataFrame:
+    def add_and_rank(matches: DataFrame) -> DataFrame:
+        gains = team_totals(team_results(matches))
         if not table.exists():
-            return rank_teams(changed)
-        changed = checkpoint(changed)
-        stored = table.read().drop("position")
-        rivals = join_on(stored, changed.select(COMPETITION), COMPETITION, "left_semi")
-        return rank_teams(append(changed, without_keys(rivals, changed, TEAM_KEY)))
-
-    matches = played_matches(read_arrivals(spark, source, MATCH_SCHEMA, files_per_batch))
-    totals = team_totals(team_results(matches.dropDuplicates()))
-    return keep_current(totals, table, TEAM_KEY, rank_with_rivals)
+            return rank_teams(gains)
+        gains = checkpoint(gains)
+        rivals = table.read().drop("position").join(gains, COMPETITION, "left_semi")
+        return rank_teams(sum_numeric_columns(append(rivals, gains), TEAM_KEY))
+
+    played = played_matches(read_arrivals(spark, source, MATCH_SCHEMA, files_per_batch))
+    return keep_current(first_arrivals(played), table, TEAM_KEY, add_and_rank)

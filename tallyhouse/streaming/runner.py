@@ -1,10 +1,14 @@
 """Start file streams, and store their results exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.names import columns
+from tallyhouse.operators.columns import Step
+from tallyhouse.operators.rows import append
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.stored import StoredTable
 
@@ -22,34 +26,56 @@ def read_arrivals(
     spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the declared columns of the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).load(source, "parquet", maxFilesPerTrigger=files_per_batch)
+    return spark.readStream.load(source, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
-def upserting(
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` shuffles every copy of a row to the same task, whereas an aggregation merges
+    copies before the shuffle. The current time of a stream is that of its batch, also when the
+    batch runs again, so a row is new exactly if it was first and last seen at the same time.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(columns(rows.columns))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def storing(
     updates: DataFrame,
     table: StoredTable,
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    keys: Sequence[str] | None,
+    prepare: Step = lambda batch: batch,
 ) -> DataStreamWriter:
-    """Write the rows of an aggregation that each batch changes into a stored table.
+    """Store what ``prepare`` makes of each batch: upserted by ``keys``, or as the whole table.
 
     The batch's number is published together with its rows. After a stop Spark may run the last
     batch again; that rebuilds its state but does not touch the table a second time.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if table.note().get("batch_id") == batch_id:
+        stored_id, note = table.note().get("batch_id", -1), {"batch_id": batch_id}
+        if batch_id < stored_id:
+            raise RuntimeError(f"{table.path} is ahead of the stream, whose progress was lost")
+        if batch_id == stored_id:
             batch.write.save(format="noop", mode="append")
+        elif keys is None:
+            table.overwrite(prepare(batch), note=note)
         else:
-            table.upsert(prepare(batch), keys, note={"batch_id": batch_id})
+            table.upsert(prepare(batch), keys, note=note)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", f"{table.path}-progress")
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append each batch to a Parquet table through Spark's file sink, which hides unfinished ones."""
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}-progress")
+    """Append each batch to a Parquet table by Spark's file sink, which hides unfinished ones."""
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return writer.option("checkpointLocation", f"{path}-progress")
 
 
 def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
@@ -69,12 +95,35 @@ def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None
 def keep_current(
     updates: DataFrame,
     table: StoredTable,
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    keys: Sequence[str] | None,
+    prepare: Step = lambda batch: batch,
 ) -> DataFrame:
-    """Run one aggregation into a stored table, and read the table back."""
+    """Run one stream into a stored table, as ``storing`` describes, and read the table back."""
     spark = updates.sparkSession
-    run_until_caught_up(spark, upserting(updates, table, keys, prepare))
+    run_until_caught_up(spark, storing(updates, table, keys, prepare))
     if not table.exists():
         table.overwrite(prepare(spark.createDataFrame([], updates.schema)))
     return table.read()
+
+
+def keep_summary_current(
+    rows: DataFrame,
+    table: StoredTable,
+    summarise: Step,
+    combine: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Keep a small summary of a stream's distinct rows stored, and read it back.
+
+    ``summarise`` sums up a batch. ``combine`` says how each of its figures merges with the stored
+    one; its other columns are the keys.
+    """
+
+    def add_to_stored(batch: DataFrame) -> DataFrame:
+        summary = summarise(batch)
+        if not table.exists():
+            return summary
+        keys = columns(name for name in summary.columns if name not in combine)
+        figures = [merge(name).alias(name) for name, merge in combine.items()]
+        return append(summary, table.read()).groupBy(keys).agg(*figures)
+
+    return keep_current(first_arrivals(rows), table, None, add_to_stored)

@@ -18,10 +18,10 @@ from tallyhouse.plans.sales.records import SUMMARY_KEYS, summarise_sales, typed_
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import (
     appending,
-    keep_current,
+    keep_summary_current,
     read_arrivals,
     run_until_caught_up,
-    upserting,
+    storing,
 )
 
 
@@ -44,7 +44,7 @@ def keep_sales_current(
     lines = read_arrivals(spark, source, LINE_SCHEMA, files_per_batch)
     run_until_caught_up(
         spark,
-        upserting(deciding_changes(lines), table, SALE_KEY),
+        storing(deciding_changes(lines), table, SALE_KEY),
         appending(skipped_lines(lines), f"{output}/quarantine"),
     )
     return typed_sales(current_sales(table))
@@ -61,8 +61,9 @@ def summarise_new_sales(
     lines = read_arrivals(spark, source, LINE_SCHEMA, files_per_batch)
     digest = F.unhex(F.sha2("raw_line", 256)).alias("digest")
     added = _added_sales(lines).select("file_month", digest, *SUMMARY_KEYS, "price")
-    summary = summarise_sales(added.dropDuplicates(["file_month", "digest"]))
-    return keep_current(summary, StoredTable(spark, f"{output}/summary"), SUMMARY_KEYS)
+    table = StoredTable(spark, f"{output}/summary")
+    figures = {"sale_count": F.sum, "price_sum": F.sum}
+    return keep_summary_current(added, table, summarise_sales, figures)
 
 
 def score_new_sales(

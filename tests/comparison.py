@@ -1,11 +1,13 @@
 """Compare Spark results with expected rows and with DuckDB, in any row order."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -30,6 +32,21 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[str], Column], cases: Mapping, data_type: str = "string"
+) -> None:
+    """Assert that a function of a column's name turns each key of ``cases`` into its value."""
+    df = spark.createDataFrame(zip(cases), f"`the.value` {data_type}")
+    assert dict(zip(cases, values_of(df.select(function("the.value"))))) == cases
+
+
+def plan_of(df: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the column names, types and rows that the SQL gives."""
     dtypes, rows = run_sql(sql, data_dir)
