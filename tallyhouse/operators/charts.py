@@ -96,7 +96,8 @@ def with_centres(df: DataFrame, names: Sequence[str], statistic: str) -> DataFra
     The median keeps a count per distinct value, so it suits columns with few possible values.
     """
     aggregate = {"mean": F.avg, "median": F.median}[statistic]
-    return attach_totals(df, df, **{f"{statistic}_{name}": aggregate(column(name)) for name in names})
+    centres = {f"{statistic}_{name}": aggregate(column(name)) for name in names}
+    return attach_totals(df, df, **centres)
 
 
 def quadrant(x: str, y: str, x_centre: ColumnLike, y_centre: ColumnLike) -> Column:

@@ -22,7 +22,9 @@ class Classifier:
 
     def probability(self) -> Column:
         """The chance of the positive class, as an expression that is never null."""
-        terms = [f"{weight!r}D * {value}" for weight, value in zip(self.weights, _centred(self.means))]
+        terms = [
+            f"{weight!r}D * {value}" for weight, value in zip(self.weights, _centred(self.means))
+        ]
         log_odds = F.nanvl(F.expr(" + ".join(terms)) + self.intercept, F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 

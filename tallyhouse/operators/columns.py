@@ -54,7 +54,9 @@ def rearrange(
     return pick(result, result.columns if picked is None else picked, new_names)
 
 
-def convert(df: DataFrame, conversions: Mapping[str, Conversion], strict: bool = False) -> DataFrame:
+def convert(
+    df: DataFrame, conversions: Mapping[str, Conversion], strict: bool = False
+) -> DataFrame:
     """Convert columns in place, each to a type or by a function such as ``whole_number``.
 
     A value that does not convert becomes null, or fails the job if ``strict``.

@@ -25,7 +25,9 @@ _BOX = ["min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north"
 _NEAR_AND_FAR = ("least", "greatest")
 
 
-def nearest_neighbour(df: DataFrame, candidates: DataFrame, x: str, y: str, label: str) -> DataFrame:
+def nearest_neighbour(
+    df: DataFrame, candidates: DataFrame, x: str, y: str, label: str
+) -> DataFrame:
     """Add the ``label`` of each row's ``nearest`` candidate, however far, and its ``distance``.
 
     Ties go to the least label. Both are null for a row without coordinates or without candidates.

@@ -32,8 +32,9 @@ class ParallelLines:
     @classmethod
     def fit(cls, df: DataFrame, x: str, y: str, category: str) -> "ParallelLines":
         """Fit the model to the rows whose x and y are finite."""
-        moments = pair_moments(_with_level(df, category), x, y, ["_level"])
-        return cls._from_moments(snapshot(moments, baseline=F.min("_level")), x, category)
+        rows = _with_level(df, category)
+        moments = snapshot(pair_moments(rows, x, y, ["_level"]), baseline=F.min("_level"))
+        return cls.from_table(_levels(moments.rows, moments.metrics["baseline"]), x, category)
 
     @classmethod
     def from_table(cls, table: DataFrame, x: str, category: str) -> "ParallelLines":
@@ -58,26 +59,10 @@ class ParallelLines:
 
     def predict(self, df: DataFrame, name: str, *, unseen_as_baseline: bool = True) -> DataFrame:
         """Add predictions to a table or a stream. Unseen levels get the baseline's line or null."""
-        lines = self._with_lines(_with_level(df, self.category), unseen_as_baseline)
+        lines = _with_lines(_with_level(df, self.category), self, unseen_as_baseline)
         prediction = F.col("_intercept") + F.col("_slope") * column(self.x)
         return lines.select(*columns(df.columns), prediction.alias(name))
 
-    @classmethod
-    def _from_moments(cls, moments: Snapshot, x: str, category: str) -> "ParallelLines":
-        baseline = F.lit(moments.metrics["baseline"] or "")
-        named = moments.rows.withColumn("level", F.coalesce("_level", baseline))
-        return cls.from_table(_pool(named, ["level"]), x, category)
-
-    def _with_lines(self, df: DataFrame, unseen_as_baseline: bool) -> DataFrame:
-        slope, metrics = F.lit(self.slope).cast("double"), self.levels.metrics
-        intercept = F.col("mean_y") - slope * F.col("mean_x")
-        intercepts = self.levels.rows.select("_level", intercept.alias("_intercept"))
-        baseline = F.lit(metrics["baseline_y"]) - slope * F.lit(metrics["baseline_x"])
-        fallback = baseline if unseen_as_baseline else F.lit(None)
-        return attach(df, self.levels.projected(intercepts), ["_level"]).withColumns(
-            {"_slope": slope, "_intercept": F.coalesce("_intercept", fallback)}
-        )
-
 
 def holdout_score(df: DataFrame, x: str, y: str, category: str, held_out: str) -> DataFrame:
     """Fit on the rows that are not ``held_out``, and give ``mse`` and ``r2`` on those that are.
@@ -92,8 +77,9 @@ def holdout_score(df: DataFrame, x: str, y: str, category: str, held_out: str) -
         baseline=F.min(F.when(~is_test, F.col("_level"))),
         test_mean=F.expr("try_divide(sum(if(_is_test, n * mean_y, 0)), sum(if(_is_test, n, 0)))"),
     )
-    model = ParallelLines._from_moments(moments.projected(moments.rows.where(~is_test)), x, category)
-    tested = model._with_lines(moments.rows.where(is_test), unseen_as_baseline=True)
+    levels = _levels(moments.rows.where(~is_test), moments.metrics["baseline"])
+    model = ParallelLines.from_table(levels, x, category)
+    tested = _with_lines(moments.rows.where(is_test), model, unseen_as_baseline=True)
 
     squared_error = F.expr(
         """sum(abs(syy - 2 * _slope * sxy + pow(_slope, 2) * sxx)
@@ -125,6 +111,24 @@ def _with_level(df: DataFrame, category: str) -> DataFrame:
     return df.withColumn("_level", non_empty(column(category).cast("string")))
 
 
+def _levels(moments: DataFrame, baseline: str | None) -> DataFrame:
+    """Merge the moments of the rows without a level into those of the baseline."""
+    named = moments.withColumn("level", F.coalesce("_level", F.lit(baseline or "")))
+    return _pool(named, ["level"])
+
+
+def _with_lines(df: DataFrame, model: ParallelLines, unseen_as_baseline: bool) -> DataFrame:
+    """Add the ``_slope`` and ``_intercept`` of each row's ``_level``."""
+    levels, slope = model.levels, F.lit(model.slope).cast("double")
+    intercept = F.col("mean_y") - slope * F.col("mean_x")
+    intercepts = levels.projected(levels.rows.select("_level", intercept.alias("_intercept")))
+    baseline = F.lit(levels.metrics["baseline_y"]) - slope * F.lit(levels.metrics["baseline_x"])
+    fallback = baseline if unseen_as_baseline else F.lit(None)
+    return attach(df, intercepts, ["_level"]).withColumns(
+        {"_slope": slope, "_intercept": F.coalesce("_intercept", fallback)}
+    )
+
+
 def _with_pooled_means(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(columns(by))
     size = F.sum("n").over(group)

@@ -23,8 +23,9 @@ def along_grid(groups: DataFrame, points: int) -> DataFrame:
     """Repeat each row at ``points`` evenly spaced places from its ``min_x`` to its ``max_x``."""
     if points < 2:
         raise ValueError("A curve needs at least two grid points")
-    steps = groups.withColumn("grid_index", F.expr(f"explode(sequence(0, {points - 1}))"))
-    return steps.withColumn("grid_x", F.expr(f"min_x + grid_index * (max_x - min_x) / {points - 1}"))
+    last = points - 1
+    steps = groups.withColumn("grid_index", F.expr(f"explode(sequence(0, {last}))"))
+    return steps.withColumn("grid_x", F.expr(f"min_x + grid_index * (max_x - min_x) / {last}"))
 
 
 def with_band(curve: DataFrame, degrees: ColumnLike, confidence: float) -> DataFrame:

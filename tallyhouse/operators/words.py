@@ -34,4 +34,5 @@ def count_words(
     )
     if stop_words is None:
         return counts
-    return counts.join(stop_words.select("word"), "word", "left_anti").select(columns(counts.columns))
+    kept = counts.join(stop_words.select("word"), "word", "left_anti")
+    return kept.select(columns(counts.columns))

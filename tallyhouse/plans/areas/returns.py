@@ -37,7 +37,7 @@ def returns_pivot_guard(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def rate_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give prescription items per 1,000 people, with the area's name and the year's overall rate."""
+    """Give prescription items per 1,000 people, with the area's name and the year's rate."""
     returns = keep_values(read_returns(spark, data_dir), "topic", "prescriptions").withColumn(
         "rate_per_1000", rate_per("item_count", "population", 1000)
     )
@@ -132,7 +132,8 @@ def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("return_rows"), F.sum("item_count").alias("item_sum"))
     )
     listed = areas.groupBy(F.col("area_code").alias("org_code")).agg(editions.alias("listed_in"))
-    return attach_totals(codes.join(listed, "org_code", "left"), areas, editions=editions).selectExpr(
+    matched = codes.join(listed, "org_code", "left")
+    return attach_totals(matched, areas, editions=editions).selectExpr(
         "explode(coalesce(array_except(editions, listed_in), editions)) AS edition_year",
         *codes.columns,
         "listed_in IS NOT NULL AS in_other_edition",

@@ -71,7 +71,9 @@ def average_central_rates(sheets: DataFrame) -> DataFrame:
     return fold_columns(sheets.groupBy(RELEASE_KEY).agg(*totals), RELEASE_KEY, "region", figures)
 
 
-def report_regional_rates(spark: SparkSession, source: str, *, multiline: bool = False) -> DataFrame:
+def report_regional_rates(
+    spark: SparkSession, source: str, *, multiline: bool = False
+) -> DataFrame:
     """Average the central rates of the sheets in CSV files, whichever regions their header has."""
     text = read_csv_as_text(spark, source, multiline=multiline)
     keyed = convert(text, {"study_id": "bigint", "released_on": "date"}, strict=True)

@@ -104,7 +104,9 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
             F.sum(result_points()).alias("points"),
         )
     )
-    calendars = daily.groupBy(COMPETITION).agg(F.expr("sort_array(collect_set(as_of_date)) AS days"))
+    calendars = daily.groupBy(COMPETITION).agg(
+        F.expr("sort_array(collect_set(as_of_date)) AS days")
+    )
 
     season = Window.partitionBy(team).orderBy("as_of_date")
     figures = ["played", "gd", "points"]

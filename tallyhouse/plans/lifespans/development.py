@@ -28,9 +28,9 @@ def index_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = cells.groupBy("country_code", "index_year").agg(
         F.count(finite("value")).alias("cells"), F.sum(finite("value")).alias("total")
     )
-    continents = read_table(spark, data_dir, "continent_map").select("country_code", "continent_name")
+    mapping = read_table(spark, data_dir, "continent_map").select("country_code", "continent_name")
     return (
-        countries.join(continents.distinct(), "country_code", "left")
+        countries.join(mapping.distinct(), "country_code", "left")
         .groupBy("continent_name", "index_year")
         .agg(
             F.expr("sum(cells) AS value_count"),

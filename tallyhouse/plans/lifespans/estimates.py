@@ -97,7 +97,8 @@ def lifespan_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifespan_gender_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put men's and women's lifespan side by side per district and birth year."""
     genders = {
-        year: {gender.lower(): ESTIMATES[gender, year] for gender in GENDERS} for year in BIRTH_YEARS
+        year: {gender.lower(): ESTIMATES[gender, year] for gender in GENDERS}
+        for year in BIRTH_YEARS
     }
     pairs = fold_columns(read_estimates(spark, data_dir), DISTRICT, "birth_year", genders)
     with_gap = pairs.withColumn("gender_gap", F.col("women") - F.col("men"))

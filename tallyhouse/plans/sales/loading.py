@@ -50,7 +50,9 @@ def load_sales(
     return clean.read()
 
 
-def summarise_sales_files(spark: SparkSession, source: str, *, multiline: bool = False) -> DataFrame:
+def summarise_sales_files(
+    spark: SparkSession, source: str, *, multiline: bool = False
+) -> DataFrame:
     """Count and total the sales in the files by year and spelt-out property type."""
     sales = read_sales_csv(spark, source, multiline=multiline).transform(wrangling_recipe())
     return sales.groupBy(SUMMARY_KEYS).agg(

@@ -24,7 +24,8 @@ from tallyhouse.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 LINE_SCHEMA = "line_id bigint, file_month date, raw_line string"
-ADD, CHANGE, DELETE = STATUSES = ("A", "C", "D")
+ADD, CHANGE, DELETE = "A", "C", "D"
+STATUSES = (ADD, CHANGE, DELETE)
 
 # What can be wrong with a typed line. The first test that holds gives the verdict.
 _FAULTS = {

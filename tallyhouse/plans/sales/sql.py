@@ -14,7 +14,8 @@ SPELT_OUT_TYPE = """replace(replace(replace(replace(replace(property_type,
     'F', 'Flat'), 'T', 'Terraced'), 'O', 'Other'), 'S', 'Semi'), 'D', 'Detached')"""
 _TYPE_NAMES = "MAP {'D': 'Detached', 'F': 'Flat', 'O': 'Other', 'S': 'Semi', 'T': 'Terraced'}"
 IS_TEST = "('0x' || left(md5('42:' || transaction_id), 8))::BIGINT < 0.2 * 4294967296"
-IS_HOME = "price IS NOT NULL AND transaction_date IS NOT NULL AND property_type IN ('D','F','S','T')"
+IS_HOME = """price IS NOT NULL AND transaction_date IS NOT NULL
+    AND property_type IN ('D', 'F', 'S', 'T')"""
 
 
 def typed(table: str) -> str:

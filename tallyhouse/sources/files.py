@@ -47,7 +47,7 @@ class Folder:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest the names, sizes and modification times of the files at a path, without reading them."""
+    """Digest the names, sizes and modification times of files, without reading their contents."""
     files = spark.read.format("binaryFile").load(path)
     digest = "bit_xor(xxhash64(path, length, modificationTime))"
     return files.selectExpr(f"concat_ws('-', count(*), hex({digest}))").first()[0]

@@ -199,8 +199,12 @@ def _areas(rng: random.Random, names: list[str]) -> Rows:
             "edition_year": year,
             "area_code": f"H{number}",
             "area_name": _mostly(rng, "Ash", NAMES),
-            "parent_code": _mostly(rng, f"H{number - 1}", [None, f"H{number}", f"H{number + 3}", "H1"]),
-            "easting": _mostly(rng, centre + rng.randrange(-12, 12), [None, INT_MIN, INT_MAX, 0, 7]),
+            "parent_code": _mostly(
+                rng, f"H{number - 1}", [None, f"H{number}", f"H{number + 3}", "H1"]
+            ),
+            "easting": _mostly(
+                rng, centre + rng.randrange(-12, 12), [None, INT_MIN, INT_MAX, 0, 7]
+            ),
             "northing": _mostly(rng, centre + rng.randrange(-12, 12), [None, INT_MIN, 0, 1, 2]),
             "longitude": _mostly(rng, rng.uniform(-4, 1), [None, NAN, INF, -3.0, 0.5, 1e-5]),
             "latitude": _mostly(rng, rng.uniform(50, 55), [None, NAN, -INF, 51.0, 54.0]),

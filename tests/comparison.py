@@ -33,7 +33,10 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
 
 
 def assert_maps(
-    spark: SparkSession, function: Callable[[str], Column], cases: Mapping, data_type: str = "string"
+    spark: SparkSession,
+    function: Callable[[str], Column],
+    cases: Mapping,
+    data_type: str = "string",
 ) -> None:
     """Assert that a function of a column's name turns each key of ``cases`` into its value."""
     df = spark.createDataFrame(zip(cases), f"`the.value` {data_type}")

@@ -17,7 +17,9 @@ def test_negative_segments_stack_downwards_on_their_own(spark):
 
 
 def test_levels_go_by_value_then_name_with_nulls_last(spark):
-    df = spark.createDataFrame([("a", None), ("c", 1), ("b", 1), (None, 1), ("d", 2)], "name string, v int")
+    df = spark.createDataFrame(
+        [("a", None), ("c", 1), ("b", 1), (None, 1), ("d", 2)], "name string, v int"
+    )
     rising = charts.order_levels(df, "name", "level", by_value="v").rows.drop("v")
     assert_rows(rising, [("b", 1), ("c", 2), (None, 3), ("d", 4), ("a", 5)])
     falling = charts.order_levels(df, "name", "level", by_value="v", reverse=True).rows.drop("v")
@@ -31,10 +33,14 @@ def test_four_panels_make_a_square_and_five_need_a_third_column(spark):
 
 def test_windows_follow_the_calendar_and_not_the_rows(spark):
     days = [date(2020, 1, 30), date(2020, 1, 31), date(2020, 2, 2)]
-    df = spark.createDataFrame(list(zip("aaa", days, [1, 2, 4])), "area string, day date, cases long")
+    df = spark.createDataFrame(
+        list(zip("aaa", days, [1, 2, 4])), "area string, day date, cases long"
+    )
     variants = {"before": prior(1), "three_days": moving(3), "month": to_date("month")}
     result = window_measures(df, Timeline(["area"], "day"), ["cases"], variants)
-    assert_rows(result.select("amount", *variants), [(1, None, 1, 1), (2, 1, 3, 3), (4, None, 6, 4)])
+    assert_rows(
+        result.select("amount", *variants), [(1, None, 1, 1), (2, 1, 3, 3), (4, None, 6, 4)]
+    )
 
 
 def test_rules_are_the_callers_and_an_unknown_outcome_fails(spark):
@@ -53,7 +59,11 @@ def test_a_role_outside_the_policy_sees_no_protected_column(spark):
 
 
 def test_repeated_stop_words_and_unicode_case(spark):
-    texts = spark.createDataFrame([("The cat's 'hat', the HAT",), ("hat ΟΔΟΣ",), (None,)], "text string")
-    stop_words = spark.createDataFrame([("the", "x"), ("the", "y"), (None, "z")], "word string, lexicon string")
+    texts = spark.createDataFrame(
+        [("The cat's 'hat', the HAT",), ("hat ΟΔΟΣ",), (None,)], "text string"
+    )
+    stop_words = spark.createDataFrame(
+        [("the", "x"), ("the", "y"), (None, "z")], "word string, lexicon string"
+    )
     counts = count_words(texts, "text", stop_words=stop_words)
     assert_rows(counts, [("cat's", 1, 1), ("hat", 3, 2), ("οδος", 1, 1)])

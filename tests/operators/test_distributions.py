@@ -22,7 +22,9 @@ def test_describe_agrees_with_numpy(spark, any_limits):
 
     expected = [("blank", 0, *[None] * 8)]
     for name, values in groups.items():
-        figures = [min(values), max(values), np.mean(values), *np.quantile(values, [*shares.values()])]
+        figures = [
+            min(values), max(values), np.mean(values), *np.quantile(values, [*shares.values()])
+        ]
         expected.append((name, len(values), *figures))
     assert_rows(distributions.describe(df, "the.value", ["grp"], shares), expected)
 
@@ -39,8 +41,12 @@ def test_box_plot_of_a_long_tail(spark, any_limits):
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
-    df = spark.createDataFrame([("a", value) for value in [-2, 2, 3, 4, 7]], "grp string, price int")
-    assert_rows(distributions.box_plot_outliers(df, "price", ["grp"]), [("a", -2, -1.0, 7.0, "low")])
+    df = spark.createDataFrame(
+        [("a", value) for value in [-2, 2, 3, 4, 7]], "grp string, price int"
+    )
+    assert_rows(
+        distributions.box_plot_outliers(df, "price", ["grp"]), [("a", -2, -1.0, 7.0, "low")]
+    )
 
 
 def test_histogram_edges_belong_to_the_bin_above_except_the_last(spark):

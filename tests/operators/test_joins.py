@@ -9,9 +9,8 @@ from tests.comparison import assert_rows, plan_of, values_of
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_attach_matches_nulls_and_keeps_repeats(spark, any_limits, how):
     rows = spark.createDataFrame([(1,)] * 50 + [(None,), (2,), (3,)], "`a.key` int")
-    values = spark.createDataFrame(
-        [(1, "one"), (None, "none"), (2, "two"), (2, "deux"), (9, "nine")], "`a.key` long, name string"
-    )
+    names = [(1, "one"), (None, "none"), (2, "two"), (2, "deux"), (9, "nine")]
+    values = spark.createDataFrame(names, "`a.key` long, name string")
     matched = [(1, "one")] * 50 + [(None, "none"), (2, "two"), (2, "deux")]
     unmatched = [(3, None)] if how == "left" else []
     assert_rows(attach(rows, values, ["a.key"], how), matched + unmatched)
@@ -19,7 +18,8 @@ def test_attach_matches_nulls_and_keeps_repeats(spark, any_limits, how):
 
 def test_attach_broadcasts_by_measured_bytes_and_not_by_rows(spark):
     rows = spark.range(10)
-    assert "BroadcastHashJoin" in plan_of(attach(rows, rows.selectExpr("id", "'x' AS text"), ["id"]))
+    slim = rows.selectExpr("id", "'x' AS text")
+    assert "BroadcastHashJoin" in plan_of(attach(rows, slim, ["id"]))
     bulky = rows.selectExpr("id", "repeat(string(id), 2000000) AS text")
     assert "Broadcast" not in plan_of(attach(rows, bulky, ["id"]))
 

@@ -53,7 +53,9 @@ def test_parallel_lines_equal_least_squares_on_indicators(spark, any_limits):
         (int(rng.integers(1995, 2024)), kinds[row % 5], int(rng.integers(10**6)), row % 7 == 0)
         for row in range(200)
     ] + [(2001, "A", 5, True)]
-    design = np.array([[1, year - 2000, kind == "F", kind == "T"] for year, kind, _, _ in data], float)
+    design = np.array(
+        [[1, year - 2000, kind == "F", kind == "T"] for year, kind, _, _ in data], float
+    )
     price, held = np.array([row[2] for row in data], float), np.array([row[3] for row in data])
     guess = design[held] @ np.linalg.lstsq(design[~held], price[~held])[0]
     mse = np.mean((price[held] - guess) ** 2)
@@ -98,7 +100,8 @@ def test_groups_without_a_slope_or_without_variation(spark):
 @pytest.mark.parametrize("label", [False, True])
 def test_a_classifier_that_saw_one_class_predicts_it(spark, label):
     df = spark.range(5)
-    assert set(values_of(df.select(fit_classifier(df, ["id"], F.lit(label)).probability()))) == {label}
+    model = fit_classifier(df, ["id"], F.lit(label))
+    assert set(values_of(df.select(model.probability()))) == {label}
 
 
 def test_confusion_matrix(spark):

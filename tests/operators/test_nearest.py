@@ -11,7 +11,9 @@ def assert_equals_brute_force(spark, origins, sites):
     expected = []
     for x, y in origins:
         options = [
-            ((x - a) ** 2 + (y - b) ** 2, label) for a, b, label in labelled if None not in (x, y, a, b)
+            ((x - a) ** 2 + (y - b) ** 2, label)
+            for a, b, label in labelled
+            if None not in (x, y, a, b)
         ]
         squared, label = min(options, default=(None, None))
         expected.append((x, y, label, None if squared is None else math.sqrt(squared)))

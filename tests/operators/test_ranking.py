@@ -3,7 +3,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import number_rows, renumber_within, running_total, top_distinct_rows
+from tallyhouse.operators.ranking import (
+    number_rows,
+    renumber_within,
+    running_total,
+    top_distinct_rows,
+)
 from tallyhouse.operators.snapshots import snapshot
 from tests.comparison import assert_rows, values_of
 

@@ -36,7 +36,9 @@ def test_to_long_widens_values_of_different_types(spark):
 
 
 def test_separate_pads_short_values_and_drops_surplus_parts(spark):
-    df = spark.createDataFrame([("a.b", 1), ("a", 2), ("a.b.c", 3), (None, 4)], "text string, n int")
+    df = spark.createDataFrame(
+        [("a.b", 1), ("a", 2), ("a.b.c", 3), (None, 4)], "text string, n int"
+    )
     expected = [("a", "b", 1), ("a", None, 2), ("a", "b", 3), (None, None, 4)]
     assert_rows(reshape.separate(df, "text", ["left", "right"], "."), expected)
 
@@ -50,7 +52,9 @@ def test_a_clash_is_counted_or_fails_with_its_key(spark):
     data = [("H7", "a", 1), ("H7", "a", 1), ("H7", "b", 2), ("H8", "other", 3)]
     long = spark.createDataFrame(data, "id string, key string, value int")
     arguments = (long, ["id"], "key", "value", {"a": "a", "b": "b"})
-    assert_rows(reshape.to_wide(*arguments, strict=False), [("H7", None, 2, 1), ("H8", None, None, 0)])
+    assert_rows(
+        reshape.to_wide(*arguments, strict=False), [("H7", None, 2, 1), ("H8", None, None, 0)]
+    )
     with pytest.raises(Exception, match='Several rows claim a cell of {"id":"H7"}'):
         reshape.to_wide(*arguments).select("b").collect()
 

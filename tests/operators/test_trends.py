@@ -81,7 +81,9 @@ def test_smooth_trend_of_many_small_datasets(spark, medium_dir):
 
 
 def test_smooth_trend_of_datasets_that_span_blocks(spark, awkward_dir, tight_limits):
-    assert_rows(charts.smooth_trend(spark, awkward_dir), expected_loess(awkward_dir), tolerance=1e-8)
+    assert_rows(
+        charts.smooth_trend(spark, awkward_dir), expected_loess(awkward_dir), tolerance=1e-8
+    )
 
 
 @pytest.mark.parametrize("span", [0.4, 1.0])

@@ -107,8 +107,8 @@ def test_thinned_points_are_a_fair_part_of_each_dataset(spark, data_dir):
         assert ids == sorted(set(ids)) and not kept[dataset]
         for axis in range(3):
             whole, part = (np.sort([point[axis] for point in some]) for some in (points, drawn))
-            gap = np.searchsorted(part, whole) / len(part) - np.searchsorted(whole, whole) / len(whole)
-            assert abs(gap).max() <= 0.2
+            in_whole, in_part = (np.searchsorted(some, whole) / len(some) for some in (whole, part))
+            assert abs(in_part - in_whole).max() <= 0.2
 
 
 def nearest_mean_accuracy(table):
@@ -118,7 +118,9 @@ def nearest_mean_accuracy(table):
     scale = values[main].std().where(lambda deviation: deviation > 1e-12)
     scaled = ((values - values[main].mean()) / scale).fillna(0)
     centres = scaled[main].groupby(labelled.diagnosis).mean()
-    distances = {label: ((scaled - centre) ** 2).sum(axis=1) for label, centre in centres.iterrows()}
+    distances = {
+        label: ((scaled - centre) ** 2).sum(axis=1) for label, centre in centres.iterrows()
+    }
     return (pd.DataFrame(distances).idxmin(axis=1) == labelled.diagnosis)[holdout].mean()
 
 

@@ -67,7 +67,9 @@ def test_stages_stay_queryable_and_a_rerun_replaces_them(spark):
 
 def test_a_faulty_match_is_quarantined_with_all_its_faults(spark, tmp_path):
     data = [(*MATCHES[0], "H"), (1, "2020/21", "31/02/2021", "Ash", "Ash", 1, 0, "A")]
-    validate_matches(spark.createDataFrame(data, f"{MATCH_SCHEMA}, full_time_result string"), str(tmp_path))
+    validate_matches(
+        spark.createDataFrame(data, f"{MATCH_SCHEMA}, full_time_result string"), str(tmp_path)
+    )
     accepted = StoredTable(spark, f"{tmp_path}/accepted").read()
     assert_rows(accepted.select("match_date"), [(date(2020, 9, 1),)])
     quarantined = StoredTable(spark, f"{tmp_path}/quarantine").read()
@@ -75,7 +77,9 @@ def test_a_faulty_match_is_quarantined_with_all_its_faults(spark, tmp_path):
 
 
 def test_daily_bars_from_a_file(spark, tmp_path):
-    lines = ["Aldmark,2021-01-01,5", "Aldmark,2021-01-01,5", "Dunwyn,2021-01-01,-2", ",2021-01-01,1"]
+    lines = [
+        "Aldmark,2021-01-01,5", "Aldmark,2021-01-01,5", "Dunwyn,2021-01-01,-2", ",2021-01-01,1"
+    ]
     source = write_lines(tmp_path / "cases.csv", "country,report_date,new_cases", *lines)
     assert_rows(
         report_daily_cases(spark, source).drop("report_date"),

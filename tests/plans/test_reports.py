@@ -123,7 +123,9 @@ def test_report_matches_its_sql_without_python_or_cross_joins(spark, data_dir, n
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_report_matches_its_sql_when_nothing_counts_as_small(spark, awkward_dir, tight_limits, name):
+def test_report_matches_its_sql_when_nothing_counts_as_small(
+    spark, awkward_dir, tight_limits, name
+):
     assert_matches_sql(REPORTS[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 

@@ -57,13 +57,16 @@ def test_a_planted_price_model_scores_perfectly(spark, tmp_path):
 
 @pytest.mark.parametrize("bad", [sale("a", "POA"), sale("a", 1, year=20)], ids=["price", "date"])
 def test_strict_wrangling_fails_on_a_value_that_does_not_convert(spark, bad):
-    assert len(sales_table(spark, SALES[:3]).transform(wrangling_recipe(strict=True)).collect()) == 3
+    strictly = wrangling_recipe(strict=True)
+    assert len(sales_table(spark, SALES[:3]).transform(strictly).collect()) == 3
     with pytest.raises(Exception, match="Cannot convert"):
-        sales_table(spark, [bad]).transform(wrangling_recipe(strict=True)).collect()
+        sales_table(spark, [bad]).transform(strictly).collect()
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "csv"])
-def test_a_refresh_that_fails_midway_resumes_there(spark, source, output, table_format, monkeypatch):
+def test_a_refresh_that_fails_midway_resumes_there(
+    spark, source, output, table_format, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
         failing = "if(transaction_id = 'c', raise_error('executor lost'), true)"
         patch.setattr(loading, "typed_sales", lambda raw: raw.where(failing))

@@ -73,7 +73,9 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), "id int, name string")
 
 
-@pytest.mark.parametrize("second", ["b,a\n2,1\n", "a,b\n1,two\n"], ids=["other order", "wrong type"])
+@pytest.mark.parametrize(
+    "second", ["b,a\n2,1\n", "a,b\n1,two\n"], ids=["other order", "wrong type"]
+)
 def test_a_file_that_would_be_misread_fails_the_read(spark, tmp_path, second):
     (tmp_path / "first.csv").write_text("a,b\n1,2\n")
     (tmp_path / "second.csv").write_text(second)

@@ -12,7 +12,9 @@ from tests.comparison import assert_rows
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "table"))
-    stored.overwrite(spark.createDataFrame([(1, "x"), (None, "y")], "id long, old string"), note={"n": 1})
+    stored.overwrite(
+        spark.createDataFrame([(1, "x"), (None, "y")], "id long, old string"), note={"n": 1}
+    )
     return stored
 
 
@@ -88,7 +90,11 @@ def test_an_upsert_must_keep_to_the_schema_and_the_keys(spark, table):
 
 
 def test_an_export_keeps_its_order_across_files(spark, tmp_path, tight_limits):
-    files = sorted(Path(export_csv(spark.range(50).orderBy(F.desc("id")), str(tmp_path))).glob("*.csv"))
-    exported = [row["id"] for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    files = sorted(
+        Path(export_csv(spark.range(50).orderBy(F.desc("id")), str(tmp_path))).glob("*.csv")
+    )
+    exported = [
+        row["id"] for file in files for row in csv.DictReader(file.read_text().splitlines())
+    ]
     assert len(files) > 1
     assert exported == [str(number) for number in reversed(range(50))]

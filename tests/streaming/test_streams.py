@@ -42,16 +42,19 @@ def stop_once(request, monkeypatch):
         raise OSError("power cut")
 
     def run(feed, job, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(Folder, "publish_text", publish_and_stop)
-            feed.run(job, *arguments)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                feed.run(job, *arguments)
 
     return run
 
 
 def test_a_late_older_line_neither_overwrites_nor_revives_a_sale(spark, feed, stop_once):
     complete = sales_table(spark, [sale("a", 1), sale("a", 1), sale("b", 2), sale("c", 3)])
-    feed.deliver(LINE_SCHEMA, line(1, 6, sale("a", 10, status="C")), line(2, 6, sale("b", 0, status="D")))
+    feed.deliver(
+        LINE_SCHEMA, line(1, 6, sale("a", 10, status="C")), line(2, 6, sale("b", 0, status="D"))
+    )
     current = feed.run(sales.keep_sales_current, complete)
     assert_rows(current.select("transaction_id", "price"), [("a", 10), ("c", 3)])
 
@@ -70,7 +73,9 @@ def test_new_sales_count_once_per_month_across_a_stop(feed, stop_once):
     assert_rows(feed.run(sales.summarise_new_sales), [(2020, "D", 1, 10)])
 
     again = [line(3, 4, sale("a", 10)), line(4, 5, sale("a", 10))]
-    feed.deliver(LINE_SCHEMA, *again, line(5, 5, sale("b", "POA", "F")), line(6, 5, sale("c", 1, status="C")))
+    feed.deliver(
+        LINE_SCHEMA, *again, line(5, 5, sale("b", "POA", "F")), line(6, 5, sale("c", 1, status="C"))
+    )
     stop_once(feed, sales.summarise_new_sales)
     feed.deliver(LINE_SCHEMA, line(7, 5, sale("a", 10)))
     assert_rows(feed.run(sales.summarise_new_sales), [(2020, "D", 2, 20), (2020, "F", 1, None)])
@@ -95,7 +100,13 @@ def test_a_result_moves_teams_that_did_not_play(feed, stop_once):
     stop_once(feed, league.keep_standings_current)
     assert_rows(
         feed.run(league.keep_standings_current).select("league_id", "position", "team", "played"),
-        [(1, 1, "Cedar", 1), (1, 2, "Ash", 1), (1, 3, "Birch", 2), (2, 1, "Ash", 1), (2, 2, "Elm", 1)],
+        [
+            (1, 1, "Cedar", 1),
+            (1, 2, "Ash", 1),
+            (1, 3, "Birch", 2),
+            (2, 1, "Ash", 1),
+            (2, 2, "Elm", 1),
+        ],
     )
 
 
@@ -105,7 +116,9 @@ def test_a_very_late_report_revises_its_week(spark, feed):
     feed.deliver(cases.REPORT_SCHEMA, on_time, ("H1", None, next_year, None, datetime(2021, 3, 2)))
     feed.run(cases.keep_weekly_cases_current)
 
-    feed.deliver(cases.REPORT_SCHEMA, on_time, ("H2", None, date(2020, 3, 8), -1, datetime(2021, 4, 1)))
+    feed.deliver(
+        cases.REPORT_SCHEMA, on_time, ("H2", None, date(2020, 3, 8), -1, datetime(2021, 4, 1))
+    )
     weeks = feed.run(cases.keep_weekly_cases_current)
     assert_rows(weeks, [(None, monday, 2, 1, 4, 5), (None, next_year, 1, 0, None, None)])
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
