@@ -31,13 +31,18 @@ def attach(
         raise ValueError(f"Values are attached by a left or an inner join, not by {how!r}")
     if not isinstance(values, Snapshot):
         values = snapshot(values)
-    if values.byte_count <= _broadcast_threshold(rows.sparkSession):
+    if fits_broadcast(values):
         return join_on(rows, F.broadcast(values.rows), keys, how)
     if rows.isStreaming or not keys:
         return join_on(rows, values.rows, keys, how)
     return _salted_join(rows, values.rows, keys, how)
 
 
+def fits_broadcast(values: Snapshot) -> bool:
+    """Tell whether measured rows are within the session's broadcast threshold."""
+    return values.byte_count <= _broadcast_threshold(values.rows.sparkSession)
+
+
 def attach_totals(rows: DataFrame, source: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates over the whole of ``source`` beside every row, by one scalar subquery."""
     fields = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, fits_broadcast
 from tallyhouse.operators.rows import spread
-from tallyhouse.operators.snapshots import Snapshot, snapshot
+from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 
 # A cell splits into 8 by 8 smaller ones, until none holds more candidates than that.
 _BITS_PER_LEVEL = 3
@@ -90,6 +90,8 @@ def _promising(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
 
     Every side of a box touches a site, which caps the distance to the box's nearest one.
     """
+    if not fits_broadcast(boxes):
+        frontier = checkpoint(frontier)  # A salted join reads it twice.
     near_x, far_x = (f"double({pick}(abs(_x - west), abs(_x - east)))" for pick in _NEAR_AND_FAR)
     near_y, far_y = (f"double({pick}(abs(_y - south), abs(_y - north)))" for pick in _NEAR_AND_FAR)
     gap_x, gap_y = "greatest(west - _x, _x - east, 0D)", "greatest(south - _y, _y - north, 0D)"

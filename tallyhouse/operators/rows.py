@@ -62,8 +62,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows that are few bytes but much work, which Spark would merge into few tasks."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *columns(keys))
+    """Partition rows that are few bytes but much work, which Spark would merge into few tasks.
+
+    It asks for twice the usual partitions, as Spark drops a request for those that it has already.
+    """
+    return df.repartition(2 * shuffle_partitions(df.sparkSession), *columns(keys))
 
 
 def _like_column(df: DataFrame, name: str, value: Any) -> Column:

@@ -63,6 +63,6 @@ def paired_statistics(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataF
         "mean_y",
         "sqrt(try_divide(sxx, n - 1)) AS std_dev_x",
         "sqrt(try_divide(syy, n - 1)) AS std_dev_y",
-        "try_divide(sxy, sqrt(sxx) * sqrt(syy)) AS correlation",
+        "try_divide(sxy, greatest(sqrt(sxx) * sqrt(syy), abs(sxy))) AS correlation",
         "try_divide(sxy, sxx) AS slope",
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import finite
-from tallyhouse.operators.reshape import fold_columns, to_long
+from tallyhouse.operators.columns import convert
+from tallyhouse.operators.reshape import fold_columns
 from tallyhouse.operators.summaries import paired_statistics
 from tallyhouse.plans.lifespans.estimates import ESTIMATES, GENDERS, in_years, read_estimates
 from tallyhouse.sources.tables import read_table
@@ -18,15 +19,16 @@ def index_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     Districts are summed up per country first, so the many-to-many join sees only countries.
     """
     districts = read_table(spark, data_dir, "development_index")
-    cells = to_long(
-        districts,
-        ["country_code"],
-        [name for name in districts.columns if re.fullmatch(r"y[0-9]{4}", name)],
-        names_to=["index_year"],
-        read_name=lambda name: [int(name[1:])],
-    )
-    countries = cells.groupBy("country_code", "index_year").agg(
-        F.count(finite("value")).alias("cells"), F.sum(finite("value")).alias("total")
+    years = [name for name in districts.columns if re.fullmatch(r"y[0-9]{4}", name)]
+    yearly = [
+        f"struct({name[1:]} AS index_year, count({name}) AS cells, sum({name}) AS total)"
+        for name in years
+    ]
+    countries = (
+        convert(districts, dict.fromkeys(years, finite))
+        .groupBy("country_code")
+        .agg(F.expr(f"array({', '.join(yearly)}) AS years"))
+        .select("country_code", F.inline("years"))
     )
     mapping = read_table(spark, data_dir, "continent_map").select("country_code", "continent_name")
     return (

@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rows import latest_rows
 from tallyhouse.operators.snapshots import checkpoint, snapshot
 from tallyhouse.plans.sales.monthly_lines import DELETE, STATUSES, parse_sale_lines, read_lines
 from tallyhouse.plans.sales.records import SALE_FIELDS, read_raw_sales
-from tallyhouse.session import new_work_folder
+from tallyhouse.session import new_work_folder, side_by_side
 from tallyhouse.sources.csv_lines import inspect_lines
 from tallyhouse.sources.stored import StoredTable
 
@@ -71,11 +70,12 @@ def current_sales(table: StoredTable) -> DataFrame:
 
 def merge_lines(lines: DataFrame, table: StoredTable) -> MergeCounts:
     """Apply monthly lines to the stored sales. Only the rows that change are written."""
-    changes = checkpoint(deciding_changes(lines))
+    passes = [lambda: checkpoint(deciding_changes(lines)), skipped_lines(lines).count]
+    changes, skipped = side_by_side(lines.sparkSession, passes)
     stored = table.read().selectExpr(
         *SALE_KEY, "struct(file_month, line_id) AS decided_by", "NOT is_deleted AS existed"
     )
-    touched = attach(stored, changes.select(SALE_KEY), SALE_KEY, "inner")
+    touched = stored.join(changes, SALE_KEY, "left_semi")
     newer = snapshot(
         changes.join(touched, SALE_KEY, "left").where(
             "decided_by IS NULL OR decided_by < struct(file_month, line_id)"
@@ -86,7 +86,7 @@ def merge_lines(lines: DataFrame, table: StoredTable) -> MergeCounts:
     )
     if newer.row_count:
         table.upsert(newer.rows.select(changes.columns), SALE_KEY)
-    counts = MergeCounts(**newer.metrics, skipped_lines=skipped_lines(lines).count())
+    counts = MergeCounts(**newer.metrics, skipped_lines=skipped)
     log.info("Merged into %s: %s", table.path, counts)
     return counts
 

@@ -12,7 +12,6 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rows import append, latest_rows
 from tallyhouse.operators.snapshots import checkpoint
 from tallyhouse.plans.sales.merging import LINE_ORDER, SALE_KEY, sale_changes
@@ -94,9 +93,11 @@ def _movements(
         )
     )
     first_changes = versions.where("last_step IS NULL").selectExpr(*SALE_KEY, "step AS next_step")
-    sales = typed_sales(raw_sales).select(_COUNTED_FIELDS)
-    originals = attach(sales, first_changes, SALE_KEY, "left" if from_scratch else "inner")
-    originals = originals.distinct().withColumn("step", F.lit(1 if from_scratch else 0))
+    sales = typed_sales(raw_sales).select(_COUNTED_FIELDS).dropDuplicates(SALE_KEY)
+    if not from_scratch:
+        sales = sales.join(first_changes, SALE_KEY, "left_semi")
+    entry = F.lit(1 if from_scratch else 0)
+    originals = sales.join(first_changes, SALE_KEY, "left").withColumn("step", entry)
     return (
         append(originals, versions.where("NOT is_deleted").select(originals.columns))
         .selectExpr(*SUMMARY_KEYS, "price", "stack(2, step, 1, next_step, -1) AS (step, sign)")

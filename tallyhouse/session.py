@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 BLOCK_ROWS_SETTING = "spark.tallyhouse.rowsPerBlock"
 
 DEFAULT_SETTINGS = {
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -63,8 +64,13 @@ def rows_per_block(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks that the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of tasks after a shuffle that Spark cannot adapt to the size of the data.
+
+    That is the session's own setting. A single machine without one gets a task per core.
+    """
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 @contextmanager
@@ -85,3 +91,7 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

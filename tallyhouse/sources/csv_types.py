@@ -66,7 +66,8 @@ def _fitting_types(cell: Column) -> Column:
         F.when(matches_wholly(cell, form) & cell.try_cast(data_type).isNotNull(), bits[data_type])
         for data_type, form in _FORMS.items()
     ]
-    return F.coalesce(*candidates, F.lit(0))
+    # Every form starts with a sign, a point or a digit, so most text needs no pattern at all.
+    return F.when(F.ascii(cell) > ord("9"), 0).otherwise(F.coalesce(*candidates, F.lit(0)))
 
 
 def _preferred_type(fitting: int) -> T.DataType:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.names import columns
 from tallyhouse.operators.columns import Step
 from tallyhouse.operators.rows import append
-from tallyhouse.session import temporary_settings
+from tallyhouse.session import SHUFFLE_SETTING, shuffle_partitions, temporary_settings
 from tallyhouse.sources.stored import StoredTable
 
 # No row is ever too late, so state only grows. RocksDB keeps it on disk rather than on the heap.
@@ -80,9 +80,10 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side until they have worked through all files that are there now."""
+    settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
     running = []
     try:
-        with temporary_settings(spark, STATE_SETTINGS):
+        with temporary_settings(spark, settings):
             for writer in writers:
                 running.append(writer.trigger(availableNow=True).start())
         for query in running:
