@@ -40,6 +40,25 @@ def numbered_snapshot(
     return stored.projected(stored.rows.withColumn(name, position.cast(data_type)))
 
 
+def number_within(
+    df: DataFrame,
+    order: Sequence[ColumnLike],
+    by: Sequence[str],
+    name: str,
+    *,
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Number each group's rows from 1, splitting groups that are too large for one task.
+
+    A caller that knows a bound on the ``largest_group`` spares the pass that measures them.
+    """
+    if largest_group is not None and largest_group <= rows_per_block(df.sparkSession):
+        group = Window.partitionBy(columns(by)).orderBy(columns(order))
+        return df.withColumn(name, F.row_number().over(group).cast("bigint"))
+    numbered = running_total(snapshot(df), F.lit(1), order, by)
+    return numbered.select(*columns(df.columns), F.col("running_total").alias(name))
+
+
 def renumber_within(df: DataFrame, position: str, by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, in the order of a position that ``number_rows`` gave."""
     blocks = df.withColumn("_block", F.floor(column(position) / rows_per_block(df.sparkSession)))

@@ -13,6 +13,7 @@ from tallyhouse.operators.summaries import sum_numeric_columns
 from tallyhouse.sources.tables import read_table
 
 COMPETITION = ["league_id", "season"]
+TEAM_KEY = [*COMPETITION, "team"]
 SCORELINE = ["home_team", "away_team", "full_time_home_goals", "full_time_away_goals"]
 MATCH_SCHEMA = (
     "league_id bigint, season string, match_date string, home_team string, away_team string, "
@@ -88,7 +89,7 @@ def team_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         for venue, side in SIDES.items()
     }
     sides = fold_columns(read_matches(spark, data_dir), COMPETITION, "venue", own_figures)
-    return sum_numeric_columns(sides.where("team IS NOT NULL"), [*COMPETITION, "team"])
+    return sum_numeric_columns(sides.where("team IS NOT NULL"), TEAM_KEY)
 
 
 def league_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def league_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
     advantage = "try_divide(home_points, home_played) - try_divide(away_points, away_played)"
     return (
         team_results(played_matches(read_matches(spark, data_dir)))
-        .groupBy(*COMPETITION, "team")
+        .groupBy(TEAM_KEY)
         .agg(*totals)
         .withColumn("home_advantage", F.expr(advantage))
     )

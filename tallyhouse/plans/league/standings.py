@@ -6,19 +6,21 @@ matches a league has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import day_first_date
-from tallyhouse.operators.columns import insert, pick
+from tallyhouse.operators.columns import convert, pick
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.rows import append
-from tallyhouse.operators.snapshots import checkpoint
+from tallyhouse.operators.ranking import number_within
+from tallyhouse.operators.rows import append, keep_complete
+from tallyhouse.operators.snapshots import checkpoint, snapshot
 from tallyhouse.plans.league.results import (
     COMPETITION,
     MATCH_SCHEMA,
     SCORELINE,
     SIDES,
+    TEAM_KEY,
     goal_difference,
     played_matches,
     read_matches,
@@ -29,10 +31,12 @@ from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.stored import StoredTable, export_csv
 from tallyhouse.sources.tables import stage
 
+_RUNNING_FIGURES = ["played", "gd", "points"]
 
-def team_totals(results: DataFrame) -> DataFrame:
+
+def team_totals(results: DataFrame, by: Sequence[str] = TEAM_KEY) -> DataFrame:
     """Sum results up to each team's line of its league table."""
-    return results.groupBy(*COMPETITION, "team").agg(
+    return results.groupBy(*by).agg(
         F.count("*").alias("played"),
         F.expr("count_if(gf > ga) AS won"),
         F.expr("count_if(gf = ga) AS drawn"),
@@ -46,7 +50,9 @@ def team_totals(results: DataFrame) -> DataFrame:
 
 def rank_teams(totals: DataFrame) -> DataFrame:
     """Insert each team's ``position``: by points, then goal difference, then name."""
-    return insert(totals, "position", _position(COMPETITION), totals.columns.index("team"))
+    ranked = number_within(totals, _table_order(), COMPETITION, "position")
+    line = [name for name in totals.columns if name not in COMPETITION]
+    return ranked.select(*COMPETITION, F.col("position").cast("int"), *line)
 
 
 def league_standings(matches: DataFrame) -> DataFrame:
@@ -93,29 +99,13 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
     A team's running totals hold from one of its match days until the next. Each is repeated over
     just those days, so teams and dates are never joined with each other.
     """
-    team = [*COMPETITION, "team"]
-    dated = played_matches(matches).withColumn("as_of_date", day_first_date("match_date"))
-    daily = checkpoint(
-        team_results(dated.where("as_of_date IS NOT NULL"), [*COMPETITION, "as_of_date"])
-        .groupBy(*team, "as_of_date")
-        .agg(
-            F.count("*").alias("played"),
-            F.sum(goal_difference()).alias("gd"),
-            F.sum(result_points()).alias("points"),
-        )
-    )
-    calendars = daily.groupBy(COMPETITION).agg(
-        F.expr("sort_array(collect_set(as_of_date)) AS days")
-    )
-
-    season = Window.partitionBy(team).orderBy("as_of_date")
-    figures = ["played", "gd", "points"]
-    stretches = daily.select(
-        *team,
-        F.col("as_of_date").alias("since"),
-        F.lead("as_of_date").over(season).alias("until"),
-        F.lag("as_of_date").over(season).isNull().alias("is_opener"),
-        *(F.sum(name).over(season).alias(name) for name in figures),
+    stretches = checkpoint(_stretches(matches))
+    calendars = snapshot(
+        stretches.groupBy(COMPETITION).agg(
+            F.sort_array(F.collect_set("since")).alias("days"),
+            F.count_if("is_opener").alias("teams"),
+        ),
+        most_teams=F.max("teams"),
     )
     lines = (
         attach(stretches, calendars, COMPETITION)
@@ -129,11 +119,13 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
             *COMPETITION,
             "as_of_date",
             "team",
-            *(f"if(as_of_date < since, 0, {name}) AS {name}" for name in figures),
+            *(f"if(as_of_date < since, 0, {name}) AS {name}" for name in _RUNNING_FIGURES),
         )
     )
-    ranked = lines.withColumn("position", _position([*COMPETITION, "as_of_date"]))
-    return ranked.withColumn("places_gained", F.lag("position").over(season) - F.col("position"))
+    table, most_teams = [*COMPETITION, "as_of_date"], calendars.metrics["most_teams"]
+    ranked = number_within(lines, _table_order(), table, "position", largest_group=most_teams)
+    gained = F.lag("position").over(_team_season()) - F.col("position")
+    return convert(ranked, {"position": "int"}).withColumn("places_gained", gained)
 
 
 def league_table_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,5 +143,19 @@ def _table_order() -> list[Column]:
     return [F.desc("points"), F.desc("gd"), F.asc("team")]
 
 
-def _position(table: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*table).orderBy(_table_order()))
+def _team_season() -> WindowSpec:
+    return Window.partitionBy(TEAM_KEY).orderBy("as_of_date")
+
+
+def _stretches(matches: DataFrame) -> DataFrame:
+    """Each team's running totals, which hold ``since`` one of its match days ``until`` the next."""
+    dated = played_matches(matches).withColumn("as_of_date", day_first_date("match_date"))
+    results = team_results(keep_complete(dated, ["as_of_date"]), [*COMPETITION, "as_of_date"])
+    season = _team_season()
+    return team_totals(results, [*TEAM_KEY, "as_of_date"]).select(
+        *TEAM_KEY,
+        F.col("as_of_date").alias("since"),
+        F.lead("as_of_date").over(season).alias("until"),
+        F.lag("as_of_date").over(season).isNull().alias("is_opener"),
+        *(F.sum(name).over(season).alias(name) for name in _RUNNING_FIGURES),
+    )

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import is_finite
 from tallyhouse.operators.charts import wrap_panels
 from tallyhouse.operators.columns import rename
-from tallyhouse.operators.joins import attach_totals
+from tallyhouse.operators.joins import attach, attach_totals
 from tallyhouse.operators.loess import loess_band, loess_trend
+from tallyhouse.operators.rows import append
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.splines import spline_trend
-from tallyhouse.operators.summaries import paired_statistics
+from tallyhouse.operators.summaries import finite_pairs, paired_statistics
 from tallyhouse.operators.trends import linear_trend
 from tallyhouse.sources.tables import read_table
 
 DATASET = ["dataset"]
 DRAWN_POINTS = 200
+SPLINE_FROM = 1000
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +85,16 @@ def smooth_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_trend_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a penalised spline, with its band, for each dataset of 1,000 points or more."""
-    return spline_trend(read_points(spark, data_dir), "x", "y", DATASET)
+    return spline_trend(read_points(spark, data_dir), "x", "y", DATASET, least_pairs=SPLINE_FROM)
+
+
+def smooth_trend_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every dataset a curve and band: a spline from 1,000 points, else local regression."""
+    pairs = finite_pairs(read_points(spark, data_dir), "x", "y", DATASET)
+    large = pairs.groupBy(DATASET).count().where(F.col("count") >= SPLINE_FROM)
+    few = attach(pairs, large, DATASET).where("count IS NULL")
+    splines = spline_trend(pairs, "x", "y", DATASET, least_pairs=SPLINE_FROM).drop("effective_df")
+    return append(
+        loess_band(few, "x", "y", DATASET).withColumn("method", F.lit("loess")),
+        splines.withColumn("method", F.lit("spline")),
+    )

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.rows import append
 from tallyhouse.operators.snapshots import checkpoint
 from tallyhouse.operators.summaries import sum_numeric_columns
-from tallyhouse.plans.league.results import COMPETITION, MATCH_SCHEMA, played_matches, team_results
+from tallyhouse.plans.league.results import (
+    COMPETITION,
+    MATCH_SCHEMA,
+    TEAM_KEY,
+    played_matches,
+    team_results,
+)
 from tallyhouse.plans.league.standings import rank_teams, team_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import first_arrivals, keep_current, read_arrivals
 
-TEAM_KEY = [*COMPETITION, "team"]
-
 
 def keep_standings_current(
     spark: SparkSession, source: str, output: str, *, files_per_batch: int | None = None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import (
     number_rows,
+    number_within,
     renumber_within,
     running_total,
     top_distinct_rows,
@@ -30,6 +31,7 @@ def test_positions_have_no_gaps_overall_or_within_groups(spark, any_limits):
         seen[row[0]] += 1
         expected.append((*row, position, seen[row[0]]))
     assert_rows(renumber_within(ranked, "overall", ["grp"], "within"), expected)
+    assert_rows(number_within(ranked, ["overall"], ["grp"], "within", largest_group=400), expected)
 
 
 def test_numbering_survives_empty_partitions(spark, tight_limits):

@@ -144,3 +144,13 @@ def test_the_spline_copes_with_data_that_leave_nothing_to_smooth(spark):
 def test_only_large_datasets_get_a_spline(spark, data_dir):
     large = [(name, 80) for name, x, _ in datasets_of(data_dir) if len(x) >= 1000]
     assert_rows(charts.smooth_trend_spline(spark, data_dir).groupBy("dataset").count(), large)
+
+
+def test_the_size_of_a_dataset_picks_its_smoother(spark, awkward_dir):
+    expected = [
+        (name, "spline" if len(x) >= 1000 else "loess", 80)
+        for name, x, _ in datasets_of(awkward_dir)
+        if x.min() < x.max()
+    ]
+    curves = charts.smooth_trend_by_size(spark, awkward_dir)
+    assert_rows(curves.groupBy("dataset", "method").count(), expected)
