@@ -2,7 +2,7 @@
 
 The input has one row per ``node``, with its ``parent`` or null; ``by`` tells separate hierarchies
 apart. All operators use pointer doubling (Wyllie, 1979): each pass links a node to the ancestor of
-its ancestor, so a depth of d takes about log2(d) passes. Every pass is checkpointed.
+its ancestor, so a depth of d takes about log2(d) passes. The state of each pass is stored.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
 from tallyhouse.operators.joins import attach, join_on
-from tallyhouse.operators.snapshots import Snapshot, snapshot
+from tallyhouse.operators.snapshots import Snapshot, next_snapshot, snapshot
 
 
 def flatten_hierarchy(
@@ -72,7 +72,8 @@ def roll_up(
     # Only nodes in a loop receive subtotals for ever. The least node of a loop comes to name it.
     receivers = state.row_count
     while True:
-        state = snapshot(
+        state = next_snapshot(
+            state,
             _hand_up(state, by),
             receivers=F.count_if("_receives"),
             renamed=F.expr("count_if(_receives AND _renamed)"),
@@ -116,7 +117,7 @@ def _chains(
     )
     while state.metrics["open"]:
         ended = state.metrics["ended"]
-        state = snapshot(_extend_chains(state, by), **progress)
+        state = next_snapshot(state, _extend_chains(state, by), **progress)
         if state.metrics["ended"] == ended and not around_loops:
             break
     return state.rows

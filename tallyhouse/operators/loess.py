@@ -89,15 +89,14 @@ def loess_band(
 
 def _sites(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Snapshot:
     """One row per group and distinct x, beside the group's range."""
-    merged = (
-        finite_pairs(df, x, y, by)
-        .groupBy(*columns(by), "x")
-        .agg(*map(F.expr, ["count(*) AS n", "sum(y) AS sum_y", "var_pop(y) * count(*) AS scatter"]))
+    pairs = finite_pairs(df, x, y, by)
+    ranges = pairs.groupBy(columns(by)).agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
+    merged = pairs.groupBy(*columns(by), "x").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(y) AS sum_y"),
+        F.expr("var_pop(y) * count(*) AS scatter"),
     )
-    sites = snapshot(spread(merged, [*by, "x"]))
-    ends = [F.min("x").alias("min_x"), F.max("x").alias("max_x")]
-    ranges = sites.rows.groupBy(columns(by)).agg(*ends)
-    return sites.projected(attach(sites.rows, ranges.where("min_x < max_x"), by, "inner"))
+    return snapshot(spread(attach(merged, ranges.where("min_x < max_x"), by, "inner"), [*by, "x"]))
 
 
 def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFrame:

@@ -71,15 +71,15 @@ def running_total(
 ) -> DataFrame:
     """Add the ``running_total`` of an amount along an order without ties, and its ``group_total``.
 
-    If every group fits into one block, a window does it. Otherwise the blocks are range
-    partitions, which Spark balances whatever the distribution of the rows.
+    If every group fits into one block, a window does it. Otherwise a distributed sort cuts the
+    rows into blocks, whatever their distribution.
     """
     df = rows.rows
     if _groups_fit_blocks(rows, by):
         return _total_by_window(df, column(amount), order, by)
-    ranges = df.repartitionByRange(*columns([*by, *order]))
-    # Range bounds come from a sample, so the blocks are fixed before they are read twice.
-    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
+    block = F.expr(f"monotonically_increasing_id() DIV {rows_per_block(df.sparkSession)}")
+    # A sort draws its partitions from a sample, so the blocks are fixed before they are read twice.
+    blocks = checkpoint(df.orderBy(columns([*by, *order])).withColumn("_block", block))
     totals = _total_by_blocks(blocks, column(amount), order, by)
     return totals.select(*columns(df.columns), "running_total", "group_total")
 

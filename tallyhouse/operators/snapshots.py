@@ -1,5 +1,6 @@
 """Compute a result once, store it where it outlives any executor, and measure it on the way."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.names import quote
-from tallyhouse.session import shared_folder
+from tallyhouse.session import new_work_folder, shared_folder
 
 _BYTES_PER_FIELD = 8
+_PASSES_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,7 @@ class Snapshot:
     row_count: int
     byte_count: int
     metrics: dict[str, Any]
+    passes: int = 0
 
     def projected(self, rows: DataFrame) -> "Snapshot":
         """Carry the measurements over to a projection that adds only fixed-width columns."""
@@ -37,8 +40,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def snapshot(df: DataFrame, **aggregates: Column) -> Snapshot:
     """Checkpoint the rows. Their size and any ``aggregates`` come from the same pass."""
+    return _measured(df, checkpoint, aggregates)
+
+
+def next_snapshot(previous: Snapshot, df: DataFrame, **aggregates: Column) -> Snapshot:
+    """Take the snapshot that follows ``previous`` in a loop.
+
+    A checkpoint inherits Spark's estimate of its size, which each self-join squares, so after a
+    dozen passes that number has millions of digits and planning stalls. Every few passes the rows
+    are therefore written as a table, which has its real size.
+    """
+    passes = previous.passes + 1
+    store = checkpoint if passes % _PASSES_PER_TABLE else _write_and_read
+    return replace(_measured(df, store, aggregates), passes=passes)
+
+
+def _write_and_read(df: DataFrame) -> DataFrame:
+    folder = new_work_folder(df.sparkSession, "snapshot")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _measured(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame], aggregates: Mapping[str, Column]
+) -> Snapshot:
     observation = Observation()
-    rows = checkpoint(
+    rows = store(
         df.observe(
             observation,
             F.expr("count(*) AS _rows"),

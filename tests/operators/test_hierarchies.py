@@ -73,6 +73,15 @@ def test_roll_up_counts_every_covered_node_once(spark, parents):
     assert_rows(totals, expected_totals(parents))
 
 
+def test_roll_up_of_a_loop_and_a_chain_of_fifty_thousand_nodes_each(spark):
+    size = 50_000
+    parent = f"if(id < {size}, (id + 1) % {size}, nullif(id - 1, {size - 1})) AS parent"
+    nodes = spark.range(2 * size).selectExpr("id AS node", parent, "3 AS amount")
+    covered = f"if(node < {size}, {size}, {2 * size} - node)"
+    is_right = f"covered_nodes = {covered} AND covered_total = 3 * covered_nodes"
+    assert roll_up(nodes, "node", "parent", "amount").where(is_right).count() == 2 * size
+
+
 def test_roll_up_without_broadcasts(spark, tight_limits):
     assert_rows(roll_up(as_nodes(spark, SMALL), "node", "parent", "amount"), expected_totals(SMALL))
 
