@@ -39,7 +39,7 @@ def load_sales(
     raw = StoredTable(spark, f"{output}/raw", table_format)
     raw.overwrite(read_sales_csv(spark, source, multiline=multiline))
     stored = raw.read()
-    log.info("Loaded %d sales as %s", stored.count(), stored.schema.simpleString())
+    log.info("Loaded %d sales as %s", raw.row_count(), stored.schema.simpleString())
 
     clean = StoredTable(spark, f"{output}/clean", table_format)
     clean.overwrite(
@@ -93,7 +93,7 @@ def refresh_sales(
     for name, table in tables.items():
         if table.note() != origin:
             table.overwrite(contents[name](), note=origin)
-        report(name, table.read().count())
+        report(name, table.row_count())
     return tables
 
 

@@ -1,9 +1,9 @@
 """CSV files in the RFC 4180 dialect, read and written without altering any text."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyhouse.functions.names import column
 
@@ -31,7 +31,8 @@ def read_headerless_csv(
 
 def read_csv_as_text(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """Read files as text columns named by their header, which must be the same in every file."""
-    return _read_with_header(spark, path, _header(spark, path, multiline), multiline)
+    layout = dict.fromkeys(_header(spark, path, multiline), StringType())
+    return _read_with_header(spark, path, layout, multiline)
 
 
 def read_csv(
@@ -51,13 +52,13 @@ def read_csv(
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     header = _header(spark, path, multiline)
-    headings = {standard_name(_plain(heading)): heading for heading in header.names}
+    headings = {standard_name(_plain(heading)): heading for heading in header}
     missing = [name for name in declared.names if name not in headings]
     if missing:
         raise ValueError(f"The header of {path} lacks the columns {missing}")
 
-    types = {headings[field.name]: field.dataType for field in declared}
-    layout = StructType([StructField(name, types.get(name, StringType())) for name in header.names])
+    layout = dict.fromkeys(header, StringType())
+    layout.update({headings[field.name]: field.dataType for field in declared})
     rows = _read_with_header(spark, path, layout, multiline)
     return rows.select([column(_plain(headings[name])).alias(name) for name in declared.names])
 
@@ -66,24 +67,26 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**CSV_OPTIONS, multiLine=multiline)
 
 
-def _header(spark: SparkSession, path: str, multiline: bool) -> StructType:
-    """Read the first line as a schema of text columns. A trailing comma gives the name ''."""
-    names = _reader(spark, multiline).csv(path, header=True).columns
-    return StructType(
-        [
-            StructField("" if name == f"_c{position}" else name, StringType())
-            for position, name in enumerate(names)
-        ]
-    )
+def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
+    return _reader(spark, multiline).csv(path, header=True).columns
 
 
 def _read_with_header(
-    spark: SparkSession, path: str, layout: StructType, multiline: bool
+    spark: SparkSession, path: str, layout: Mapping[str, DataType], multiline: bool
 ) -> DataFrame:
-    reader = _reader(spark, multiline).schema(layout)
+    """Read every column that has a heading, unlike the one that a trailing comma makes."""
+    unnamed = [heading for position, heading in enumerate(layout) if heading == f"_c{position}"]
+    # Spark checks even unused headings of multi-line files, and a schema can name only one ''.
+    if multiline and len(unnamed) > 1:
+        raise ValueError(f"Multi-line files may have one column without a heading, unlike {path}")
+    schema = StructType()
+    for heading, data_type in layout.items():
+        schema.add("" if heading in unnamed[:1] else heading, data_type)
+    reader = _reader(spark, multiline).schema(schema)
     rows = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-    return rows.toDF(*map(_plain, layout.names)).drop("")
+    return rows.toDF(*map(_plain, layout)).drop(*unnamed)
 
 
 def _plain(heading: str) -> str:
-    return heading.removeprefix(BYTE_ORDER_MARK)
+    """Remove a byte-order mark, and the quotes that it kept the parser from seeing."""
+    return heading[1:].strip('"') if heading.startswith(BYTE_ORDER_MARK) else heading

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,7 @@ class _Manifest:
     schema: dict[str, Any]
     keys: list[str]
     note: dict[str, Any]
+    rows_written: int = 0
 
 
 class StoredTable:
@@ -61,11 +62,14 @@ class StoredTable:
         manifest = self._manifest()
         return manifest.note if manifest else {}
 
+    def row_count(self) -> int:
+        """Return the number of rows, which takes no scan unless some were upserted."""
+        manifest = self._required_manifest()
+        return manifest.rows_written if len(manifest.folders) == 1 else self.read().count()
+
     def read(self) -> DataFrame:
         """Read the table as the last completed write left it."""
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"No complete table at {self.path}")
+        manifest = self._required_manifest()
         base, *changes = (self._read_folder(manifest, name) for name in manifest.folders)
         if not changes:
             return base
@@ -139,6 +143,12 @@ class StoredTable:
                 return _Manifest(**json.loads(self._folder.read_text(f"{version}/{MANIFEST}")))
         return None
 
+    def _required_manifest(self) -> _Manifest:
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        return manifest
+
     def _read_folder(self, manifest: _Manifest, name: str) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         options = _FORMAT_OPTIONS.get(manifest.file_format, {})
@@ -150,8 +160,10 @@ class StoredTable:
         version = f"v{last + 1:09d}"
         folder = f"{self.path}/{version}"
         options = _FORMAT_OPTIONS.get(kept.file_format, {})
-        df.write.save(folder, kept.file_format, "errorifexists", list(partition_by), **options)
-        manifest = replace(kept, folders=[*kept.folders, version])
+        written = Observation()
+        counted = df.observe(written, F.count("*").alias("rows"))
+        counted.write.save(folder, kept.file_format, "errorifexists", list(partition_by), **options)
+        manifest = replace(kept, folders=[*kept.folders, version], rows_written=written.get["rows"])
         self._folder.publish_text(f"{version}/{MANIFEST}", json.dumps(asdict(manifest)))
         return folder
 

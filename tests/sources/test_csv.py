@@ -6,7 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.sources.csv_files import BYTE_ORDER_MARK, read_csv, read_headerless_csv
+from tallyhouse.sources.csv_files import (
+    BYTE_ORDER_MARK,
+    read_csv,
+    read_csv_as_text,
+    read_headerless_csv,
+)
 from tallyhouse.sources.csv_lines import inspect_lines, parse_lines
 from tallyhouse.sources.csv_types import read_typed_csv
 from tests.comparison import assert_rows
@@ -67,6 +72,21 @@ def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path, mul
     assert_rows(read, [(2, "x"), (4, None)])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quoted_heading_behind_a_byte_order_mark(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text(f'{BYTE_ORDER_MARK}"id","name",\n1,x,\n')
+    read = read_csv_as_text(spark, str(tmp_path), multiline=multiline)
+    assert (read.columns, read.count()) == (["id", "name"], 1)
+    assert_rows(read, [("1", "x")])
+
+
+def test_several_unnamed_columns_are_dropped_or_refused_in_multi_line_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,,name,,\n1,,x,,\n")
+    assert_rows(read_csv_as_text(spark, str(tmp_path)), [("1", "x")])
+    with pytest.raises(ValueError, match="one column without a heading"):
+        read_csv_as_text(spark, str(tmp_path), multiline=True)
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,other\n1,2\n")
     with pytest.raises(ValueError, match=r"lacks the columns \['name'\]"):

@@ -60,10 +60,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_partition_columns_keep_their_place_and_type(table):
     folder = table.overwrite(table.read(), partition_by=["id"])
     assert (Path(folder) / "id=1").is_dir()
+    assert table.row_count() == 2
     assert table.read().dtypes == [("id", "bigint"), ("old", "string")]
     assert_rows(table.read(), [(1, "x"), (None, "y")])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["id"]])
+def test_a_table_can_be_emptied(table, partition_by):
+    table.overwrite(table.read().where("id > 99").distinct(), partition_by=partition_by)
+    assert (table.row_count(), table.read().columns) == (0, ["id", "old"])
+    assert_rows(table.read(), [])
+
+
 def test_the_last_upsert_wins_and_the_first_files_are_never_rewritten(spark, table):
     first_files = set(table.read().inputFiles())
     expected = {1: "x", None: "y"}
@@ -73,6 +81,7 @@ def test_the_last_upsert_wins_and_the_first_files_are_never_rewritten(spark, tab
         table.upsert(rows.select("old", "id"), ["id"], note={"n": write})
         expected |= changes
     assert_rows(table.read(), expected.items())
+    assert table.row_count() == len(expected)
     assert first_files < set(table.read().inputFiles())
     assert len(table.unused_folders()) == MAX_CHANGE_FOLDERS
 
