@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.snapshots import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
-# The first heat of a per-group sample deals each group out over this many tasks.
-_HEATS = 256
-
 
 def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> Snapshot:
     """Keep each row with the given probability. The sample is stored, so it is drawn only once."""
@@ -46,19 +43,29 @@ def sample_per_group(
 ) -> DataFrame:
     """Keep ``size`` equally likely rows of each group, and add its full size as ``group_size``.
 
-    The rows whose unique ``key`` hashes lowest win. They are found in heats and a final, so no
-    task sees more of a large group than the winners of the heats.
+    The rows whose unique ``key`` hashes lowest win. Counting a large group's hashes per power of
+    two shows below which power its winners lie, so only about ``size`` to twice ``size`` of its
+    rows are ever sorted.
     """
-    draw = [F.xxhash64(column(key), F.lit(seed)), column(key)]
-
-    def winners(rows: DataFrame, *contest: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(columns(contest)).orderBy(draw))
-        return rows.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
-
-    entered = df.withColumn("_heat", F.spark_partition_id() % _HEATS)
-    kept = winners(winners(entered, *by, "_heat").drop("_heat"), *by)
-    sizes = df.groupBy(columns(by)).agg(F.count("*").alias("group_size"))
-    return join_on(kept, sizes, by)
+    draw = F.shiftrightunsigned(F.xxhash64(column(key), F.lit(seed)), 1)
+    entered = df.withColumn("_power", F.ceil(F.log2(draw + 1.0)))
+    group = Window.partitionBy(columns(by))
+    cuts = (
+        entered.groupBy(*columns(by), "_power")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_so_far", F.sum("_rows").over(group.orderBy("_power")))
+        .where(F.col("_so_far") >= size)
+        .groupBy(columns(by))
+        .agg(F.min("_power").alias("_cut"), F.max("_so_far").alias("group_size"))
+    )
+    return (
+        attach(entered, cuts, by)
+        .where("_cut IS NULL OR _power <= _cut")
+        .withColumn("group_size", F.coalesce("group_size", F.count("*").over(group)))
+        .withColumn("_place", F.row_number().over(group.orderBy(draw, column(key))))
+        .where(F.col("_place") <= size)
+        .select(*columns(df.columns), "group_size")
+    )
 
 
 def is_held_out(key: str, test_share: float, seed: int) -> Column:

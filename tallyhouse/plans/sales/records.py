@@ -65,7 +65,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
 
 def priced_and_dated(sales: DataFrame) -> DataFrame:
     """Keep the typed sales that have both a price and a date."""
-    return keep_complete(sales, ["price", "transaction_date"])
+    return keep_complete(sales, ["price", "transaction_date", "transaction_year"])
 
 
 def summarise_sales(sales: DataFrame) -> DataFrame:
