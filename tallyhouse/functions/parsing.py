@@ -90,7 +90,7 @@ def or_fail(converted: Column, name: str) -> Column:
 
 def is_finite(number: ColumnLike) -> Column:
     """Tell whether a number is neither NaN, which Spark sorts above infinity, nor infinite."""
-    return F.abs(column(number)) < float("inf")
+    return F.abs(column(number).cast("double")) < float("inf")
 
 
 def finite(number: ColumnLike) -> Column:

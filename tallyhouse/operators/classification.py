@@ -57,7 +57,8 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
 
 
 def _finite(name: str) -> str:
-    return f"if(abs({quote(name)}) < double('inf'), double({quote(name)}), NULL)"
+    value = f"double({quote(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def _centred(means: dict[str, float]) -> list[str]:

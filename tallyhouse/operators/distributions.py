@@ -1,8 +1,8 @@
-"""Quantiles, box plots and histograms of a numeric column per group. Null values are skipped.
+"""Quantiles, box plots and histograms of a numeric column per group.
 
 Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here
 values are first counted, and a quantile is read off the running total of those counts, so a group
-of any size is spread over the cluster.
+of any size is spread over the cluster. Null, NaN and infinite values are skipped.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
+from tallyhouse.functions.parsing import finite
 from tallyhouse.operators.joins import attach, join_on
 from tallyhouse.operators.ranking import running_total
 from tallyhouse.operators.snapshots import Snapshot, snapshot
@@ -40,11 +41,10 @@ def approximate_quantiles(
 
     Each estimate is a value of the group whose rank is off by about ``rank_error`` of the count.
     """
-    sketch = F.percentile_approx(column(value), list(quantiles.values()), int(1 / rank_error))
-    summary = df.groupBy(columns(by)).agg(
-        F.count(column(value)).alias("count"), sketch.alias("_estimates")
-    )
-    estimates = [F.col("_estimates")[index].alias(name) for index, name in enumerate(quantiles)]
+    number = _number(df, value)
+    sketch = F.percentile_approx(number, list(quantiles.values()), round(1 / rank_error))
+    summary = df.groupBy(columns(by)).agg(F.count(number).alias("count"), sketch.alias("_sketch"))
+    estimates = [F.col("_sketch")[index].alias(name) for index, name in enumerate(quantiles)]
     return summary.select(*columns(by), "count", *estimates)
 
 
@@ -70,7 +70,8 @@ def box_plot_outliers(
     """Keep the rows beyond their group's ``fence_low`` or ``fence_high``, and name the ``side``."""
     fences = _fences(_value_counts(df, value, by), by, reach)
     placed = attach(df, fences.select(*columns(by), "fence_low", "fence_high"), by, "inner")
-    low, high = column(value) < F.col("fence_low"), column(value) > F.col("fence_high")
+    number = _number(df, value)
+    low, high = number < F.col("fence_low"), number > F.col("fence_high")
     return placed.where(low | high).withColumn("side", F.when(low, "low").otherwise("high"))
 
 
@@ -105,8 +106,12 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 30) -> D
     )
 
 
+def _number(df: DataFrame, value: str) -> Column:
+    return finite(value) if dict(df.dtypes)[value] in ("float", "double") else column(value)
+
+
 def _value_counts(df: DataFrame, value: str, by: Sequence[str]) -> Snapshot:
-    values = df.select(*columns(by), column(value).alias("_value"))
+    values = df.select(*columns(by), _number(df, value).alias("_value"))
     return snapshot(values.groupBy(*columns(by), "_value").agg(F.count("_value").alias("_count")))
 
 
@@ -132,7 +137,7 @@ def _quantile(share: float) -> Column:
     return F.expr(f"{below} + max({index} - floor({index})) * ({above} - {below})")
 
 
-def _fences(counts: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
+def _fences(counts: Snapshot, by: Sequence[str], reach: float) -> DataFrame:
     margin = (F.col("q3") - F.col("q1")) * reach
     quartiles = _describe_counts(counts, by, QUARTILES).where("count > 0")
     return quartiles.select(

@@ -145,19 +145,26 @@ def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFram
 
 def _bandwidths(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
     """The nearest points of a grid point form the neighbourhood whose far end is closest."""
-    reach = "greatest(abs(left_x - grid_x), abs(right_x - grid_x))"
-    return (
-        along_grid(_neighbourhoods(sites, by, span), points)
-        .groupBy(*columns(by), "grid_index", "grid_x")
-        .agg(
-            F.expr(f"min({reach}) AS bandwidth"),
-            F.expr(f"min_by((left_x + right_x) / 2, {reach}) AS centre"),
-        )
+    ends = along_grid(_neighbourhoods(sites, by, span), points).selectExpr(
+        "*",
+        "abs(left_x - grid_x) > abs(right_x - grid_x) AS left_is_far",
+        "if(left_is_far, right_x, left_x) AS near_x",
+        "if(left_is_far, left_x, right_x) AS far_x",
+        "abs(far_x - grid_x) AS reach",
+    )
+    return ends.groupBy(*columns(by), "grid_index", "grid_x").agg(
+        F.min("reach").alias("bandwidth"),
+        F.min_by("near_x", "reach").alias("near_x"),
+        F.min_by("far_x", "reach").alias("far_x"),
     )
 
 
 def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
-    """Solve each grid point's normal equations, in an x centred on its neighbourhood.
+    """Solve each grid point's normal equations.
+
+    The quadratic is written in the terms 1, u and v, where u vanishes at the near end of the
+    neighbourhood and v at both ends. Unlike powers of x, these stay distinct from each other when
+    a neighbourhood consists of an outlier and a distant cluster.
 
     Besides ``fitted`` this gives ``leverage``, the weight in the fit of a reading at the grid
     point, and ``gain``, the sum of all squared weights.
@@ -167,40 +174,43 @@ def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) ->
         "coalesce(try_divide(abs(x - grid_x), bandwidth), 1) AS d",
         "greatest(1 - d * d * d, 0) AS taper",
         "taper * taper * taper AS w",
-        "if(d < 1, (x - centre) / bandwidth, 0) AS u",
+        "x - near_x AS u",
+        "u * (x - far_x) AS v",
     )
+    terms = ["1", "u", "v", "uu", "uv", "vv"]
     sums = [
         f"count_if(w > {LEAST_WEIGHT}) AS support",
-        "max(grid_x) AS grid_x",
-        "try_divide(max(grid_x - centre), max(bandwidth)) AS g",
-        *(f"sum(w * n{' * u' * power}) AS s{power}" for power in range(5)),
-        *(f"sum(w * sum_y{' * u' * power}) AS t{power}" for power in range(3)),
-        *(f"sum(w * w * n{' * u' * power}) AS q{power}" for power in range(5)),
+        *(f"sum(w * n * {' * '.join(term)}) AS s_{term}" for term in terms),
+        *(f"sum(w * w * n * {' * '.join(term)}) AS q_{term}" for term in terms),
+        *(f"sum(w * sum_y * {term}) AS y_{term}" for term in terms[:3]),
     ]
-    # Gaussian elimination for the k that gives a reading the weight w * (k0 + k1 u + k2 u^2).
+    # Gaussian elimination for the k that gives a reading the weight w * (k_1 + k_u u + k_v v).
     solved = (
-        weighted.groupBy(*columns(by), "grid_index")
+        weighted.groupBy(*columns(by), "grid_index", "grid_x", "near_x", "far_x")
         .agg(*map(F.expr, sums))
         .selectExpr(
             "*",
-            "if(support >= 3, s1 / s0, NULL) AS m1",
-            "if(support >= 3, s2 / s0, NULL) AS m2",
-            "s2 - m1 * s1 AS a11",
-            "s3 - m1 * s2 AS a12",
-            "try_divide(a12, a11) AS m12",
-            "try_divide(g * g - m2 - m12 * (g - m1), s4 - m2 * s2 - m12 * a12) AS k2",
-            "try_divide(g - m1 - a12 * k2, a11) AS k1",
-            "try_divide(1, s0) - m1 * k1 - m2 * k2 AS k0",
+            "grid_x - near_x AS u",
+            "(grid_x - near_x) * (grid_x - far_x) AS v",
+            "if(support >= 3, s_u / s_1, NULL) AS mean_u",
+            "if(support >= 3, s_v / s_1, NULL) AS mean_v",
+            "s_uu - mean_u * s_u AS c_uu",
+            "s_uv - mean_u * s_v AS c_uv",
+            "s_vv - mean_v * s_v AS c_vv",
+            "try_divide(c_uv, c_uu) AS v_on_u",
+            "try_divide(v - mean_v - v_on_u * (u - mean_u), c_vv - v_on_u * c_uv) AS k_v",
+            "try_divide(u - mean_u - c_uv * k_v, c_uu) AS k_u",
+            "try_divide(1, s_1) - mean_u * k_u - mean_v * k_v AS k_1",
         )
     )
     return solved.selectExpr(
         *columns(by),
         "grid_index",
         "grid_x",
-        "k0 * t0 + k1 * t1 + k2 * t2 AS fitted",
-        "k0 + k1 * g + k2 * g * g AS leverage",
-        """abs(k0 * k0 * q0 + k1 * k1 * q2 + k2 * k2 * q4
-               + 2 * (k0 * k1 * q1 + k0 * k2 * q2 + k1 * k2 * q3)) AS gain""",
+        "k_1 * y_1 + k_u * y_u + k_v * y_v AS fitted",
+        "k_1 + k_u * u + k_v * v AS leverage",
+        """abs(k_1 * k_1 * q_1 + k_u * k_u * q_uu + k_v * k_v * q_vv
+               + 2 * (k_1 * k_u * q_u + k_1 * k_v * q_v + k_u * k_v * q_uv)) AS gain""",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
+from tallyhouse.functions.parsing import finite
 from tallyhouse.operators.rows import keep_complete
 
 # Features count as collinear if their correlation matrix has an eigenvalue below this.
@@ -44,7 +45,7 @@ class LinearModel:
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit the label on an intercept and the features, over the rows that lack none of them."""
+    """Fit the label on an intercept and the features, over the rows where all are finite."""
     return fit_alternatives(df, {"all": features}, label)["all"]
 
 
@@ -102,7 +103,7 @@ def _covariances(df: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray,
     """
     size = len(names)
     variables = [f"v{position}" for position in range(size)]
-    values = df.select([column(name).cast("double") for name in names]).toDF(*variables)
+    values = df.select([finite(name).cast("double") for name in names]).toDF(*variables)
     complete = keep_complete(values, variables)
     origin = complete.first()
     if origin is None:

@@ -16,7 +16,8 @@ def test_describe_agrees_with_numpy(spark, any_limits):
         None: [4.0, 9.0],
         "single": [7.0],
     }
-    data = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    missing = [None, float("nan"), float("-inf")]
+    data = [(name, value) for name, values in groups.items() for value in [*values, *missing]]
     df = spark.createDataFrame([*data, ("blank", None)], "grp string, `the.value` double")
     shares = {"lowest": 0, "p10": 0.1, "median": 0.5, "p99": 0.99, "highest": 1}
 

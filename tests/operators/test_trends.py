@@ -86,6 +86,15 @@ def test_smooth_trend_of_datasets_that_span_blocks(spark, awkward_dir, tight_lim
     )
 
 
+def test_the_curve_stays_accurate_between_a_cluster_and_a_far_outlier(spark):
+    rng = np.random.default_rng(8)
+    x, y = np.append(rng.uniform(0, 6, 15), 1000), rng.normal(5, 1, 16)
+    fits = [loess_weights(x, at) for at in grid_of(x)]
+    expected = [(index, None if fit is None else fit @ y) for index, fit in enumerate(fits)]
+    df = spark.createDataFrame(zip(x.tolist(), y.tolist()), "x double, y double")
+    assert_rows(loess_trend(df, "x", "y", []).drop("grid_x"), expected, tolerance=1e-8)
+
+
 @pytest.mark.parametrize("span", [0.4, 1.0])
 def test_points_on_a_parabola_give_that_parabola(spark, span):
     df = spark.createDataFrame([(x, x * x) for x in range(21)], "a int, b int")
