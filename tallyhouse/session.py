@@ -21,7 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Observed metrics travel through this queue, which drops events once it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
+    # Recording the Python call site of every expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
