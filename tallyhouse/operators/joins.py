@@ -24,8 +24,7 @@ def attach(
     """Join ``values``, which has a bounded number of rows per key, onto ``rows``.
 
     ``values`` is computed once and measured. If it is within the session's broadcast threshold,
-    ``rows`` is not shuffled at all. Otherwise both sides are shuffled, with hot keys salted
-    unless ``rows`` is a stream, whose keys are not known in advance.
+    ``rows`` is not shuffled at all. Otherwise both sides are shuffled, with hot keys salted.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"Values are attached by a left or an inner join, not by {how!r}")
@@ -33,9 +32,7 @@ def attach(
         values = snapshot(values)
     if fits_broadcast(values):
         return join_on(rows, F.broadcast(values.rows), keys, how)
-    if rows.isStreaming or not keys:
-        return join_on(rows, values.rows, keys, how)
-    return _salted_join(rows, values.rows, keys, how)
+    return _salted_join(rows, values, keys, how)
 
 
 def fits_broadcast(values: Snapshot) -> bool:
@@ -69,7 +66,7 @@ def _join(left: DataFrame, right: DataFrame, operators: Mapping[str, str], how:
     return left.join(rename(right, aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, values: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
     """Deal the rows of hot keys out over all tasks, and copy only those keys' values to each.
 
     The salt is the number of the task that joins the row. For a hot key it follows from the row's
@@ -78,20 +75,25 @@ def _salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: s
     """
     tasks = shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
-    digest = f"xxhash64({', '.join(f'try_cast({quote(key)} AS {types[key]})' for key in keys)})"
-    is_hot, home = _hot_key_test(rows, digest), f"int(pmod({digest}, {tasks}))"
+    typed_keys = (f"try_cast({quote(key)} AS {types[key]})" for key in keys)
+    digest = f"xxhash64(struct({', '.join(typed_keys)}))"
+    home = f"int(pmod({digest}, {tasks}))"
+    few_keys = not keys or values.row_count <= 1 / HOT_KEY_SHARE
+    is_hot = "true" if few_keys else _hot_key_test(rows, digest)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.withColumn("_salt", F.expr(salt)).repartitionById(tasks, "_salt")
 
     dealt = salted(rows, f"if({is_hot}, (spark_partition_id() + {home}) % {tasks}, {home})")
-    copied = salted(values, f"explode(if({is_hot}, sequence(0, {tasks - 1}), array({home})))")
+    copied = salted(values.rows, f"explode(if({is_hot}, sequence(0, {tasks - 1}), array({home})))")
     operators = {**dict.fromkeys(keys, "<=>"), "_salt": "="}
     return _join(dealt, copied.hint("merge"), operators, how).drop("_salt")
 
 
 def _hot_key_test(rows: DataFrame, digest: str) -> str:
     """Find the hot keys, of which there are at most 1 / HOT_KEY_SHARE, without a shuffle."""
+    if rows.isStreaming:
+        return "false"  # The keys of a stream are not known in advance.
     hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
     return f"{digest} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
 

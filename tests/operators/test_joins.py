@@ -7,9 +7,11 @@ from tests.comparison import assert_rows, plan_of, values_of
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_attach_matches_nulls_and_keeps_repeats(spark, any_limits, how):
+@pytest.mark.parametrize("unused_keys", [1, 500])
+def test_attach_matches_nulls_and_keeps_repeats(spark, any_limits, how, unused_keys):
     rows = spark.createDataFrame([(1,)] * 50 + [(None,), (2,), (3,)], "`a.key` int")
-    names = [(1, "one"), (None, "none"), (2, "two"), (2, "deux"), (9, "nine")]
+    names = [(1, "one"), (None, "none"), (2, "two"), (2, "deux")]
+    names += [(100 + number, "unused") for number in range(unused_keys)]
     values = spark.createDataFrame(names, "`a.key` long, name string")
     matched = [(1, "one")] * 50 + [(None, "none"), (2, "two"), (2, "deux")]
     unmatched = [(3, None)] if how == "left" else []

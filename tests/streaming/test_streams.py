@@ -81,7 +81,7 @@ def test_new_sales_count_once_per_month_across_a_stop(feed, stop_once):
     assert_rows(feed.run(sales.summarise_new_sales), [(2020, "D", 2, 20), (2020, "F", 1, None)])
 
 
-def test_scoring_resumes_with_the_stored_model(spark, feed):
+def test_scoring_resumes_with_the_stored_model(spark, feed, any_limits):
     complete = sales_table(spark, [sale("a", 100, year=2000), sale("b", 110, year=2001)])
     feed.deliver(LINE_SCHEMA, line(1, 4, sale("c", 7, year=2003)), line(2, 4, sale("d", 7, "O")))
     assert_rows(feed.run(sales.score_new_sales, complete), [(1, "c", 7, 130.0)])
