@@ -48,6 +48,7 @@ OPTIONS = {
     "complete_file": {"help": "Parquet table of all sales, as text"},
     "table_format": {"help": "file format of the stored tables"},
     "partition_by_year": {"action": "store_true", "help": "partition the clean table by year"},
+    "one_competition": {"action": "store_true", "help": "the files have no league or season"},
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "strict": {"action": "store_true", "help": "fail on bad values rather than blank them"},
     "files_per_batch": {"type": int, "help": "most files that one batch of a stream reads"},

@@ -1,5 +1,6 @@
 """Column names are always taken literally, even if they hold spaces, dots or only digits."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def snake_case(heading: str) -> str:
+    """Turn a heading such as ``Home Team`` or ``HomeTeam`` into ``home_team``."""
+    return re.sub(r"\W+|(?<=[a-z])(?=[A-Z])", "_", heading.strip()).lower()
+
+
 def column(value: ColumnLike) -> Column:
     """Return the column with exactly this name, or the expression as it is."""
     return F.col(quote(value)) if isinstance(value, str) else value

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import mercator_x, mercator_y
 from tallyhouse.operators.columns import insert
 from tallyhouse.operators.nearest import nearest_neighbour
+from tallyhouse.operators.reconcile import compare_editions
 from tallyhouse.operators.rows import append, keep_values, latest_rows
 from tallyhouse.operators.snapshots import checkpoint
 from tallyhouse.sources.csv_files import read_csv
@@ -75,18 +76,9 @@ def nearest_successors(areas: DataFrame) -> DataFrame:
 def area_code_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which codes were kept, retired or introduced, and which kept ones were renamed."""
     areas = read_areas(spark, data_dir)
-    old, new = (
-        edition(areas, year, ["area_name"]).selectExpr(
-            "area_code", f"area_name AS {age}_name", f"true AS in_{age}"
-        )
-        for age, year in [("old", OLD_EDITION), ("new", NEW_EDITION)]
-    )
-    is_kept = F.col("in_old") & F.col("in_new")
-    status = F.when(is_kept, "kept").when(F.col("in_old"), "retired").otherwise("new")
-    renamed = F.when(is_kept, ~F.col("old_name").eqNullSafe(F.col("new_name")))
-    return old.join(new, "area_code", "full").select(
-        "area_code", status.alias("code_status"), "old_name", "new_name", renamed.alias("renamed")
-    )
+    old, new = (edition(areas, year, ["area_name"]) for year in (OLD_EDITION, NEW_EDITION))
+    changes = compare_editions(old, new, ["area_code"], "area_name")
+    return changes.toDF("area_code", "code_status", "old_name", "new_name", "renamed")
 
 
 def area_points_mercator(spark: SparkSession, data_dir: str) -> DataFrame:

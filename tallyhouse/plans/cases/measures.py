@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import rate_per, week_start
 from tallyhouse.functions.parsing import scientific_whole_number
+from tallyhouse.operators.reconcile import reconcile_stated_total
 from tallyhouse.operators.time_windows import Timeline, moving, prior, to_date, window_measures
 from tallyhouse.sources.tables import read_table
 
@@ -38,22 +39,8 @@ def case_window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_running_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each area's daily tests with the daily change in its stated running total."""
     stated_total = scientific_whole_number("cum_tests").alias("stated_total")
-    verdict = (
-        F.when(F.col("stated_change") < 0, "fell")
-        .when(F.col("discrepancy").isNull(), "unknown")
-        .when(F.col("discrepancy") == 0, "agrees")
-        .otherwise("differs")
-    )
-    day_before = AREA_DAYS.apply(prior(1), "stated_total")
-    return (
-        read_reports(spark, data_dir)
-        .select(*REPORT_KEY, "new_tests", stated_total)
-        .distinct()
-        .withColumn("running_total", AREA_DAYS.apply(to_date(), "new_tests"))
-        .withColumn("stated_change", F.col("stated_total") - day_before)
-        .withColumn("discrepancy", F.col("stated_change") - F.col("new_tests"))
-        .withColumn("verdict", verdict)
-    )
+    reports = read_reports(spark, data_dir).select(*REPORT_KEY, "new_tests", stated_total)
+    return reconcile_stated_total(reports.distinct(), AREA_DAYS, "new_tests", "stated_total")
 
 
 def case_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:

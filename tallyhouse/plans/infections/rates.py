@@ -38,14 +38,16 @@ def regions_of(sheets: DataFrame) -> list[str]:
     return list(dict.fromkeys(name.rsplit(SEPARATOR, 1)[0] for name in rate_columns))
 
 
-def tidy_rates(sheets: DataFrame, ids: Sequence[str] = SHEET_KEY) -> DataFrame:
+def tidy_rates(
+    sheets: DataFrame, ids: Sequence[str] = SHEET_KEY, separator: str = SEPARATOR
+) -> DataFrame:
     """Give one row per cell of every column but the identifiers. Non-finite rates become null."""
     cells = to_long(
         sheets,
         ids,
         names_to=["region", "measure_name"],
         values_to="rate",
-        read_name=lambda name: name.rsplit(SEPARATOR, 1),
+        read_name=lambda name: name.rsplit(separator, 1),
     )
     return cells.withColumn("rate", finite("rate"))
 

@@ -20,7 +20,9 @@ MATCH_SCHEMA = (
     "full_time_home_goals int, full_time_away_goals int"
 )
 
-WIN_POINTS, DRAW_POINTS = 3, 1
+# The points for a win, a draw and a loss.
+Points = tuple[int, int, int]
+USUAL_POINTS = (3, 1, 0)
 
 # Each venue's own and opposite side of a match.
 SIDES = {
@@ -51,9 +53,10 @@ def team_results(matches: DataFrame, kept: Sequence[str] = COMPETITION) -> DataF
     return fold_columns(matches, kept, "venue", SIDES)
 
 
-def result_points() -> Column:
+def result_points(points: Points = USUAL_POINTS) -> Column:
     """The points that a result earns; null without a score."""
-    return compare("gf", F.col("ga"), greater=WIN_POINTS, equal=DRAW_POINTS, less=0)
+    win, draw, loss = points
+    return compare("gf", F.col("ga"), greater=win, equal=draw, less=loss)
 
 
 def goal_difference() -> Column:

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.names import snake_case
 from tallyhouse.functions.parsing import day_first_date
 from tallyhouse.operators.columns import convert, pick
 from tallyhouse.operators.joins import attach
@@ -21,6 +23,8 @@ from tallyhouse.plans.league.results import (
     SCORELINE,
     SIDES,
     TEAM_KEY,
+    USUAL_POINTS,
+    Points,
     goal_difference,
     played_matches,
     read_matches,
@@ -34,7 +38,9 @@ from tallyhouse.sources.tables import stage
 _RUNNING_FIGURES = ["played", "gd", "points"]
 
 
-def team_totals(results: DataFrame, by: Sequence[str] = TEAM_KEY) -> DataFrame:
+def team_totals(
+    results: DataFrame, by: Sequence[str] = TEAM_KEY, points: Points = USUAL_POINTS
+) -> DataFrame:
     """Sum results up to each team's line of its league table."""
     return results.groupBy(*by).agg(
         F.count("*").alias("played"),
@@ -44,31 +50,42 @@ def team_totals(results: DataFrame, by: Sequence[str] = TEAM_KEY) -> DataFrame:
         F.sum("gf").alias("gf"),
         F.sum("ga").alias("ga"),
         F.sum(goal_difference()).alias("gd"),
-        F.sum(result_points()).alias("points"),
+        F.sum(result_points(points)).alias("points"),
     )
 
 
-def rank_teams(totals: DataFrame) -> DataFrame:
+def rank_teams(totals: DataFrame, by: Sequence[str] = COMPETITION) -> DataFrame:
     """Insert each team's ``position``: by points, then goal difference, then name."""
-    ranked = number_within(totals, _table_order(), COMPETITION, "position")
-    line = [name for name in totals.columns if name not in COMPETITION]
-    return ranked.select(*COMPETITION, F.col("position").cast("int"), *line)
+    ranked = number_within(totals, _table_order(), by, "position")
+    line = [name for name in totals.columns if name not in by]
+    return ranked.select(*by, F.col("position").cast("int"), *line)
 
 
-def league_standings(matches: DataFrame) -> DataFrame:
-    """Turn matches into the ranked table of every league and season."""
-    return rank_teams(team_totals(team_results(played_matches(matches))))
+def league_standings(
+    matches: DataFrame, by: Sequence[str] = COMPETITION, points: Points = USUAL_POINTS
+) -> DataFrame:
+    """Turn matches into one ranked table per competition, which the columns ``by`` tell apart."""
+    results = team_results(played_matches(matches), by)
+    return rank_teams(team_totals(results, [*by, "team"], points), by)
 
 
 def export_standings(
-    spark: SparkSession, source: str, output: str, *, multiline: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    one_competition: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Rank the matches of CSV files, and export the standings as CSV in position order.
 
-    The export replaces an earlier one at ``output``, and is returned as read back.
+    Headings may be written like ``Home Team``. Files of ``one_competition`` need no league or
+    season. The export replaces an earlier one at ``output``, and is returned as read back.
     """
-    standings = league_standings(read_csv(spark, source, MATCH_SCHEMA, multiline=multiline))
-    export_csv(standings.orderBy(*COMPETITION, "position"), output)
+    by = [] if one_competition else COMPETITION
+    schema = StructType([StructType.fromDDL(MATCH_SCHEMA)[name] for name in [*by, *SCORELINE]])
+    matches = read_csv(spark, source, schema, standard_name=snake_case, multiline=multiline)
+    export_csv(league_standings(matches, by).orderBy(*by, "position"), output)
     return StoredTable(spark, output).read()
 
 

@@ -8,7 +8,7 @@ from tallyhouse.plans.areas.boundaries import read_boundary_editions
 from tallyhouse.plans.areas.hierarchy import hierarchy_row_filter
 from tallyhouse.plans.areas.sql import RETURNS_PER_VIEWER_SQL
 from tallyhouse.plans.cases.charts import report_daily_cases
-from tallyhouse.plans.infections.rates import report_regional_rates
+from tallyhouse.plans.infections.rates import report_regional_rates, tidy_rates
 from tallyhouse.plans.league.results import COMPETITION, MATCH_SCHEMA, SCORELINE, read_matches
 from tallyhouse.plans.league.standings import export_standings, league_standings, stage_standings
 from tallyhouse.plans.league.validation import validate_matches
@@ -49,6 +49,20 @@ def test_exported_standings_replace_an_earlier_export(spark, tmp_path):
     )
 
 
+def test_a_single_season_with_a_publishers_headings(spark, tmp_path):
+    header = "Date,Home Team,Away Team,FullTimeHomeGoals,Full Time Away Goals"
+    played = [",".join(map(str, match[2:])) for match in MATCHES]
+    source = write_lines(tmp_path / "in" / "season.csv", header, *played)
+    table = export_standings(spark, source, str(tmp_path / "out"), one_competition=True)
+    in_order = ["Cedar", "Ash", "Dell", "Elm", "Birch"]
+    assert_rows(table.select("position", "team"), enumerate(in_order, start=1))
+
+
+def test_two_points_for_a_win(spark):
+    table = league_standings(spark.createDataFrame(MATCHES[:2], MATCH_SCHEMA), points=(2, 1, 0))
+    assert_rows(table.select("team", "points"), [("Ash", 2), ("Birch", 1), ("Cedar", 1)])
+
+
 def test_wins_balance_losses_in_every_competition(spark, awkward_dir):
     table = league_standings(read_matches(spark, awkward_dir))
     balances = table.groupBy(COMPETITION).sum("won", "lost", "gd").collect()
@@ -98,6 +112,11 @@ def test_regions_come_from_the_header(spark, tmp_path):
     assert_rows(rates.drop("study_id", "released_on"), [("new_isle", 2, 0.5), ("st. kay", 0, None)])
 
 
+def test_a_sheet_with_other_identifiers_and_another_separator(spark):
+    sheet = spark.createDataFrame([("day 1", 0.5)], "Date string, `North-East Fen-Central` double")
+    assert_rows(tidy_rates(sheet, ["Date"], "-"), [("day 1", "North-East Fen", "Central", 0.5)])
+
+
 def test_countries_are_ordered_by_the_median_of_their_men(spark, tmp_path):
     header = "district_id,world_region,country,men_2010,women_2010,men_2030,women_2030"
     men = [("b", "70.1"), ("b", "70.3"), ("b", "99.9"), ("a", "70.4"), ("c", "n/a")]
