@@ -1,8 +1,9 @@
 """Quantiles, box plots and histograms of a numeric column per group.
 
-Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here
-values are first counted, and a quantile is read off the running total of those counts, so a group
-of any size is spread over the cluster. Null, NaN and infinite values are skipped.
+Values are counted first. Spark's exact ``percentile`` holds all distinct values of a group in the
+memory of one task, so it is used only once they are known to be few. Otherwise a quantile is read
+off the running total of the counts, which spreads a group of any size over the cluster. Null, NaN
+and infinite values are skipped.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import column, columns
 from tallyhouse.functions.parsing import finite
 from tallyhouse.operators.joins import attach, join_on
-from tallyhouse.operators.ranking import running_total
+from tallyhouse.operators.ranking import groups_fit_blocks, running_total_in_blocks
 from tallyhouse.operators.snapshots import Snapshot, snapshot
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -118,20 +119,25 @@ def _value_counts(df: DataFrame, value: str, by: Sequence[str]) -> Snapshot:
 def _describe_counts(
     counts: Snapshot, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    ranked = running_total(counts, "_count", ["_value"], by)
-    return ranked.groupBy(columns(by)).agg(
+    shares = [float(share) for share in quantiles.values()]
+    if not all(0 <= share <= 1 for share in shares):
+        raise ValueError(f"Quantiles lie between 0 and 1, unlike {shares}")
+    if groups_fit_blocks(counts, by):
+        rows, values = counts.rows, F.percentile("_value", shares, F.col("_count"))
+    else:
+        rows = running_total_in_blocks(counts.rows, "_count", ["_value"], by)
+        values = F.array([_quantile_by_rank(share) for share in shares])
+    return rows.groupBy(columns(by)).agg(
         F.expr("coalesce(sum(_count), 0) AS count"),
         F.expr("min(_value) AS min"),
         F.expr("max(_value) AS max"),
         F.expr("try_divide(sum(double(_value) * _count), sum(_count)) AS mean"),
-        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+        *(values[index].alias(name) for index, name in enumerate(quantiles)),
     )
 
 
-def _quantile(share: float) -> Column:
-    if not 0 <= share <= 1:
-        raise ValueError(f"A quantile lies between 0 and 1, unlike {share}")
-    index = f"{float(share)!r}D * (group_total - 1)"
+def _quantile_by_rank(share: float) -> Column:
+    index = f"{share!r}D * (group_total - 1)"
     below = f"double(min(_value) FILTER (WHERE running_total > floor({index})))"
     above = f"double(min(_value) FILTER (WHERE running_total > ceil({index})))"
     return F.expr(f"{below} + max({index} - floor({index})) * ({above} - {below})")

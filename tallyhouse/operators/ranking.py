@@ -71,12 +71,17 @@ def running_total(
 ) -> DataFrame:
     """Add the ``running_total`` of an amount along an order without ties, and its ``group_total``.
 
-    If every group fits into one block, a window does it. Otherwise a distributed sort cuts the
-    rows into blocks, whatever their distribution.
+    If every group fits into one block, a window does it.
     """
-    df = rows.rows
-    if _groups_fit_blocks(rows, by):
-        return _total_by_window(df, column(amount), order, by)
+    if groups_fit_blocks(rows, by):
+        return _total_by_window(rows.rows, column(amount), order, by)
+    return running_total_in_blocks(rows.rows, amount, order, by)
+
+
+def running_total_in_blocks(
+    df: DataFrame, amount: ColumnLike, order: Sequence[ColumnLike], by: Sequence[str] = ()
+) -> DataFrame:
+    """Do as ``running_total`` for groups of any size, which a distributed sort cuts into blocks."""
     block = F.expr(f"monotonically_increasing_id() DIV {rows_per_block(df.sparkSession)}")
     # A sort draws its partitions from a sample, so the blocks are fixed before they are read twice.
     blocks = checkpoint(df.orderBy(columns([*by, *order])).withColumn("_block", block))
@@ -84,6 +89,15 @@ def running_total(
     return totals.select(*columns(df.columns), "running_total", "group_total")
 
 
+def groups_fit_blocks(rows: Snapshot, by: Sequence[str]) -> bool:
+    """Tell whether no group has more rows than one task may put in order."""
+    limit = rows_per_block(rows.rows.sparkSession)
+    if rows.row_count <= limit:
+        return True
+    sizes = rows.rows.groupBy(columns(by)).agg(F.count("*").alias("_size"))
+    return sizes.agg(F.max("_size")).first()[0] <= limit
+
+
 def top_distinct_rows(
     df: DataFrame, value: str, ties: Sequence[str], count: int, name: str = "position"
 ) -> DataFrame:
@@ -100,14 +114,6 @@ def top_distinct_rows(
     return numbered_snapshot(top, order, name, "int").rows.select(columns([name, *df.columns]))
 
 
-def _groups_fit_blocks(rows: Snapshot, by: Sequence[str]) -> bool:
-    limit = rows_per_block(rows.rows.sparkSession)
-    if rows.row_count <= limit:
-        return True
-    sizes = rows.rows.groupBy(columns(by)).agg(F.count("*").alias("_size"))
-    return sizes.agg(F.max("_size")).first()[0] <= limit
-
-
 def _total_by_window(
     df: DataFrame, amount: Column, order: Sequence[ColumnLike], by: Sequence[str]
 ) -> DataFrame:
