@@ -23,11 +23,13 @@ SELECT area_code,
 FROM {_OLD} AS a FULL JOIN {_NEW} AS b USING (area_code)
 """
 
+# NaN is tested as text, as DuckDB settles numeric tests by Parquet statistics that leave NaN out.
 MERCATOR_POINTS_SQL = """
 SELECT object_id, edition_year, area_code, 6378137 * radians(longitude) AS mercator_x,
        6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) AS mercator_y
 FROM health_areas
 WHERE longitude BETWEEN -3 AND 0.5 AND latitude BETWEEN 51 AND 54
+  AND concat(longitude, latitude) NOT LIKE '%nan%'
 """
 
 NEAREST_SUCCESSORS_SQL = f"""
