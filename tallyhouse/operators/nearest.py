@@ -64,7 +64,9 @@ def _search(origins: DataFrame, sites: Snapshot) -> DataFrame:
             f"shiftright(y - ({sites.metrics['south']}), {bits}) AS {prefix}_y",
         ]
 
-    frontier = origins.selectExpr("*", "0L AS cell_x", "0L AS cell_y")
+    # All origins start in the one cell that holds every site. Spark would fold a constant key into
+    # a nested loop, so the key is stored with the rows and this level is a hash join like the rest.
+    frontier = checkpoint(origins.selectExpr("*", "0L AS cell_x", "0L AS cell_y"))
     bits, crowd = sites.metrics["width"].bit_length(), sites.row_count
     while crowd > _UNCROWDED:
         finer = bits - _BITS_PER_LEVEL

@@ -92,6 +92,7 @@ def survey_estimate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the three estimates per region and date, and whether they are in order."""
     low_enough, high_enough = "int(lower_rate <= central_rate)", "int(central_rate <= upper_rate)"
     bands = rates_by_region(read_sheets(spark, data_dir).distinct())
+    # A sum is null if any estimate is, whereas false AND null would be false.
     return bands.withColumn("in_order", F.expr(f"{low_enough} + {high_enough} = 2"))
 
 

@@ -56,10 +56,9 @@ def lifespan_mean_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each district against both genders' mean lifespan and the line of equality."""
     gap = F.col("men") - F.col("women")
     placed = _quadrants(read_estimates(spark, data_dir), "mean").withColumn("gap", gap)
+    districts = in_years(placed, ["women", "men", "mean_women", "mean_men", "gap"])
     on_chart = F.col("women").between(*LIFESPAN_LIMITS) & F.col("men").between(*LIFESPAN_LIMITS)
-    return in_years(placed, ["women", "men", "mean_women", "mean_men", "gap"]).withColumn(
-        "in_limits", F.when(gap.isNotNull(), on_chart)
-    )
+    return districts.withColumn("in_limits", F.when(F.col("gap").isNotNull(), on_chart))
 
 
 def lifespan_median_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:

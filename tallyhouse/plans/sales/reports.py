@@ -73,12 +73,12 @@ def sales_window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_type_recodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each sale's property type by substring, by whole value and by lookup."""
-    houses_in_rows = {code: TYPE_NAMES[code] for code in ("S", "T")}
+    attached_houses = {code: TYPE_NAMES[code] for code in ("S", "T")}
     return read_raw_sales(spark, data_dir).select(
         "transaction_id",
         "property_type",
         replace_substrings("property_type", TYPE_NAMES).alias("by_substring"),
-        recode_ignoring_case("property_type", houses_in_rows).alias("by_value"),
+        recode_ignoring_case("property_type", attached_houses).alias("by_value"),
         look_up("property_type", TYPE_NAMES).alias("by_lookup"),
     )
 

@@ -123,7 +123,9 @@ class StoredTable:
 
     def compact(self, *, partition_by: Sequence[str] = ()) -> None:
         """Fold upserted rows into the table, which makes reading it a plain scan again."""
-        self.overwrite(self.read(), partition_by=partition_by, note=self.note())
+        stored = self._required_manifest()
+        in_stored_format = StoredTable(self.spark, self.path, stored.file_format)
+        in_stored_format.overwrite(self.read(), partition_by=partition_by, note=stored.note)
 
     def unused_folders(self) -> list[str]:
         """List the superseded and abandoned folders, for a retention policy to expire."""

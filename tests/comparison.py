@@ -43,10 +43,10 @@ def assert_maps(
     assert dict(zip(cases, values_of(df.select(function("the.value"))))) == cases
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """Return the physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 

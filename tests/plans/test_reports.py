@@ -114,11 +114,36 @@ ROW_BY_ROW = [
     "survey_tidy",
 ]
 
+# Python on each row, a join of everything with everything, and a window over a whole table.
+UNSCALABLE = re.compile(
+    r"Python|Pandas|CartesianProduct|NestedLoop|Window .*\n(.*Sort .*\n)?.*SinglePartition"
+)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans behind a report's checkpoints, which its final plan no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def record(df):
+        plans.append(plan_of(df, "simple"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return plans
+
+
+def test_a_window_over_a_whole_table_is_recognised(spark):
+    ranked = spark.range(9).selectExpr("rank() OVER (ORDER BY id)")
+    assert UNSCALABLE.search(plan_of(ranked, "simple"))
+
 
 @pytest.mark.parametrize("name", SQL)
-def test_report_matches_its_sql_without_python_or_cross_joins(spark, data_dir, name):
+def test_report_matches_its_sql_by_a_scalable_plan(spark, data_dir, checkpointed_plans, name):
     report = REPORTS[name](spark, data_dir)
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(report))
+    for plan in [*checkpointed_plans, plan_of(report, "simple")]:
+        assert not UNSCALABLE.search(plan)
     assert_matches_sql(report, SQL[name], data_dir)
 
 
