@@ -4,19 +4,31 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 ``benchmark`` (item_id, text). Every report has one row per row of ``documents``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike
+from tallyhouse.llm.corpus import measured
+from tallyhouse.llm.cross_entropy import cross_entropy_difference
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.exact_duplicates import exact_duplicate_groups
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.mixing import Margin, Mix, count_tokens, fit_mix, keyword_topic
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.personal_data import default_model
+from tallyhouse.llm.personal_patterns import CERTAIN
+from tallyhouse.llm.quality import fit_quality_model
+from tallyhouse.llm.repeated_passages import remove_repeated_passages
+from tallyhouse.llm.secrets import CORE_RULES, find_secrets
+from tallyhouse.llm.spans import listing, of_kinds
 from tallyhouse.llm.toxicity import Lexicon, fit_lexicon
+from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.sources.tables import read_table
 
 # The labels that are held out of training: (folds, fold) by the CRC-32 of the id as text.
+QUALITY_HOLDOUT = (3, 1)
 TOXICITY_HOLDOUT = (5, 0)
 
 
@@ -30,6 +42,41 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words in 20-word runs that occur earlier, and digest the words that are left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data. Counts and digest cover the kinds that are certain."""
+    spans = default_model(spark).spans().alias("spans")
+    found = read_table(spark, data_dir, "documents").select("doc_id", spans)
+    return _span_summary(found, [generator.kind for generator in CERTAIN])
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets. Counts and digest cover the core rules."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return _span_summary(found, [rule.kind for rule in CORE_RULES])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a third of the labels held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(QUALITY_HOLDOUT))
+    return _predictions(docs, fit_quality_model(docs, labels).score(), QUALITY_HOLDOUT)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much each document reads like those labelled good, rather than like all."""
+    labels = read_table(spark, data_dir, "labels")
+    good = snapshot(labels.where("quality = 1").selectExpr("doc_id", "true AS good").distinct())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cross_entropy_difference(docs.join(measured(good), "doc_id", "left"), "good")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -76,3 +123,13 @@ def _is_held_out(holdout: tuple[int, int]) -> Column:
 def _predictions(docs: DataFrame, score: Column, holdout: tuple[int, int]) -> DataFrame:
     scored = docs.select("doc_id", _is_held_out(holdout).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _span_summary(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, [kind])).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kinds(spans, kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    )

@@ -1,0 +1,139 @@
+"""Find passwords, keys and tokens with a trigram inverted index, in Spark SQL alone.
+
+Each rule's pattern gives a Boolean query over trigrams. The index answers it with the documents that
+can match, and the pattern runs on those alone. A rule without mandatory trigrams runs on all.
+Postings are bitmaps over blocks of 64 ids, so even a trigram that every document has is spread
+evenly, and intersecting them is a bitwise AND.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.corpus import measured, unused_name
+from tallyhouse.llm.spans import finding, let, matches, only_if, redacted
+from tallyhouse.llm.trigram_queries import EVERY_TEXT, Query, trigram_query
+from tallyhouse.operators.snapshots import snapshot
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A Java pattern, whose matches are dropped if their ``group`` is under ``least_length``."""
+
+    kind: str
+    pattern: str
+    least_length: int = 0
+    group: int = 0
+
+
+CORE_RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        least_length=8,
+        group=2,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{12,}"),
+    Rule("hex", r"[0-9a-f]{32,}"),
+)
+RULES = (
+    *CORE_RULES,
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    Rule("repository_token", r"\bgh[opsru]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("bearer", r"(?i)\bbearer [A-Za-z0-9._~+/-]{20,}=*"),
+    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{3,128}@"),
+)
+
+# Rows that share an id, or have none, share a bit. That can only add candidates.
+_BLOCK = "shiftright(coalesce(bigint(doc_id), 0), 6)"
+_BIT = "shiftleft(1L, int(coalesce(bigint(doc_id), 0) & 63))"
+
+
+def trigram_index(docs: DataFrame) -> DataFrame:
+    """Return, for each ``trigram`` and ``block`` of ids, the bitmap ``postings`` of its documents.
+
+    Store it, sorted by trigram, to scan one corpus with changing rules. If it is used directly,
+    Spark pushes the scan's filter below the aggregate, and builds only the postings that are needed.
+    """
+    folded = F.lower(F.regexp_replace("text", "[^ -~]+", "\n")).cast("binary")
+    texts = docs.select(F.expr(f"{_BLOCK} AS block"), F.expr(f"{_BIT} AS bit"), folded.alias("text"))
+    places = texts.withColumn("place", F.expr("explode(sequence(1, greatest(length(text) - 2, 1)))"))
+    trigram = F.expr("string(substring(text, place, 3)) AS trigram")
+    return places.groupBy(trigram, "block").agg(F.bit_or("bit").alias("postings"))
+
+
+def candidate_bitmaps(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
+    """Return the ``block`` and one of the ``bitmaps`` per query, for the blocks with a candidate."""
+
+    def postings(query: Query | str) -> Column:
+        if isinstance(query, str):
+            return F.bit_or(F.when(F.col("trigram") == query, F.col("postings")).otherwise(0))
+        combine = Column.bitwiseAND if query.needs_all else Column.bitwiseOR
+        return reduce(combine, map(postings, query.parts))
+
+    needed = sorted(set().union(*(query.trigrams() for query in queries)))
+    bitmaps = F.array(*map(postings, queries)).cast("array<bigint>")
+    blocks = index.where(F.col("trigram").isin(needed)).groupBy("block")
+    return blocks.agg(bitmaps.alias("bitmaps")).where("exists(bitmaps, bitmap -> bitmap != 0)")
+
+
+def find_secrets(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    *,
+    index: DataFrame | None = None,
+    output: str = "spans",
+) -> DataFrame:
+    """Add the column ``output``, or replace it, with each text's secrets.
+
+    Spans have a ``kind``, a ``start`` and an ``end`` in code points, and cover whole matches. Within
+    a rule they are leftmost and do not overlap. They are sorted by start, then by the order of the
+    rules. A null or empty text has none. Rows are judged by their text alone, whatever their id.
+    """
+    queries = {rule: trigram_query(rule.pattern) for rule in rules}
+    indexed = [rule for rule, query in queries.items() if query != EVERY_TEXT]
+    candidates = candidate_bitmaps(
+        trigram_index(docs) if index is None else index, [queries[rule] for rule in indexed]
+    )
+    block, bitmaps = unused_name(docs, f"{output}_block"), unused_name(docs, f"{output}_bitmaps")
+
+    def spans(rank: int, rule: Rule) -> Column:
+        verified = _verified(rule, rank)
+        if rule not in indexed:
+            return verified
+        return only_if(F.col(bitmaps)[indexed.index(rule)].bitwiseAND(F.expr(_BIT)) != 0, verified)
+
+    found = F.sort_array(F.concat(*(spans(rank, rule) for rank, rule in enumerate(rules))))
+    return (
+        docs.withColumn(block, F.expr(_BLOCK))
+        .join(measured(snapshot(candidates)).toDF(block, bitmaps), block, "left")
+        .withColumn(output, found)
+        .drop(block, bitmaps)
+    )
+
+
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
+) -> DataFrame:
+    """Replace the secrets in ``text`` with ``mask``, once where several overlap. Null stays null."""
+    spans = unused_name(docs, "spans")
+    found = find_secrets(docs, rules, output=spans)
+    return found.withColumn("text", redacted(F.col("text"), F.col(spans), mask)).drop(spans)
+
+
+def _verified(rule: Rule, rank: int) -> Column:
+    text = F.col("text")
+    spans = F.transform(
+        matches(text, rule.pattern), lambda span: finding(span, F.lit(rank), F.lit(rule.kind))
+    )
+    if not rule.least_length:
+        return spans
+    return let(
+        F.regexp_extract_all(text, F.lit(rule.pattern), rule.group),
+        lambda groups: F.filter(spans, lambda _, at: F.length(groups[at]) >= rule.least_length),
+    )
