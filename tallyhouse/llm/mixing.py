@@ -129,10 +129,13 @@ def fit_mix(
     values = [column(margin.value).alias(key) for key, margin in zip(keys, margins)]
     cells = snapshot(docs.groupBy(values).agg(size.alias("tokens")), total=F.sum("tokens"))
 
-    table = _CellTable(is_small=cells.row_count <= rows_per_block(docs.sparkSession))
+    table = _CellTable(
+        budget=token_share * (cells.metrics["total"] or 0),
+        is_small=cells.row_count <= rows_per_block(docs.sparkSession),
+    )
     raked = table.arrange(cells.rows).withColumn("factor", F.lit(float(token_share)))
     for key, margin in zip(keys, margins):
-        raked = table.with_target(raked, key, margin, token_share * (cells.metrics["total"] or 0))
+        raked = table.with_target(raked, key, margin)
     sweeps_per_job = _SWEEPS_PER_JOB if table.is_small else 1
     for _ in range(0, max_sweeps, sweeps_per_job):
         for _ in range(sweeps_per_job):
@@ -153,13 +156,14 @@ def _keys(margins: Sequence[Margin]) -> list[str]:
 class _CellTable:
     """Steps on the cells. Few cells are summed by windows without a shuffle, and many by joins."""
 
+    budget: float
     is_small: bool
 
     def arrange(self, cells: DataFrame) -> DataFrame:
         return cells.coalesce(1) if self.is_small else cells
 
-    def with_target(self, cells: DataFrame, key: str, margin: Margin, budget: float) -> DataFrame:
-        """Add the number of tokens that the cell's value of ``key`` should give."""
+    def with_target(self, cells: DataFrame, key: str, margin: Margin) -> DataFrame:
+        """Add the number of tokens that the cell's value of ``key`` has, and that it should give."""
         listed = F.lit(None).cast("double")
         for value, share in margin.shares.items():
             listed = F.when(F.col(key).eqNullSafe(value), float(share)).otherwise(listed)
@@ -175,12 +179,13 @@ class _CellTable:
         )
         rest = "if(all_claims > 0, greatest(1 - all_listed, 0), 0)"
         share = f"coalesce(listed, {rest} * try_divide(claim, all_claims))"
-        target = F.expr(f"try_divide({share}, all_listed + {rest})") * budget
-        return totals.select(*cells.columns, target.alias(f"{key}_target"))
+        target = F.expr(f"try_divide({share}, all_listed + {rest})") * self.budget
+        added = {f"{key}_held": F.col("held"), f"{key}_target": target}
+        return totals.withColumns(added).select(*cells.columns, *added)
 
     def sweep(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Scale the factors to each margin in turn."""
-        cells = cells.withColumn("before", F.expr("least(factor, 1)"))
+        cells = self._fill_budget(cells, keys).withColumn("before", F.expr("least(factor, 1)"))
         for key in keys:
             scaled = f"factor * coalesce(try_divide({key}_target, drawn), 1)"
             cells = self._with_sums(cells, key, drawn="tokens * least(factor, 1)")
@@ -188,6 +193,18 @@ class _CellTable:
             cells = cells.drop("drawn")
         return cells
 
+    def _fill_budget(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Raise each margin's targets by what its scarce values fall short of theirs."""
+        reachable = {
+            f"{key}_reach": f"tokens * least(try_divide({key}_target, {key}_held), 1)" for key in keys
+        }
+        raised = {
+            f"{key}_target": F.expr(f"coalesce(try_divide({key}_target, {key}_reach), 0)")
+            * self.budget
+            for key in keys
+        }
+        return self._with_sums(cells, None, **reachable).withColumns(raised).drop(*reachable)
+
     def _with_sums(self, cells: DataFrame, key: str | None, **terms: str) -> DataFrame:
         sums = {name: F.sum(F.expr(term)) for name, term in terms.items()}
         if self.is_small:
