@@ -14,11 +14,12 @@ from tallyhouse.plans.infections.rates import report_regional_rates
 from tallyhouse.plans.league.standings import export_standings
 from tallyhouse.plans.lifespans.estimates import report_lifespan_change
 from tallyhouse.plans.sales.loading import load_sales, refresh_sales, summarise_sales_files
+from tallyhouse.plans.sales.merging import fold_sales
 from tallyhouse.plans.sales.model import score_price_model
 from tallyhouse.session import build_session
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.cases import keep_weekly_cases_current
-from tallyhouse.streaming.infections import keep_latest_estimates
+from tallyhouse.streaming.infections import fold_estimates, keep_latest_estimates
 from tallyhouse.streaming.league import keep_standings_current
 from tallyhouse.streaming.sales import keep_sales_current, score_new_sales, summarise_new_sales
 
@@ -38,6 +39,8 @@ JOBS = [
     keep_standings_current,
     keep_weekly_cases_current,
     keep_latest_estimates,
+    fold_sales,
+    fold_estimates,
 ]
 
 # The parameters of reports and jobs that can be set from the command line.
@@ -73,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not isinstance(result, DataFrame):
         return
     if save_to:
-        print(StoredTable(spark, save_to, save_format).overwrite(result))
+        StoredTable(spark, save_to, save_format).overwrite(result)
     else:
         result.show(truncate=40)
 

@@ -32,7 +32,7 @@ from tallyhouse.plans.league.results import (
     team_results,
 )
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.stored import StoredTable, export_csv
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import stage
 
 _RUNNING_FIGURES = ["played", "gd", "points"]
@@ -85,8 +85,9 @@ def export_standings(
     by = [] if one_competition else COMPETITION
     schema = StructType([StructType.fromDDL(MATCH_SCHEMA)[name] for name in [*by, *SCORELINE]])
     matches = read_csv(spark, source, schema, standard_name=snake_case, multiline=multiline)
-    export_csv(league_standings(matches, by).orderBy(*by, "position"), output)
-    return StoredTable(spark, output).read()
+    export = StoredTable(spark, output, "csv")
+    export.overwrite(league_standings(matches, by).orderBy(*by, "position"))
+    return export.read()
 
 
 def stage_standings(spark: SparkSession, match_table: str, prefix: str = "league") -> DataFrame:

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.rows import append
 from tallyhouse.plans.sales.records import (
     KEPT_FIELDS,
+    MISFIT,
     SUMMARY_KEYS,
     read_sales_csv,
     summarise_sales,
@@ -33,11 +34,12 @@ def load_sales(
 ) -> DataFrame:
     """Store the sales files as a raw table and a clean, typed table, and return the clean one.
 
-    The files are parsed once, as the clean table is made from the stored raw one. Columns that
-    only an earlier version of the clean table has stay in it, as nulls.
+    They are plain files at ``<output>/raw`` and ``<output>/clean``. Columns that only an earlier
+    version of the clean table has stay in it, as nulls. A line without exactly 16 fields is loaded
+    as far as it fits, and its whole text is kept at ``<output>/misfits``.
     """
     raw = StoredTable(spark, f"{output}/raw", table_format)
-    raw.overwrite(read_sales_csv(spark, source, multiline=multiline))
+    _store_raw(read_sales_csv(spark, source, multiline=multiline), raw, output)
     stored = raw.read()
     log.info("Loaded %d sales as %s", raw.row_count(), stored.schema.simpleString())
 
@@ -53,7 +55,10 @@ def load_sales(
 def summarise_sales_files(
     spark: SparkSession, source: str, *, multiline: bool = False
 ) -> DataFrame:
-    """Count and total the sales in the files by year and spelt-out property type."""
+    """Count and total the sales in the files by year and spelt-out property type.
+
+    Only the first five fields are used, so a line with too few or too many still counts.
+    """
     sales = read_sales_csv(spark, source, multiline=multiline).transform(wrangling_recipe())
     return sales.groupBy(SUMMARY_KEYS).agg(
         F.count("transaction_id").alias("transaction_id_count"), F.sum("price").alias("price_sum")
@@ -78,18 +83,23 @@ def refresh_sales(
 
     Each table records which files it was made from. A run that follows a stopped one therefore
     skips the tables that are finished, and readers see a table's old version until its new one is
-    complete. ``report`` gets the name and row count of each table once it is current.
+    complete. ``report`` gets the name and row count of each table once it is current. Lines
+    without exactly 16 fields are treated as by ``load_sales``.
     """
     tables = {
         name: StoredTable(spark, f"{output}/{name}", table_format)
         for name in ("raw", "clean", "summary")
     }
     contents = {
-        "raw": lambda: read_sales_csv(spark, source, multiline=multiline),
         "clean": lambda: typed_sales(tables["raw"].read().select(KEPT_FIELDS)),
         "summary": lambda: summarise_sales(tables["clean"].read()),
     }
     origin = {"files": fingerprint(spark, source), "format": table_format, "multiline": multiline}
+    lines = read_sales_csv(spark, source, multiline=multiline)
+    if tables["raw"].note() != origin:
+        _store_raw(lines, tables["raw"], output, origin)
+    elif _misfits(spark, output).note() != origin:
+        _store_misfits(lines, output, origin)
     for name, table in tables.items():
         if table.note() != origin:
             table.overwrite(contents[name](), note=origin)
@@ -117,3 +127,21 @@ def control_totals(tables: Mapping[str, StoredTable]) -> DataFrame:
             )
         )
     return append(*totals)
+
+
+def _store_raw(lines: DataFrame, raw: StoredTable, output: str, note: dict | None = None) -> None:
+    """Store the raw table. The files are read again, for the misfits, only if there are any."""
+    counted = Observation()
+    raw.overwrite(lines.observe(counted, F.count(MISFIT).alias("misfits")).drop(MISFIT), note=note)
+    _store_misfits(lines if counted.get["misfits"] else lines.limit(0), output, note)
+
+
+def _store_misfits(lines: DataFrame, output: str, note: dict | None) -> None:
+    misfits = _misfits(lines.sparkSession, output)
+    misfits.overwrite(lines.where(F.col(MISFIT).isNotNull()), note=note)
+    if count := misfits.row_count():
+        log.warning("%d lines do not have 16 fields; their text is at %s", count, misfits.path)
+
+
+def _misfits(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/misfits")

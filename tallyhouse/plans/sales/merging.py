@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import latest_rows
-from tallyhouse.operators.snapshots import checkpoint, snapshot
+from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.plans.sales.monthly_lines import DELETE, STATUSES, parse_sale_lines, read_lines
 from tallyhouse.plans.sales.records import SALE_FIELDS, read_raw_sales
-from tallyhouse.session import new_work_folder, side_by_side
+from tallyhouse.session import new_work_folder
+from tallyhouse.sources.changes import ChangingTable
 from tallyhouse.sources.csv_lines import inspect_lines
-from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -34,48 +34,66 @@ class MergeCounts:
     skipped_lines: int
 
 
-def sale_changes(lines: DataFrame) -> DataFrame:
-    """Give the sale as each usable line leaves it, with the line's order and ``is_deleted``."""
-    is_deleted = (F.col("record_status") == DELETE).alias("is_deleted")
-    return parse_sale_lines(lines).where(_is_usable()).select(*SALE_FIELDS, *LINE_ORDER, is_deleted)
+@dataclass(frozen=True)
+class SiftedLines:
+    """The ``changes`` that lines make, and the lines that make none, each with the ``reason``."""
 
+    changes: DataFrame
+    skipped: DataFrame
+    skipped_count: int
 
-def deciding_changes(lines: DataFrame) -> DataFrame:
-    """Give each sale's last change: that of the latest file month, then the greatest line id."""
-    return latest_rows(sale_changes(lines), SALE_KEY, LINE_ORDER)
 
+def sale_changes(lines: DataFrame) -> DataFrame:
+    """Give the sale as each usable line leaves it, with the line's order and ``is_deleted``."""
+    return _changes(parse_sale_lines(lines))
 
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """Give the lines that change nothing, each with the ``reason``."""
+
+def sift_lines(lines: DataFrame) -> SiftedLines:
+    """Parse the lines once, and part the usable ones from the others."""
     reason = (
         F.when(~F.col("field_count").eqNullSafe(len(SALE_FIELDS)), "malformed")
         .when(F.col("transaction_id").isNull(), "no_id")
         .otherwise("bad_status")
     )
     inspected = inspect_lines(lines, "raw_line", SALE_FIELDS)
-    return inspected.where(~_is_usable()).select(*lines.columns, reason.alias("reason"))
+    parsed = snapshot(
+        inspected.withColumn("raw_line", F.when(~_is_usable(), F.col("raw_line"))),
+        skipped=F.count_if(~_is_usable()),
+    )
+    skipped = parsed.rows.where(~_is_usable()).select(*lines.columns, reason.alias("reason"))
+    return SiftedLines(_changes(parsed.rows), skipped, parsed.metrics["skipped"])
 
 
-def store_complete_file(raw_sales: DataFrame, table: StoredTable) -> None:
+def stored_sales(spark: SparkSession, output: str) -> ChangingTable:
+    """Open the table of all sales under a job's output folder."""
+    return ChangingTable(spark, f"{output}/sales", SALE_KEY, LINE_ORDER)
+
+
+def store_complete_file(raw_sales: DataFrame, table: ChangingTable) -> None:
     """Start the stored table with one row per sale, unless an earlier run has done so."""
-    if not table.exists():
+    if not table.base.exists():
         untouched = ["date(NULL) AS file_month", "bigint(NULL) AS line_id", "false AS is_deleted"]
-        table.overwrite(raw_sales.select(SALE_FIELDS).distinct().selectExpr("*", *untouched))
+        table.base.overwrite(raw_sales.select(SALE_FIELDS).distinct().selectExpr("*", *untouched))
+
+
+def fold_sales(spark: SparkSession, output: str) -> None:
+    """Fold the merged and streamed changes to sales into ``<output>/sales/base``."""
+    stored_sales(spark, output).fold()
 
 
-def current_sales(table: StoredTable) -> DataFrame:
+def current_sales(table: ChangingTable) -> DataFrame:
     """Read the sales that are not deleted."""
     return table.read().where("NOT is_deleted").drop("is_deleted")
 
 
-def merge_lines(lines: DataFrame, table: StoredTable) -> MergeCounts:
+def merge_lines(lines: DataFrame, table: ChangingTable) -> MergeCounts:
     """Apply monthly lines to the stored sales. Only the rows that change are written."""
-    passes = [lambda: checkpoint(deciding_changes(lines)), skipped_lines(lines).count]
-    changes, skipped = side_by_side(lines.sparkSession, passes)
+    sifted = sift_lines(lines)
+    changes = latest_rows(sifted.changes, SALE_KEY, LINE_ORDER)
     stored = table.read().selectExpr(
         *SALE_KEY, "struct(file_month, line_id) AS decided_by", "NOT is_deleted AS existed"
     )
-    touched = stored.join(changes, SALE_KEY, "left_semi")
+    touched = stored.join(sifted.changes, SALE_KEY, "left_semi")
     newer = snapshot(
         changes.join(touched, SALE_KEY, "left").where(
             "decided_by IS NULL OR decided_by < struct(file_month, line_id)"
@@ -85,9 +103,9 @@ def merge_lines(lines: DataFrame, table: StoredTable) -> MergeCounts:
         deleted=F.expr("count_if(existed AND is_deleted)"),
     )
     if newer.row_count:
-        table.upsert(newer.rows.select(changes.columns), SALE_KEY)
-    counts = MergeCounts(**newer.metrics, skipped_lines=skipped)
-    log.info("Merged into %s: %s", table.path, counts)
+        table.changes.append(newer.rows.select(changes.columns))
+    counts = MergeCounts(**newer.metrics, skipped_lines=sifted.skipped_count)
+    log.info("Merged into %s: %s", table.base.path, counts)
     return counts
 
 
@@ -95,12 +113,17 @@ def price_paid_merge_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the complete file, merge the monthly lines into it and read the result back."""
-    table = StoredTable(spark, output or new_work_folder(spark, "sales"))
+    table = stored_sales(spark, output or new_work_folder(spark, "sales"))
     store_complete_file(read_raw_sales(spark, data_dir), table)
     merge_lines(read_lines(spark, data_dir), table)
     return current_sales(table).select(*SALE_FIELDS[:5], "town", "line_id")
 
 
+def _changes(parsed: DataFrame) -> DataFrame:
+    is_deleted = (F.col("record_status") == DELETE).alias("is_deleted")
+    return parsed.where(_is_usable()).select(*SALE_FIELDS, *LINE_ORDER, is_deleted)
+
+
 def _is_usable() -> Column:
     has_status = F.col("record_status").isin(*STATUSES).eqNullSafe(True)
     return F.col("transaction_id").isNotNull() & has_status

@@ -1,23 +1,26 @@
 """The summary of all sales as of every monthly file, kept current without recounting.
 
 A month's summary is the one before it plus its movements: each sale that the month touches leaves
-the group it was in and, unless it is deleted, enters its new one.
+the group it was in and, unless it is deleted, enters its new one. Under the output folder, ``summary``
+holds the result. ``originals`` and ``versions`` hold the group and price of the complete file's
+sales and of every change, so no text is parsed twice.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rows import append, latest_rows
-from tallyhouse.operators.snapshots import checkpoint
+from tallyhouse.operators.snapshots import checkpoint, snapshot
 from tallyhouse.plans.sales.merging import LINE_ORDER, SALE_KEY, sale_changes
 from tallyhouse.plans.sales.monthly_lines import read_lines
 from tallyhouse.plans.sales.records import SUMMARY_KEYS, read_raw_sales, typed_sales
-from tallyhouse.session import new_work_folder
+from tallyhouse.session import new_work_folder, side_by_side
+from tallyhouse.sources.changes import BatchTable
 from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -28,64 +31,90 @@ _COUNTED_FIELDS = [*SALE_KEY, *SUMMARY_KEYS, "price"]
 _FIGURES = ["sale_count", "priced_count", "price_sum"]
 
 
-def applied_months(table: StoredTable) -> dict[date, int]:
-    """Return the months in the stored summary, each with the number of lines it was made from."""
-    ledger = table.note().get("applied_months", {})
-    return {date.fromisoformat(month): line_count for month, line_count in ledger.items()}
+def applied_months(spark: SparkSession, output: str) -> list[date]:
+    """Return the months in the stored summary."""
+    return sorted(map(date.fromisoformat, _summary(spark, output).note()))
 
 
-def refresh_monthly_summary(
-    raw_sales: DataFrame, lines: DataFrame, table: StoredTable, *, through: date = date.max
-) -> list[date]:
-    """Add the months up to ``through`` that the stored summary lacks, and return them.
+def refresh_monthly_summary(raw_sales: DataFrame, lines: DataFrame, output: str) -> list[date]:
+    """Apply monthly lines to the stored summary, and return the months that were worked out.
 
-    ``lines`` holds all lines received so far. If some have come late for a month that is already
-    applied, the summary is redone from that month on. The summary and the record of its months
-    are published by one write, so a stop can never leave a month half applied.
+    ``lines`` may be one new file, late lines of an earlier month, or all lines so far: a month's
+    lines that were given before are skipped. After late lines, the summary is redone from their
+    month on. ``raw_sales`` is read only by the first run. The summary and the record of what it
+    holds are published by one write, so a stop can never leave a month half applied.
     """
-    lines = lines.where(F.col("file_month") <= through)
-    delivered = dict(sorted(lines.groupBy("file_month").count().collect()))
-    applied = applied_months(table)
-    settled = list(takewhile(lambda month: applied.get(month) == delivered[month], delivered))
-    pending = list(delivered)[len(settled) :]
-    if not pending and table.exists():
+    spark = lines.sparkSession
+    table, versions = _summary(spark, output), BatchTable(spark, f"{output}/versions")
+    originals, ledger = StoredTable(spark, f"{output}/originals"), table.note()
+    fresh = _new_deliveries(lines, ledger)
+    if not fresh and table.exists():
         return []
 
-    movements = _movements(raw_sales, lines, pending, from_scratch=not settled)
+    def store_originals() -> None:
+        if not originals.exists():
+            originals.overwrite(typed_sales(raw_sales).select(_COUNTED_FIELDS).distinct())
+
+    changes = typed_sales(sale_changes(lines.where(F.col("file_month").isin(list(fresh)))))
+    changes = changes.select(*_COUNTED_FIELDS, *LINE_ORDER, "is_deleted")
+    side_by_side(spark, [store_originals, lambda: versions.append(changes)])
+    for month, digest in fresh.items():
+        ledger.setdefault(month.isoformat(), []).append(digest)
+    months = sorted(map(date.fromisoformat, ledger))
+    settled = [month for month in months if month < min(fresh)]
+    pending = months[len(settled) :]
+
+    movements = _movements(originals.read(), versions.read(), pending, from_scratch=not settled)
     kept = []
     if settled:
         kept = [table.read().where(F.col("file_month") <= settled[-1])]
         opening = kept[0].where(F.col("file_month") == settled[-1]).drop("file_month")
         movements = append(movements, opening.withColumn("step", F.lit(1)))
-
-    summaries = _accumulate(movements, pending)
-    ledger = {month.isoformat(): line_count for month, line_count in delivered.items()}
-    table.overwrite(append(summaries, *kept), note={"applied_months": ledger})
+    table.overwrite(append(_accumulate(movements, pending), *kept), note=ledger)
     log.info("Applied %d months to %s", len(pending), table.path)
     return pending
 
 
+def read_monthly_summary(spark: SparkSession, output: str) -> DataFrame:
+    """Read the stored sales per year and property type as of each monthly file."""
+    return _summary(spark, output).read().drop("priced_count")
+
+
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store and return the sales per year and property type as of each monthly file."""
-    table = StoredTable(spark, output or new_work_folder(spark, "monthly-summary"))
-    refresh_monthly_summary(read_raw_sales(spark, data_dir), read_lines(spark, data_dir), table)
-    return table.read().drop("priced_count")
+    output = output or new_work_folder(spark, "monthly-summary")
+    refresh_monthly_summary(read_raw_sales(spark, data_dir), read_lines(spark, data_dir), output)
+    return read_monthly_summary(spark, output)
+
+
+def _summary(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/summary")
+
+
+def _new_deliveries(lines: DataFrame, ledger: Mapping[str, list[str]]) -> dict[date, str]:
+    """Digest each month's line ids, and keep the months whose digest is not in the ledger."""
+    digest = F.expr("concat_ws('-', count(*), hex(bit_xor(xxhash64(line_id))))")
+    delivered = lines.groupBy("file_month").agg(digest).collect()
+    return {month: ids for month, ids in delivered if ids not in ledger.get(month.isoformat(), [])}
 
 
 def _movements(
-    raw_sales: DataFrame, lines: DataFrame, pending: Sequence[date], from_scratch: bool
+    sales: DataFrame, changes: DataFrame, pending: Sequence[date], from_scratch: bool
 ) -> DataFrame:
     """Net changes per group and ``step``. Pending months are steps 1 and up, settled ones 0.
 
     Every version of a sale enters at its own step and leaves at the next version's. The sales of
-    the complete file enter at step 1 if the summary is built ``from_scratch``.
+    the complete file enter at step 1 if the summary is built ``from_scratch``. Otherwise only the
+    sales that a pending month touches are followed.
     """
-    step = F.array_position(_calendar(pending), F.col("file_month")).cast("int").alias("step")
-    changes = typed_sales(sale_changes(lines)).select(
-        *_COUNTED_FIELDS, *LINE_ORDER, "is_deleted", step
-    )
+    step = F.array_position(_calendar(pending), F.col("file_month")).cast("int")
+    changes = changes.withColumn("step", step)
+    if not from_scratch:
+        touched = changes.where(F.col("file_month") >= pending[0]).select(SALE_KEY).distinct()
+        touched = snapshot(touched)
+        sales, changes = (attach(rows, touched, SALE_KEY, "inner") for rows in (sales, changes))
     history = Window.partitionBy(SALE_KEY).orderBy("step")
     versions = checkpoint(
         latest_rows(changes, [*SALE_KEY, "step"], LINE_ORDER).withColumns(
@@ -93,9 +122,6 @@ def _movements(
         )
     )
     first_changes = versions.where("last_step IS NULL").selectExpr(*SALE_KEY, "step AS next_step")
-    sales = typed_sales(raw_sales).select(_COUNTED_FIELDS).dropDuplicates(SALE_KEY)
-    if not from_scratch:
-        sales = sales.join(first_changes, SALE_KEY, "left_semi")
     entry = F.lit(1 if from_scratch else 0)
     originals = sales.join(first_changes, SALE_KEY, "left").withColumn("step", entry)
     return (

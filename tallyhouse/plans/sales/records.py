@@ -31,6 +31,7 @@ SALE_FIELDS = [
     "record_status",
 ]
 KEPT_FIELDS, DROPPED_FIELDS = SALE_FIELDS[:10], SALE_FIELDS[10:]
+MISFIT = "misfit_line"
 
 # The property type codes and what they stand for.
 TYPE_NAMES = {"D": "Detached", "F": "Flat", "O": "Other", "S": "Semi", "T": "Terraced"}
@@ -53,8 +54,8 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read headerless sales files as their 16 text fields."""
-    return read_headerless_csv(spark, path, SALE_FIELDS, multiline=multiline)
+    """Read headerless sales files as 16 text fields, and the text of any line with more or fewer."""
+    return read_headerless_csv(spark, path, SALE_FIELDS, misfits_to=MISFIT, multiline=multiline)
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:

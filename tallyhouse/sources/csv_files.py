@@ -18,15 +18,29 @@ CSV_OPTIONS = {
 
 
 def read_headerless_csv(
-    spark: SparkSession, path: str, names: Sequence[str], *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    *,
+    misfits_to: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read files without a header as text columns named by position. Empty fields are null.
 
+    Without ``names``, there is one column ``_c0``, ``_c1`` and so on per field of the first line.
+    A line with another number of fields fails the read, unless ``misfits_to`` names a further
+    column for its whole text. Its fields are then cut or padded to fit.
+
     Pass ``multiline`` if quoted fields may hold line breaks. Spark then cannot split a file
     between tasks, so the input should consist of many files.
     """
+    names = _reader(spark, multiline).csv(path).columns if names is None else names
+    # A parser that skips unused columns does not count the fields.
+    reader = _reader(spark, multiline).option("columnPruning", False)
     schema = StructType([StructField(name, StringType()) for name in names])
-    return _reader(spark, multiline).schema(schema).csv(path)
+    if misfits_to is None:
+        return reader.csv(path, schema, mode="FAILFAST")
+    return reader.csv(path, schema.add(misfits_to, "string"), columnNameOfCorruptRecord=misfits_to)
 
 
 def read_csv_as_text(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:

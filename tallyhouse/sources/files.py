@@ -1,6 +1,4 @@
-"""Small text files and folder listings on any file system that Spark can reach."""
-
-import uuid
+"""Small text files, listings and renames on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,41 +7,56 @@ class Folder:
     """A folder named by a path or URI, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
+        self.spark, self.path = spark, path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        """Name an entry of the folder."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Tell whether there is anything at the path."""
+        return self._system.exists(self._path)
+
+    def holds(self, name: str) -> bool:
+        """Tell whether an entry exists."""
+        return self.child(name).exists()
+
     def names(self) -> list[str]:
         """List the folder's entries; a folder that does not exist has none."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def holds(self, name: str) -> bool:
-        """Tell whether an entry exists."""
-        return self._system.exists(self._entry(name))
-
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
-        stream = self._system.open(self._entry(name))
+        stream = self._system.open(self.child(name)._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file, which appears either whole or not at all."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file that does not exist yet."""
+        stream = self._system.create(self.child(name)._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._entry(name)):
-            raise FileExistsError(f"Could not publish {self._entry(name).toString()}")
 
-    def _entry(self, name: str):
-        return self._path_class(self._path, name)
+    def move_to(self, target: "Folder") -> None:
+        """Rename to a path that is not taken."""
+        if not self._system.exists(parent := target._path.getParent()):
+            self._system.mkdirs(parent)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def take_place_of(self, target: "Folder", keep_at: "Folder") -> None:
+        """Rename to ``target``. Whatever is there now is kept at ``keep_at``."""
+        if target.exists():
+            target.move_to(keep_at)
+        self.move_to(target)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -1,14 +1,15 @@
-"""Output tables that stay readable while a write is running and after it has failed.
+"""Output tables that any reader opens at their path, and that a failed write leaves as they were.
 
-Spark's overwrite mode deletes the old files before it writes the new ones. Here every write goes
-to a new numbered folder and ends by publishing a small manifest in it; readers follow the newest
-manifest. Nothing is ever deleted. A table has one writer at a time.
+Spark's overwrite mode deletes the old files before it writes the new ones. Here the new files are
+written beside the table, and change places with the old ones once they are complete. Nothing is
+deleted, and a folder that holds anything but such a table is refused.
 """
 
 import json
-import re
+import posixpath
+import time
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,31 +18,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import columns
 from tallyhouse.operators.columns import widen_to
-from tallyhouse.operators.joins import without_keys
-from tallyhouse.operators.rows import append, latest_rows
 from tallyhouse.sources.csv_files import CSV_OPTIONS
 from tallyhouse.sources.files import Folder
 
-MANIFEST = "_manifest.json"
-MAX_CHANGE_FOLDERS = 8
+FORMAT_OPTIONS = {"csv": {**CSV_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n"}}
 
-_FORMAT_OPTIONS = {"csv": {**CSV_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n"}}
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """The first folder holds a whole table; later ones hold rows that replace others by key."""
-
-    folders: list[str]
-    file_format: str
-    schema: dict[str, Any]
-    keys: list[str]
-    note: dict[str, Any]
-    rows_written: int = 0
+# Readers skip names that start with an underscore.
+_RECORD = "_table.json"
+_NEW_TABLE, _NEW_PARTITIONS = "new-table", "new-partitions"
 
 
 class StoredTable:
-    """A table kept at a path or URI, in any file format of Spark.
+    """Plain files in any format of Spark, at a path or URI, with one writer at a time.
 
     Each write can carry a ``note``, which is published together with its rows. Jobs record their
     progress there, so that a restarted job knows exactly what is already stored.
@@ -49,32 +37,33 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.file_format = file_format
-        self._folder = Folder(spark, path)
+        parent, name = posixpath.split(self.path)
+        self._folder = Folder(spark, self.path)
+        self._beside = Folder(spark, posixpath.join(parent, f"_{name}.versions"))
 
     def exists(self) -> bool:
-        """Tell whether any write has been completed."""
-        return self._manifest() is not None
+        """Tell the writer whether any write has been completed."""
+        self._put_in_place()
+        return self._folder.holds(_RECORD)
 
     def note(self) -> dict[str, Any]:
-        """Return the note of the last completed write."""
-        manifest = self._manifest()
-        return manifest.note if manifest else {}
+        """Give the writer the note of the last completed write."""
+        return self._record()["note"] if self.exists() else {}
 
     def row_count(self) -> int:
-        """Return the number of rows, which takes no scan unless some were upserted."""
-        manifest = self._required_manifest()
-        return manifest.rows_written if len(manifest.folders) == 1 else self.read().count()
+        """Return the number of rows, which takes no scan after an overwrite."""
+        recorded = self._record()["rows"]
+        return self.read().count() if recorded is None else recorded
 
     def read(self) -> DataFrame:
-        """Read the table as the last completed write left it."""
-        manifest = self._required_manifest()
-        base, *changes = (self._read_folder(manifest, name) for name in manifest.folders)
-        if not changes:
-            return base
-        untouched = without_keys(base, append(*changes), manifest.keys)
-        return untouched.unionByName(_newest(changes, manifest.keys))
+        """Read the files in the format, and with the types, that they were written with."""
+        record = self._record()
+        schema = StructType.fromJson(record["schema"])
+        options = FORMAT_OPTIONS.get(record["format"], {})
+        rows = self.spark.read.load(self.path, record["format"], schema, **options)
+        return rows.selectExpr(columns(schema.names))
 
     def overwrite(
         self,
@@ -83,103 +72,70 @@ class StoredTable:
         merge_schema: bool = False,
         partition_by: Sequence[str] = (),
         note: Mapping[str, Any] | None = None,
-    ) -> str:
-        """Replace all rows, and return the folder that holds the new files.
+    ) -> None:
+        """Replace all rows. The files, in the order of their names, keep the order of ``df``.
 
         With ``merge_schema`` the stored columns stay, in their order and null where ``df`` lacks
         them, and new columns follow. Changing the type of a stored column is then an error.
         """
-        if merge_schema and (stored := self._manifest()):
-            df = widen_to(df, StructType.fromJson(stored.schema))
-        if partition_by:
-            df = df.hint("rebalance", *columns(partition_by))
-        manifest = _Manifest([], self.file_format, df.schema.jsonValue(), [], dict(note or {}))
-        return self._write(df, manifest, partition_by)
+        if merge_schema and self.exists():
+            df = widen_to(df, StructType.fromJson(self._record()["schema"]))
+        self._write(df, partition_by, note, _NEW_TABLE)
 
-    def upsert(
-        self, df: DataFrame, keys: Sequence[str], *, note: Mapping[str, Any] | None = None
+    def overwrite_partitions(
+        self, df: DataFrame, partition: str, *, note: Mapping[str, Any] | None = None
     ) -> None:
-        """Insert rows, replacing stored rows with the same keys. ``df`` has one row per key.
-
-        Only the changes are written, however large the table is. Once they are spread over many
-        folders they are gathered into one, so that reads stay simple.
-        """
-        stored = self._manifest()
-        if stored is None:
-            self.overwrite(df, note=note)
-            return
-        schema = StructType.fromJson(stored.schema)
-        if dict(df.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"Rows for {self.path} must have the schema {schema.simpleString()}")
-        if stored.keys and stored.keys != list(keys):
-            raise ValueError(f"{self.path} is keyed by {stored.keys}, not by {list(keys)}")
-
-        base, *changes = stored.folders
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            df = _newest([*(self._read_folder(stored, name) for name in changes), df], keys)
-            changes = []
-        kept = replace(stored, folders=[base, *changes], keys=list(keys), note=dict(note or {}))
-        self._write(df.select(columns(schema.names)), kept)
-
-    def compact(self, *, partition_by: Sequence[str] = ()) -> None:
-        """Fold upserted rows into the table, which makes reading it a plain scan again."""
-        stored = self._required_manifest()
-        in_stored_format = StoredTable(self.spark, self.path, stored.file_format)
-        in_stored_format.overwrite(self.read(), partition_by=partition_by, note=stored.note)
+        """Replace the partitions that ``df`` has rows for, and leave the files of all others."""
+        self._write(df, [partition], note, _NEW_PARTITIONS if self.exists() else _NEW_TABLE)
 
     def unused_folders(self) -> list[str]:
-        """List the superseded and abandoned folders, for a retention policy to expire."""
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        versions = self._versions()
-        older = versions[: versions.index(manifest.folders[-1])]
-        return [f"{self.path}/{name}" for name in older if name not in manifest.folders]
-
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"v[0-9]{9}", name)]
-
-    def _manifest(self) -> _Manifest | None:
-        for version in reversed(self._versions()):
-            if self._folder.holds(f"{version}/{MANIFEST}"):
-                return _Manifest(**json.loads(self._folder.read_text(f"{version}/{MANIFEST}")))
-        return None
-
-    def _required_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        return manifest
-
-    def _read_folder(self, manifest: _Manifest, name: str) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        options = _FORMAT_OPTIONS.get(manifest.file_format, {})
-        rows = self.spark.read.load(f"{self.path}/{name}", manifest.file_format, schema, **options)
-        return rows.selectExpr(columns(schema.names))
-
-    def _write(self, df: DataFrame, kept: _Manifest, partition_by: Sequence[str] = ()) -> str:
-        last = max((int(name[1:]) for name in self._versions()), default=0)
-        version = f"v{last + 1:09d}"
-        folder = f"{self.path}/{version}"
-        options = _FORMAT_OPTIONS.get(kept.file_format, {})
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.save(folder, kept.file_format, "errorifexists", list(partition_by), **options)
-        manifest = replace(kept, folders=[*kept.folders, version], rows_written=written.get["rows"])
-        self._folder.publish_text(f"{version}/{MANIFEST}", json.dumps(asdict(manifest)))
-        return folder
-
-
-def export_csv(df: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` by CSV files with a header, and return their folder.
-
-    The files, taken in the order of their names, keep the order of the rows.
-    """
-    return StoredTable(df.sparkSession, path, "csv").overwrite(df)
+        """List the replaced and the abandoned files' folders, for a retention policy to expire."""
+        names = set(self._beside.names()) - {_NEW_TABLE, _NEW_PARTITIONS}
+        return [self._beside.child(name).path for name in sorted(names)]
 
+    def _record(self) -> dict[str, Any]:
+        if not self._folder.holds(_RECORD):
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        return json.loads(self._folder.read_text(_RECORD))
 
-def _newest(changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(changes) == 1:
-        return changes[0]
-    tagged = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(changes))
-    return latest_rows(append(*tagged), keys, ["_write"]).drop("_write")
+    def _write(
+        self, df: DataFrame, partition_by: Sequence[str], note: Mapping | None, outcome: str
+    ) -> None:
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds files that were not written as a table")
+        if partition_by:
+            df = df.hint("rebalance", *columns(partition_by))
+        draft, written = self._new_folder("draft"), Observation()
+        options = FORMAT_OPTIONS.get(self.file_format, {})
+        writer = df.observe(written, F.count("*").alias("rows")).write
+        writer.save(draft.path, self.file_format, partitionBy=list(partition_by), **options)
+        record = {
+            "format": self.file_format,
+            "schema": df.schema.jsonValue(),
+            "rows": written.get["rows"] if outcome == _NEW_TABLE else None,
+            "note": dict(note or {}),
+        }
+        draft.write_text(_RECORD, json.dumps(record))
+        draft.move_to(self._beside.child(outcome))
+        self._put_in_place()
+
+    def _put_in_place(self) -> None:
+        """Swap complete files in, the record last. After a stop this goes on where it left off."""
+        table, partitions = self._beside.child(_NEW_TABLE), self._beside.child(_NEW_PARTITIONS)
+        replaced = self._new_folder("replaced")
+        if table.exists():
+            table.take_place_of(self._folder, keep_at=replaced)
+        if partitions.exists():
+            for name in sorted(partitions.names(), key=_RECORD.__eq__):
+                partitions.child(name).take_place_of(self._folder.child(name), replaced.child(name))
+            partitions.move_to(replaced.child(_NEW_PARTITIONS))
+
+    def _new_folder(self, purpose: str) -> Folder:
+        return self._beside.child(f"{purpose}-{int(time.time())}-{uuid.uuid4().hex}")
+
+
+def publish(df: DataFrame, table_path: str, export_path: str) -> None:
+    """Replace a Parquet table and its CSV export with a header, computing the rows only once."""
+    table = StoredTable(df.sparkSession, table_path)
+    table.overwrite(df)
+    StoredTable(df.sparkSession, export_path, "csv").overwrite(table.read())

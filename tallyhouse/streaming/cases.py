@@ -17,11 +17,12 @@ LATE_AFTER_DAYS = 7
 def keep_weekly_cases_current(
     spark: SparkSession, source: str, output: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep weekly case totals per country stored. A report that is sent twice counts once.
+    """Keep weekly case totals per country stored. Each area and date counts once.
 
-    There is no watermark: a report revises its week however late it comes.
+    The first report to arrive counts. There is no watermark: it revises its week however late.
     """
     reports = read_arrivals(spark, source, REPORT_SCHEMA, files_per_batch)
+    reports = reports.dropDuplicates(["area_code", "report_date"])
     figures = {"report_count": F.sum, "late_reports": F.sum, "cases": F.sum, "peak_cases": F.max}
     return keep_summary_current(reports, StoredTable(spark, f"{output}/weeks"), _by_week, figures)
 

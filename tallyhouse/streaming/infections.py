@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import columns, quote
 from tallyhouse.plans.infections.rates import MEASURES, rate_column, rates_by_region
-from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import keep_current, read_arrivals
+from tallyhouse.sources.changes import ChangingTable
+from tallyhouse.streaming.runner import no_rows, read_arrivals, store_batches
 
 REGIONS = (
     "north_fen",
@@ -34,7 +34,8 @@ def keep_latest_estimates(
 ) -> DataFrame:
     """Keep a tidy table of each day's newest estimates, in whatever order releases arrive.
 
-    State is one wide row per study and day. Only the days a batch touches are split into regions.
+    State is one wide row per study and day. Only the days a batch touches are split into regions
+    and written.
     """
     rates = [rate_column(region, measure) for region in regions for measure in MEASURES]
     schema = "study_id bigint, released_on date, survey_date date, "
@@ -55,4 +56,17 @@ def keep_latest_estimates(
         *(f"{measure}_rate" for measure in MEASURES),
         "release_count",
     )
-    return keep_current(estimates, StoredTable(spark, f"{output}/estimates"), [*DAY_KEY, "region"])
+    table = _estimates(spark, output)
+    if not table.base.exists():
+        table.base.overwrite(no_rows(estimates))
+    store_batches(estimates, f"{output}/estimates", table.changes.last_batch, table.changes.append)
+    return table.read()
+
+
+def fold_estimates(spark: SparkSession, output: str) -> None:
+    """Fold the changes that the estimates stream has stored into ``<output>/estimates/base``."""
+    _estimates(spark, output).fold()
+
+
+def _estimates(spark: SparkSession, output: str) -> ChangingTable:
+    return ChangingTable(spark, f"{output}/estimates", [*DAY_KEY, "region"], ["release_count"])

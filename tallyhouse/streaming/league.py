@@ -1,9 +1,12 @@
 """Live standings from a stream of match results."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import append
-from tallyhouse.operators.snapshots import checkpoint
+from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.operators.summaries import sum_numeric_columns
 from tallyhouse.plans.league.results import (
     COMPETITION,
@@ -14,25 +17,34 @@ from tallyhouse.plans.league.results import (
 )
 from tallyhouse.plans.league.standings import rank_teams, team_totals
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import first_arrivals, keep_current, read_arrivals
+from tallyhouse.streaming.runner import keep_current, read_arrivals
 
 
 def keep_standings_current(
-    spark: SparkSession, source: str, output: str, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    league_buckets: int = 4,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ranked standings stored as results arrive. A result that is sent twice counts once.
 
-    Each batch ranks and writes only the leagues and seasons that it has new results for.
+    ``<output>/standings`` is partitioned by ``section``: a season and one of ``league_buckets``
+    groups of leagues, a number that has to stay the same from run to run. Each batch reads and
+    rewrites only the sections that it has new results for.
     """
     table = StoredTable(spark, f"{output}/standings")
+    section = F.format_string("%s-part-%d", "season", F.pmod(F.hash("league_id"), league_buckets))
 
     def add_and_rank(matches: DataFrame) -> DataFrame:
-        gains = team_totals(team_results(matches))
-        if not table.exists():
-            return rank_teams(gains)
-        gains = checkpoint(gains)
-        rivals = table.read().drop("position").join(gains, COMPETITION, "left_semi")
-        return rank_teams(sum_numeric_columns(append(rivals, gains), TEAM_KEY))
+        totals = team_totals(team_results(matches))
+        if table.exists():
+            gains = snapshot(totals, sections=F.to_json(F.collect_set(section)))
+            touched = table.read().where(F.col("section").isin(json.loads(gains.metrics["sections"])))
+            both = append(touched.drop("position", "section"), gains.rows)
+            totals = sum_numeric_columns(both, TEAM_KEY)
+        return rank_teams(totals).withColumn("section", section)
 
     played = played_matches(read_arrivals(spark, source, MATCH_SCHEMA, files_per_batch))
-    return keep_current(first_arrivals(played), table, TEAM_KEY, add_and_rank)
+    return keep_current(played.distinct(), table, add_and_rank, "section").drop("section")

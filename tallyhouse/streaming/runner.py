@@ -1,6 +1,6 @@
 """Start file streams, and store their results exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,94 +26,74 @@ def read_arrivals(
     spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the declared columns of the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.load(source, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+    options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(source, "parquet", schema, **options)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Pass on each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` shuffles every copy of a row to the same task, whereas an aggregation merges
-    copies before the shuffle. The current time of a stream is that of its batch, also when the
-    batch runs again, so a row is new exactly if it was first and last seen at the same time.
-    """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(columns(rows.columns))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def storing(
+def store_batches(
     updates: DataFrame,
-    table: StoredTable,
-    keys: Sequence[str] | None,
-    prepare: Step = lambda batch: batch,
-) -> DataStreamWriter:
-    """Store what ``prepare`` makes of each batch: upserted by ``keys``, or as the whole table.
-
-    The batch's number is published together with its rows. After a stop Spark may run the last
-    batch again; that rebuilds its state but does not touch the table a second time.
+    path: str,
+    last_stored: Callable[[], int],
+    store: Callable[[DataFrame, int], None],
+) -> None:
+    """Pass each new batch and its number to ``store``, which writes them to ``path`` together.
+
+    After a stop Spark may run the ``last_stored`` batch again. That rebuilds the stream's state,
+    but is not stored a second time.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stored_id, note = table.note().get("batch_id", -1), {"batch_id": batch_id}
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        stored_id = last_stored()
         if batch_id < stored_id:
-            raise RuntimeError(f"{table.path} is ahead of the stream, whose progress was lost")
+            raise RuntimeError(f"{path} is ahead of the stream, whose progress was lost")
         if batch_id == stored_id:
             batch.write.save(format="noop", mode="append")
-        elif keys is None:
-            table.overwrite(prepare(batch), note=note)
         else:
-            table.upsert(prepare(batch), keys, note=note)
+            store(batch, batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(store)
-    return writer.option("checkpointLocation", f"{table.path}-progress")
+    writer = updates.writeStream.outputMode("update").foreachBatch(store_once)
+    _run_until_caught_up(updates.sparkSession, writer, path)
 
 
-def appending(rows: DataFrame, path: str) -> DataStreamWriter:
+def append_rows(rows: DataFrame, path: str) -> None:
     """Append each batch to a Parquet table by Spark's file sink, which hides unfinished ones."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    return writer.option("checkpointLocation", f"{path}-progress")
-
-
-def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until they have worked through all files that are there now."""
-    settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
-    running = []
-    try:
-        with temporary_settings(spark, settings):
-            for writer in writers:
-                running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+    _run_until_caught_up(rows.sparkSession, writer, path)
 
 
 def keep_current(
-    updates: DataFrame,
-    table: StoredTable,
-    keys: Sequence[str] | None,
-    prepare: Step = lambda batch: batch,
+    updates: DataFrame, table: StoredTable, prepare: Step, partition: str | None = None
 ) -> DataFrame:
-    """Run one stream into a stored table, as ``storing`` describes, and read the table back."""
-    spark = updates.sparkSession
-    run_until_caught_up(spark, storing(updates, table, keys, prepare))
+    """Store what ``prepare`` makes of each batch, and read the table back.
+
+    That replaces the whole table or, given its ``partition`` column, only the partitions it has.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if partition is None:
+            table.overwrite(prepare(batch), note={"batch_id": batch_id})
+        else:
+            table.overwrite_partitions(prepare(batch), partition, note={"batch_id": batch_id})
+
+    store_batches(updates, table.path, lambda: table.note().get("batch_id", -1), store)
     if not table.exists():
-        table.overwrite(prepare(spark.createDataFrame([], updates.schema)))
+        store(no_rows(updates), -1)
     return table.read()
 
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """Return an empty table with the columns of a stream."""
+    fields = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+    return stream.sparkSession.range(0).select(*fields)
+
+
 def keep_summary_current(
     rows: DataFrame,
     table: StoredTable,
     summarise: Step,
     combine: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """Keep a small summary of a stream's distinct rows stored, and read it back.
+    """Keep a small summary of a stream's rows stored, and read it back.
 
     ``summarise`` sums up a batch. ``combine`` says how each of its figures merges with the stored
     one; its other columns are the keys.
@@ -127,4 +107,15 @@ def keep_summary_current(
         figures = [merge(name).alias(name) for name, merge in combine.items()]
         return append(summary, table.read()).groupBy(keys).agg(*figures)
 
-    return keep_current(first_arrivals(rows), table, None, add_to_stored)
+    return keep_current(rows, table, add_to_stored)
+
+
+def _run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
+    """Work through all files that are there now, keeping the progress beside ``path``."""
+    settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
+    with temporary_settings(spark, settings):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{path}-progress")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.parallel_lines import ParallelLines
 from tallyhouse.operators.rows import keep_values
 from tallyhouse.plans.sales.merging import (
-    SALE_KEY,
     current_sales,
-    deciding_changes,
-    skipped_lines,
+    sift_lines,
     store_complete_file,
+    stored_sales,
 )
 from tallyhouse.plans.sales.model import fit_price_model, home_sales
 from tallyhouse.plans.sales.monthly_lines import ADD, LINE_SCHEMA, parse_sale_lines
 from tallyhouse.plans.sales.records import SUMMARY_KEYS, summarise_sales, typed_sales
+from tallyhouse.sources.changes import BatchTable
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import (
-    appending,
+    append_rows,
     keep_summary_current,
     read_arrivals,
-    run_until_caught_up,
-    storing,
+    store_batches,
 )
 
 
@@ -35,18 +34,21 @@ def keep_sales_current(
 ) -> DataFrame:
     """Apply arriving lines to the stored sales, and return the typed sales that remain.
 
-    The table starts as ``complete_file``. The stream remembers the deciding line of every sale it
-    has touched, so a late, older line neither overwrites nor revives one. Lines that cannot be
-    used go to ``<output>/quarantine``.
+    The table starts as ``complete_file``. Each batch is parsed once and appends only its own
+    changes. Their lines decide which of them counts, so a late, older line neither overwrites nor
+    revives a sale, and the stream needs no state. Unusable lines go to ``<output>/quarantine``.
     """
-    table = StoredTable(spark, f"{output}/sales")
+    table, quarantine = stored_sales(spark, output), BatchTable(spark, f"{output}/quarantine")
     store_complete_file(complete_file, table)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sifted = sift_lines(batch)
+        if quarantine.last_batch() < batch_id:
+            quarantine.append(sifted.skipped, batch_id)
+        table.changes.append(sifted.changes, batch_id)
+
     lines = read_arrivals(spark, source, LINE_SCHEMA, files_per_batch)
-    run_until_caught_up(
-        spark,
-        storing(deciding_changes(lines), table, SALE_KEY),
-        appending(skipped_lines(lines), f"{output}/quarantine"),
-    )
+    store_batches(lines, f"{output}/sales", table.changes.last_batch, store)
     return typed_sales(current_sales(table))
 
 
@@ -63,7 +65,7 @@ def summarise_new_sales(
     added = _added_sales(lines).select("file_month", digest, *SUMMARY_KEYS, "price")
     table = StoredTable(spark, f"{output}/summary")
     figures = {"sale_count": F.sum, "price_sum": F.sum}
-    return keep_summary_current(added, table, summarise_sales, figures)
+    return keep_summary_current(added.distinct(), table, summarise_sales, figures)
 
 
 def score_new_sales(
@@ -88,7 +90,7 @@ def score_new_sales(
     scores = model.predict(homes, "predicted_price", unseen_as_baseline=False).selectExpr(
         "line_id", "transaction_id", "price AS actual_price", "predicted_price"
     )
-    run_until_caught_up(spark, appending(scores, f"{output}/scores"))
+    append_rows(scores, f"{output}/scores")
     return spark.read.schema(scores.schema).parquet(f"{output}/scores")
 
 

@@ -47,6 +47,7 @@ def test_exported_standings_replace_an_earlier_export(spark, tmp_path):
             (5, "Birch", 2, 0, 1, 1, 1, 3, -2, 1),
         ],
     )
+    assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == 5
 
 
 def test_a_single_season_with_a_publishers_headings(spark, tmp_path):

@@ -2,12 +2,14 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.sales import loading, merging, monthly_lines, monthly_summary
 from tallyhouse.plans.sales.model import score_price_model
 from tallyhouse.plans.sales.records import wrangling_recipe
+from tallyhouse.plans.sales.sql import MONTHLY_SUMMARY_SQL
 from tallyhouse.sources.stored import StoredTable
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, values_of
 from tests.sale_rows import line, lines_table, sale, sales_table, write_sales_file
 
 SALES = [sale("a", 100), sale("a", 100), sale("b", " 20 ", "F", 2021), sale("c", "POA", "Flat")]
@@ -33,10 +35,23 @@ def test_loading_twice_gives_the_same_tables_and_keeps_an_old_column(spark, sour
             clean.select("legacy", "price", "property_type_code", "transaction_year"),
             [(None, 100, "D", 2020)] * 2 + [(None, 20, "F", 2021), (None, None, "Flat", 2020)],
         )
-        assert_rows(StoredTable(spark, f"{output}/raw").read(), SALES)
+        assert_rows(spark.read.parquet(f"{output}/raw"), SALES)
+        assert spark.read.parquet(f"{output}/clean").count() == len(SALES)
     assert "Loaded 4 sales as struct<transaction_id:string" in caplog.text
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("job", [loading.load_sales, loading.refresh_sales])
+def test_lines_of_15_or_17_fields_are_counted_and_kept(spark, tmp_path, caplog, job, multiline):
+    odd = [sale("short", 1)[:15], [*sale("long", 2), "surplus"]]
+    source = write_sales_file(tmp_path / "source" / "sales.csv", [*SALES, *odd])
+    job(spark, source, str(tmp_path / "out"), multiline=multiline)
+    kept = spark.read.parquet(f"{tmp_path}/out/misfits").select("misfit_line")
+    assert_rows(kept, [line(0, 1, fields)[2:] for fields in odd])
+    assert spark.read.parquet(f"{tmp_path}/out/raw").count() == 6
+    assert "2 lines do not have 16 fields" in caplog.text
+
+
 def test_the_summary_of_the_files_spells_out_types(spark, source):
     assert_rows(
         loading.summarise_sales_files(spark, source),
@@ -88,7 +103,8 @@ def test_a_refresh_that_fails_midway_resumes_there(
 def test_a_refresh_notices_new_files(spark, source, output, tmp_path):
     loading.refresh_sales(spark, source, output)
     write_sales_file(tmp_path / "source" / "more.csv", [sale("d", 5)])
-    summary = loading.refresh_sales(spark, source, output)["summary"].read()
+    loading.refresh_sales(spark, source, output)
+    summary = spark.read.parquet(f"{output}/summary")
     assert_rows(summary, [(2020, "D", 3, 205), (2021, "F", 1, 20), (2020, "Flat", 1, None)])
 
 
@@ -114,7 +130,7 @@ def test_merging_counts_its_effects_and_ignores_old_or_repeated_lines(spark, out
         line(7, 5, ["too", "short"]),
     ]
     late = [line(8, 4, sale("b", 1)), line(9, 4, sale("never there", 1))]
-    table = StoredTable(spark, output)
+    table = merging.stored_sales(spark, output)
     for batch, counts in [(lines, (1, 1, 1, 2)), (lines, (0, 0, 0, 2)), (late, (0, 0, 0, 0))]:
         merging.store_complete_file(sales_table(spark, SALES), table)
         assert merging.merge_lines(lines_table(spark, batch), table) == merging.MergeCounts(*counts)
@@ -122,31 +138,34 @@ def test_merging_counts_its_effects_and_ignores_old_or_repeated_lines(spark, out
             merging.current_sales(table).select("transaction_id", "price", "line_id"),
             [("a", "150", 1), ("c", "POA", None), ("new", "9", 4)],
         )
+        merging.fold_sales(spark, output)
 
 
-def test_a_summary_built_in_steps_equals_one_built_at_once(spark, awkward_dir, output):
+def test_a_summary_fed_one_file_at_a_time_equals_a_recount(spark, awkward_dir, output):
     raw = spark.read.parquet(f"{awkward_dir}/price_paid.parquet")
     lines = monthly_lines.read_lines(spark, awkward_dir)
-    table = StoredTable(spark, output)
-    assert monthly_summary.refresh_monthly_summary(raw, lines, table, through=APRIL) == [APRIL]
-    assert monthly_summary.refresh_monthly_summary(raw, lines, table, through=MAY) == [MAY]
-    assert len(monthly_summary.refresh_monthly_summary(raw, lines, table)) == 2
-    assert monthly_summary.refresh_monthly_summary(raw, lines, table) == []
-    at_once = rows_of(monthly_summary.summary_incremental_refresh(spark, awkward_dir))
-    assert_rows(table.read().drop("priced_count"), at_once)
-
-
-def test_a_late_line_reopens_its_month_and_those_after_it(spark, output):
-    raw, table = sales_table(spark, [sale("a", 100)]), StoredTable(spark, output)
+    for month in sorted(values_of(lines.select("file_month").distinct())):
+        file = lines.where(lines.file_month == month)
+        assert monthly_summary.refresh_monthly_summary(raw, file, output) == [month]
+        raw = raw.where("raise_error('read again') IS NULL")
+    unreadable = lines.withColumn("raw_line", F.raise_error("parsed again").cast("string"))
+    assert monthly_summary.refresh_monthly_summary(raw, unreadable, output) == []
+    summary = monthly_summary.read_monthly_summary(spark, output)
+    assert_matches_sql(summary, MONTHLY_SUMMARY_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("with_history", [False, True])
+def test_a_late_line_reopens_its_month_and_those_after_it(spark, output, with_history):
+    raw = sales_table(spark, [sale("a", 100)])
     lines = [line(month, month, sale(f"new {month}", 1)) for month in (4, 5, 6)]
-    monthly_summary.refresh_monthly_summary(raw, lines_table(spark, lines), table)
+    monthly_summary.refresh_monthly_summary(raw, lines_table(spark, lines), output)
 
-    lines.append(line(7, 5, sale("a", "POA", "F", status="C")))
-    redone = monthly_summary.refresh_monthly_summary(raw, lines_table(spark, lines), table)
+    late = [*lines * with_history, line(7, 5, sale("a", "POA", "F", status="C"))]
+    redone = monthly_summary.refresh_monthly_summary(raw, lines_table(spark, late), output)
     assert redone == [MAY, JUNE]
-    assert monthly_summary.applied_months(table) == {APRIL: 1, MAY: 2, JUNE: 1}
+    assert monthly_summary.applied_months(spark, output) == [APRIL, MAY, JUNE]
     assert_rows(
-        table.read().select("file_month", "property_type", "sale_count", "price_sum"),
+        monthly_summary.read_monthly_summary(spark, output).drop("transaction_year"),
         [
             (APRIL, "D", 2, 101),
             (MAY, "D", 2, 2),

@@ -64,6 +64,15 @@ def test_headerless_files_keep_their_text(spark, tmp_path, multiline):
     assert_rows(read, rows)
 
 
+@pytest.mark.parametrize("misfit", ["1,2,3,4", "1,2"])
+def test_a_line_with_another_number_of_fields_is_never_cut_silently(spark, tmp_path, misfit):
+    (tmp_path / "a.csv").write_text(f"x,y,z\n{misfit}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_headerless_csv(spark, str(tmp_path), ["a", "b", "c"]).select("a").collect()
+    read = read_headerless_csv(spark, str(tmp_path), ["a", "b", "c"], misfits_to="text")
+    assert_rows(read.select("a", "text"), [("x", None), ("1", misfit)])
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path, multiline):
     for name, line in [("a.csv", "x,1,2,"), ("b.csv", ",3,4,")]:

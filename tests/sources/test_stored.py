@@ -1,10 +1,13 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.stored import MAX_CHANGE_FOLDERS, StoredTable, export_csv
+from tallyhouse.sources.changes import ChangingTable
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.stored import StoredTable, publish
 from tests.awkward import NAMES
 from tests.comparison import assert_rows
 
@@ -50,7 +53,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="disk on fire"):
         table.overwrite(spark.range(8).where("if(id = 7, raise_error('disk on fire'), true)"))
     assert table.note() == {"n": 1}
-    assert_rows(table.read(), [(1, "x"), (None, "y")])
+    assert_rows(spark.read.parquet(table.path), [(1, "x"), (None, "y")])
 
     table.overwrite(table.read().where("id = 1"))
     assert_rows(table.read(), [(1, "x")])
@@ -58,8 +61,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_partition_columns_keep_their_place_and_type(table):
-    folder = table.overwrite(table.read(), partition_by=["id"])
-    assert (Path(folder) / "id=1").is_dir()
+    table.overwrite(table.read(), partition_by=["id"])
+    assert (Path(table.path) / "id=1").is_dir()
     assert table.row_count() == 2
     assert table.read().dtypes == [("id", "bigint"), ("old", "string")]
     assert_rows(table.read(), [(1, "x"), (None, "y")])
@@ -72,36 +75,65 @@ def test_a_table_can_be_emptied(table, partition_by):
     assert_rows(table.read(), [])
 
 
-def test_the_last_upsert_wins_and_the_first_files_are_never_rewritten(spark, table):
-    first_files = set(table.read().inputFiles())
-    expected = {1: "x", None: "y"}
-    for write in range(MAX_CHANGE_FOLDERS + 2):
-        changes = {None: f"write {write}", 2 + write % 4: None if write % 3 else str(write)}
-        rows = spark.createDataFrame(list(changes.items()), "id long, old string")
-        table.upsert(rows.select("old", "id"), ["id"], note={"n": write})
-        expected |= changes
-    assert_rows(table.read(), expected.items())
-    assert table.row_count() == len(expected)
-    assert first_files < set(table.read().inputFiles())
-    assert len(table.unused_folders()) == MAX_CHANGE_FOLDERS
-
-    table.compact()
-    assert_rows(table.read(), expected.items())
-    assert table.note() == {"n": MAX_CHANGE_FOLDERS + 1}
-
-
-def test_an_upsert_must_keep_to_the_schema_and_the_keys(spark, table):
-    with pytest.raises(ValueError, match="must have the schema"):
-        table.upsert(spark.range(1), ["id"])
-    table.upsert(table.read(), ["id"])
-    with pytest.raises(ValueError, match="is keyed by"):
-        table.upsert(table.read(), ["old"])
+@pytest.mark.parametrize("rows", [2, 0])
+def test_ordinary_readers_find_only_the_last_result_at_the_given_paths(spark, tmp_path, rows):
+    table, export = str(tmp_path / "table"), str(tmp_path / "export")
+    publish(spark.range(10, 15), table, export)
+    publish(spark.range(rows), table, export)
+    assert sorted(pq.read_table(table)["id"].to_pylist()) == list(range(rows))
+    assert_rows(spark.read.csv(export, "id long", header=True), zip(range(rows)))
+    assert spark.read.csv(export, header=True, recursiveFileLookup=True).count() == rows
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize(("whole", "moves"), [(True, 1), (True, 2), (False, 4), (False, 6)])
+def test_a_stop_while_files_change_places_is_made_good(spark, table, monkeypatch, whole, moves):
+    table.overwrite(table.read(), partition_by=["old"])
+    rows, move, done = spark.createDataFrame([(7, "x")], table.read().schema), Folder.move_to, []
+
+    def move_and_stop(folder, target):
+        move(folder, target)
+        done.append(target)
+        if len(done) == moves:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", move_and_stop)
+        if whole:
+            table.overwrite(rows, note={"n": 2})
+        else:
+            table.overwrite_partitions(rows, "old", note={"n": 2})
+    assert table.note() == {"n": 2}
+    assert_rows(table.read(), [(7, "x")] if whole else [(7, "x"), (None, "y")])
+
+
+def test_thirty_batches_write_each_change_once_and_the_greatest_wins(spark, tmp_path):
+    table = ChangingTable(spark, str(tmp_path), ["id"], ["version"])
+    table.base.overwrite(spark.range(200).selectExpr("id", "int(NULL) AS version"))
+    for batch in range(30):
+        rows = spark.range(5 * batch, 5 * batch + 10, numPartitions=1)
+        table.changes.append(rows.withColumn("version", F.lit(batch)))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written == 200 + 30 * 10
+    expected = [(key, min(key // 5, 29) if key < 155 else None) for key in range(200)]
+    assert_rows(table.read(), expected)
+
+    table.fold()
+    assert_rows(spark.read.parquet(table.base.path), expected)
+    assert not any("/changes/" in file for file in table.read().inputFiles())
+    table.changes.append(spark.range(150).withColumn("version", F.lit(-1)))
+    assert_rows(table.read(), expected)
 
 
 def test_an_export_keeps_its_order_across_files(spark, tmp_path, tight_limits):
-    files = sorted(
-        Path(export_csv(spark.range(50).orderBy(F.desc("id")), str(tmp_path))).glob("*.csv")
-    )
+    StoredTable(spark, str(tmp_path), "csv").overwrite(spark.range(50).orderBy(F.desc("id")))
+    files = sorted(tmp_path.glob("*.csv"))
     exported = [
         row["id"] for file in files for row in csv.DictReader(file.read_text().splitlines())
     ]

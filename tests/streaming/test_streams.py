@@ -1,8 +1,10 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import cli
 from tallyhouse.plans.league.results import MATCH_SCHEMA
 from tallyhouse.plans.sales.monthly_lines import LINE_SCHEMA
 from tallyhouse.sources.files import Folder
@@ -23,7 +25,7 @@ class Feed:
         self.spark.createDataFrame(rows, schema).repartition(1).write.parquet(self.source, "append")
 
     def run(self, job, *arguments, **options):
-        return job(self.spark, self.source, self.output, *arguments, files_per_batch=1, **options)
+        return job(self.spark, self.source, self.output, *arguments, **options)
 
 
 @pytest.fixture
@@ -34,16 +36,16 @@ def feed(spark, tmp_path):
 @pytest.fixture(params=["before the write is published", "after the write is published"])
 def stop_once(request, monkeypatch):
     """Run a job so that it stops in its next batch, on either side of the table's commit."""
-    publish = Folder.publish_text
+    publish = Folder.move_to
 
-    def publish_and_stop(folder, name, text):
+    def publish_and_stop(folder, target):
         if request.param.startswith("after"):
-            publish(folder, name, text)
+            publish(folder, target)
         raise OSError("power cut")
 
     def run(feed, job, *arguments):
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "publish_text", publish_and_stop)
+            patch.setattr(Folder, "move_to", publish_and_stop)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 feed.run(job, *arguments)
 
@@ -78,7 +80,8 @@ def test_new_sales_count_once_per_month_across_a_stop(feed, stop_once):
     )
     stop_once(feed, sales.summarise_new_sales)
     feed.deliver(LINE_SCHEMA, line(7, 5, sale("a", 10)))
-    assert_rows(feed.run(sales.summarise_new_sales), [(2020, "D", 2, 20), (2020, "F", 1, None)])
+    summary = feed.run(sales.summarise_new_sales, files_per_batch=1)
+    assert_rows(summary, [(2020, "D", 2, 20), (2020, "F", 1, None)])
 
 
 def test_scoring_resumes_with_the_stored_model(spark, feed, any_limits):
@@ -110,7 +113,29 @@ def test_a_result_moves_teams_that_did_not_play(feed, stop_once):
     )
 
 
-def test_a_very_late_report_revises_its_week(spark, feed):
+def test_standings_of_other_seasons_are_neither_read_nor_rewritten(spark, feed):
+    feed.deliver(MATCH_SCHEMA, *((1, season, None, "Ash", "Elm", 1, 0) for season in ("old", "2/3")))
+    feed.run(league.keep_standings_current)
+    # The file is corrupted for the test, so that any read of it fails.
+    (old_file,) = Path(feed.output, "standings").glob("section=old*/*.parquet")
+    old_file.write_text("not Parquet")
+
+    feed.deliver(MATCH_SCHEMA, (1, "2/3", None, "Elm", "Ash", 4, 0))
+    feed.run(league.keep_standings_current)
+    assert old_file.read_text() == "not Parquet"
+    (folder,) = Path(feed.output, "standings").glob("section=2*")
+    ranked = spark.read.parquet(str(folder)).select("position", "team", "played")
+    assert_rows(ranked, [(1, "Elm", 2), (2, "Ash", 2)])
+
+
+def test_a_stream_runs_from_the_command_line(spark, feed, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    feed.deliver(MATCH_SCHEMA, (1, "s", None, "Ash", "Birch", 1, 0))
+    cli.main(["keep_standings_current", "--source", feed.source, "--output", feed.output])
+    assert spark.read.parquet(f"{feed.output}/standings").count() == 2
+
+
+def test_a_very_late_report_revises_its_week_and_one_sent_again_does_not(spark, feed):
     monday, next_year = date(2020, 3, 2), date(2021, 3, 1)
     on_time = ("H1", None, monday, 5, datetime(2020, 3, 9, 23, 59))
     feed.deliver(cases.REPORT_SCHEMA, on_time, ("H1", None, next_year, None, datetime(2021, 3, 2)))
@@ -119,6 +144,7 @@ def test_a_very_late_report_revises_its_week(spark, feed):
     feed.deliver(
         cases.REPORT_SCHEMA, on_time, ("H2", None, date(2020, 3, 8), -1, datetime(2021, 4, 1))
     )
+    feed.deliver(cases.REPORT_SCHEMA, (*on_time[:4], datetime(2020, 5, 1)))
     weeks = feed.run(cases.keep_weekly_cases_current)
     assert_rows(weeks, [(None, monday, 2, 1, 4, 5), (None, next_year, 1, 0, None, None)])
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
@@ -134,7 +160,8 @@ def test_the_newest_release_decides_even_with_empty_cells(feed):
 
     feed.deliver(schema, (1, older, day, 0.5, 0.6, 0.7))
     feed.deliver(schema, newest)
-    latest = feed.run(infections.keep_latest_estimates, regions=["isle"])
+    infections.fold_estimates(feed.spark, feed.output)
+    latest = feed.run(infections.keep_latest_estimates, regions=["isle"], files_per_batch=1)
     assert_rows(latest, [(1, day, "isle", newer, None, 0.2, None, 2)])
 
 
