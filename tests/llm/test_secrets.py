@@ -1,0 +1,100 @@
+"""All passwords, keys and tokens here are made up for the tests."""
+
+import random
+import re
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.secrets import (
+    CORE_RULES,
+    RULES,
+    Rule,
+    candidate_bitmaps,
+    find_secrets,
+    redact_secrets,
+    trigram_index,
+)
+from tallyhouse.llm.spans import listing
+from tallyhouse.llm.trigram_queries import EVERY_TEXT, trigram_query
+from tests.comparison import assert_rows
+from tests.llm.corpora import ODD_TEXTS, corpus
+
+PLAIN_RULES = {
+    "assign": (CORE_RULES[0].pattern, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
+OTHER_PATTERNS = ["ab(cd|ef)?gh", "(abc)+d{2,}x{3}", "a[bc]d.[^x]yz", "(one|tw.*o|é)end", r"\bk(?=ey)"]
+
+
+def plain_listing(text):
+    found = [
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[group]) >= least
+    ]
+    return ",".join(entry for *_, entry in sorted(found))
+
+
+def admits(query, text):
+    if isinstance(query, str):
+        return query in text.lower()
+    return (all if query.needs_all else any)(admits(part, text) for part in query.parts)
+
+
+@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), *OTHER_PATTERNS])
+@settings(max_examples=25)
+@given(data=st.data())
+def test_a_query_admits_every_text_that_its_pattern_matches(pattern, data):
+    text = data.draw(st.from_regex(re.compile(pattern.replace("}+", "}"), re.ASCII)))
+    assert admits(trigram_query(pattern), text)
+
+
+def test_only_patterns_without_mandatory_trigrams_scan_everything():
+    assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == EVERY_TEXT] == ["hex"]
+    assert trigram_query("AKIA[A-Z]+").trigrams() == {"aki", "kia"}
+    for pattern in ["abc|d", "(abc)?", r"\p{Alpha}bcd", "[a[bcd]]ef", "(?iu)key"]:
+        assert trigram_query(pattern) == EVERY_TEXT
+
+
+def test_postings_are_intersected(spark):
+    docs = corpus(spark, [(0, "AKIA"), (1, "aki"), (2, "kia é aki"), (63, "akia"), (64, "kia")])
+    bitmaps = candidate_bitmaps(trigram_index(docs), [trigram_query("AKIA")])
+    assert_rows(bitmaps, [(0, [0b101 - 2**63])])
+
+
+@pytest.mark.parametrize("limits", ["spark", "no_broadcasts"])
+def test_spans_equal_those_of_running_every_pattern_on_every_text(spark, request, limits):
+    request.getfixturevalue(limits)
+    rng = random.Random(0)
+    bits = ["Token", "secret", "API_key", "apikey", "passwd", "=", " : ", '"', "abcdefgh", "x", " "]
+    bits += ["AKIA", "ABCDEF123456", "0123456789abcdef", "😀", "toKen=", "token="]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 12))) for _ in range(1500)] + ODD_TEXTS
+    texts.append("é " * 200_000 + "password=12345678 " * 3000)
+    rows = [(rng.choice([None, 7, number, -number << 40]), text) for number, text in enumerate(texts)]
+    found = find_secrets(corpus(spark, rows), CORE_RULES).select("doc_id", listing(F.col("spans")))
+    assert_rows(found, [(doc_id, plain_listing(text)) for doc_id, text in rows])
+
+
+def test_a_stored_index_serves_new_rules(spark, tmp_path):
+    docs = corpus(spark, [(1, "pin 1234"), (2, "nothing")])
+    trigram_index(docs).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    for pattern, expected in [("pin [0-9]+", "pin:0:8"), ("[0-9]+", "pin:4:8")]:
+        found = find_secrets(docs, [Rule("pin", pattern)], index=index)
+        assert_rows(found.select(listing(F.col("spans"))), [(expected,), ("",)])
+
+
+def test_overlapping_secrets_are_masked_once(spark):
+    masked = {
+        f"é token = '{'ab12' * 10}' end": "é #' end",
+        "see https://jo:hunter2@example.org": "see https#example.org",
+        f"ghp_{'Z' * 36} and Bearer {'Q' * 24}": "# and #",
+        "a token of thanks": "a token of thanks",
+        None: None,
+    }
+    assert_rows(redact_secrets(corpus(spark, enumerate(masked)), mask="#"), enumerate(masked.values()))
