@@ -2,17 +2,20 @@
 
 The input has one row per ``node``, with its ``parent`` or null; ``by`` tells separate hierarchies
 apart. All operators use pointer doubling (Wyllie, 1979): each pass links a node to the ancestor of
-its ancestor, so a depth of d takes about log2(d) passes. The state of each pass is stored.
+its ancestor, so a depth of d takes about log2(d) passes. Each pass stores its state, and
+leaves out the nodes that an earlier one has finished.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
-from tallyhouse.operators.joins import attach, join_on
+from tallyhouse.operators.joins import attach, fits_broadcast, join_on
+from tallyhouse.operators.rows import append
 from tallyhouse.operators.snapshots import Snapshot, next_snapshot, snapshot
 
 
@@ -44,8 +47,8 @@ def lineages(nodes: DataFrame, node: str, parent: str, by: Sequence[str] = ()) -
 def subtree(nodes: DataFrame, node: str, parent: str, top: Any) -> DataFrame:
     """Give the node ``top``, if it exists, and every node below it."""
     detached = nodes.withColumn(parent, F.when(column(node) != top, column(parent)))
-    flat = flatten_hierarchy(detached, node, parent)
-    return flat.where(F.col("root") == top).select(column(node))
+    ends = _chains(detached, node, parent, (), around_loops=False, whole=False)
+    return ends.where(F.col("_chain")[0] == top).select(F.col("_node").alias(node))
 
 
 def roll_up(
@@ -70,7 +73,7 @@ def roll_up(
         )
     )
     # Only nodes in a loop receive subtotals for ever. The least node of a loop comes to name it.
-    receivers = state.row_count
+    receivers, finished = state.row_count, []
     while True:
         state = next_snapshot(
             state,
@@ -78,6 +81,8 @@ def roll_up(
             receivers=F.count_if("_receives"),
             renamed=F.expr("count_if(_receives AND _renamed)"),
         )
+        finished.append(state.rows.where("_up IS NULL AND NOT _receives"))
+        state = state.projected(state.rows.where("_up IS NOT NULL OR _receives"))
         before, receivers = receivers, state.metrics["receivers"]
         if receivers in (0, before) and not state.metrics["renamed"]:
             break
@@ -87,7 +92,8 @@ def roll_up(
         .groupBy(*columns(by), "_loop")
         .agg(F.count("*").alias("_loop_nodes"), F.sum("_own").alias("_loop_total"))
     )
-    return attach(state.rows, loops, [*by, "_loop"]).select(
+    last = attach(state.rows, loops, [*by, "_loop"])
+    return last.unionByName(append(*finished), allowMissingColumns=True).select(
         *columns(by),
         F.col("_node").alias(node),
         F.expr("bigint(if(_receives, _loop_nodes, _nodes)) AS covered_nodes"),
@@ -97,12 +103,18 @@ def roll_up(
 
 
 def _chains(
-    nodes: DataFrame, node: str, parent: str, by: Sequence[str], around_loops: bool
+    nodes: DataFrame,
+    node: str,
+    parent: str,
+    by: Sequence[str],
+    around_loops: bool,
+    whole: bool = True,
 ) -> DataFrame:
     """Grow each node's ``_chain`` upwards until it has a ``_status``.
 
     While any chain that ends is still open, every pass ends one. So a pass that ends none leaves
-    only loops, which are followed all the way only if ``around_loops``.
+    only loops, which are followed all the way only if ``around_loops``. Unless ``whole``, only the
+    upper end of a chain is kept.
     """
     progress = {"open": F.expr("count(_up)"), "ended": F.expr("count_if(_status != 'loop')")}
     state = snapshot(
@@ -115,30 +127,38 @@ def _chains(
         ),
         **progress,
     )
+    finished, byte_count = [], 0
     while state.metrics["open"]:
-        ended = state.metrics["ended"]
-        state = next_snapshot(state, _extend_chains(state, by), **progress)
-        if state.metrics["ended"] == ended and not around_loops:
+        byte_count += state.byte_count
+        known = replace(state, rows=append(state.rows, *finished), byte_count=byte_count)
+        finished.append(state.rows.where("_up IS NULL"))
+        rising = state.projected(state.rows.where("_up IS NOT NULL"))
+        state = next_snapshot(state, _extend_chains(rising, known, by, whole), **progress)
+        if not state.metrics["ended"] and not around_loops:
             break
-    return state.rows
+    return append(state.rows, *finished)
 
 
-def _look_up(state: Snapshot, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Put the named columns of the node at ``_up`` beside each row, as ``_next<name>``."""
-    above = state.rows.selectExpr(
+def _look_up(rows: Snapshot, known: Snapshot, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Put the named columns of the ``known`` node at ``_up`` beside each row, as ``_next<name>``."""
+    keys = [*by, "_up"]
+    above = known.rows.selectExpr(
         *columns(by), "_node AS _up", *(f"{name} AS _next{name}" for name in names)
     )
-    return attach(state.rows, state.projected(above), [*by, "_up"])
+    if fits_broadcast(rows) and not fits_broadcast(known):
+        asked = F.broadcast(rows.rows.select(columns(keys)))
+        return attach(rows.rows, join_on(above, asked, keys, "left_semi"), keys)
+    return attach(rows.rows, known.projected(above), keys)
 
 
-def _extend_chains(state: Snapshot, by: Sequence[str]) -> DataFrame:
-    extended = _look_up(state, by, ["_up", "_chain", "_status"]).selectExpr(
+def _extend_chains(rising: Snapshot, known: Snapshot, by: Sequence[str], whole: bool) -> DataFrame:
+    longer = "array_union(_chain, _next_chain)" if whole else "_next_chain"
+    extended = _look_up(rising, known, by, ["_up", "_chain", "_status"]).selectExpr(
         *columns(by),
         "_node",
         "_next_up",
-        "coalesce(array_union(_chain, _next_chain), _chain) AS _chain",
-        """CASE WHEN _up IS NULL THEN _status
-                WHEN _next_chain IS NULL THEN 'dangling'
+        f"coalesce({longer}, _chain) AS _chain",
+        """CASE WHEN _next_chain IS NULL THEN 'dangling'
                 WHEN array_contains(_chain, _next_up) THEN 'loop'
                 WHEN array_contains(_next_chain, _next_up) THEN 'loop'
                 ELSE _next_status END AS _status""",
@@ -155,7 +175,7 @@ def _hand_up(state: Snapshot, by: Sequence[str]) -> DataFrame:
         .groupBy(*columns(by), F.col("_up").alias("_node"))
         .agg(F.sum("_nodes").alias("_more_nodes"), F.sum("_total").alias("_more_total"))
     )
-    linked = _look_up(state, by, ["_up", "_least"])
+    linked = _look_up(state, state, by, ["_up", "_least"])
     return join_on(linked, handed, [*by, "_node"], "left").selectExpr(
         *columns(by),
         "_node",

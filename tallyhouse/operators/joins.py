@@ -14,8 +14,11 @@ from tallyhouse.operators.columns import rename
 from tallyhouse.operators.snapshots import Snapshot, snapshot
 from tallyhouse.session import shuffle_partitions
 
-# A key with more than this share of the rows is spread over many tasks.
-HOT_KEY_SHARE = 0.005
+# A key is dealt out until no task gets more of it than this part of a task's fair load.
+_LARGEST_PORTION = 0.25
+
+# So few values are copied to every task, which spares counting the keys.
+_FEW_VALUES = 200
 
 
 def attach(
@@ -67,7 +70,7 @@ def _join(left: DataFrame, right: DataFrame, operators: Mapping[str, str], how:
 
 
 def _salted_join(rows: DataFrame, values: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
-    """Deal the rows of hot keys out over all tasks, and copy only those keys' values to each.
+    """Deal each key's rows out over as many tasks as they need, and copy its values to those.
 
     The salt is the number of the task that joins the row. For a hot key it follows from the row's
     input partition: unlike a hash of the row that separates identical rows, and unlike a random
@@ -77,25 +80,39 @@ def _salted_join(rows: DataFrame, values: Snapshot, keys: Sequence[str], how: st
     types = dict(rows.dtypes)
     typed_keys = (f"try_cast({quote(key)} AS {types[key]})" for key in keys)
     digest = f"xxhash64(struct({', '.join(typed_keys)}))"
-    home = f"int(pmod({digest}, {tasks}))"
-    few_keys = not keys or values.row_count <= 1 / HOT_KEY_SHARE
-    is_hot = "true" if few_keys else _hot_key_test(rows, digest)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.withColumn("_salt", F.expr(salt)).repartitionById(tasks, "_salt")
-
-    dealt = salted(rows, f"if({is_hot}, (spark_partition_id() + {home}) % {tasks}, {home})")
-    copied = salted(values.rows, f"explode(if({is_hot}, sequence(0, {tasks - 1}), array({home})))")
+    few_keys = not keys or values.row_count <= _FEW_VALUES
+    # The keys of a stream are not known in advance.
+    hot = None if few_keys or rows.isStreaming else _hot_keys(rows, digest, tasks)
+
+    def salted(side: DataFrame, offset: str) -> DataFrame:
+        if hot is None:
+            side = side.withColumn("_ways", F.lit(tasks if few_keys else 1))
+        else:
+            side = side.join(hot, F.expr(f"{digest} = _digest"), "left").drop("_digest")
+        dealt = side.withColumn("_salt", F.expr(offset)).withColumn(
+            "_salt", F.expr(f"int((pmod({digest}, {tasks}) + _salt) % {tasks})")
+        )
+        return dealt.drop("_ways").repartitionById(tasks, "_salt")
+
+    dealt = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
+    copied = salted(values.rows, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     operators = {**dict.fromkeys(keys, "<=>"), "_salt": "="}
     return _join(dealt, copied.hint("merge"), operators, how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, digest: str) -> str:
-    """Find the hot keys, of which there are at most 1 / HOT_KEY_SHARE, without a shuffle."""
-    if rows.isStreaming:
-        return "false"  # The keys of a stream are not known in advance.
-    hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    return f"{digest} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+def _hot_keys(rows: DataFrame, digest: str, tasks: int) -> DataFrame | None:
+    """Give the keys that need several tasks with their number of ``_ways``, ready to broadcast.
+
+    Each has more than a portion of the rows, so there are at most ``tasks / _LARGEST_PORTION``.
+    """
+    counts = snapshot(
+        rows.groupBy(F.expr(f"{digest} AS _digest")).count(), total=F.sum("count"), most=F.max("count")
+    )
+    portion = max((counts.metrics["total"] or 0) / tasks * _LARGEST_PORTION, 1)
+    if (counts.metrics["most"] or 0) <= portion:
+        return None
+    ways = F.least(F.ceil(F.col("count") / portion), F.lit(tasks)).cast("int").alias("_ways")
+    return F.broadcast(counts.rows.where(F.col("count") > portion).select("_digest", ways))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.operators.joins import attach, fits_broadcast
+from tallyhouse.operators.joins import attach, attach_totals, fits_broadcast
 from tallyhouse.operators.rows import spread
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 
@@ -64,9 +64,7 @@ def _search(origins: DataFrame, sites: Snapshot) -> DataFrame:
             f"shiftright(y - ({sites.metrics['south']}), {bits}) AS {prefix}_y",
         ]
 
-    # All origins start in the one cell that holds every site. Spark would fold a constant key into
-    # a nested loop, so the key is stored with the rows and this level is a hash join like the rest.
-    frontier = checkpoint(origins.selectExpr("*", "0L AS cell_x", "0L AS cell_y"))
+    frontier = origins
     bits, crowd = sites.metrics["width"].bit_length(), sites.row_count
     while crowd > _UNCROWDED:
         finer = bits - _BITS_PER_LEVEL
@@ -92,12 +90,10 @@ def _promising(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
 
     Every side of a box touches a site, which caps the distance to the box's nearest one.
     """
-    if not fits_broadcast(boxes):
-        frontier = checkpoint(frontier)  # A salted join reads it twice.
     near_x, far_x = (f"double({pick}(abs(_x - west), abs(_x - east)))" for pick in _NEAR_AND_FAR)
     near_y, far_y = (f"double({pick}(abs(_y - south), abs(_y - north)))" for pick in _NEAR_AND_FAR)
     gap_x, gap_y = "greatest(west - _x, _x - east, 0D)", "greatest(south - _y, _y - north, 0D)"
-    bounded = attach(frontier, boxes, ["cell_x", "cell_y"], "inner").selectExpr(
+    bounded = _opened(frontier, boxes).selectExpr(
         "*",
         f"{_squared(gap_x, gap_y)} AS at_least",
         f"least({_squared(near_x, far_y)}, {_squared(far_x, near_y)}) AS at_most",
@@ -106,5 +102,15 @@ def _promising(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
     return bounded.withColumn("best", best).where(F.col("at_least") <= F.col("best") * _ALLOWANCE)
 
 
+def _opened(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
+    """Pair origins with the boxes in their cells. At first, each gets the at most 64 that there are."""
+    if "cell_x" not in frontier.columns:
+        listed = attach_totals(frontier, boxes.rows, boxes=F.collect_list(F.struct("*")))
+        return listed.select(*frontier.columns, F.inline("boxes"))
+    if not fits_broadcast(boxes):
+        frontier = checkpoint(frontier)  # A salted join reads it twice.
+    return attach(frontier, boxes, ["cell_x", "cell_y"], "inner")
+
+
 def _squared(across: str, up: str) -> str:
     return f"{across} * {across} + {up} * {up}"

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import attach, attach_totals, without_keys
 from tallyhouse.operators.snapshots import snapshot
 from tests.comparison import assert_rows, plan_of, values_of
@@ -34,6 +35,15 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, tight_limits):
     assert max(per_task) < 2200
 
 
+def test_keys_that_are_hot_only_among_many_tasks_are_spread_too(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 2000)
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 1000 < 450, id % 150, id) key")
+    joined = attach(rows, spark.range(1000).selectExpr("id AS key", "id AS value"), ["key"])
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 200_000
+    assert placed[placed.key < 150].groupby("key").task.nunique().min() == 8
+
+
 def test_attach_totals_needs_no_join(spark):
     rows = spark.range(3)
     result = attach_totals(rows, rows.where("id > 0"), low=F.min("id"), total=F.sum("id"))
