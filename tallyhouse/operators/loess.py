@@ -7,14 +7,14 @@ accumulates for its own rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import columns
 from tallyhouse.operators.joins import attach, join_on
 from tallyhouse.operators.ranking import running_total
-from tallyhouse.operators.rows import spread
-from tallyhouse.operators.snapshots import Snapshot, snapshot
+from tallyhouse.operators.rows import append, spread
+from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 from tallyhouse.operators.summaries import finite_pairs
 from tallyhouse.operators.trends import (
     BAND_COLUMNS,
@@ -28,6 +28,13 @@ from tallyhouse.session import rows_per_block
 # A quadratic is only fitted where three different x weigh more than this.
 LEAST_WEIGHT = 1e-6
 
+# A group stays in one task, where its sums are combined, for every so many readings.
+_READINGS_PER_SLICE = 2000
+
+# Noise is measured in stretches that are narrow by rank and by x. The outermost readings, among
+# which far outliers lie, each have their own.
+_RANK_STRETCHES, _RANGE_STRETCHES, _OUTERMOST = 48, 16, 8
+
 
 def loess_trend(
     df: DataFrame,
@@ -44,7 +51,8 @@ def loess_trend(
     distance. Where fewer than three different x carry weight, the curve is null.
     """
     sites = _sites(df, x, y, by)
-    return _local_fits(sites, by, span, points).select(*columns(by), *CURVE_COLUMNS)
+    asked = along_grid(_neighbourhoods(_ranked(sites, by), by, span), points)
+    return _local_fits(sites, asked, by).select(*columns(by), *CURVE_COLUMNS)
 
 
 def loess_band(
@@ -60,28 +68,25 @@ def loess_band(
     """Give the curve of ``loess_trend`` with its standard error and pointwise confidence band.
 
     A fitted value is a weighted sum of the readings, so its variance is the noise variance times
-    the sum of the squared weights (Cleveland and Devlin, 1988). The noise is measured around the
-    curve as drawn, straight between grid points. The band is null where the curve is, and in
-    groups that leave less than one degree of freedom.
+    the sum of the squared weights (Cleveland and Devlin, 1988). For the noise, the curve is also
+    fitted at the first and the last reading of each narrow stretch, and taken to be straight only
+    between those. The band is null where the curve is, and in groups that leave less than one
+    degree of freedom.
     """
     sites = _sites(df, x, y, by)
-    along = Window.partitionBy(columns(by)).orderBy("grid_index")
-    following = {
-        f"next_{name}": F.lead(name).over(along) for name in ("fitted", "leverage", "gain")
-    }
-    curve = snapshot(_local_fits(sites, by, span, points).withColumns(following))
-
-    place = f"(x - min_x) / (max_x - min_x) * {points - 1}"
-    placed = sites.rows.selectExpr(
-        *columns(by),
-        "n",
-        "sum_y",
-        "scatter",
-        f"{place} AS place",
-        f"int(least(floor({place}), {points - 2})) AS grid_index",
+    ranked = checkpoint(_ranked(sites, by))
+    # Stretches are numbered on from the grid, so that one pass fits the curve at both.
+    stretched = ranked.withColumn("grid_index", (_stretch() + points).cast("int"))
+    place = [*columns(by), "grid_index"]
+    ends = stretched.groupBy(place).agg(F.expr("array_distinct(array(min(x), max(x))) AS ends"))
+    places = append(
+        along_grid(ranked.where("first_rank = 1"), points).select(*place, "grid_x"),
+        ends.select(*place, F.explode("ends").alias("grid_x")),
     )
-    noise = _noise(attach(placed, curve, [*by, "grid_index"], "inner"), by)
-    banded = join_on(curve.rows, noise, by, "left").withColumn(
+    asked = attach(_neighbourhoods(ranked, by, span), places, by, "inner")
+    fits = checkpoint(_local_fits(sites, asked, by))
+    noise = _noise(stretched, fits.where(F.col("grid_index") >= points), by)
+    banded = join_on(fits.where(F.col("grid_index") < points), noise, by, "left").withColumn(
         "std_error", F.expr("if(degrees >= 1, sqrt(residual / degrees * gain), NULL)")
     )
     return with_band(banded, "degrees", confidence).select(*columns(by), *BAND_COLUMNS)
@@ -90,16 +95,38 @@ def loess_band(
 def _sites(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Snapshot:
     """One row per group and distinct x, beside the group's range."""
     pairs = finite_pairs(df, x, y, by)
-    ranges = pairs.groupBy(columns(by)).agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
     merged = pairs.groupBy(*columns(by), "x").agg(
         F.expr("count(*) AS n"),
         F.expr("sum(y) AS sum_y"),
         F.expr("var_pop(y) * count(*) AS scatter"),
     )
-    return snapshot(spread(attach(merged, ranges.where("min_x < max_x"), by, "inner"), [*by, "x"]))
+    ranges = pairs.groupBy(columns(by)).agg(
+        F.min("x").alias("min_x"),
+        F.max("x").alias("max_x"),
+        F.ceil(F.count("*") / _READINGS_PER_SLICE).alias("slice"),
+    )
+    sites = attach(merged, ranges.where("min_x < max_x"), by, "inner")
+    sliced = sites.withColumn("slice", F.expr("pmod(xxhash64(x), slice)"))
+    return snapshot(spread(sliced, [*by, "slice"]).drop("slice"))
+
+
+def _ranked(sites: Snapshot, by: Sequence[str]) -> DataFrame:
+    """Add the ranks of the first and the last reading at each x, and the ``group_total``."""
+    ranked = running_total(sites, "n", ["x"], by).withColumnRenamed("running_total", "last_rank")
+    return ranked.withColumn("first_rank", F.expr("last_rank - n + 1"))
+
+
+def _stretch() -> Column:
+    """Number the stretches along x. No term falls as x grows, so the sum changes whenever one does."""
+    return F.expr(
+        f"""(first_rank - 1) * {_RANK_STRETCHES} DIV group_total
+            + floor((x - min_x) / (max_x - min_x) * {_RANGE_STRETCHES})
+            + least(first_rank, {_OUTERMOST})
+            + greatest(last_rank - group_total + {_OUTERMOST}, 0)"""
+    )
 
 
-def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFrame:
+def _neighbourhoods(ranked: DataFrame, by: Sequence[str], span: float) -> DataFrame:
     """From each x as ``left_x``, the shortest stretch up to ``right_x`` that holds enough points.
 
     ``right_x`` is the x at a given rank. Questions and answers meet in blocks of ranks, where
@@ -107,19 +134,9 @@ def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFram
     """
     if not 0 < span <= 1:
         raise ValueError(f"The span is a share of the points, unlike {span}")
-    block = rows_per_block(sites.rows.sparkSession)
-    ranked = running_total(sites, "n", ["x"], by).selectExpr(
-        *columns(by),
-        "min_x",
-        "max_x",
-        "x",
-        "group_total",
-        "running_total - n + 1 AS first_rank",
-        "running_total AS last_rank",
-        f"greatest(floor({span} * group_total), 1) AS needed",
-        "bigint(first_rank + needed - 1) AS asked",
-    )
-    entries = ranked.selectExpr(
+    block = rows_per_block(ranked.sparkSession)
+    asked = F.expr(f"bigint(first_rank + greatest(floor({span} * group_total), 1) - 1)")
+    entries = ranked.withColumn("asked", asked).selectExpr(
         *columns(by),
         "min_x",
         "max_x",
@@ -143,9 +160,9 @@ def _neighbourhoods(sites: Snapshot, by: Sequence[str], span: float) -> DataFram
     )
 
 
-def _bandwidths(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
+def _bandwidths(asked: DataFrame, by: Sequence[str]) -> DataFrame:
     """The nearest points of a grid point form the neighbourhood whose far end is closest."""
-    ends = along_grid(_neighbourhoods(sites, by, span), points).selectExpr(
+    ends = asked.selectExpr(
         "*",
         "abs(left_x - grid_x) > abs(right_x - grid_x) AS left_is_far",
         "if(left_is_far, right_x, left_x) AS near_x",
@@ -159,8 +176,8 @@ def _bandwidths(sites: Snapshot, by: Sequence[str], span: float, points: int) ->
     )
 
 
-def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) -> DataFrame:
-    """Solve each grid point's normal equations.
+def _local_fits(sites: Snapshot, asked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Solve the normal equations of each place, which ``asked`` pairs with every neighbourhood.
 
     The quadratic is written in the terms 1, u and v, where u vanishes at the near end of the
     neighbourhood and v at both ends. Unlike powers of x, these stay distinct from each other when
@@ -169,7 +186,7 @@ def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) ->
     Besides ``fitted`` this gives ``leverage``, the weight in the fit of a reading at the grid
     point, and ``gain``, the sum of all squared weights.
     """
-    weighted = attach(sites.rows, _bandwidths(sites, by, span, points), by, "inner").selectExpr(
+    weighted = attach(sites.rows, _bandwidths(asked, by), by, "inner").selectExpr(
         "*",
         "coalesce(try_divide(abs(x - grid_x), bandwidth), 1) AS d",
         "greatest(1 - d * d * d, 0) AS taper",
@@ -214,14 +231,24 @@ def _local_fits(sites: Snapshot, by: Sequence[str], span: float, points: int) ->
     )
 
 
-def _noise(placed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's ``residual`` sum of squares and its ``degrees`` of freedom."""
+def _noise(stretched: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ``residual`` sum of squares and its ``degrees`` of freedom.
+
+    Where no quadratic can be fitted at either end of a stretch, there is no residual to measure.
+    """
+    fit = F.struct("grid_x", "fitted", "leverage", "gain")
+    ends = (
+        fits.where("fitted IS NOT NULL")
+        .groupBy(*columns(by), "grid_index")
+        .agg(F.min(fit).alias("low"), F.max(fit).alias("high"))
+    )
 
     def between(name: str) -> str:
-        return f"({name} + (place - grid_index) * (next_{name} - {name}))"
+        along = "coalesce(try_divide(x - low.grid_x, high.grid_x - low.grid_x), 0)"
+        return f"(low.{name} + {along} * (high.{name} - low.{name}))"
 
     return (
-        placed.where("fitted IS NOT NULL AND next_fitted IS NOT NULL")
+        attach(stretched, ends, [*by, "grid_index"], "inner")
         .groupBy(columns(by))
         .agg(
             F.expr(f"sum(scatter + n * pow(sum_y / n - {between('fitted')}, 2)) AS residual"),

@@ -1,5 +1,6 @@
 """Penalised cubic splines per group (Eilers and Marx, 1996), as smooth as the data suggest.
 
+Knots lie at quantiles of x, so the curve is supple where the data are, however far an outlier is.
 Spark reduces a group of any size to a few sums for each segment between two knots. Only those
 sums reach NumPy, which picks the penalty by restricted maximum likelihood (Wood, 2011).
 """
@@ -14,15 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import columns
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.distributions import describe
+from tallyhouse.operators.joins import attach, join_on
+from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.operators.summaries import finite_pairs, pair_moments
 from tallyhouse.operators.trends import BAND_COLUMNS, GRID_POINTS, along_grid, with_band
 
 # The solver travels with its tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The four uniform cubic B-splines that overlap a segment, as coefficients of 1, t, t^2 and t^3.
-_PIECES = np.array([[1, -3, 3, -1], [4, 0, -6, 3], [1, 3, 3, -3], [0, 0, 0, 1]]) / 6
+# Further knots near both ends leave few readings in the long segment that reaches an outlier.
+_OUTER_QUANTILES = (0.002, 0.01, 0.99, 0.998)
 
 # The penalties tried, relative to one that weighs as much as the data.
 _PENALTIES = np.logspace(-9, 9, 361)
@@ -43,34 +46,40 @@ def spline_trend(
 ) -> DataFrame:
     """Give a spline with its standard error and band for each group of ``least_pairs`` or more.
 
-    ``effective_df`` tells how supple the chosen curve is; a straight line has 2.
+    ``segments`` stretches of x hold equally many pairs each. ``effective_df`` tells how supple the
+    chosen curve is; a straight line has 2.
     """
     pairs = finite_pairs(df, x, y, by)
-    shape = ["n", "min_x", "max_x", "mean_y", "syy"]
-    groups = pair_moments(pairs, "x", "y", by).where(f"n >= {max(least_pairs, 4)} AND sxx > 0")
-    placed = attach(pairs, groups.select(*columns(by), *shape), by, "inner").selectExpr(
+    large = pair_moments(pairs, "x", "y", by).where(f"n >= {max(least_pairs, 4)} AND sxx > 0")
+    shares = sorted([*(step / segments for step in range(segments + 1)), *_OUTER_QUANTILES])
+    quantiles = {f"knot_{place}": share for place, share in enumerate(shares)}
+    knots = describe(pairs, "x", by, quantiles).select(
+        *columns(by), F.sort_array(F.array_distinct(F.array(*quantiles))).alias("knots")
+    )
+    groups = snapshot(join_on(large, knots, by))
+
+    placed = attach(pairs, groups, by, "inner").selectExpr(
         "*",
-        f"(x - min_x) / (max_x - min_x) * {segments} AS place",
-        f"least(floor(place), {segments - 1}) AS segment",
-        "place - segment AS t",
+        "least(size(filter(knots, knot -> knot <= x)), size(knots) - 1) - 1 AS segment",
+        "(x - knots[segment]) / (knots[segment + 1] - knots[segment]) AS t",
     )
     sums = [f"sum(1D{' * t' * power})" for power in range(7)]
     sums += [f"sum((y - mean_y){' * t' * power})" for power in range(4)]
     summarised = (
-        placed.groupBy(*columns(by), *shape, "segment")
+        placed.groupBy(*columns(by), "segment")
         .agg(F.expr(f"array(segment, {', '.join(sums)}) AS sums"))
-        .groupBy(*columns(by), *shape)
+        .groupBy(columns(by))
         .agg(F.flatten(F.sort_array(F.collect_list("sums"))).alias("sums"))
     )
 
     @F.pandas_udf(_FIT)
-    def fit(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        grid = _basis(np.linspace(0, segments, points), segments)
+    def fit(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fits = [_fit_group(*group, grid) for group in zip(*batch)]
+            fits = [_fit_group(*group, points) for group in zip(*batch)]
             yield pd.DataFrame(fits, columns=["fitted", "std_error", "effective_df"])
 
-    curve = along_grid(summarised.withColumn("fit", fit("sums", "n", "syy")), points).selectExpr(
+    fitted = join_on(groups.rows, summarised, by).withColumn("fit", fit("sums", "knots", "n", "syy"))
+    curve = along_grid(fitted, points).selectExpr(
         "*",
         "mean_y + fit.fitted[grid_index] AS fitted",
         "fit.std_error[grid_index] AS std_error",
@@ -80,30 +89,55 @@ def spline_trend(
     return banded.select(*columns(by), *BAND_COLUMNS, "effective_df")
 
 
-def _basis(places: np.ndarray, segments: int) -> np.ndarray:
-    """The value of every B-spline at places measured in segments."""
-    basis = np.zeros((len(places), segments + 3))
-    for row, place in zip(basis, places):
-        segment = min(int(place), segments - 1)
-        row[segment : segment + 4] = _PIECES @ (place - segment) ** np.arange(4)
+def _pieces(padded: np.ndarray) -> np.ndarray:
+    """The four B-splines that overlap each segment, as coefficients of 1, t, t^2 and t^3."""
+    left = np.arange(3, len(padded) - 4)
+    pieces = np.tile(np.eye(1, 4), (len(left), 1, 1))
+    for degree in range(1, 4):
+        first = left[:, None] + np.arange(1 - degree, 1)
+        support = (padded[first + degree] - padded[first])[:, :, None]
+        lead, width = padded[left, None] - padded[first], padded[left + 1] - padded[left]
+        rising = lead[:, :, None] * pieces + width[:, None, None] * np.roll(pieces, 1, axis=2)
+        rising, nothing = rising / support, np.zeros((len(left), 1, 4))
+        pieces = np.hstack([pieces - rising, nothing]) + np.hstack([nothing, rising])
+    return pieces
+
+
+def _bends(padded: np.ndarray) -> np.ndarray:
+    """How far each control point lies off the line between its neighbours."""
+    gaps = padded[4:-1] - padded[1:-4]
+    share, points = (gaps[:-1] / (gaps[:-1] + gaps[1:]))[:, None], np.eye(len(gaps) + 1)
+    return (1 - share) * points[:-2] - points[1:-1] + share * points[2:]
+
+
+def _grid_basis(knots: np.ndarray, pieces: np.ndarray, points: int) -> np.ndarray:
+    """The value of every B-spline at evenly spaced places."""
+    basis = np.zeros((points, len(pieces) + 3))
+    for row, place in zip(basis, np.linspace(knots[0], knots[-1], points)):
+        segment = np.searchsorted(knots[1:-1], place, "right")
+        along = (place - knots[segment]) / (knots[segment + 1] - knots[segment])
+        row[segment : segment + 4] = pieces[segment] @ along ** np.arange(4)
     return basis
 
 
-def _normal_equations(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _normal_equations(sums: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = len(pieces) + 3
     gram, target = np.zeros((size, size)), np.zeros(size)
     for row in np.reshape(sums, (-1, 12)):
-        near, powers, crossed = slice(int(row[0]), int(row[0]) + 4), row[1:8], row[8:]
-        gram[near, near] += _PIECES @ powers[np.add.outer(range(4), range(4))] @ _PIECES.T
-        target[near] += _PIECES @ crossed
+        segment, powers, crossed = int(row[0]), row[1:8], row[8:]
+        near, own = slice(segment, segment + 4), pieces[segment]
+        gram[near, near] += own @ powers[np.add.outer(range(4), range(4))] @ own.T
+        target[near] += own @ crossed
     return gram, target
 
 
 def _fit_group(
-    sums: np.ndarray, count: int, variation: float, grid: np.ndarray
+    sums: np.ndarray, knots: np.ndarray, count: int, variation: float, points: int
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    size = grid.shape[1]
-    gram, target = _normal_equations(sums, size)
-    bends = np.diff(np.eye(size), 2, axis=0)
+    padded = np.pad(knots, 3, "edge")
+    pieces, bends = _pieces(padded), _bends(padded)
+    gram, target = _normal_equations(sums, pieces)
+    grid, size = _grid_basis(knots, pieces, points), len(target)
     roughness = bends.T @ bends * (np.trace(gram) / np.sum(bends**2))
 
     # Along these axes both matrices are diagonal, so trying a penalty takes no further solving.
