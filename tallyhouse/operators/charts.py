@@ -2,15 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike, column, columns
-from tallyhouse.functions.recoding import choose
-from tallyhouse.operators.joins import attach, attach_totals
-from tallyhouse.operators.ranking import numbered_snapshot
-from tallyhouse.operators.snapshots import Snapshot
+from tallyhouse.functions.parsing import finite
+from tallyhouse.functions.recoding import choose, compare
+from tallyhouse.operators.distributions import describe
+from tallyhouse.operators.features import MAX_LEVELS, find_levels
+from tallyhouse.operators.joins import attach, attach_totals, join_on
+from tallyhouse.operators.ranking import number_within, numbered_snapshot
+from tallyhouse.operators.reshape import to_long
+from tallyhouse.operators.snapshots import Snapshot, checkpoint
 
 
 def order_levels(
@@ -90,14 +95,83 @@ def wrap_panels(panels: DataFrame, category: str) -> DataFrame:
     )
 
 
-def with_centres(df: DataFrame, names: Sequence[str], statistic: str) -> DataFrame:
-    """Put the whole table's ``mean`` or ``median`` of each column beside every row.
+def grid_panels(
+    rows: DataFrame, row: str, height: str, across: str, values: Sequence[Any]
+) -> DataFrame:
+    """Lay out one panel for each of ``rows`` and each of the ``values`` of ``across``.
+
+    ``rows`` has one ``row`` category each, with the ``height`` it needs and its ``x_min`` and
+    ``x_max``. Panels get their ``panel_row``, ``panel_column`` and ``height_share``, and the x range
+    that all of them share.
+    """
+    numbered = order_levels(rows, row, "panel_row").rows
+    shared = {"_heights": F.sum(column(height)), "x_min": F.min("x_min"), "x_max": F.max("x_max")}
+    panels = attach_totals(numbered.drop("x_min", "x_max"), numbered, **shared).select(
+        "*",
+        F.try_divide(column(height), "_heights").alias("height_share"),
+        F.posexplode(F.lit(list(values))).alias("panel_column", across),
+    )
+    return panels.withColumn("panel_column", F.col("panel_column") + 1).drop("_heights")
+
 
-    The median keeps a count per distinct value, so it suits columns with few possible values.
+def facet_grid(
+    df: DataFrame, row: str, across: str, category: str, value: str, *, max_columns: int = MAX_LEVELS
+) -> DataFrame:
+    """Lay out the range of ``value`` per ``category`` on panels by ``row`` and ``across``.
+
+    Each panel row lists only its own categories, at a ``y_position`` by their overall median, and
+    does so in every panel column. ``count``, ``min`` and ``max`` describe the non-null values at
+    that place. More than ``max_columns`` panel columns is an error.
     """
-    aggregate = {"mean": F.avg, "median": F.median}[statistic]
-    centres = {f"{statistic}_{name}": aggregate(column(name)) for name in names}
-    return attach_totals(df, df, **centres)
+    used, line = df.where(column(value).isNotNull()), [row, category]
+    figures = {"count": F.count, "min": F.min, "max": F.max}
+    cells = checkpoint(
+        used.groupBy(columns([*line, across])).agg(
+            *(figure(column(value)).alias(name) for name, figure in figures.items())
+        )
+    )
+    medians = describe(used, value, [category], {"_median": 0.5}).select(column(category), "_median")
+    lines = attach(cells.select(columns(line)).distinct(), medians, [category])
+    axes = number_within(lines, ["_median", column(category).asc_nulls_last()], [row], "y_position")
+    rows = cells.groupBy(column(row)).agg(
+        F.count_distinct(F.struct(column(category))).alias("_height"),
+        F.min("min").alias("x_min"),
+        F.max("max").alias("x_max"),
+    )
+    values = find_levels(cells, across, max_columns, with_null=True)
+    panels = grid_panels(rows, row, "_height", across, values)
+    panels = panels.withColumn(across, column(across).cast(df.schema[across].dataType))
+    placed = attach(axes, panels, [row], "inner").drop("_median", "_height")
+    return join_on(placed, cells, [*line, across], "left").withColumns(
+        {"y_position": F.col("y_position").cast("int"), "count": F.expr("coalesce(count, 0)")}
+    )
+
+
+def with_centres(df: DataFrame, names: Sequence[str], statistic: str) -> DataFrame:
+    """Put the whole table's ``mean`` or exact ``median`` of each column beside every row."""
+    if statistic == "mean":
+        return attach_totals(df, df, **{f"mean_{name}": F.avg(column(name)) for name in names})
+    if statistic != "median":
+        raise ValueError(f"A centre is a mean or a median, not {statistic!r}")
+    medians = describe(to_long(df, [], names), "value", ["name"], {"median": 0.5})
+    centres = {
+        f"median_{name}": F.max(F.when(F.col("name") == name, F.col("median"))) for name in names
+    }
+    return attach_totals(df, medians, **centres)
+
+
+def with_line_gap(
+    df: DataFrame, x: str, y: str, slope: Column | float = 1.0, intercept: Column | float = 0.0
+) -> DataFrame:
+    """Add a line's height ``line_y`` at each point, the point's ``gap`` above it, and its ``side``.
+
+    They are null where a reading that they need is not finite.
+    """
+    across, up = (finite(column(name).cast("double")) for name in (x, y))
+    placed = df.withColumn("line_y", intercept + slope * across)
+    return placed.withColumn("gap", up - F.col("line_y")).withColumn(
+        "side", compare("gap", 0.0, greater="above", equal="on", less="below")
+    )
 
 
 def quadrant(x: str, y: str, x_centre: ColumnLike, y_centre: ColumnLike) -> Column:

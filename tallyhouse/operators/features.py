@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
 from tallyhouse.functions.recoding import flag
@@ -11,26 +12,33 @@ from tallyhouse.functions.recoding import flag
 MAX_LEVELS = 1000
 
 
-def find_levels(df: DataFrame, name: str) -> list[Any]:
-    """List a column's non-null values in order. More than ``MAX_LEVELS`` of them is an error."""
-    values = df.select(column(name).alias("level")).where("level IS NOT NULL").distinct()
-    levels = [row.level for row in values.orderBy("level").take(MAX_LEVELS + 1)]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{name} has over {MAX_LEVELS} levels, too many for a column each")
+def find_levels(
+    df: DataFrame, name: str, max_levels: int = MAX_LEVELS, *, with_null: bool = False
+) -> list[Any]:
+    """List a column's values in order, any null last. More than ``max_levels`` is an error."""
+    values = df.select(column(name).alias("level")).where(f"{with_null} OR level IS NOT NULL")
+    ordered = values.distinct().orderBy(F.asc_nulls_last("level"))
+    levels = [row.level for row in ordered.take(max_levels + 1)]
+    if len(levels) > max_levels:
+        raise ValueError(f"{name} has over {max_levels} levels, too many for a column each")
     return levels
 
 
 def one_hot(
-    df: DataFrame, levels: Mapping[str, Sequence[Any] | None], *, drop_first: bool = True
+    df: DataFrame,
+    levels: Mapping[str, Sequence[Any] | None],
+    *,
+    drop_first: bool = True,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Replace each category by 0/1 columns named ``<category>_<level>``, placed at the end.
 
-    Levels given as ``None`` are found in the data. A dropped first level, null and any unlisted
-    value give all zeros.
+    Levels given as ``None`` are found in the data, and more than ``max_levels`` of them is an
+    error. A dropped first level, null and any unlisted value give all zeros.
     """
     indicators = []
     for name, given in levels.items():
-        known = find_levels(df, name) if given is None else given
+        known = find_levels(df, name, max_levels) if given is None else given
         for level in known[1:] if drop_first else known:
             indicators.append(flag(column(name) == level).alias(f"{name}_{level}"))
     return df.select(*columns(name for name in df.columns if name not in levels), *indicators)

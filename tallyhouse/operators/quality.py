@@ -83,13 +83,14 @@ def meets_all(conditions: Mapping[str, Column]) -> Column:
 def profile(df: DataFrame) -> DataFrame:
     """Describe every column in one pass: position, type, missing values and longest text."""
     figures = ", ".join(_column_figures(field) for field in df.schema)
-    totals = df.agg(F.count("*").alias("row_count"), F.expr(f"array({figures}) AS figures"))
+    listed = f"cast(array({figures}) AS array<struct<missing_count: bigint, max_length: int>>)"
+    totals = df.agg(F.count("*").alias("row_count"), F.expr(f"{listed} AS figures"))
     index = F.col("column_index")
     types = [field.dataType.simpleString().removesuffix("_ntz") for field in df.schema]
     return totals.selectExpr("row_count", "posexplode(figures) AS (column_index, figure)").select(
-        F.lit(df.columns)[index].alias("column_name"),
+        F.lit(df.columns)[index].cast("string").alias("column_name"),
         index,
-        F.lit(types)[index].alias("data_type"),
+        F.lit(types)[index].cast("string").alias("data_type"),
         "row_count",
         "figure.*",
     )

@@ -88,7 +88,10 @@ def intervention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vaccine_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each area's mean disease rate before and since the vaccine, for a dumbbell chart."""
+    """Give each area's mean disease rate before and since the vaccine, for a dumbbell chart.
+
+    A dumbbell needs both ends, so a disease that an area reported on only one side is left out.
+    """
     return (
         disease_rates(read_returns(spark, data_dir))
         .groupBy("disease", "org_code")
@@ -96,6 +99,7 @@ def vaccine_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(rate) FILTER (WHERE vaccine_introduced = 0) AS rate_before"),
             F.expr("avg(rate) FILTER (WHERE vaccine_introduced = 1) AS rate_after"),
         )
+        .dropna(subset=["rate_before", "rate_after"])
         .withColumn("relative_change", F.try_divide("rate_after", "rate_before") - 1)
     )
 

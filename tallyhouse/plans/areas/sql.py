@@ -99,6 +99,7 @@ SELECT disease, org_code, avg(rate) FILTER (vaccine_introduced = 0) AS rate_befo
        (rate_after - rate_before) / nullif(rate_before, 0) AS relative_change
 FROM {_DISEASE_RATES}
 GROUP BY disease, org_code
+HAVING count(DISTINCT vaccine_introduced) = 2
 """
 
 CURRENT_AREA_TOTALS_SQL = f"""

@@ -10,6 +10,7 @@ from tallyhouse.functions.recoding import compare
 from tallyhouse.functions.scales import censor, month_year_label, percent_label
 from tallyhouse.operators.columns import convert, pick
 from tallyhouse.operators.reshape import fold_columns, to_long
+from tallyhouse.operators.sheets import average_sheet
 from tallyhouse.sources.csv_files import read_csv_as_text
 from tallyhouse.sources.tables import read_table
 
@@ -62,25 +63,15 @@ def rates_by_region(sheets: DataFrame, ids: Sequence[str] = SHEET_KEY) -> DataFr
     return convert(rates, {f"{measure}_rate": finite for measure in MEASURES})
 
 
-def average_central_rates(sheets: DataFrame) -> DataFrame:
-    """Average each region's central rate per release. Sheets are summed up while still wide."""
-    totals, figures = [], {}
-    for region in regions_of(sheets):
-        rate = finite(rate_column(region, "central"))
-        count, mean = rate_column(region, "count"), rate_column(region, "mean")
-        totals += [F.count(rate).alias(count), F.avg(rate).alias(mean)]
-        figures[region] = {"rate_count": count, "average_rate": mean}
-    return fold_columns(sheets.groupBy(RELEASE_KEY).agg(*totals), RELEASE_KEY, "region", figures)
-
-
 def report_regional_rates(
     spark: SparkSession, source: str, *, multiline: bool = False
 ) -> DataFrame:
     """Average the central rates of the sheets in CSV files, whichever regions their header has."""
     text = read_csv_as_text(spark, source, multiline=multiline)
     keyed = convert(text, {"study_id": "bigint", "released_on": "date"}, strict=True)
-    central = [rate_column(region, "central") for region in regions_of(text)]
-    return average_central_rates(convert(keyed, dict.fromkeys(central, "double")))
+    ids = [name for name in text.columns if SEPARATOR not in name]
+    averages = average_sheet(keyed, ids, SEPARATOR, by=RELEASE_KEY, measure="central")
+    return averages.drop("measure_name").toDF(*RELEASE_KEY, "region", "rate_count", "average_rate")
 
 
 def survey_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,18 +116,21 @@ def survey_threshold_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each release revised the central rates of days that were already published.
 
-    ``left_band`` counts the days whose new rate lies outside the bounds given the time before.
+    A rate is compared with the last one published for its day, passing over releases that withheld
+    it. Of these ``compared_days``, ``revised_days`` changed and ``left_band`` left their old bounds.
     """
     releases = Window.partitionBy("study_id", "survey_date", "region").orderBy("released_on")
     lower, central, upper = (F.lag(f"{measure}_rate").over(releases) for measure in MEASURES)
     rate = F.col("central_rate")
     return (
         rates_by_region(read_sheets(spark, data_dir).distinct())
+        .where(rate.isNotNull())
         .withColumns({"revision": rate - central, "left_band": ~rate.between(lower, upper)})
         .where("revision IS NOT NULL")
         .groupBy(*RELEASE_KEY, "region")
         .agg(
-            F.expr("count(*) AS revised_days"),
+            F.expr("count(*) AS compared_days"),
+            F.expr("count_if(revision != 0) AS revised_days"),
             F.expr("avg(revision) AS mean_revision"),
             F.expr("max(abs(revision)) AS largest_revision"),
             F.expr("count_if(left_band) AS left_band"),

@@ -28,14 +28,14 @@ WHERE measure_name = 'central' AND rate IS NOT NULL
 """
 
 REVISIONS_SQL = f"""
-WITH bands AS ({ESTIMATE_BANDS_SQL})
-SELECT a.study_id, a.released_on, a.region, count(*) AS revised_days,
+WITH bands AS (FROM ({ESTIMATE_BANDS_SQL}) WHERE central_rate IS NOT NULL)
+SELECT a.study_id, a.released_on, a.region, count(*) AS compared_days,
+       count(*) FILTER (a.central_rate != b.central_rate) AS revised_days,
        avg(a.central_rate - b.central_rate) AS mean_revision,
        max(abs(a.central_rate - b.central_rate)) AS largest_revision,
        count(*) FILTER (a.central_rate < b.lower_rate OR a.central_rate > b.upper_rate) AS left_band
 FROM bands AS a
 ASOF JOIN bands AS b ON a.study_id = b.study_id AND a.survey_date = b.survey_date
  AND a.region = b.region AND a.released_on > b.released_on
-WHERE a.central_rate + b.central_rate IS NOT NULL
 GROUP BY ALL
 """

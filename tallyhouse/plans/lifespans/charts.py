@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.recoding import compare
-from tallyhouse.operators.charts import order_levels, quadrant, with_centres
-from tallyhouse.operators.joins import attach_totals
-from tallyhouse.operators.reshape import fold_columns
+from tallyhouse.operators.charts import (
+    grid_panels,
+    order_levels,
+    quadrant,
+    with_centres,
+    with_line_gap,
+)
 from tallyhouse.plans.lifespans.estimates import (
     BIRTH_YEARS,
     ESTIMATES,
@@ -54,8 +58,8 @@ def lifespan_dumbbells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifespan_mean_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each district against both genders' mean lifespan and the line of equality."""
-    gap = F.col("men") - F.col("women")
-    placed = _quadrants(read_estimates(spark, data_dir), "mean").withColumn("gap", gap)
+    placed = _quadrants(read_estimates(spark, data_dir), "mean")
+    placed = with_line_gap(placed, "women", "men").drop("line_y", "side")
     districts = in_years(placed, ["women", "men", "mean_women", "mean_men", "gap"])
     on_chart = F.col("women").between(*LIFESPAN_LIMITS) & F.col("men").between(*LIFESPAN_LIMITS)
     return districts.withColumn("in_limits", F.when(F.col("gap").isNotNull(), on_chart))
@@ -80,31 +84,20 @@ def lifespan_facet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("world_region")
         .agg(
             F.count_distinct("country").alias("country_count"),
-            F.min(F.least(*ESTIMATES.values())).alias("shortest"),
-            F.max(F.greatest(*ESTIMATES.values())).alias("longest"),
+            F.min(F.least(*ESTIMATES.values())).alias("x_min"),
+            F.max(F.greatest(*ESTIMATES.values())).alias("x_max"),
             *(F.expr(count).alias(name) for name, count in pair_counts.items()),
         )
     )
-    rows = order_levels(regions, "world_region", "panel_row").rows
-    panel_columns = {
-        gender: {"panel_column": F.lit(place), "pair_count": pairs}
-        for place, (gender, pairs) in enumerate(zip(GENDERS, pair_counts), start=1)
-    }
-    panels = attach_totals(
-        fold_columns(rows, ["world_region", "panel_row", "country_count"], "gender", panel_columns),
-        rows,
-        countries=F.sum("country_count"),
-        x_min=F.min("shortest"),
-        x_max=F.max("longest"),
-    )
+    panels = grid_panels(regions, "world_region", "country_count", "gender", GENDERS)
     return in_years(panels, ["x_min", "x_max"]).select(
         "world_region",
         "gender",
         "panel_row",
         "panel_column",
-        "pair_count",
+        F.element_at(F.array(*pair_counts), F.col("panel_column")).alias("pair_count"),
         "country_count",
-        F.try_divide("country_count", "countries").alias("height_share"),
+        "height_share",
         "x_min",
         "x_max",
     )

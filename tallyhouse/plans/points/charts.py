@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_finite
-from tallyhouse.operators.charts import wrap_panels
+from tallyhouse.operators.charts import with_line_gap, wrap_panels
 from tallyhouse.operators.columns import rename
-from tallyhouse.operators.joins import attach, attach_totals
+from tallyhouse.operators.joins import attach_totals
 from tallyhouse.operators.loess import loess_band, loess_trend
-from tallyhouse.operators.rows import append
+from tallyhouse.operators.reshape import fold_columns
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.splines import spline_trend
 from tallyhouse.operators.summaries import finite_pairs, paired_statistics
@@ -19,6 +19,9 @@ DATASET = ["dataset"]
 DRAWN_POINTS = 200
 SPLINE_FROM = 1000
 
+# The slope and the intercept of the lines that points are compared with.
+REFERENCE_LINES = {"equality": (1.0, 0.0), "falling": (-0.5, 105.0)}
+
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the readings of all datasets."""
@@ -88,13 +91,22 @@ def smooth_trend_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     return spline_trend(read_points(spark, data_dir), "x", "y", DATASET, least_pairs=SPLINE_FROM)
 
 
-def smooth_trend_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every dataset a curve and band: a spline from 1,000 points, else local regression."""
-    pairs = finite_pairs(read_points(spark, data_dir), "x", "y", DATASET)
-    large = pairs.groupBy(DATASET).count().where(F.col("count") >= SPLINE_FROM)
-    few = attach(pairs, large, DATASET).where("count IS NULL")
-    splines = spline_trend(pairs, "x", "y", DATASET, least_pairs=SPLINE_FROM).drop("effective_df")
-    return append(
-        loess_band(few, "x", "y", DATASET).withColumn("method", F.lit("loess")),
-        splines.withColumn("method", F.lit("spline")),
+def series_trend_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a penalised spline, with its band, for each long series of readings along a curve.
+
+    A series needs four finite readings and two different x.
+    """
+    return spline_trend(read_table(spark, data_dir, "curve_points"), "x", "y", DATASET, least_pairs=4)
+
+
+def reference_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each point's vertical gap from each reference line, and the side that it lies on."""
+    lines = {
+        name: {"slope": F.lit(slope), "intercept": F.lit(intercept)}
+        for name, (slope, intercept) in REFERENCE_LINES.items()
+    }
+    points = read_points(spark, data_dir)
+    paired = fold_columns(points, ["point_id", *DATASET, "x", "y"], "line_name", lines)
+    return with_line_gap(paired, "x", "y", F.col("slope"), F.col("intercept")).select(
+        "point_id", "line_name", *DATASET, "line_y", "gap", "side"
     )

@@ -37,14 +37,16 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_csv_types(
-    spark: SparkSession, sources: Mapping[str, str], *, multiline: bool = False
+    spark: SparkSession, sources: Mapping[str, str], *, header: bool = True, multiline: bool = False
 ) -> DataFrame:
     """Infer the column types of named CSV sources, and count the values read with those types."""
-    reads = [partial(read_typed_csv, spark, path, multiline=multiline) for path in sources.values()]
+    read = partial(read_typed_csv, spark, header=header, multiline=multiline)
+    reads = [partial(read, path) for path in sources.values()]
     return profile_tables(dict(zip(sources, side_by_side(spark, reads)))).selectExpr(
         "table_name",
         "column_name",
         "column_index",
         "data_type AS inferred_type",
+        "row_count",
         "row_count - missing_count AS filled_count",
     )

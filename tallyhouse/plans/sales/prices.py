@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.charts import order_levels
+from tallyhouse.operators.charts import facet_grid, order_levels
 from tallyhouse.operators.columns import rename
 from tallyhouse.operators.distributions import (
     QUARTILES,
@@ -15,7 +15,6 @@ from tallyhouse.operators.distributions import (
 )
 from tallyhouse.operators.joins import attach, attach_totals
 from tallyhouse.operators.ranking import number_rows, renumber_within, top_distinct_rows
-from tallyhouse.operators.reshape import separate
 from tallyhouse.plans.sales.records import SUMMARY_KEYS, priced_and_dated, read_sales
 
 LISTED_FIELDS = ["transaction_id", "town", "price"]
@@ -48,13 +47,29 @@ def town_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcode_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quartiles of price per postcode district, the part before the space, for a map."""
-    sales = separate(read_sales(spark, data_dir), "postcode", ["postcode_district"], " ")
+    """Give the quartiles of price per postcode district, for a map.
+
+    The district is a postcode without its last three characters, whatever its case and spacing.
+    Sales without a well-formed postcode form the null district.
+    """
+    compact = F.upper(F.regexp_replace("postcode", r"\s", ""))
+    district = F.regexp_substr(compact, F.lit(r"^[A-Z]{1,2}[0-9][A-Z0-9]?(?=[0-9][A-Z]{2}\z)"))
+    sales = read_sales(spark, data_dir).withColumn("postcode_district", district)
     return describe(sales, "price", ["postcode_district"], QUARTILES).selectExpr(
         "postcode_district", "count AS priced_sales", "q1", "median AS median_price", "q3"
     )
 
 
+def facet_grid_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out each town's price range on panels by county and property type."""
+    grid = facet_grid(read_sales(spark, data_dir), "county", "property_type", "town", "price")
+    return grid.selectExpr(
+        *("county", "town", "property_type", "panel_row", "panel_column", "y_position"),
+        *("height_share", "count AS sale_count", "min AS min_price", "max AS max_price"),
+        *("x_min", "x_max"),
+    )
+
+
 def price_against_town_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each sale beside its town's median, the town's place by median, and the overall mean."""
     sales = read_sales(spark, data_dir).select(LISTED_FIELDS)

@@ -228,14 +228,34 @@ LEFT JOIN years AS b
   ON a.town IS NOT DISTINCT FROM b.town AND b.transaction_year = a.transaction_year - 1
 """
 
-POSTCODE_DISTRICT_PRICES_SQL = f"""
-SELECT string_split(postcode, ' ')[1] AS postcode_district, count(price) AS priced_sales,
+POSTCODE_DISTRICT_PRICES_SQL = rf"""
+SELECT if(code SIMILAR TO '[A-Z][A-Z]?\d[A-Z\d]?\d[A-Z][A-Z]', code[:-4], NULL) AS postcode_district,
+       count(price) AS priced_sales,
        quantile_cont(price::DOUBLE, 0.25) AS q1, median(price::DOUBLE) AS median_price,
        quantile_cont(price::DOUBLE, 0.75) AS q3
-FROM {SALES}
+FROM (SELECT price, upper(regexp_replace(postcode, '\s', '', 'g')) AS code FROM {SALES})
 GROUP BY ALL
 """
 
+PRICE_PANELS_SQL = f"""
+WITH sales AS (
+    SELECT [county] AS c, [town] AS t, [property_type] AS p, price FROM {SALES} WHERE price NOTNULL
+), lines AS (
+    SELECT c, t, dense_rank() OVER (ORDER BY c[1] NULLS LAST) AS panel_row,
+           row_number() OVER (PARTITION BY c ORDER BY middle, t[1] NULLS LAST) AS y_position,
+           count(*) OVER (PARTITION BY c) / count(*) OVER () AS height_share
+    FROM (SELECT DISTINCT c, t, median(price::DOUBLE) OVER (PARTITION BY t) AS middle FROM sales)
+), kinds AS (
+    SELECT p, row_number() OVER (ORDER BY p[1] NULLS LAST) AS panel_column FROM sales GROUP BY p
+)
+SELECT c[1] AS county, t[1] AS town, p[1] AS property_type, panel_row::INTEGER AS panel_row,
+       panel_column::INTEGER AS panel_column, y_position::INTEGER AS y_position, height_share,
+       count(price) AS sale_count, min(price) AS min_price, max(price) AS max_price,
+       (SELECT min(price) FROM sales) AS x_min, (SELECT max(price) FROM sales) AS x_max
+FROM lines CROSS JOIN kinds LEFT JOIN sales USING (c, t, p)
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
 PRICES_AGAINST_MEDIAN_SQL = f"""
 WITH sales AS {SALES}, towns AS (
     SELECT town AS town_name, median(price::DOUBLE) AS town_median,
@@ -357,3 +377,24 @@ SELECT transaction_id, price, transaction_year,
 FROM {SALES}
 WHERE property_type IS DISTINCT FROM 'O'
 """
+
+RESALES_SQL = f"""
+SELECT lag(transaction_year) OVER home AS earlier, transaction_year AS later,
+       ln(price / lag(price) OVER home) AS growth
+FROM (SELECT DISTINCT * FROM {SALES})
+WHERE price > 0 AND postcode NOTNULL AND paon NOTNULL AND transaction_date NOTNULL
+WINDOW home AS (PARTITION BY postcode, paon, saon, street ORDER BY transaction_date, transaction_id)
+QUALIFY earlier < later
+"""
+
+STAR_SCHEMA_SQL = f"""
+SELECT DISTINCT transaction_id, price,
+       coalesce(strftime(transaction_date, '%Y%m%d')::BIGINT, 0) AS date_key,
+       dense_rank() OVER (ORDER BY town NULLS FIRST, district NULLS FIRST,
+                          county NULLS FIRST) AS place_key,
+       dense_rank() OVER (ORDER BY property_type NULLS FIRST, is_new_build NULLS FIRST,
+                          duration NULLS FIRST) AS kind_key,
+       transaction_date, transaction_year, month(transaction_date)::INTEGER AS transaction_month,
+       town, district, county, property_type, is_new_build, duration
+FROM {SALES}
+"""

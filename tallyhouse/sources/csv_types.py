@@ -16,7 +16,7 @@ from tallyhouse.functions.parsing import (
     WHOLE_NUMBER,
     matches_wholly,
 )
-from tallyhouse.sources.csv_files import read_csv, read_csv_as_text
+from tallyhouse.sources.csv_files import read_csv, read_csv_as_text, read_headerless_csv
 
 # The types that a column can get, in order of preference, with the form of their values.
 _FORMS = {
@@ -50,13 +50,23 @@ def read_typed_csv(
     path: str,
     schema: T.StructType | str | None = None,
     *,
+    header: bool = True,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read files with a header by a declared schema or, at the cost of a pass, an inferred one."""
-    if schema is not None:
+    """Read files by a declared schema or, at the cost of a pass, an inferred one.
+
+    Without a ``header``, a declared schema applies by position and inferred columns are named by
+    position. Such files have no columns if they have no lines.
+    """
+    if not header:
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        text = read_headerless_csv(spark, path, schema and schema.names, multiline=multiline)
+    elif schema is None:
+        text = read_csv_as_text(spark, path, multiline=multiline)
+    else:
         return read_csv(spark, path, schema, multiline=multiline)
-    text = read_csv_as_text(spark, path, multiline=multiline)
-    return text.select([column(field.name).cast(field.dataType) for field in infer_schema(text)])
+    fields = schema or infer_schema(text)
+    return text.select([column(field.name).cast(field.dataType) for field in fields])
 
 
 def _fitting_types(cell: Column) -> Column:

@@ -271,6 +271,18 @@ def _documents(rng: random.Random, names: list[str]) -> Rows:
         yield {"doc_id": doc_id, "text": rng.choice(TEXTS), "lang": rng.choice(["en", "EN", None])}
 
 
+def _customers(rng: random.Random, names: list[str]) -> Rows:
+    for key in range(-20, 60):
+        yield {"c_custkey": key, "c_acctbal": _mostly(rng, rng.randint(-3, 9), [None, NAN, INF])}
+
+
+def _orders(rng: random.Random, names: list[str]) -> Rows:
+    days = [datetime(1999, 3, 31, 23, 30), datetime(1999, 4, 1), datetime(2009, 12, 1), None]
+    for key in range(120):
+        customer = rng.choice([7, 999, None, rng.randrange(-20, 60), rng.randrange(-20, 60)])
+        yield {"o_orderkey": key, "o_custkey": customer, "o_orderdate": rng.choice(days)}
+
+
 _BUILDERS = {
     "price_paid": _sales,
     "price_paid_lines": _lines,
@@ -285,4 +297,6 @@ _BUILDERS = {
     "paired_points": _points,
     "biopsies": _biopsies,
     "documents": _documents,
+    "customer": _customers,
+    "orders": _orders,
 }

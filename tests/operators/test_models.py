@@ -21,6 +21,9 @@ def test_one_hot_finds_sorted_levels_and_drops_the_first(spark):
 def test_too_many_levels_are_an_error_and_not_cut_off(spark):
     with pytest.raises(ValueError, match="too many"):
         features.one_hot(spark.range(features.MAX_LEVELS + 1), {"id": None})
+    assert len(features.find_levels(spark.range(1500), "id", max_levels=1500)) == 1500
+    with pytest.raises(ValueError, match="over 2 levels"):
+        features.one_hot(spark.range(3), {"id": None}, max_levels=2)
 
 
 def test_least_squares_recovers_planted_coefficients(spark):

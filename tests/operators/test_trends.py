@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.student_t import t_quantile
+from tallyhouse.operators import loess
 from tallyhouse.operators.loess import loess_band, loess_trend
 from tallyhouse.operators.splines import spline_trend
 from tallyhouse.plans.points import charts
@@ -114,6 +116,27 @@ def test_the_loess_band_is_close_to_that_of_the_full_smoother_matrix(spark):
         assert (row.band_high - row.fitted, row.fitted - row.band_low) == (margin, margin)
 
 
+@pytest.mark.parametrize("far", [[400], [1000], [-900, 60, 2000]])
+def test_far_outliers_do_not_widen_the_loess_band(spark, far):
+    rng = np.random.default_rng(3)
+    x = np.append(rng.uniform(0, 10, 300), far)
+    y = x**2 + rng.normal(0, 0.5, len(x))
+    leftover = np.eye(len(x)) - np.array([loess_weights(x, at) for at in x])
+    noise = math.sqrt(np.sum((leftover @ y) ** 2) / np.sum(leftover**2))
+    df = spark.createDataFrame([("a", *pair) for pair in zip(x.tolist(), y.tolist())], SCHEMA)
+    for row in loess_band(df, "x", "y", ["dataset"]).collect():
+        error = noise * np.linalg.norm(loess_weights(x, row.grid_x))
+        assert row.std_error == pytest.approx(error, rel=0.01)
+
+
+def test_a_small_dataset_is_summed_in_one_task_and_a_large_one_in_many(spark):
+    df = spark.range(30_000).selectExpr("least(id DIV 30, 100) AS dataset", "id AS x", "id AS y")
+    sites = loess._sites(df, "x", "y", ["dataset"]).rows.withColumn("task", F.spark_partition_id())
+    tasks = dict(sites.groupBy("dataset").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(100) > 2
+    assert set(tasks.values()) == {1}
+
+
 def test_the_loess_band_covers_the_true_curve_as_often_as_it_claims(spark):
     df = noisy_curves(spark, {str(copy): np.square for copy in range(150)}, 40, 3.0)
     band = loess_band(df, "x", "y", ["dataset"])
@@ -138,6 +161,30 @@ def test_the_spline_is_as_supple_as_the_data_need(spark):
         assert truth.between(curve.band_low, curve.band_high).mean() > 0.85
 
 
+def test_a_far_outlier_does_not_flatten_the_spline(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 100, 3000)
+    near = list(zip(x.tolist(), (10 * np.sin(x / 5) + rng.normal(0, 1, 3000)).tolist()))
+    data = [(name, *pair) for name in ("plain", "outlier") for pair in near]
+    df = spark.createDataFrame([*data, ("outlier", 1000.0, 3.0)], SCHEMA)
+    curves = spline_trend(df, "x", "y", ["dataset"], points=800).where("grid_x <= 100")
+    figures = curves.groupBy("dataset").agg(
+        F.expr("sqrt(avg(pow(fitted - 10 * sin(grid_x / 5), 2))) AS error"),
+        F.expr("avg(int(10 * sin(grid_x / 5) BETWEEN band_low AND band_high)) AS covered"),
+    )
+    outlier, plain = figures.orderBy("dataset").collect()
+    assert outlier.error < 1.5 * plain.error < 0.25
+    assert outlier.covered > 0.85
+
+
+def test_each_long_series_has_a_spline_that_lies_within_its_band(spark, medium_dir):
+    sql = """SELECT dataset, 80 FROM curve_points WHERE isfinite(x) AND isfinite(y)
+             GROUP BY dataset HAVING count(*) >= 4 AND min(x) < max(x)"""
+    curves = charts.series_trend_spline(spark, medium_dir)
+    sound = curves.where("NOT isnan(std_error) AND fitted BETWEEN band_low AND band_high")
+    assert_rows(sound.groupBy("dataset").count(), run_sql(sql, medium_dir)[1])
+
+
 def test_the_spline_copes_with_data_that_leave_nothing_to_smooth(spark):
     data = [("level", float(x), 0.1) for x in range(9)]
     data += [("exact", float(x), 2.0 * x) for x in range(9)]
@@ -153,13 +200,3 @@ def test_the_spline_copes_with_data_that_leave_nothing_to_smooth(spark):
 def test_only_large_datasets_get_a_spline(spark, data_dir):
     large = [(name, 80) for name, x, _ in datasets_of(data_dir) if len(x) >= 1000]
     assert_rows(charts.smooth_trend_spline(spark, data_dir).groupBy("dataset").count(), large)
-
-
-def test_the_size_of_a_dataset_picks_its_smoother(spark, awkward_dir):
-    expected = [
-        (name, "spline" if len(x) >= 1000 else "loess", 80)
-        for name, x, _ in datasets_of(awkward_dir)
-        if x.min() < x.max()
-    ]
-    curves = charts.smooth_trend_by_size(spark, awkward_dir)
-    assert_rows(curves.groupBy("dataset", "method").count(), expected)

@@ -35,6 +35,8 @@ SQL = {
     "town_year_prices": sales.TOWN_YEAR_PRICES_SQL,
     "postcode_district_prices": sales.POSTCODE_DISTRICT_PRICES_SQL,
     "price_against_town_median": sales.PRICES_AGAINST_MEDIAN_SQL,
+    "facet_grid_layout": sales.PRICE_PANELS_SQL,
+    "sales_star_schema": sales.STAR_SCHEMA_SQL,
     "price_boxplots": sales.PRICE_BOXPLOTS_SQL,
     "price_boxplot_outliers": sales.PRICE_OUTLIERS_SQL,
     "price_histogram": sales.PRICE_HISTOGRAM_SQL,
@@ -83,12 +85,14 @@ SQL = {
     "hierarchy_rollup": areas.HIERARCHY_TOTALS_SQL,
     "paired_stats": points.PAIRED_STATISTICS_SQL,
     "facet_wrap_panels": points.WRAPPED_PANELS_SQL,
+    "reference_line_gaps": points.LINE_GAPS_SQL,
     "word_frequency": answers.WORD_FREQUENCY_SQL,
     "table_profile": profiles.TABLE_PROFILE_SQL,
 }
 
 # The reports that choose between a small and a large way of working.
 SIZE_DEPENDENT = [
+    "facet_grid_layout",
     "hierarchy_paths",
     "league_table_by_date",
     "price_against_town_median",
@@ -110,6 +114,7 @@ ROW_BY_ROW = [
     "price_paid_column_mask",
     "price_paid_wrangle",
     "property_type_recodes",
+    "reference_line_gaps",
     "row_function_column",
     "survey_tidy",
 ]

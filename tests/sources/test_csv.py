@@ -145,3 +145,13 @@ def test_the_last_value_of_a_column_can_decide_its_type(spark, tmp_path):
 def test_a_declared_schema_replaces_inference(spark, tmp_path):
     (tmp_path / "table.csv").write_text("code,count\n007,1\n")
     assert_rows(read_typed_csv(spark, str(tmp_path), "code string, count int"), [("007", 1)])
+
+
+def test_types_are_inferred_without_a_header_and_first_lines_stay_data(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,2020-01-31,x\n2,,y\n")
+    (tmp_path / "b.csv").write_text('"2.5",2020-02-01,7\n')
+    read = read_typed_csv(spark, str(tmp_path), header=False)
+    assert read.dtypes == [("_c0", "double"), ("_c1", "date"), ("_c2", "string")]
+    assert_rows(read.drop("_c1"), [(1.0, "x"), (2.0, "y"), (2.5, "7")])
+    declared = read_typed_csv(spark, str(tmp_path), "size float, day date, tag string", header=False)
+    assert declared.dtypes == [("size", "float"), ("day", "date"), ("tag", "string")]
