@@ -98,9 +98,8 @@ class BigramModels:
         tokens, doc, is_target = _opened(row)
         bigrams, which = np.unique(self._bigrams(tokens), return_inverse=True)
         totals = np.empty((2, len(bigrams)), np.int64)
-        totals[:, self._bucket_order(bigrams)[1]] = np.concatenate(
-            [unpack(packed, 2) for packed in answers.sort_by("bucket")["counts"].to_pylist()], axis=1
-        )
+        parts = [unpack(packed, 2) for packed in answers.sort_by("bucket")["counts"].to_pylist()]
+        totals[:, self._bucket_order(bigrams)[1]] = np.concatenate(parts, axis=1)
         lengths = np.bincount(doc)
         own_pairs, own_tokens = _uses_in_document(which, doc), _uses_in_document(tokens, doc)
         sizes, kinds = self.token_counts.sum(axis=1), self.token_counts.shape[1]

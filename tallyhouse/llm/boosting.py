@@ -92,7 +92,7 @@ class Boosting:
     def _grow(
         self, binned: np.ndarray, residuals: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Grow one tree. Return its features, last bins on the left, leaves, and each row's leaf."""
+        """Grow a tree. Return its features, last bins on the left, leaves, and each row's leaf."""
         rows, features, cuts = np.arange(len(residuals)), [], []
         node = np.zeros(len(rows), np.int64)
         for level in range(self.depth):
@@ -109,9 +109,10 @@ class Boosting:
     def _gains(
         self, binned: np.ndarray, node: np.ndarray, nodes: int, *terms: np.ndarray
     ) -> np.ndarray:
-        """Read the gain of every split off the histograms, as one row of features by bins per node."""
+        """Read every split's gain off the histograms, as one row of features by bins per node."""
         shape = (nodes, len(binned), self.bins)
-        cells = ((node * len(binned) + np.arange(len(binned))[:, None]) * self.bins + binned).ravel()
+        histogram = node * len(binned) + np.arange(len(binned))[:, None]
+        cells = (histogram * self.bins + binned).ravel()
         pull, weight = (
             np.bincount(cells, np.tile(term, len(binned)), np.prod(shape)).reshape(shape).cumsum(2)
             for term in terms

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> Snapshot:
 
 
 def _inner_nodes(edges: Snapshot) -> Snapshot:
-    """Find the nodes that are neither the centre nor a leaf of a star, with their least neighbour."""
+    """Find the nodes that are neither centre nor leaf of a star, with their least neighbour."""
     both_ways = sized_for(edges.rows, edges.row_count).selectExpr(
         "stack(2, node, root, root, node) AS (root, neighbour)"
     )

@@ -51,7 +51,7 @@ class Containment:
 
     That is when it has at least ``threshold`` of the item's distinct ``shingle_words``-word
     shingles, with case and ASCII punctuation ignored. An item right at the threshold is overlooked
-    with a chance of ``miss_chance`` at most. A task holds an index of about ``index_bytes`` at most.
+    with a chance of ``miss_chance`` at most. A task's index has about ``index_bytes`` at most.
     """
 
     threshold: float = 0.8
@@ -155,8 +155,8 @@ class _Index:
             for rows, texts in text_chunks(batch["text"]) if self.partitions else ():
                 values, bounds = self.method.shingles(texts)
                 matches = [
-                    self._verified(rows.start + text, values[bounds[text] : bounds[text + 1]], items)
-                    for text, items in self._candidates(values, bounds)
+                    self._verified(rows.start + at, values[bounds[at] : bounds[at + 1]], items)
+                    for at, items in self._candidates(values, bounds)
                 ]
                 if matches:
                     row, item, shared = np.concatenate(matches, axis=1)

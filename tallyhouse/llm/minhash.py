@@ -48,7 +48,7 @@ class MinHash:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"The threshold must be above 0 and at most 1, not {self.threshold}")
         if (1 - self.threshold) ** self.hashes > self.miss_chance:
-            raise ValueError(f"{self.hashes} hashes are too few for a threshold of {self.threshold}")
+            raise ValueError(f"{self.hashes} hashes are too few for the threshold {self.threshold}")
 
     @cached_property
     def band_width(self) -> int:
@@ -115,7 +115,7 @@ class MinHash:
         return partners[passed][np.argsort(-agreement[passed], kind="stable")]
 
     def _numbered_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the signatures, the sets with their shingles numbered from 0, and the set sizes."""
+        """Return the signatures, the sets with their shingles numbered from 0, and their sizes."""
         sets = [self._sets(chunk) for _, chunk in text_chunks(texts)]
         signatures = np.concatenate([self._signatures(*chunk) for chunk in sets])
         _, members = np.unique(np.concatenate([values for values, _ in sets]), return_inverse=True)

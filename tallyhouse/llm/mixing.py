@@ -46,7 +46,7 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mix:
-    """Fitted ``cells``: one ``margin_<i>`` per margin, their ``tokens`` and their ``probability``."""
+    """Fitted ``cells``, with one ``margin_<i>`` per margin, ``tokens`` and ``probability``."""
 
     margins: Sequence[Margin]
     cells: Snapshot
@@ -90,7 +90,7 @@ def count_tokens(text: ColumnLike = "text") -> Column:
 def keyword_topic(
     text: ColumnLike = "text", keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS
 ) -> Column:
-    """Name the topic with the most keywords in a text: the first of a tie, or else the general one."""
+    """Name the topic with the most keywords in a text: the first of a tie, or the general one."""
 
     def best_topic(lowered: Column) -> Column:
         hits = [
@@ -118,9 +118,9 @@ def fit_mix(
     """Find the probabilities that draw ``token_share`` of all tokens with the margins' shares.
 
     ``tokens`` defaults to ``count_tokens``. Raking stops once a sweep moves no probability by more
-    than ``tolerance``. A value that is too scarce for its share is taken whole; if targets conflict,
-    later margins come closest. Documents without tokens weigh nothing, and are drawn like the
-    others of their cell.
+    than ``tolerance``. A value that is too scarce for its share is taken whole. If targets
+    conflict, later margins come closest. Documents without tokens weigh nothing, and are drawn like
+    the others of their cell.
     """
     if not 0 < token_share <= 1:
         raise ValueError(f"The token share must be above 0 and at most 1, not {token_share}")
@@ -163,7 +163,7 @@ class _CellTable:
         return cells.coalesce(1) if self.is_small else cells
 
     def with_target(self, cells: DataFrame, key: str, margin: Margin) -> DataFrame:
-        """Add the number of tokens that the cell's value of ``key`` has, and that it should give."""
+        """Add the tokens that the cell's value of ``key`` has, and those that it should give."""
         listed = F.lit(None).cast("double")
         for value, share in margin.shares.items():
             listed = F.when(F.col(key).eqNullSafe(value), float(share)).otherwise(listed)
@@ -196,7 +196,8 @@ class _CellTable:
     def _fill_budget(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Raise each margin's targets by what its scarce values fall short of theirs."""
         reachable = {
-            f"{key}_reach": f"tokens * least(try_divide({key}_target, {key}_held), 1)" for key in keys
+            f"{key}_reach": f"tokens * least(try_divide({key}_target, {key}_held), 1)"
+            for key in keys
         }
         raised = {
             f"{key}_target": F.expr(f"coalesce(try_divide({key}_target, {key}_reach), 0)")

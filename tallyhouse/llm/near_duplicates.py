@@ -11,7 +11,6 @@
    all the rest, block against block, so no candidate pair is left out.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Find and redact personal data by scoring candidate spans with boosted trees.
 
-Generators propose spans generously. Those whose format leaves no doubt always count. Trees score the
-others by format and context, and each kind has a threshold calibrated on held-out examples. All of
-that is one Spark SQL expression on a row, so a corpus is searched without Python and without a
+Generators propose spans generously. Those whose format leaves no doubt always count. Trees score
+the others by format and context, and each kind has a threshold calibrated on held-out examples. All
+of that is one Spark SQL expression on a row, so a corpus is searched without Python and without a
 shuffle. Only fitting brings a bounded sample of features out of the cluster.
 """
 
@@ -36,7 +36,7 @@ class PersonalDataModel:
     def spans(self, text: ColumnLike = "text") -> Column:
         """Return a text's personal data, with ``kind``, ``start``, ``end`` and ``score``.
 
-        Positions are in code points. Spans are sorted by start, then by the order of the generators.
+        Positions are in code points. Spans are sorted by start, then in the generators' order.
         Certain ones score 1 and always stay. A doubtful one is left out if it lies within another
         that is selected; of two equal ones the higher score stays. A null or empty text has none.
         """
@@ -109,7 +109,7 @@ def default_model(spark: SparkSession) -> PersonalDataModel:
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """Return the threshold with the best recall at ``precision``, halfway down to the next score."""
+    """Return the threshold of best recall at ``precision``, halfway down to the next score."""
     levels, which = np.unique(scores, return_inverse=True)
     hits, seen = np.bincount(which, labels), np.bincount(which)
     is_precise = np.cumsum(hits[::-1]) >= precision * np.cumsum(seen[::-1])

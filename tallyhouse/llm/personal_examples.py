@@ -54,17 +54,19 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
     drawn = (
         spark.range(count, numPartitions=1)
         .select("id", _pick(F.expr(f"array({', '.join(shapes)})"), "shape").alias("drawn"))
-        .select("id", "drawn.*", _pick(["cue", "none", "impersonal", "unit"], "set").alias("setting"))
+        .select("id", "drawn.*")
+        .withColumn("setting", _pick(["cue", "none", "impersonal", "unit"], "set"))
     )
     setting = F.col("setting")
     cue = F.when(setting == "cue", _pick(F.try_element_at(cues, "kind"), "cue")).when(
         setting == "impersonal", _pick(IMPERSONAL_CUES, "cue")
     )
     unit = F.when(setting == "unit", F.concat(F.lit(" "), _pick(UNITS, "unit")))
+    lead = F.concat(cue, _pick(_LINKS, "link"))
     parts = drawn.select(
         "kind",
         F.expr("kind != '' AND (setting = 'cue' OR setting = 'none' AND tells) AS is_personal"),
-        F.concat_ws("", _pick(_OPENINGS, "open"), F.concat(cue, _pick(_LINKS, "link"))).alias("head"),
+        F.concat_ws("", _pick(_OPENINGS, "open"), lead).alias("head"),
         _filled(F.col("shape")).alias("draft"),
         F.coalesce(unit, _filled(_pick(_CLOSINGS, "close"))).alias("tail"),
     )

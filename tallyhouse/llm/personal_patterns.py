@@ -18,7 +18,7 @@ def digits_of(value: Column) -> Column:
 
 
 def luhn_sum(digits: Column) -> Column:
-    """Sum the digits, every second from the right doubled. A valid number gives a multiple of 10."""
+    """Sum the digits, every second from the right doubled. Valid numbers give multiples of 10."""
 
     def term(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
@@ -108,12 +108,12 @@ DOUBTFUL = (
 GENERATORS = (*CERTAIN, *DOUBTFUL)
 
 # Words before, and units after, a number that is not about a person.
-IMPERSONAL_CUES = ("order", "invoice", "isbn", "version", "serial", "tracking", "total", "published")
+IMPERSONAL_CUES = ("order", "invoice", "isbn", "version", "serial", "tracking", "total", "issued")
 UNITS = ("kg", "km", "bytes", "euros", "dollars", "people", "times")
 
 
 def propose(text: Column) -> Column:
-    """Return the proposals of all generators, which may overlap, each with its generator's ``rank``."""
+    """Return all generators' proposals, which may overlap, each with its generator's ``rank``."""
 
     def proposals(rank: int, generator: Generator) -> Column:
         found = matches(text, generator.pattern)

@@ -1,6 +1,6 @@
 """Tell prose from junk with boosted trees over statistics of the whole text.
 
-The trees are fitted to a bounded sample of labelled documents. Scoring is one pass without a shuffle.
+Trees are fitted to a bounded sample of labelled documents. Scoring is one pass without a shuffle.
 """
 
 import string
@@ -61,7 +61,7 @@ class QualityModel:
     trees: BoostedTrees
 
     def score(self, text: ColumnLike = "text") -> Column:
-        """Return the chance, from 0 to 1, that a text is good. A null text scores as an empty one."""
+        """Return the chance, from 0 to 1, that a text is good. Null scores as an empty text."""
         trees = self.trees
 
         def scores(texts: list[bytes]) -> pa.Array:

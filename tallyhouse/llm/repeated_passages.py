@@ -73,7 +73,7 @@ def remove_repeated_passages(
     return marked.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
         "removed",
         let(F.col("words"), _kept_text).alias("kept_text"),
     )

@@ -1,7 +1,7 @@
 """Find passwords, keys and tokens with a trigram inverted index, in Spark SQL alone.
 
-Each rule's pattern gives a Boolean query over trigrams. The index answers it with the documents that
-can match, and the pattern runs on those alone. A rule without mandatory trigrams runs on all.
+Each rule's pattern gives a Boolean query over trigrams. The index answers it with the documents
+that can match, and the pattern runs on those alone. A rule without mandatory trigrams runs on all.
 Postings are bitmaps over blocks of 64 ids, so even a trigram that every document has is spread
 evenly, and intersecting them is a bitwise AND.
 """
@@ -58,17 +58,17 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     """Return, for each ``trigram`` and ``block`` of ids, the bitmap ``postings`` of its documents.
 
     Store it, sorted by trigram, to scan one corpus with changing rules. If it is used directly,
-    Spark pushes the scan's filter below the aggregate, and builds only the postings that are needed.
+    Spark pushes the scan's filter below the aggregate, and builds only the postings it needs.
     """
-    folded = F.lower(F.regexp_replace("text", "[^ -~]+", "\n")).cast("binary")
-    texts = docs.select(F.expr(f"{_BLOCK} AS block"), F.expr(f"{_BIT} AS bit"), folded.alias("text"))
-    places = texts.withColumn("place", F.expr("explode(sequence(1, greatest(length(text) - 2, 1)))"))
+    folded = F.lower(F.regexp_replace("text", "[^ -~]+", "\n")).cast("binary").alias("text")
+    texts = docs.select(F.expr(f"{_BLOCK} AS block"), F.expr(f"{_BIT} AS bit"), folded)
+    places = texts.selectExpr("*", "explode(sequence(1, greatest(length(text) - 2, 1))) AS place")
     trigram = F.expr("string(substring(text, place, 3)) AS trigram")
     return places.groupBy(trigram, "block").agg(F.bit_or("bit").alias("postings"))
 
 
 def candidate_bitmaps(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Return the ``block`` and one of the ``bitmaps`` per query, for the blocks with a candidate."""
+    """Return each ``block`` that has a candidate, with one of the ``bitmaps`` per query."""
 
     def postings(query: Query | str) -> Column:
         if isinstance(query, str):
@@ -91,9 +91,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add the column ``output``, or replace it, with each text's secrets.
 
-    Spans have a ``kind``, a ``start`` and an ``end`` in code points, and cover whole matches. Within
-    a rule they are leftmost and do not overlap. They are sorted by start, then by the order of the
-    rules. A null or empty text has none. Rows are judged by their text alone, whatever their id.
+    Spans have a ``kind``, a ``start`` and an ``end`` in code points, and cover whole matches.
+    Within a rule they are leftmost and do not overlap. They are sorted by start, then in the rules'
+    order. A null or empty text has none. Rows are judged by their text alone, whatever their id.
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule, query in queries.items() if query != EVERY_TEXT]
@@ -120,7 +120,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
 ) -> DataFrame:
-    """Replace the secrets in ``text`` with ``mask``, once where several overlap. Null stays null."""
+    """Replace the secrets in ``text`` with ``mask``, once where they overlap. Null stays null."""
     spans = unused_name(docs, "spans")
     found = find_secrets(docs, rules, output=spans)
     return found.withColumn("text", redacted(F.col("text"), F.col(spans), mask)).drop(spans)

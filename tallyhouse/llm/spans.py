@@ -88,10 +88,10 @@ def merged(spans: Column) -> Column:
             lambda first, end: F.struct(first["start"].alias("start"), end.alias("end")),
         )
 
-    return let(
-        spans,
-        lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach)),
-    )
+    def with_reach(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach))
+
+    return let(spans, with_reach)
 
 
 def between(apart: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:

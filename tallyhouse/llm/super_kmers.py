@@ -59,7 +59,7 @@ class Pieces(NamedTuple):
         return pc.binary_length(self.texts).to_numpy()
 
     def first_and_later(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sort by exact text and place. Return each text's first piece, and those at later places."""
+        """Sort by exact text and place. Return each text's first piece, and the later ones."""
         codes = self.texts.dictionary_encode().indices.to_numpy()
         order = np.lexsort([*self.places[[_START, _VARIANT, _DOC_ID]], codes])
         places, is_first = self.places[:_WINDOWS, order], run_starts(codes[order])
@@ -79,8 +79,8 @@ class Partitioner:
 
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn documents into the minimiser and the size of each piece."""
-        for minimisers, pieces in self._cut_batches(batches):
-            yield pa.record_batch({"minimiser": minimisers.view(np.int64), "bytes": pieces.lengths()})
+        for routes, pieces in self._cut_batches(batches):
+            yield pa.record_batch({"minimiser": routes.view(np.int64), "bytes": pieces.lengths()})
 
     def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn documents into packets of pieces, one per bucket for every few megabytes."""

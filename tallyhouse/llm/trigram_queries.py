@@ -44,8 +44,8 @@ class _Part(NamedTuple):
     def query(self) -> Query:
         if self.strings is None:
             return self.required
-        shortest = [s for s in self.strings if not any(o in s for o in self.strings - {s})]
-        return _any_of(_all_of(s[at : at + 3] for at in range(len(s) - 2)) for s in sorted(shortest))
+        shortest = sorted(s for s in self.strings if not any(o in s for o in self.strings - {s}))
+        return _any_of(_all_of(s[at : at + 3] for at in range(len(s) - 2)) for s in shortest)
 
 
 _UNKNOWN, _NOTHING = _Part(), _Part(frozenset([""]))

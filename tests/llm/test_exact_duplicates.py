@@ -18,8 +18,8 @@ def grouped_by_text(rows):
 
 
 def test_texts_made_of_the_same_few_blocks_are_told_apart(spark):
-    rng = random.Random(0)
-    texts = ["".join(rng.choices(["ab", "ba", "a", " ", "é"], k=rng.randint(0, 6))) for _ in range(600)]
+    rng, bits = random.Random(0), ["ab", "ba", "a", " ", "é"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 6))) for _ in range(600)]
     rows = list(enumerate(texts + ODD_TEXTS[:-1]))
     assert_rows(exact_duplicate_groups(corpus(spark, rows), block_bytes=2), grouped_by_text(rows))
 

@@ -39,18 +39,22 @@ def test_the_sample_has_the_target_shares_and_does_not_depend_on_partitions(spar
         "if(id % 10 < 6, 'web', if(id % 10 < 9, 'news', 'books')) AS source",
         "if(id % 20 < 5, 'de', 'en') AS selected",
     )
-    targets = {"source": {"web": 0.4, "news": 0.4, "books": 0.2}, "selected": {"de": 0.3, "en": 0.7}}
+    targets = {
+        "source": {"web": 0.4, "news": 0.4, "books": 0.2},
+        "selected": {"de": 0.3, "en": 0.7},
+    }
     mix = fit_mix(docs, [Margin(*target) for target in targets.items()], 0.3)
     sample = mix.sample(docs)
     for name, shares in targets.items():
         drawn = sample.groupBy(name).agg(F.sum(count_tokens()) / (0.3 * 120_000))
         assert dict(drawn.collect()) == pytest.approx(shares, abs=0.015)
-    assert rows_of(sample) == rows_of(mix.sample(docs.repartition(3))) != rows_of(mix.sample(docs, 1))
+    assert rows_of(sample) == rows_of(mix.sample(docs.repartition(3)))
+    assert rows_of(sample) != rows_of(mix.sample(docs, seed=1))
 
 
 def test_a_scarce_source_is_taken_whole_and_the_others_make_up_for_it(spark):
     sizes = {"rare": 10, "web": 800, "news": 90, "spam": 100, "blank": None}
-    docs = spark.createDataFrame([(0, "", name, "en", size) for name, size in sizes.items()], SCHEMA)
+    docs = spark.createDataFrame([(0, "", name, "en", n) for name, n in sizes.items()], SCHEMA)
     margin = Margin("source", {"rare": 1, "web": 1, "news": 1, "absent": 1})
     drawn = fit_mix(docs, [margin], 0.1, tokens="size", tolerance=1e-9).cells.rows
     expected = [("rare", 10.0), ("web", 45.0), ("news", 45.0), ("spam", 0.0), ("blank", 0.0)]

@@ -89,8 +89,10 @@ def test_searching_needs_neither_python_nor_a_shuffle(spark, model):
 
 def test_a_threshold_takes_all_the_recall_that_the_precision_allows():
     scores, labels = np.array([0.9, 0.8, 0.8, 0.6, 0.4, 0.2]), np.array([1, 1, 0, 1, 0, 0])
-    assert [calibrate(scores, labels, p) for p in (1.0, 0.7, 0.1)] == pytest.approx([0.85, 0.5, 0.5])
-    assert calibrate(scores[4:], labels[4:], 0.5) == calibrate(scores[:0], labels[:0], 1) == math.inf
+    thresholds = [calibrate(scores, labels, precision) for precision in (1.0, 0.7, 0.1)]
+    assert thresholds == pytest.approx([0.85, 0.5, 0.5])
+    assert calibrate(scores[4:], labels[4:], 0.5) == math.inf
+    assert calibrate(scores[:0], labels[:0], 0.5) == math.inf
 
 
 def test_examples_without_proposals_are_refused(spark):

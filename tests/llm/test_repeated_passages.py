@@ -33,11 +33,8 @@ def test_later_passages_go_and_the_first_stays(spark):
 
 
 def test_hot_minimisers_and_tiny_buckets_change_nothing(spark, no_broadcasts):
-    rng = random.Random(1)
-    rows = [
-        (doc_id, " ".join(rng.choices(["a", "b", "c", "all rights reserved"], k=rng.randint(0, 12))))
-        for doc_id in range(1500)
-    ]
+    rng, bits = random.Random(1), ["a", "b", "c", "all rights reserved"]
+    rows = [(doc_id, " ".join(rng.choices(bits, k=rng.randint(0, 12)))) for doc_id in range(1500)]
     result = remove_repeated_passages(
         corpus(spark, rows), window_words=9, minimiser_words=2, bucket_bytes=8000
     )
@@ -62,4 +59,5 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_are_left_alone(sp
     docs = corpus(spark, [(1, "a b c"), (1, "a b c"), (None, "a b x y"), (2, "b c x y"), (2, "z")])
     result = remove_repeated_passages(docs, window_words=2)
     expected = [(1, "[]", "a b c")] * 2 + [(None, "[]", "a b x y"), (2, "[{0, 2}]", "x y")]
-    assert_rows(result.selectExpr("doc_id", "string(removed)", "kept_text"), [*expected, (2, "[]", "z")])
+    expected.append((2, "[]", "z"))
+    assert_rows(result.selectExpr("doc_id", "string(removed)", "kept_text"), expected)

@@ -27,7 +27,13 @@ PLAIN_RULES = {
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
-OTHER_PATTERNS = ["ab(cd|ef)?gh", "(abc)+d{2,}x{3}", "a[bc]d.[^x]yz", "(one|tw.*o|é)end", r"\bk(?=ey)"]
+OTHER_PATTERNS = [
+    "ab(cd|ef)?gh",
+    "(abc)+d{2,}x{3}",
+    "a[bc]d.[^x]yz",
+    "(one|tw.*o|é)end",
+    r"\bk(?=ey)",
+]
 
 
 def plain_listing(text):
@@ -75,7 +81,7 @@ def test_spans_equal_those_of_running_every_pattern_on_every_text(spark, request
     bits += ["AKIA", "ABCDEF123456", "0123456789abcdef", "😀", "toKen=", "token="]
     texts = ["".join(rng.choices(bits, k=rng.randint(1, 12))) for _ in range(1500)] + ODD_TEXTS
     texts.append("é " * 200_000 + "password=12345678 " * 3000)
-    rows = [(rng.choice([None, 7, number, -number << 40]), text) for number, text in enumerate(texts)]
+    rows = [(rng.choice([None, 7, n, -n << 40]), text) for n, text in enumerate(texts)]
     found = find_secrets(corpus(spark, rows), CORE_RULES).select("doc_id", listing(F.col("spans")))
     assert_rows(found, [(doc_id, plain_listing(text)) for doc_id, text in rows])
 
@@ -97,4 +103,5 @@ def test_overlapping_secrets_are_masked_once(spark):
         "a token of thanks": "a token of thanks",
         None: None,
     }
-    assert_rows(redact_secrets(corpus(spark, enumerate(masked)), mask="#"), enumerate(masked.values()))
+    docs = corpus(spark, enumerate(masked))
+    assert_rows(redact_secrets(docs, mask="#"), enumerate(masked.values()))

@@ -50,7 +50,8 @@ def test_unknown_insults_are_learned_but_the_other_words_of_a_copied_text_are_no
     for toxic in range(0, 400, 5):
         texts[toxic] += "".join(f" {rng.choice(insults)} {prose(toxic + n, 3)}" for n in range(3))
     copies = [edited(f"rare harmless wording {texts[0]}", seed, 1) for seed in range(30)]
-    docs = corpus(spark, [*enumerate(texts), *enumerate(copies, 1000), (2000, "rare harmless wording")])
+    rows = [*enumerate(texts), *enumerate(copies, 1000), (2000, "rare harmless wording")]
+    docs = corpus(spark, rows)
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n in range(1000, 1030)]
     labels = spark.createDataFrame([*marks, marks[0], (None, 1), (301, None)], LABEL_SCHEMA)
     kept = drop_toxic(docs, fit_lexicon(docs, labels))

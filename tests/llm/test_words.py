@@ -18,7 +18,8 @@ def test_hashed_sets_overlap_as_the_shingles_themselves_do(texts, width):
     hashed = [set(values[start:end]) for start, end in pairwise(bounds)]
     plain = [shingle_set(text.lower().split(), width) for text in texts]
     assert np.diff(bounds).tolist() == [len(own) for own in plain]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_long_words_that_differ_only_in_order_or_padding_hash_apart():
