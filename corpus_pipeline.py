@@ -1,9 +1,9 @@
 """Turn raw documents into a training mix: no toxic text, no copies, no benchmark items.
 
-Each stage takes ``(spark, docs, sf_dir)`` and returns the rows of ``docs`` that stay, with all their
-columns unchanged, whatever they are called. ``sf_dir`` is the folder of the ``documents``,
-``labels`` and ``benchmark`` tables. A null text counts as empty, texts of any length are read whole,
-and no documents give no documents.
+Each stage takes ``(spark, docs, sf_dir)`` and returns the rows of ``docs`` that stay, with all
+their columns unchanged, whatever they are called. ``sf_dir`` is the folder of the ``documents``,
+``labels`` and ``benchmark`` tables. A null text counts as empty, texts of any length are read
+whole, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
