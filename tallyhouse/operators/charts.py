@@ -101,8 +101,8 @@ def grid_panels(
     """Lay out one panel for each of ``rows`` and each of the ``values`` of ``across``.
 
     ``rows`` has one ``row`` category each, with the ``height`` it needs and its ``x_min`` and
-    ``x_max``. Panels get their ``panel_row``, ``panel_column`` and ``height_share``, and the x range
-    that all of them share.
+    ``x_max``. Panels get their ``panel_row``, ``panel_column`` and ``height_share``, and the x
+    range that all of them share.
     """
     numbered = order_levels(rows, row, "panel_row").rows
     shared = {"_heights": F.sum(column(height)), "x_min": F.min("x_min"), "x_max": F.max("x_max")}
@@ -115,7 +115,13 @@ def grid_panels(
 
 
 def facet_grid(
-    df: DataFrame, row: str, across: str, category: str, value: str, *, max_columns: int = MAX_LEVELS
+    df: DataFrame,
+    row: str,
+    across: str,
+    category: str,
+    value: str,
+    *,
+    max_columns: int = MAX_LEVELS,
 ) -> DataFrame:
     """Lay out the range of ``value`` per ``category`` on panels by ``row`` and ``across``.
 
@@ -130,7 +136,8 @@ def facet_grid(
             *(figure(column(value)).alias(name) for name, figure in figures.items())
         )
     )
-    medians = describe(used, value, [category], {"_median": 0.5}).select(column(category), "_median")
+    medians = describe(used, value, [category], {"_median": 0.5})
+    medians = medians.select(column(category), "_median")
     lines = attach(cells.select(columns(line)).distinct(), medians, [category])
     axes = number_within(lines, ["_median", column(category).asc_nulls_last()], [row], "y_position")
     rows = cells.groupBy(column(row)).agg(

@@ -140,7 +140,7 @@ def _chains(
 
 
 def _look_up(rows: Snapshot, known: Snapshot, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Put the named columns of the ``known`` node at ``_up`` beside each row, as ``_next<name>``."""
+    """Put the named columns of the ``known`` node at ``_up`` beside a row, as ``_next<name>``."""
     keys = [*by, "_up"]
     above = known.rows.selectExpr(
         *columns(by), "_node AS _up", *(f"{name} AS _next{name}" for name in names)

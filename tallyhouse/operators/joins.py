@@ -105,9 +105,8 @@ def _hot_keys(rows: DataFrame, digest: str, tasks: int) -> DataFrame | None:
 
     Each has more than a portion of the rows, so there are at most ``tasks / _LARGEST_PORTION``.
     """
-    counts = snapshot(
-        rows.groupBy(F.expr(f"{digest} AS _digest")).count(), total=F.sum("count"), most=F.max("count")
-    )
+    digests = rows.groupBy(F.expr(f"{digest} AS _digest"))
+    counts = snapshot(digests.count(), total=F.sum("count"), most=F.max("count"))
     portion = max((counts.metrics["total"] or 0) / tasks * _LARGEST_PORTION, 1)
     if (counts.metrics["most"] or 0) <= portion:
         return None

@@ -117,7 +117,7 @@ def _ranked(sites: Snapshot, by: Sequence[str]) -> DataFrame:
 
 
 def _stretch() -> Column:
-    """Number the stretches along x. No term falls as x grows, so the sum changes whenever one does."""
+    """Number the stretches. No term falls as x grows, so the sum changes whenever one does."""
     return F.expr(
         f"""(first_rank - 1) * {_RANK_STRETCHES} DIV group_total
             + floor((x - min_x) / (max_x - min_x) * {_RANGE_STRETCHES})

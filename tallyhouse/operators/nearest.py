@@ -103,7 +103,7 @@ def _promising(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
 
 
 def _opened(frontier: DataFrame, boxes: Snapshot) -> DataFrame:
-    """Pair origins with the boxes in their cells. At first, each gets the at most 64 that there are."""
+    """Pair origins with the boxes in their cells. At first each gets all boxes, at most 64."""
     if "cell_x" not in frontier.columns:
         listed = attach_totals(frontier, boxes.rows, boxes=F.collect_list(F.struct("*")))
         return listed.select(*frontier.columns, F.inline("boxes"))

@@ -78,7 +78,8 @@ def spline_trend(
             fits = [_fit_group(*group, points) for group in zip(*batch)]
             yield pd.DataFrame(fits, columns=["fitted", "std_error", "effective_df"])
 
-    fitted = join_on(groups.rows, summarised, by).withColumn("fit", fit("sums", "knots", "n", "syy"))
+    solution = fit("sums", "knots", "n", "syy")
+    fitted = join_on(groups.rows, summarised, by).withColumn("fit", solution)
     curve = along_grid(fitted, points).selectExpr(
         "*",
         "mean_y + fit.fitted[grid_index] AS fitted",

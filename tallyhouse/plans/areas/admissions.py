@@ -53,5 +53,5 @@ def standardised_admission_rates(people: DataFrame, admissions: DataFrame) -> Da
         )
     )
     least_deprived = F.expr(f"max(if(decile = {DECILES}, standardised_rate, NULL))")
-    ratio = F.try_divide("standardised_rate", least_deprived.over(Window.partitionBy("fiscal_year")))
-    return rates.withColumn("rate_ratio", ratio)
+    yardstick = least_deprived.over(Window.partitionBy("fiscal_year"))
+    return rates.withColumn("rate_ratio", F.try_divide("standardised_rate", yardstick))

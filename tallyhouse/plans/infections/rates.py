@@ -117,7 +117,7 @@ def survey_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each release revised the central rates of days that were already published.
 
     A rate is compared with the last one published for its day, passing over releases that withheld
-    it. Of these ``compared_days``, ``revised_days`` changed and ``left_band`` left their old bounds.
+    it. Of these ``compared_days``, ``revised_days`` changed and ``left_band`` left their bounds.
     """
     releases = Window.partitionBy("study_id", "survey_date", "region").orderBy("released_on")
     lower, central, upper = (F.lag(f"{measure}_rate").over(releases) for measure in MEASURES)

@@ -11,7 +11,7 @@ from tallyhouse.operators.loess import loess_band, loess_trend
 from tallyhouse.operators.reshape import fold_columns
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.splines import spline_trend
-from tallyhouse.operators.summaries import finite_pairs, paired_statistics
+from tallyhouse.operators.summaries import paired_statistics
 from tallyhouse.operators.trends import linear_trend
 from tallyhouse.sources.tables import read_table
 
@@ -96,7 +96,8 @@ def series_trend_spline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series needs four finite readings and two different x.
     """
-    return spline_trend(read_table(spark, data_dir, "curve_points"), "x", "y", DATASET, least_pairs=4)
+    series = read_table(spark, data_dir, "curve_points")
+    return spline_trend(series, "x", "y", DATASET, least_pairs=4)
 
 
 def reference_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

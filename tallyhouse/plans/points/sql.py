@@ -29,5 +29,6 @@ FROM panels
 LINE_GAPS_SQL = """
 SELECT point_id, line_name, dataset, if(isfinite(x), intercept + slope * x, NULL) AS line_y,
        if(isfinite(y), y - line_y, NULL) AS gap, ['below', 'on', 'above'][sign(gap) + 2] AS side
-FROM paired_points, (VALUES ('equality', 1, 0), ('falling', -0.5, 105)) lines(line_name, slope, intercept)
+FROM paired_points,
+     (VALUES ('equality', 1, 0), ('falling', -0.5, 105)) AS lines(line_name, slope, intercept)
 """

@@ -1,9 +1,9 @@
 """The summary of all sales as of every monthly file, kept current without recounting.
 
 A month's summary is the one before it plus its movements: each sale that the month touches leaves
-the group it was in and, unless it is deleted, enters its new one. Under the output folder, ``summary``
-holds the result. ``originals`` and ``versions`` hold the group and price of the complete file's
-sales and of every change, so no text is parsed twice.
+the group it was in and, unless it is deleted, enters its new one. Under the output folder,
+``summary`` holds the result. ``originals`` and ``versions`` hold the group and price of the
+complete file's sales and of every change, so no text is parsed twice.
 """
 
 import logging

@@ -54,7 +54,7 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read headerless sales files as 16 text fields, and the text of any line with more or fewer."""
+    """Read headerless sales files as 16 text fields, and the text of a line with more or fewer."""
     return read_headerless_csv(spark, path, SALE_FIELDS, misfits_to=MISFIT, multiline=multiline)
 
 

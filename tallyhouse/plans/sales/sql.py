@@ -229,7 +229,8 @@ LEFT JOIN years AS b
 """
 
 POSTCODE_DISTRICT_PRICES_SQL = rf"""
-SELECT if(code SIMILAR TO '[A-Z][A-Z]?\d[A-Z\d]?\d[A-Z][A-Z]', code[:-4], NULL) AS postcode_district,
+SELECT if(code SIMILAR TO '[A-Z][A-Z]?\d[A-Z\d]?\d[A-Z][A-Z]', code[:-4], NULL)
+           AS postcode_district,
        count(price) AS priced_sales,
        quantile_cont(price::DOUBLE, 0.25) AS q1, median(price::DOUBLE) AS median_price,
        quantile_cont(price::DOUBLE, 0.75) AS q3

@@ -36,12 +36,12 @@ def store_star_schema(sales: DataFrame, output: str) -> None:
     facts = dated.rows.withColumn("date_key", _date_key())
     tables = {"calendar": _calendar(spark, dated.metrics["first"] or 0, dated.metrics["end"] or 0)}
     for name, member in MEMBERS.items():
-        keyed = numbered_snapshot(dated.rows.select(member).distinct(), member, DIMENSION_KEYS[name])
+        members = dated.rows.select(member).distinct()
+        keyed = numbered_snapshot(members, member, DIMENSION_KEYS[name])
         tables[name], facts = keyed.rows, attach(facts, keyed, member)
     tables["facts"] = facts.select(FACT_COLUMNS)
-    side_by_side(
-        spark, [partial(_table(spark, output, name).overwrite, rows) for name, rows in tables.items()]
-    )
+    writes = [partial(_table(spark, output, name).overwrite, rows) for name, rows in tables.items()]
+    side_by_side(spark, writes)
 
 
 def read_star_schema(spark: SparkSession, output: str) -> DataFrame:

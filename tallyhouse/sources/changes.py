@@ -36,7 +36,8 @@ class BatchTable:
 
     def read(self, after: int = -1) -> DataFrame:
         """Read the batches that follow the given one. The table must have a batch."""
-        return self.spark.read.parquet(self._folder.path).where(F.col("batch") > after).drop("batch")
+        batches = self.spark.read.parquet(self._folder.path)
+        return batches.where(F.col("batch") > after).drop("batch")
 
 
 class ChangingTable:

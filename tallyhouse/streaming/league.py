@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import append
 from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.operators.summaries import sum_numeric_columns
-from tallyhouse.plans.league.results import (
-    COMPETITION,
-    MATCH_SCHEMA,
-    TEAM_KEY,
-    played_matches,
-    team_results,
-)
+from tallyhouse.plans.league.results import MATCH_SCHEMA, TEAM_KEY, played_matches, team_results
 from tallyhouse.plans.league.standings import rank_teams, team_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import keep_current, read_arrivals
@@ -41,7 +35,8 @@ def keep_standings_current(
         totals = team_totals(team_results(matches))
         if table.exists():
             gains = snapshot(totals, sections=F.to_json(F.collect_set(section)))
-            touched = table.read().where(F.col("section").isin(json.loads(gains.metrics["sections"])))
+            sections = json.loads(gains.metrics["sections"])
+            touched = table.read().where(F.col("section").isin(sections))
             both = append(touched.drop("position", "section"), gains.rows)
             totals = sum_numeric_columns(both, TEAM_KEY)
         return rank_teams(totals).withColumn("section", section)

@@ -37,7 +37,8 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, tight_limits):
 
 def test_keys_that_are_hot_only_among_many_tasks_are_spread_too(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 2000)
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 1000 < 450, id % 150, id) key")
+    numbers = spark.range(0, 200_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 1000 < 450, id % 150, id) AS key")
     joined = attach(rows, spark.range(1000).selectExpr("id AS key", "id AS value"), ["key"])
     placed = joined.selectExpr("key", "spark_partition_id() AS task").toPandas()
     assert len(placed) == 200_000

@@ -9,11 +9,11 @@ NAN = float("nan")
 
 def test_each_panel_row_lists_only_its_own_categories(spark):
     data = [("N", 1, "oak", 9), ("N", 1, "elm", 2), ("N", None, "elm", 4), (None, 1, "oak", 7)]
-    df = spark.createDataFrame([*data, ("S", 2, "ash", None)], "`a.side` string, plot int, tree string, m int")
+    schema = "`a.side` string, plot int, tree string, m int"
+    df = spark.createDataFrame([*data, ("S", 2, "ash", None)], schema)
+    shown = ["panel_row", "panel_column", "y_position", "tree", "count", "max", "height_share"]
     assert_rows(
-        facet_grid(df, "a.side", "plot", "tree", "m").select(
-            "panel_row", "panel_column", "y_position", "tree", "count", "max", "height_share", "x_min"
-        ),
+        facet_grid(df, "a.side", "plot", "tree", "m").select(*shown, "x_min"),
         [
             (1, 1, 1, "elm", 1, 2, 2 / 3, 2),
             (1, 1, 2, "oak", 1, 9, 2 / 3, 2),
@@ -28,9 +28,10 @@ def test_each_panel_row_lists_only_its_own_categories(spark):
 def test_the_gap_from_a_line_of_any_slope(spark):
     points = [(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (1.0, NAN), (NAN, 1.0)]
     df = spark.createDataFrame(points, "`a.b` double, c double")
+    finite = [(3.0, 2.0, "above"), (5.0, 0.0, "on"), (7.0, -2.0, "below")]
     assert_rows(
         with_line_gap(df, "a.b", "c", slope=2, intercept=1).select("line_y", "gap", "side"),
-        [(3.0, 2.0, "above"), (5.0, 0.0, "on"), (7.0, -2.0, "below"), (3.0, None, None), (None,) * 3],
+        [*finite, (3.0, None, None), (None, None, None)],
     )
 
 

@@ -153,5 +153,6 @@ def test_types_are_inferred_without_a_header_and_first_lines_stay_data(spark, tm
     read = read_typed_csv(spark, str(tmp_path), header=False)
     assert read.dtypes == [("_c0", "double"), ("_c1", "date"), ("_c2", "string")]
     assert_rows(read.drop("_c1"), [(1.0, "x"), (2.0, "y"), (2.5, "7")])
-    declared = read_typed_csv(spark, str(tmp_path), "size float, day date, tag string", header=False)
+    schema = "size float, day date, tag string"
+    declared = read_typed_csv(spark, str(tmp_path), schema, header=False)
     assert declared.dtypes == [("size", "float"), ("day", "date"), ("tag", "string")]

@@ -114,7 +114,8 @@ def test_a_result_moves_teams_that_did_not_play(feed, stop_once):
 
 
 def test_standings_of_other_seasons_are_neither_read_nor_rewritten(spark, feed):
-    feed.deliver(MATCH_SCHEMA, *((1, season, None, "Ash", "Elm", 1, 0) for season in ("old", "2/3")))
+    matches = [(1, season, None, "Ash", "Elm", 1, 0) for season in ("old", "2/3")]
+    feed.deliver(MATCH_SCHEMA, *matches)
     feed.run(league.keep_standings_current)
     # The file is corrupted for the test, so that any read of it fails.
     (old_file,) = Path(feed.output, "standings").glob("section=old*/*.parquet")
