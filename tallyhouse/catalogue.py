@@ -17,11 +17,11 @@ def all_reports() -> dict[str, Report]:
     """Return every report of ``tallyhouse.plans``."""
     found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
     modules = (importlib.import_module(module.name) for module in found)
-    return {name: report for module in modules for name, report in _reports_of(module).items()}
+    return {name: report for module in modules for name, report in reports_of(module).items()}
 
 
-def _reports_of(module: ModuleType) -> dict[str, Report]:
-    """A report is a public function of ``(spark, data_dir)`` that does more than read a table."""
+def reports_of(module: ModuleType) -> dict[str, Report]:
+    """List a module's public functions of ``(spark, data_dir)`` that do more than read a table."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
