@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike, column
 from tallyhouse.llm import bigrams
-from tallyhouse.llm.corpus import map_batches
+from tallyhouse.llm.batches import map_batches
 from tallyhouse.operators.snapshots import checkpoint, snapshot
 from tallyhouse.session import shuffle_partitions
 

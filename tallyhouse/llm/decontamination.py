@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, map_batches, measured, without_rows
+from tallyhouse.llm.batches import map_batches
+from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured, without_rows
 from tallyhouse.llm.words import (
     WITHOUT_PUNCTUATION,
     bounds_of,

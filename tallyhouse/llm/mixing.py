@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike, column
 from tallyhouse.llm.corpus import measured, unused_name
-from tallyhouse.operators.joins import attach, attach_totals, join_on
+from tallyhouse.operators.joins import attach, attach_totals
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, next_snapshot, snapshot
 from tallyhouse.session import rows_per_block
 
@@ -67,10 +67,10 @@ class Mix:
         keys = [unused_name(docs, key) for key in _keys(self.margins)]
         fitted = unused_name(docs, "fitted")
         cells = measured(self.cells).drop("tokens").toDF(*keys, fitted)
-        placed = docs.withColumns({k: column(m.value) for k, m in zip(keys, self.margins)})
+        in_cell = [column(m.value).eqNullSafe(F.col(key)) for key, m in zip(keys, self.margins)]
         chance = F.coalesce(fitted, F.lit(0.0))
         lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-        drawn = join_on(placed, cells, keys, "left").withColumns(
+        drawn = docs.join(cells, in_cell, "left").withColumns(
             {probability: chance, selected: lot < chance}
         )
         return drawn.drop(*keys, fitted)

@@ -15,16 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import from_texts
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import (
-    ROW_KEY,
-    from_texts,
-    keyed_texts,
-    measured,
-    only_rows,
-    sized_for,
-    without_rows,
-)
+from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured, only_rows, sized_for, without_rows
 from tallyhouse.llm.minhash import BYTES_PER_MINIMUM, SKETCH_TYPE, MinHash
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.names import ColumnLike
+from tallyhouse.llm.batches import from_texts
 from tallyhouse.llm.boosting import BoostedTrees, Boosting
-from tallyhouse.llm.corpus import from_texts, labelled_sample
+from tallyhouse.llm.corpus import labelled_sample
 from tallyhouse.llm.words import (
     LOWER_CASE,
     bounds_of,

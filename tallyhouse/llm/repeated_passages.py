@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, map_batches, measured
+from tallyhouse.llm.batches import map_batches
+from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured
 from tallyhouse.llm.spans import between, let, merged
 from tallyhouse.llm.super_kmers import LOAD_SCHEMA, PACKET_SCHEMA, REPEAT_SCHEMA, Partitioner
 from tallyhouse.operators.snapshots import snapshot

@@ -21,7 +21,7 @@ from tallyhouse.llm.personal_data import default_model
 from tallyhouse.llm.personal_patterns import CERTAIN
 from tallyhouse.llm.quality import fit_quality_model
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
-from tallyhouse.llm.secrets import CORE_RULES, find_secrets
+from tallyhouse.llm.secret_scan import CORE_RULES, find_secrets
 from tallyhouse.llm.spans import listing, of_kinds
 from tallyhouse.llm.toxicity import Lexicon, fit_lexicon
 from tallyhouse.operators.snapshots import snapshot

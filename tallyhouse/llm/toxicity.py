@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike
-from tallyhouse.llm.corpus import from_texts, labelled_sample
+from tallyhouse.llm.batches import from_texts
+from tallyhouse.llm.corpus import labelled_sample
 from tallyhouse.llm.folding import I_OR_L, fold
 from tallyhouse.operators.snapshots import checkpoint, snapshot
 

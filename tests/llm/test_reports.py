@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm import __main__ as command_line
 from tallyhouse.llm import reports, sql
 from tallyhouse.sources.tables import read_table
 from tests.comparison import assert_matches_sql, values_of
@@ -114,3 +115,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, tmp_path)
 def test_the_pipeline_turns_no_documents_into_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, CLEAN, empty=True))
     assert values_of(result.select("doc_id")) == []
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    folder, saved = write_tables(tmp_path, [(1, LEAK), (2, "clean")]), f"{tmp_path}/saved"
+    command_line.main(["benchmark_contamination", "--data-dir", folder, "--save-to", saved])
+    assert values_of(spark.read.parquet(saved).where("contaminated").select("doc_id")) == [1]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.secrets import (
+from tallyhouse.llm.secret_scan import (
     CORE_RULES,
     RULES,
     Rule,
