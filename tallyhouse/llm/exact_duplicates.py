@@ -34,6 +34,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 _SAMPLE_SHARE = 0.05
 _HOT_SIGHTINGS = 16
 _HOT_BLOCKS_PER_TASK = 4
+_EMPTY_BLOCK_HASH = "xxhash64(X'')"
 
 
 def exact_duplicate_groups(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -139,7 +140,8 @@ def _hot_block_test(docs: DataFrame, block_bytes: int) -> str:
         .limit(_HOT_BLOCKS_PER_TASK * shuffle_partitions(docs.sparkSession))
     )
     hashes = [f"{row.hash}L" for row in hottest.collect()]
-    return f"xxhash64(value) IN ({', '.join(hashes)})" if hashes else "false"
+    # Blank texts always count as frequent. With a constant salt, Spark would shuffle twice.
+    return f"xxhash64(value) IN ({', '.join([_EMPTY_BLOCK_HASH, *hashes])})"
 
 
 def _name_values(parts: DataFrame) -> DataFrame:
