@@ -22,7 +22,7 @@ from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured
 from tallyhouse.llm.spans import between, let, merged
 from tallyhouse.llm.super_kmers import LOAD_SCHEMA, PACKET_SCHEMA, REPEAT_SCHEMA, Partitioner
 from tallyhouse.operators.snapshots import snapshot
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, temporary_settings
 
 BUCKET_BYTES = 12 << 20
 
@@ -31,6 +31,9 @@ _SAMPLE_SHARE = 0.02
 _MOST_HOT_MINIMISERS = 1 << 20
 _PIECE_BYTES_PER_BYTE = 3
 
+# Once the spans are stored, Spark may free the pieces' disk before the texts are shuffled.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -66,7 +69,9 @@ def remove_repeated_passages(
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("repeats"))
         .select(*ROW_KEY, merged(F.col("repeats")).alias("removed"))
     )
-    marked = texts.join(measured(snapshot(removed)), ROW_KEY, "left").select(
+    with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        stored = snapshot(removed)
+    marked = texts.join(measured(stored), ROW_KEY, "left").select(
         "doc_id",
         F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0).alias("words"),
         F.coalesce("removed", F.array()).alias("removed"),
