@@ -50,6 +50,11 @@ class MinHash:
         if (1 - self.threshold) ** self.hashes > self.miss_chance:
             raise ValueError(f"{self.hashes} hashes are too few for the threshold {self.threshold}")
 
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, so that ties are judged exactly."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @cached_property
     def band_width(self) -> int:
         """The most minima per band with which similar texts still share a band."""
@@ -70,9 +75,13 @@ class MinHash:
                 return equal
         return self.hashes
 
+    def sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Return each text's distinct shingles, sorted, and their bounds."""
+        return distinct_per_text(*shingles(texts, self.shingle_words, LOWER_CASE))
+
     def sketch(self, texts: list[bytes]) -> pa.Array:
         """Give each text the size, a 128-bit digest and the signature of its set."""
-        values, bounds = self._sets(texts)
+        values, bounds = self.sets(texts)
         digests = [xxhash.xxh3_128_digest(values[start:end]) for start, end in pairwise(bounds)]
         signatures = [row.tobytes() for row in self._signatures(values, bounds)]
         return pa.StructArray.from_arrays(
@@ -88,7 +97,7 @@ class MinHash:
         """
         signatures, members, sizes = self._numbered_sets(texts)
         starts, labels = bounds_of(sizes), labels.copy()
-        needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        needed, out_of = self.ratio
         is_member = np.zeros(len(members), bool)
         for row in range(len(sizes) - 1):
             later = slice(row + 1, None)
@@ -116,14 +125,11 @@ class MinHash:
 
     def _numbered_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the signatures, the sets with their shingles numbered from 0, and their sizes."""
-        sets = [self._sets(chunk) for _, chunk in text_chunks(texts)]
+        sets = [self.sets(chunk) for _, chunk in text_chunks(texts)]
         signatures = np.concatenate([self._signatures(*chunk) for chunk in sets])
         _, members = np.unique(np.concatenate([values for values, _ in sets]), return_inverse=True)
         return signatures, members, np.concatenate([np.diff(bounds) for _, bounds in sets])
 
-    def _sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return distinct_per_text(*shingles(texts, self.shingle_words, LOWER_CASE))
-
     def _signatures(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Take minima under multiply-add-shift hashes of 32-bit keys, and keep 16 bits of each."""
         multipliers, offsets = hash_family(self.hashes, self.seed)

@@ -6,9 +6,10 @@
    *leader*, form a *neighbourhood*, so that a text travels once per leader and not once per band.
 3. A task takes a neighbourhood, verifies signatures, confirms pairs on their full sets and returns
    one link per document. Pairs never become rows.
-4. A neighbourhood too large for a task is dealt into blocks twice over, which connects a crowd of
-   near copies in linear time. Whatever then lies outside its largest component is compared with
-   all the rest, block against block, so no candidate pair is left out.
+4. A neighbourhood too large for a task, a *crowd*, is dealt into small hands twice over, which
+   connects most near copies in linear time. Whatever then lies outside its largest component is
+   compared with the rest, block against block, so no candidate pair is left out. Before that, large
+   crowds are broken up by their rarest shingles.
 """
 
 import pyarrow as pa
@@ -19,10 +20,16 @@ from tallyhouse.llm.batches import from_texts
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured, only_rows, sized_for, without_rows
 from tallyhouse.llm.minhash import BYTES_PER_MINIMUM, SKETCH_TYPE, MinHash
+from tallyhouse.llm.rare_shingles import rare_shingle_buckets
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 
 BLOCK_SHINGLES = 400_000
 
+_HANDS_PER_BLOCK = 4
+# Comparing so few blocks with each other costs less than breaking their crowd up.
+_FEW_BLOCKS = 4
+_SAMPLED_PER_CROWD = 32
+
 
 def near_duplicate_groups(
     docs: DataFrame, method: MinHash = MinHash(), *, block_shingles: int = BLOCK_SHINGLES
@@ -39,14 +46,14 @@ def near_duplicate_groups(
     sketches = checkpoint(keyed_texts(docs).select(*ROW_KEY, sketch).select(*ROW_KEY, "sketch.*"))
     representatives, copy_links = _merge_equal_sets(sketches)
 
-    members = _neighbourhoods(representatives, method)
+    members = _neighbourhoods(_band_buckets(representatives, method), method)
     texts = checkpoint(keyed_texts(only_rows(docs, members)).dropDuplicates(ROW_KEY))
     crowds = _crowds(members, block_shingles)
-    links = _confirmed_links(_blocks(members, crowds), texts, method)
+    links = _confirmed_links(_hands(members, crowds), texts, method)
     components = connected_components(links.union(copy_links))
     if crowds.row_count:
-        tiles = _open_tiles(members, crowds, components, block_shingles)
-        links = _confirmed_links(tiles, texts, method)
+        crowded = _crowd_members(members, crowds, texts, components, method)
+        links = _confirmed_links(_open_tiles(crowded, components, block_shingles), texts, method)
         components = connected_components(links.union(components.rows))
 
     return _with_component(sketches, components).selectExpr(
@@ -70,33 +77,39 @@ def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _leaders(rows: DataFrame, key: str) -> Snapshot:
-    """Find the first document of every key that several documents have."""
-    spans = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return snapshot(spans.where("leader < last").drop("last"))
+def _leaders(rows: DataFrame, key: str, differing: str = "doc_id") -> Snapshot:
+    """Find the first document of every key whose rows have ``differing`` values in that column."""
+    is_mixed = F.min(differing) < F.max(differing)
+    keys = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), is_mixed.alias("is_mixed"))
+    return snapshot(keys.where("is_mixed").drop("is_mixed"))
 
 
-def _neighbourhoods(sketches: DataFrame, method: MinHash) -> Snapshot:
-    """List the documents under each leader, with the ``load`` that they put on a task."""
+def _band_buckets(sketches: DataFrame, method: MinHash) -> DataFrame:
     width, bands = method.band_width * BYTES_PER_MINIMUM, method.hashes // method.band_width
-    entries = sketches.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))")).selectExpr(
+    return sketches.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))")).selectExpr(
         *ROW_KEY,
-        f"greatest(n_shingles, {method.hashes}) AS load",
+        "n_shingles",
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
     )
-    shared = entries.join(measured(_leaders(entries, "bucket")), "bucket")
-    return snapshot(shared.drop("bucket").distinct())
+
+
+def _neighbourhoods(entries: DataFrame, method: MinHash, differing: str = "doc_id") -> Snapshot:
+    """List the documents under each leader, with the ``load`` that they put on a task."""
+    shared = entries.join(measured(_leaders(entries, "bucket", differing)), "bucket")
+    load = f"greatest(n_shingles, {method.hashes}) AS load"
+    return snapshot(shared.selectExpr(*ROW_KEY, load, "leader").distinct())
 
 
 def _crowds(members: Snapshot, block_shingles: int) -> Snapshot:
-    """Find the neighbourhoods that need several blocks."""
+    """Find the neighbourhoods that need several ``blocks``."""
     blocks = F.ceil(F.sum("load") / block_shingles).alias("blocks")
-    crowds = members.rows.groupBy("leader").agg(blocks).where("blocks > 1")
-    return snapshot(sized_for(crowds, members.row_count))
+    crowds = members.rows.groupBy("leader").agg(blocks, F.count("*").alias("size"))
+    return snapshot(sized_for(crowds.where("blocks > 1"), members.row_count), most=F.max("blocks"))
 
 
-def _blocks(members: Snapshot, crowds: Snapshot) -> Snapshot:
+def _hands(members: Snapshot, crowds: Snapshot) -> Snapshot:
     """Make each neighbourhood one tile, and deal each crowd into tiles in two different ways."""
+    hands = f"coalesce(blocks * {_HANDS_PER_BLOCK}, 1)"
     dealt = members.rows.join(measured(crowds), "leader", "left").withColumn(
         "deal", F.expr("explode(if(blocks IS NULL, array(0L), array(0L, 1L)))")
     )
@@ -104,19 +117,28 @@ def _blocks(members: Snapshot, crowds: Snapshot) -> Snapshot:
         *ROW_KEY,
         "leader",
         "deal AS tile_row",
-        "pmod(xxhash64(leader, deal, doc_id, variant), coalesce(blocks, 1)) AS tile_column",
+        f"pmod(xxhash64(leader, deal, doc_id, variant), {hands}) AS tile_column",
         "doc_id AS component_id",
         "doc_id AS side",
     )
     return snapshot(sized_for(tiles, members.row_count))
 
 
-def _open_tiles(
-    members: Snapshot, crowds: Snapshot, components: Snapshot, block_shingles: int
+def _crowd_members(
+    members: Snapshot, crowds: Snapshot, texts: DataFrame, components: Snapshot, method: MinHash
 ) -> Snapshot:
-    """Pair every block of a crowd with every block that lies outside its largest component."""
-    crowded = sized_for(members.rows, members.row_count).join(measured(crowds), "leader")
-    crowded = _with_component(crowded, components)
+    """List the crowds' documents in neighbourhoods that hold all their similar, unlinked pairs."""
+    crowded = members.projected(members.rows.join(measured(crowds), "leader"))
+    if crowds.metrics["most"] <= _FEW_BLOCKS:
+        return crowded
+    drawn = snapshot(crowded.rows.where(f"pmod(variant, size) < {_SAMPLED_PER_CROWD}"))
+    entries = rare_shingle_buckets(only_rows(texts, crowded), only_rows(texts, drawn), method)
+    return _neighbourhoods(_with_component(entries, components), method, "component_id")
+
+
+def _open_tiles(members: Snapshot, components: Snapshot, block_shingles: int) -> Snapshot:
+    """Pair every block of a neighbourhood with every block outside its largest component."""
+    crowded = _with_component(sized_for(members.rows, members.row_count), components)
     loads = crowded.groupBy("leader", "component_id").agg(F.sum("load").alias("load"))
     layouts = loads.groupBy("leader").agg(
         F.expr("max(struct(load, component_id)).component_id AS core"),

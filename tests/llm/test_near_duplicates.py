@@ -1,11 +1,14 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.corpus import keyed_texts
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.rare_shingles import rare_shingle_buckets
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, shingle_set, smallest_reachable
 
@@ -48,15 +51,30 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert_rows(groups, all_pairs_groups(rows, 85))
 
 
-def test_a_crowd_that_is_split_into_blocks_loses_no_link(spark, no_broadcasts):
+@pytest.mark.parametrize("block", [2000, 9000], ids=["many blocks", "few blocks"])
+def test_a_crowd_that_is_split_into_blocks_loses_no_link(spark, no_broadcasts, block):
     crowd = [edited(prose(0, 150), seed, seed % 5) for seed in range(120)]
     rows = with_shuffled_ids(crowd + [edited(text, 999, 1) for text in crowd[3::5]])
-    groups = near_duplicate_groups(corpus(spark, rows), MinHash(0.85), block_shingles=2000)
+    groups = near_duplicate_groups(corpus(spark, rows), MinHash(0.85), block_shingles=block)
     expected = all_pairs_groups(rows, 85)
     assert 20 < sum(kept for *_, kept in expected) < 80
     assert_rows(groups, expected)
 
 
+@pytest.mark.parametrize("sampled", [0, 40])
+def test_similar_texts_share_a_rare_shingle_whatever_the_sample(spark, sampled):
+    texts = [edited(prose(0, 150), seed, seed % 7)[: 900 - seed % 3 * 40] for seed in range(200)]
+    docs = keyed_texts(corpus(spark, enumerate(texts)))
+    buckets = defaultdict(set)
+    for row in rare_shingle_buckets(docs, docs.limit(sampled), MinHash(0.85)).collect():
+        buckets[row.doc_id].add(row.bucket)
+    sets, pairs = [shingle_set(text.split()) for text in texts], list(combinations(range(200), 2))
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b])}
+    meeting = {(a, b) for a, b in pairs if buckets[a] & buckets[b]}
+    assert similar and similar <= meeting
+    assert len(meeting) < len(pairs) / 3 or not sampled
+
+
 def test_rows_without_an_id_stay_and_rows_with_one_id_share_their_fate(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     kept = [(None, first), (None, first), (1, first), (1, first), (4, third)]
