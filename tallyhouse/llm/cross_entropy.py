@@ -7,6 +7,9 @@ difference in loss reflects the text and not the amount of training data.
 No bigram is pruned, so the models grow with the corpus and are never in one place. Each pack of
 documents sends its distinct bigrams to buckets, which add them up and send the totals back. However
 frequent a bigram is, it travels once per pack.
+
+Every row counts with its whole text, also if it is repeated or its id is null. No rows give no
+rows, and other columns are ignored whatever their names.
 """
 
 import math

@@ -10,6 +10,10 @@ against all shingles of the document.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is
 searched shard by shard.
+
+Each row is judged by its whole text alone, so repeated rows get the same verdict and a null or
+empty text is clean. No rows give no rows. Other columns, whatever their names, are left out of the
+reports and kept by the filter.
 """
 
 import math

@@ -7,6 +7,9 @@ the same name on the same level. No hash decides what is equal, so nothing can c
 
 The bytes of the corpus are shuffled once. A text that has a name which occurs nowhere else is
 already known to be unique, and leaves at that level.
+
+A longer text only takes more levels. No rows give no rows. Other columns, whatever their names, are
+left out of the report and kept by the filter.
 """
 
 from functools import reduce

@@ -4,6 +4,9 @@ Tokens are summed per *cell*, a combination of source, language, topic or whatev
 Raking (Deming and Stephan, 1940) then scales the cells to one margin after another until they
 settle. A cell cannot give more tokens than it has, so its scale is a probability of at most 1, and
 other cells make up for it. Documents are drawn with their cell's probability.
+
+Null is a value of a margin like any other. Texts of any length count in full, and repeated rows
+count each time. No rows give no rows. Other columns pass through whatever their names.
 """
 
 from collections.abc import Mapping, Sequence

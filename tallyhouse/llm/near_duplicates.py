@@ -10,6 +10,10 @@
    connects most near copies in linear time. Whatever then lies outside its largest component is
    compared with the rest, block against block, so no candidate pair is left out. Before that, large
    crowds are broken up by their rarest shingles.
+
+Texts of any length are sketched and confirmed whole, and a pair exactly at the threshold is linked.
+No rows give no rows. Other columns, whatever their names, are left out of the report and kept by
+the filter.
 """
 
 import pyarrow as pa

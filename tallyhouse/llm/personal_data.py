@@ -4,6 +4,9 @@ Generators propose spans generously. Those whose format leaves no doubt always c
 the others by format and context, and each kind has a threshold calibrated on held-out examples. All
 of that is one Spark SQL expression on a row, so a corpus is searched without Python and without a
 shuffle. Only fitting brings a bounded sample of features out of the cluster.
+
+Spans depend on the whole text and on nothing else, so ids may be null, rows may repeat and other
+columns may have any name. No rows give no rows.
 """
 
 import math

@@ -1,6 +1,9 @@
 """Tell prose from junk with boosted trees over statistics of the whole text.
 
 Trees are fitted to a bounded sample of labelled documents. Scoring is one pass without a shuffle.
+
+A score depends on the whole text and on nothing else, so ids may be null, rows may repeat and other
+columns may have any name. Of equally good splits the first is taken. No rows give no rows.
 """
 
 import string

@@ -6,6 +6,9 @@ their bytes, so the result is exact.
 
 Equal pieces are merged before the shuffle. A phrase so frequent that its minimiser would overfill a
 bucket has its windows spread over all buckets, each by its own hash.
+
+Texts of any length are read whole, and one shorter than a window keeps all its words. No rows give
+no rows, and other columns are ignored whatever their names.
 """
 
 import math

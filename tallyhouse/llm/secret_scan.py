@@ -4,6 +4,9 @@ Each rule's pattern gives a Boolean query over trigrams. The index answers it wi
 that can match, and the pattern runs on those alone. A rule without mandatory trigrams runs on all.
 Postings are bitmaps over blocks of 64 ids, so even a trigram that every document has is spread
 evenly, and intersecting them is a bitwise AND.
+
+Texts of any length are indexed and searched whole, and repeated rows each get the same spans. No
+rows give no rows. Other columns pass through whatever their names.
 """
 
 from collections.abc import Sequence

@@ -2,6 +2,9 @@
 
 Scoring is one pass without a shuffle. The lexicon starts from a short list of English insults, and
 labelled documents reweigh it and extend it to the words of the corpus at hand.
+
+A score depends on the whole text and on nothing else, so ids may be null, rows may repeat and other
+columns may have any name. No rows give no rows.
 """
 
 import math
