@@ -28,6 +28,7 @@ def spark() -> SparkSession:
         "tallyhouse-tests",
         master="local[4]",
         settings={
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
