@@ -43,12 +43,26 @@ def count_words(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator
 
 def total_counts(requests: pa.Table) -> pa.Table:
     """Add up one bucket's bigram counts, and answer each pack with the totals of its bigrams."""
-    parts = [unpack(packed, 3) for packed in requests["counts"].to_pylist()]
-    bigrams = np.concatenate([np.cumsum(part[0]) for part in parts])
-    _, which, totals = _tally(bigrams, *np.concatenate([part[1:] for part in parts], axis=1))
-    shares = np.split(which, np.cumsum([part.shape[1] for part in parts])[:-1])
-    answers = pa.array([pack(totals[:, share]) for share in shares], pa.binary())
-    return requests.drop_columns("counts").append_column("counts", answers)
+    _, shares, totals = _added_up(requests)
+    return _answers(requests, shares, totals)
+
+
+def merged_request(requests: pa.Table) -> pa.Table:
+    """Turn the requests that one ``relay`` holds for a bucket into a single request of its own."""
+    bigrams, _, totals = _added_up(requests)
+    return pa.table(
+        {
+            "pack": requests["relay"][:1],
+            "bucket": requests["bucket"][:1],
+            "counts": [pack([np.diff(bigrams, prepend=0), *totals])],
+        }
+    )
+
+
+def relayed_counts(requests: pa.Table, answer: pa.Table) -> pa.Table:
+    """Split the answer to a merged request among the packs that asked."""
+    _, shares, _ = _added_up(requests)
+    return _answers(requests, shares, unpack(answer["counts"][0].as_py(), 2))
 
 
 @dataclass(frozen=True)
@@ -151,6 +165,19 @@ def _stretches(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator[
         yield joined(held)
 
 
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Return the distinct bigrams, those of each request by number, and their summed counts."""
+    parts = [unpack(packed, 3) for packed in requests["counts"].to_pylist()]
+    asked = np.concatenate([np.cumsum(part[0]) for part in parts])
+    bigrams, which, totals = _tally(asked, *np.concatenate([part[1:] for part in parts], axis=1))
+    return bigrams, np.split(which, np.cumsum([part.shape[1] for part in parts])[:-1]), totals
+
+
+def _answers(requests: pa.Table, shares: list[np.ndarray], totals: np.ndarray) -> pa.Table:
+    answers = pa.array([pack(totals[:, share]) for share in shares], pa.binary())
+    return requests.select(["pack", "bucket"]).append_column("counts", answers)
+
+
 def _tally(
     keys: np.ndarray, in_target: np.ndarray, in_all: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@ difference in loss reflects the text and not the amount of training data.
 
 No bigram is pruned, so the models grow with the corpus and are never in one place. Each pack of
 documents sends its distinct bigrams to buckets, which add them up and send the totals back. However
-frequent a bigram is, it travels once per pack.
+frequent a bigram is, it travels once per pack. Where that is still too often for one task, relays
+each add up the counts of some packs first.
 
 Every row counts with its whole text, also if it is repeated or its id is null. No rows give no
 rows, and other columns are ignored whatever their names.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import ColumnLike, column
 from tallyhouse.llm import bigrams
 from tallyhouse.llm.batches import map_batches
-from tallyhouse.operators.snapshots import checkpoint, snapshot
+from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.session import shuffle_partitions
 
 
@@ -34,6 +35,7 @@ def cross_entropy_difference(
     least_share: float = 1e-6,
     smoothing: float = 1000.0,
     pack_tokens: int = 750_000,
+    packs_per_task: int = 50_000,
 ) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` per row.
 
@@ -46,8 +48,11 @@ def cross_entropy_difference(
     up ``least_share`` of it, so it has at most ``1 / least_share`` entries. All other words count
     as one unknown word. A word's chance after another is ``(pairs + smoothing * p) / (uses of the
     other + smoothing)``, where ``p`` is its add-one unigram chance. Without a target all scores
-    are 0. ``pack_tokens`` bounds a task's memory and does not change the result.
+    are 0. ``pack_tokens`` and ``packs_per_task`` bound a task's memory and do not change the
+    result.
     """
+    if packs_per_task < 2:
+        raise ValueError(f"A task must add up at least 2 packs, not {packs_per_task}")
     texts = docs.select(
         F.expr("bigint(doc_id) AS doc_id"),
         F.expr("string(text) AS text"),
@@ -62,15 +67,27 @@ def cross_entropy_difference(
     def score_pack(pack: pa.Table, totals: pa.Table) -> pa.Table:
         return models.losses(pack, totals)
 
-    packs = map_batches(texts, models.packs, bigrams.PACK_SCHEMA)
-    packs = checkpoint(packs.withColumn("pack", F.monotonically_increasing_id()))
-    requests = map_batches(packs.drop("doc_ids"), models.requests, bigrams.COUNTS_SCHEMA)
-    answers = requests.groupBy("bucket").applyInArrow(bigrams.total_counts, bigrams.COUNTS_SCHEMA)
-    paired = packs.groupBy("pack").cogroup(answers.groupBy("pack"))
+    unnumbered = map_batches(texts, models.packs, bigrams.PACK_SCHEMA)
+    packs = snapshot(unnumbered.withColumn("pack", F.monotonically_increasing_id()))
+    requests = map_batches(packs.rows.drop("doc_ids"), models.requests, bigrams.COUNTS_SCHEMA)
+    answers = _totals(requests, packs.row_count, packs_per_task)
+    paired = packs.rows.groupBy("pack").cogroup(answers.groupBy("pack"))
     losses = paired.applyInArrow(score_pack, bigrams.LOSS_SCHEMA)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _totals(requests: DataFrame, senders: int, senders_per_task: int) -> DataFrame:
+    """Answer each request with its bigrams' totals, through as many levels of relays as needed."""
+    if senders <= senders_per_task:
+        return requests.groupBy("bucket").applyInArrow(bigrams.total_counts, bigrams.COUNTS_SCHEMA)
+    relays = math.ceil(senders / senders_per_task)
+    held = requests.withColumn("relay", F.pmod(F.xxhash64("pack"), relays))
+    by_relay = held.groupBy("relay", "bucket")
+    merged = by_relay.applyInArrow(bigrams.merged_request, bigrams.COUNTS_SCHEMA)
+    answers = _totals(merged, relays, senders_per_task).groupBy("pack", "bucket")
+    return by_relay.cogroup(answers).applyInArrow(bigrams.relayed_counts, bigrams.COUNTS_SCHEMA)
+
+
 def _vocabulary(
     texts: DataFrame, least_share: float, pack_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -39,14 +39,15 @@ def recounted_without_each_row(rows, smoothing):
         yield row[0], len(pairs[own]), in_target, in_all, in_target - in_all
 
 
-@pytest.mark.parametrize("pack_tokens", [500, 750_000])
-def test_losses_equal_those_of_models_counted_afresh_for_each_row(spark, pack_tokens):
+@pytest.mark.parametrize(
+    "limits", [{}, {"pack_tokens": 500}, {"pack_tokens": 500, "packs_per_task": 3}]
+)
+def test_losses_equal_those_of_models_counted_afresh_for_each_row(spark, limits):
     texts = [*(prose(seed, 5 * seed) for seed in range(30)), prose(99, 9000), *ODD_TEXTS]
     rows = [(n, text, [True, False, None][n % 3]) for n, text in enumerate(texts)]
     rows += [rows[3], (None, "Ba, co; BA co!", True)]
-    scores = cross_entropy_difference(
-        spark.createDataFrame(rows, SCHEMA), "wanted", smoothing=20.0, pack_tokens=pack_tokens
-    )
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(12)
+    scores = cross_entropy_difference(docs, "wanted", smoothing=20.0, **limits)
     assert_rows(scores, recounted_without_each_row(rows, 20.0))
 
 
