@@ -9,7 +9,8 @@ That holds for any length of document, and wherever the shingles lie. Every cand
 against all shingles of the document.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is
-searched shard by shard.
+searched shard by shard, with one pass over the documents each. A shard's matches are stored before
+the next index is built, so only one is in memory at a time.
 
 Each row is judged by its whole text alone, so repeated rows get the same verdict and a null or
 empty text is clean. No rows give no rows. Other columns, whatever their names, are left out of the
@@ -41,7 +42,7 @@ from tallyhouse.llm.words import (
     text_chunks,
 )
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.snapshots import snapshot
+from tallyhouse.operators.snapshots import checkpoint, snapshot
 
 # Partition p holds the items of at least 2^p shingles, and is searched with segments of 2^p.
 _PARTITIONS = 7
@@ -95,7 +96,8 @@ def contained_items(
 
     def search(shard: int) -> DataFrame:
         own = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard)
-        return map_batches(keyed_texts(docs), _Index(own.toArrow(), method).search, _MATCH_SCHEMA)
+        index = _Index(own.toArrow(), method)
+        return checkpoint(map_batches(keyed_texts(docs), index.search, _MATCH_SCHEMA))
 
     matches = reduce(DataFrame.union, map(search, range(shards)))
     return matches.withColumn("containment", F.col("shared") / F.col("item_shingles"))
