@@ -5,7 +5,8 @@ letters. A word travels about three times rather than once per window, and windo
 their bytes, so the result is exact.
 
 Equal pieces are merged before the shuffle. A phrase so frequent that its minimiser would overfill a
-bucket has its windows spread over all buckets, each by its own hash.
+bucket has its windows spread over all buckets, each by its own hash. A large corpus fills its
+buckets in several passes, so that the disks never hold all pieces at once.
 
 Texts of any length are read whole, and one shorter than a window keeps all its words. No rows give
 no rows, and other columns are ignored whatever their names.
@@ -14,6 +15,7 @@ no rows, and other columns are ignored whatever their names.
 import math
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured
 from tallyhouse.llm.spans import between, let, merged
 from tallyhouse.llm.super_kmers import LOAD_SCHEMA, PACKET_SCHEMA, REPEAT_SCHEMA, Partitioner
-from tallyhouse.operators.snapshots import snapshot
+from tallyhouse.operators.snapshots import Snapshot, snapshot
 from tallyhouse.session import shuffle_partitions, temporary_settings
 
 BUCKET_BYTES = 12 << 20
@@ -33,8 +35,10 @@ BUCKET_BYTES = 12 << 20
 _SAMPLE_SHARE = 0.02
 _MOST_HOT_MINIMISERS = 1 << 20
 _PIECE_BYTES_PER_BYTE = 3
+# With more buckets than this, a packet holds too few pieces to compress well.
+_DENSE_BUCKETS = 1 << 14
 
-# Once the spans are stored, Spark may free the pieces' disk before the texts are shuffled.
+# Once the spans are stored, Spark may free the pieces' disk before the next shuffle.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -44,6 +48,7 @@ def remove_repeated_passages(
     window_words: int = 20,
     minimiser_words: int = 4,
     bucket_bytes: int = BUCKET_BYTES,
+    passes: int | None = None,
 ) -> DataFrame:
     """Return ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and ``kept_text`` for every row.
 
@@ -54,26 +59,20 @@ def remove_repeated_passages(
     A null text has no words. Repeated rows are one document, so they do not repeat each other, and
     different texts under one id are ordered by their hash. A row without an id has no place in the
     order: it keeps all its words and takes none from others.
+
+    Each of the ``passes`` reads all texts and shuffles its share of the pieces. By default there is
+    one, or two from about 70 GB of text on. Neither they nor ``bucket_bytes`` change the result.
     """
+    if passes is not None and passes < 1:
+        raise ValueError(f"There must be at least one pass, not {passes}")
     texts = keyed_texts(docs).withColumn("variant", F.shiftrightunsigned("variant", 32))
     ordered = texts.where("doc_id IS NOT NULL")
     partitioner = _fitted(
         Partitioner(window_words, min(minimiser_words, window_words)), ordered, bucket_bytes
     )
-
-    def count_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return partitioner.repeats(packets)
-
-    removed = (
-        map_batches(ordered, partitioner.packets, PACKET_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(count_bucket, REPEAT_SCHEMA)
-        .groupBy(ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("repeats"))
-        .select(*ROW_KEY, merged(F.col("repeats")).alias("removed"))
-    )
-    with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        stored = snapshot(removed)
+    if passes is None:
+        passes = 1 if partitioner.buckets <= _DENSE_BUCKETS else 2
+    stored = _removed_spans(ordered, partitioner, passes)
     marked = texts.join(measured(stored), ROW_KEY, "left").select(
         "doc_id",
         F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0).alias("words"),
@@ -107,6 +106,29 @@ def _fitted(partitioner: Partitioner, texts: DataFrame, bucket_bytes: int) -> Pa
     return replace(partitioner, buckets=buckets, hot=np.sort(hot))
 
 
+def _removed_spans(texts: DataFrame, partitioner: Partitioner, passes: int) -> Snapshot:
+    """List the merged spans that each text has ``removed``. Each pass adds to those before it."""
+
+    def count_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return partitioner.repeats(packets)
+
+    stored = None
+    for turn in range(passes):
+        fill = partial(partitioner.packets, turn=turn, passes=passes)
+        buckets = map_batches(texts, fill, PACKET_SCHEMA).groupBy("bucket")
+        spans = buckets.applyInArrow(count_bucket, REPEAT_SCHEMA)
+        if stored:
+            spans = spans.unionByName(stored.rows.select(*ROW_KEY, F.inline("removed")))
+        removed = (
+            spans.groupBy(ROW_KEY)
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("repeats"))
+            .select(*ROW_KEY, merged(F.col("repeats")).alias("removed"))
+        )
+        with temporary_settings(texts.sparkSession, _RELEASE_SHUFFLES):
+            stored = snapshot(removed)
+    return stored
+
+
 def _kept_text(words: Column) -> Column:
     stretches = between(
         F.col("removed"), F.size(words), lambda start, count: F.slice(words, start + 1, count)

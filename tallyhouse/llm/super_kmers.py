@@ -82,10 +82,18 @@ class Partitioner:
         for routes, pieces in self._cut_batches(batches):
             yield pa.record_batch({"minimiser": routes.view(np.int64), "bytes": pieces.lengths()})
 
-    def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn documents into packets of pieces, one per bucket for every few megabytes."""
+    def packets(
+        self, batches: Iterator[pa.RecordBatch], turn: int = 0, passes: int = 1
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn documents into packets of pieces, one per bucket for every few megabytes.
+
+        The buckets are dealt out over ``passes``, and only those of this ``turn`` are filled.
+        """
         held, size = [], 0
-        for _, pieces in self._cut_batches(batches):
+        for _, cut in self._cut_batches(batches):
+            pieces = cut.take(np.flatnonzero(cut.places[_BUCKET] % passes == turn))
+            if not len(pieces.texts):
+                continue
             held.append(pieces)
             size += pieces.texts.nbytes + pieces.places.nbytes
             if size >= _FLUSH_BYTES:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.super_kmers import Partitioner
@@ -22,21 +23,23 @@ def read_in_order(rows, width):
         yield doc_id, len(words), len(removed), kept
 
 
-def test_later_passages_go_and_the_first_stays(spark):
+@pytest.mark.parametrize("passes", [None, 3])
+def test_later_passages_go_and_the_first_stays(spark, passes):
     passage, long_text = prose(0, 55), prose(1, 70_000)
     texts = [f"{prose(seed, 30)}\n{passage} {prose(-seed, seed)}" for seed in range(10, 20)]
     texts += [long_text, edited(long_text, 0, 2000), prose(2, 25) + " " + prose(2, 25), "so " * 90]
     texts += [passage.upper(), passage.replace(" ", "\t "), prose(3, 19), prose(3, 19), *ODD_TEXTS]
     rows = list(zip(random.Random(0).sample(range(-50, 50), len(texts)), texts))
-    result = remove_repeated_passages(corpus(spark, rows))
+    result = remove_repeated_passages(corpus(spark, rows), passes=passes)
     assert_rows(result.drop("removed"), read_in_order(rows, 20))
 
 
-def test_hot_minimisers_and_tiny_buckets_change_nothing(spark, no_broadcasts):
+@pytest.mark.parametrize("bucket_bytes", [8000, 8])
+def test_hot_minimisers_and_tiny_buckets_change_nothing(spark, no_broadcasts, bucket_bytes):
     rng, bits = random.Random(1), ["a", "b", "c", "all rights reserved"]
     rows = [(doc_id, " ".join(rng.choices(bits, k=rng.randint(0, 12)))) for doc_id in range(1500)]
     result = remove_repeated_passages(
-        corpus(spark, rows), window_words=9, minimiser_words=2, bucket_bytes=8000
+        corpus(spark, rows), window_words=9, minimiser_words=2, bucket_bytes=bucket_bytes
     )
     assert_rows(result.drop("removed"), read_in_order(rows, 9))
 
