@@ -1,7 +1,12 @@
-"""The reports on duplicates in DuckDB SQL, stated directly and without regard to cost."""
+"""The reports on duplicates and leaks in DuckDB SQL, stated directly and without regard to cost."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_BARE_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D[:punct:]]+')"
+_SHINGLES = """list_distinct([
+    array_to_string(words[place:place + 4], ' ')
+    FOR place IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
+])"""
 
 EXACT_DUPLICATES_SQL = r"""
 SELECT doc_id, first(doc_id) OVER (equal ORDER BY size DESC, doc_id) AS keep_id,
@@ -16,10 +21,7 @@ WINDOW equal AS (PARTITION BY content)
 
 NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE sets AS (
-    SELECT doc_id, list_distinct([
-               array_to_string(words[place:place + 4], ' ')
-               FOR place IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
-           ]) AS shingles
+    SELECT doc_id, {_SHINGLES} AS shingles
     FROM (SELECT doc_id, {_WORDS.format(text=_LOWER_CASE)} AS words FROM documents)
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
@@ -37,6 +39,26 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
 """
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH wanted AS (
+    SELECT item_id, len({_SHINGLES}) AS size, unnest({_SHINGLES}) AS shingle
+    FROM (SELECT DISTINCT item_id, {_BARE_WORDS} AS words FROM benchmark)
+), held AS (
+    SELECT doc_id, unnest({_SHINGLES}) AS shingle
+    FROM (SELECT doc_id, {_BARE_WORDS} AS words FROM documents)
+), matches AS (
+    SELECT doc_id, item_id, count(*) / size AS share
+    FROM held JOIN wanted USING (shingle)
+    GROUP BY doc_id, item_id, size
+    HAVING 100 * count(*) >= 80 * size
+)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       first(item_id ORDER BY share DESC, item_id) AS item_id,
+       coalesce(max(share), 0) AS containment
+FROM documents LEFT JOIN matches USING (doc_id)
+GROUP BY doc_id
+"""
+
 REPEATED_PASSAGES_SQL = f"""
 WITH texts AS (
     SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents

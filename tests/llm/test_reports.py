@@ -70,8 +70,9 @@ def write_tables(folder, rows, *, empty=False):
         (reports.exact_duplicates, sql.EXACT_DUPLICATES_SQL),
         (reports.near_duplicates, sql.NEAR_DUPLICATES_SQL),
         (reports.repeated_passages, sql.REPEATED_PASSAGES_SQL),
+        (reports.benchmark_contamination, sql.BENCHMARK_CONTAMINATION_SQL),
     ],
-    ids=["exact", "near", "passages"],
+    ids=["exact", "near", "passages", "leaks"],
 )
 def test_a_report_matches_its_sql(spark, medium_dir, report, statement):
     assert_matches_sql(report(spark, medium_dir), statement, medium_dir)
