@@ -63,10 +63,12 @@ def read_boundary_editions(
 
 
 def nearest_successors(areas: DataFrame) -> DataFrame:
-    """Give each retired code the current area whose centre is nearest, and the distance."""
+    """Give each retired code the current area whose centre is nearest, and the distance.
+
+    In either edition, a code listed twice has the centre of its later row, even if that is null.
+    """
     centre = ["easting", "northing"]
-    current = keep_values(areas, "edition_year", NEW_EDITION)
-    old = edition(areas, OLD_EDITION, centre)
+    old, current = (edition(areas, year, centre) for year in (OLD_EDITION, NEW_EDITION))
     retired = checkpoint(old.join(current.select("area_code"), "area_code", "left_anti"))
     return nearest_neighbour(retired, current, *centre, "area_code").selectExpr(
         "area_code", "nearest AS nearest_code", "distance AS distance_m"

@@ -43,7 +43,7 @@ FROM (
         FROM (
             SELECT c.area_code AS code, c.easting::HUGEINT - retired.easting AS dx,
                    c.northing::HUGEINT - retired.northing AS dy
-            FROM health_areas AS c WHERE c.edition_year = 2020
+            FROM {_NEW} AS c
         )
         WHERE dx + dy IS NOT NULL
     ) AS best

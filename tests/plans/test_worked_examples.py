@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.areas.admissions import standardised_admission_rates
+from tallyhouse.plans.areas.boundaries import retired_area_nearest
 from tallyhouse.plans.areas.returns import returns_on_current_map, vaccine_before_after
+from tallyhouse.plans.areas.sql import NEAREST_SUCCESSORS_SQL
 from tallyhouse.plans.infections.rates import survey_revisions
 from tallyhouse.plans.sales.model import price_model_errors, price_model_predictions
 from tallyhouse.plans.sales.prices import postcode_district_prices
 from tallyhouse.plans.sales.repeat_sales import repeat_sales_index
 from tallyhouse.plans.sales.sql import RESALES_SQL
 from tallyhouse.plans.sales.star_schema import sales_star_schema
-from tests.comparison import assert_rows, run_sql, values_of
+from tests.comparison import assert_matches_sql, assert_rows, run_sql, values_of
 
 
 @pytest.fixture
@@ -87,6 +89,23 @@ def test_the_returns_of_a_retired_area_move_to_the_nearest_current_one(spark, wr
     )
 
 
+def test_an_area_listed_twice_lies_where_its_later_row_says(spark, write):
+    folder = write(
+        "health_areas",
+        "object_id edition_year area_code easting northing",
+        (1, 2018, "gone", 900, 900),
+        (2, 2018, "gone", 0, 0),
+        (3, 2020, "moved", 0, 1),
+        (4, 2020, "moved", 900, 900),
+        (5, 2020, "unplaced", 0, 2),
+        (6, 2020, "unplaced", None, None),
+        (7, 2020, "steady", 30, 40),
+    )
+    successors = retired_area_nearest(spark, folder)
+    assert_rows(successors, [("gone", "steady", 50.0)])
+    assert_matches_sql(successors, NEAREST_SUCCESSORS_SQL, folder)
+
+
 def test_held_out_prices_that_are_all_seven_too_high_give_that_error(spark, write):
     def sales(raised):
         rows = [
