@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.operators.snapshots import Snapshot
+from tallyhouse.operators.snapshots import Snapshot, checkpoint
 from tallyhouse.session import rows_per_block
 
 BROADCAST_SETTING = "spark.tallyhouse.llm.broadcastBytes"
@@ -15,6 +15,10 @@ BROADCAST_SETTING = "spark.tallyhouse.llm.broadcastBytes"
 _KEY_PARTS = {"doc_id": "bigint(doc_id)", "variant": "xxhash64(string(text))"}
 ROW_KEY = list(_KEY_PARTS)
 
+# A bitmap is broadcast as rows of 64 bits. With too many ids per row, few bits stay clear.
+_BYTES_PER_BITMAP_ROW = 24
+_MOST_IDS_PER_BITMAP_ROW = 32
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Reduce a corpus to ``doc_id``, ``variant`` and ``text``."""
@@ -28,8 +32,28 @@ def measured(side: Snapshot) -> DataFrame:
     The bound, 32 MiB unless the session sets another, is above Spark's usual one because the other
     side is often the whole corpus. Adaptive execution splits the hot keys of the shuffled join.
     """
-    bound = int(side.rows.sparkSession.conf.get(BROADCAST_SETTING, str(32 << 20)))
-    return side.rows.hint("broadcast" if side.byte_count <= bound else "merge")
+    return side.rows.hint("broadcast" if side.byte_count <= _broadcast_bound(side) else "merge")
+
+
+def sifted(docs: DataFrame, listed: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Split documents into those whose ``doc_id`` may be ``listed``, and some that surely are not.
+
+    Only the first need to be joined. A list too large to broadcast is hashed into a bitmap that is
+    within the bound by construction, and documents whose bit is clear stay out of the shuffle. If
+    the list itself can be broadcast, or would fill the bitmap, all documents are in the first part.
+    """
+    bound = _broadcast_bound(listed)
+    slots = bound // _BYTES_PER_BITMAP_ROW
+    if listed.byte_count <= bound or listed.row_count > slots * _MOST_IDS_PER_BITMAP_ROW:
+        return docs, docs.limit(0)
+    digest = F.xxhash64(F.col("doc_id").cast("bigint"))
+    own_slot = F.pmod(F.shiftright(digest, 6), slots)
+    own_bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
+    slot, bits = unused_name(docs, "slot"), unused_name(docs, "bits")
+    filled = listed.rows.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bit).alias(bits))
+    bitmap = F.broadcast(checkpoint(filled))
+    is_set = (F.col(slot) == own_slot) & (F.col(bits).bitwiseAND(own_bit) != 0)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
 
 
 def sized_for(df: DataFrame, row_count: int) -> DataFrame:
@@ -39,12 +63,21 @@ def sized_for(df: DataFrame, row_count: int) -> DataFrame:
 
 def only_rows(docs: DataFrame, keys: Snapshot) -> DataFrame:
     """Keep the documents that ``keys`` lists, by ``doc_id`` and, if it has one, ``variant``."""
-    return _filter_rows(docs, keys, "left_semi")
+    likely, _ = sifted(docs, keys)
+    return _filter_rows(likely, keys, "left_semi")
 
 
 def without_rows(docs: DataFrame, keys: Snapshot) -> DataFrame:
     """Remove the documents that ``keys`` lists, by ``doc_id`` and, if it has one, ``variant``."""
-    return _filter_rows(docs, keys, "left_anti")
+    likely, unlisted = sifted(docs, keys)
+    return _filter_rows(likely, keys, "left_anti").union(unlisted)
+
+
+def with_listed(texts: DataFrame, listed: Snapshot, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``listed``, or nulls, by ``keys`` that include ``doc_id``."""
+    likely, unlisted = sifted(texts, listed)
+    joined = likely.join(measured(listed), keys, "left")
+    return joined.unionByName(unlisted, allowMissingColumns=True)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -73,6 +106,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def _broadcast_bound(side: Snapshot) -> int:
+    return int(side.rows.sparkSession.conf.get(BROADCAST_SETTING, str(32 << 20)))
+
+
 def _filter_rows(docs: DataFrame, keys: Snapshot, how: str) -> DataFrame:
     parts = [part for part in ROW_KEY if part in keys.rows.columns]
     aliases = [unused_name(docs, f"listed_{part}") for part in parts]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_batches
-from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured
+from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, with_listed
 from tallyhouse.llm.spans import between, let, merged
 from tallyhouse.llm.super_kmers import LOAD_SCHEMA, PACKET_SCHEMA, REPEAT_SCHEMA, Partitioner
 from tallyhouse.operators.snapshots import Snapshot, snapshot
@@ -73,7 +73,7 @@ def remove_repeated_passages(
     if passes is None:
         passes = 1 if partitioner.buckets <= _DENSE_BUCKETS else 2
     stored = _removed_spans(ordered, partitioner, passes)
-    marked = texts.join(measured(stored), ROW_KEY, "left").select(
+    marked = with_listed(texts, stored, ROW_KEY).select(
         "doc_id",
         F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0).alias("words"),
         F.coalesce("removed", F.array()).alias("removed"),

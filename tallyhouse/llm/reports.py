@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike
-from tallyhouse.llm.corpus import measured
+from tallyhouse.llm.corpus import with_listed
 from tallyhouse.llm.cross_entropy import cross_entropy_difference
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.exact_duplicates import exact_duplicate_groups
@@ -74,7 +74,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     good = snapshot(labels.where("quality = 1").selectExpr("doc_id", "true AS good").distinct())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(measured(good), "doc_id", "left"), "good")
+    return cross_entropy_difference(with_listed(docs, good, ["doc_id"]), "good")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Limits under which a few hundred documents take the paths meant for billions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +9,11 @@ from tallyhouse.llm.corpus import BROADCAST_SETTING
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession, tight_limits: None) -> Iterator[None]:
-    spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
+def limit_broadcasts(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    yield lambda byte_count: spark.conf.set(BROADCAST_SETTING, str(byte_count))
     spark.conf.unset(BROADCAST_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(limit_broadcasts: Callable[[int], None], tight_limits: None) -> None:
+    limit_broadcasts(-1)
