@@ -15,9 +15,9 @@ BROADCAST_SETTING = "spark.tallyhouse.llm.broadcastBytes"
 _KEY_PARTS = {"doc_id": "bigint(doc_id)", "variant": "xxhash64(string(text))"}
 ROW_KEY = list(_KEY_PARTS)
 
-# A bitmap is broadcast as rows of 64 bits. With too many ids per row, few bits stay clear.
+# A bitmap is broadcast as rows of 64 bits. With too many keys per row, few bits stay clear.
 _BYTES_PER_BITMAP_ROW = 24
-_MOST_IDS_PER_BITMAP_ROW = 32
+_MOST_KEYS_PER_BITMAP_ROW = 32
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -35,25 +35,26 @@ def measured(side: Snapshot) -> DataFrame:
     return side.rows.hint("broadcast" if side.byte_count <= _broadcast_bound(side) else "merge")
 
 
-def sifted(docs: DataFrame, listed: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """Split documents into those whose ``doc_id`` may be ``listed``, and some that surely are not.
+def sifted(rows: DataFrame, listed: Snapshot, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose integer or binary ``key`` may be ``listed``, and unlisted ones.
 
     Only the first need to be joined. A list too large to broadcast is hashed into a bitmap that is
-    within the bound by construction, and documents whose bit is clear stay out of the shuffle. If
-    the list itself can be broadcast, or would fill the bitmap, all documents are in the first part.
+    within the bound by construction, and rows whose bit is clear stay out of the shuffle. If the
+    list itself can be broadcast, or would fill the bitmap, all rows are in the first part.
     """
     bound = _broadcast_bound(listed)
     slots = bound // _BYTES_PER_BITMAP_ROW
-    if listed.byte_count <= bound or listed.row_count > slots * _MOST_IDS_PER_BITMAP_ROW:
-        return docs, docs.limit(0)
-    digest = F.xxhash64(F.col("doc_id").cast("bigint"))
+    if listed.byte_count <= bound or listed.row_count > slots * _MOST_KEYS_PER_BITMAP_ROW:
+        return rows, rows.limit(0)
+    is_binary = dict(rows.dtypes).get(key) == "binary"
+    digest = F.xxhash64(F.col(key).cast("binary" if is_binary else "bigint"))
     own_slot = F.pmod(F.shiftright(digest, 6), slots)
     own_bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
-    slot, bits = unused_name(docs, "slot"), unused_name(docs, "bits")
+    slot, bits = unused_name(rows, "slot"), unused_name(rows, "bits")
     filled = listed.rows.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bit).alias(bits))
     bitmap = F.broadcast(checkpoint(filled))
     is_set = (F.col(slot) == own_slot) & (F.col(bits).bitwiseAND(own_bit) != 0)
-    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def sized_for(df: DataFrame, row_count: int) -> DataFrame:
@@ -73,9 +74,9 @@ def without_rows(docs: DataFrame, keys: Snapshot) -> DataFrame:
     return _filter_rows(likely, keys, "left_anti").union(unlisted)
 
 
-def with_listed(texts: DataFrame, listed: Snapshot, keys: list[str]) -> DataFrame:
-    """Add the other columns of ``listed``, or nulls, by ``keys`` that include ``doc_id``."""
-    likely, unlisted = sifted(texts, listed)
+def with_listed(rows: DataFrame, listed: Snapshot, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``listed`` by ``keys``, or nulls. The first key sifts the rows."""
+    likely, unlisted = sifted(rows, listed, keys[0])
     joined = likely.join(measured(listed), keys, "left")
     return joined.unionByName(unlisted, allowMissingColumns=True)
 

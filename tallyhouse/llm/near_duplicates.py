@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import from_texts
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import ROW_KEY, keyed_texts, measured, only_rows, sized_for, without_rows
+from tallyhouse.llm.corpus import (
+    ROW_KEY,
+    keyed_texts,
+    measured,
+    only_rows,
+    sifted,
+    sized_for,
+    with_listed,
+    without_rows,
+)
 from tallyhouse.llm.minhash import BYTES_PER_MINIMUM, SKETCH_TYPE, MinHash
 from tallyhouse.llm.rare_shingles import rare_shingle_buckets
 from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
@@ -74,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the first document of each distinct set, and links to it from all others."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    marked = linkable.join(measured(_leaders(linkable, "digest")), "digest", "left")
+    marked = with_listed(linkable, _leaders(linkable, "digest"), ["digest"])
     return (
         marked.where("leader IS NULL OR leader = doc_id").drop("leader"),
         marked.where("leader < doc_id").select("doc_id", "leader"),
@@ -99,7 +108,9 @@ def _band_buckets(sketches: DataFrame, method: MinHash) -> DataFrame:
 
 def _neighbourhoods(entries: DataFrame, method: MinHash, differing: str = "doc_id") -> Snapshot:
     """List the documents under each leader, with the ``load`` that they put on a task."""
-    shared = entries.join(measured(_leaders(entries, "bucket", differing)), "bucket")
+    leaders = _leaders(entries, "bucket", differing)
+    likely, _ = sifted(entries, leaders, "bucket")
+    shared = likely.join(measured(leaders), "bucket")
     load = f"greatest(n_shingles, {method.hashes}) AS load"
     return snapshot(shared.selectExpr(*ROW_KEY, load, "leader").distinct())
 

@@ -78,6 +78,19 @@ def test_a_report_matches_its_sql(spark, medium_dir, report, statement):
     assert_matches_sql(report(spark, medium_dir), statement, medium_dir)
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (reports.near_duplicates, sql.NEAR_DUPLICATES_SQL),
+        (reports.repeated_passages, sql.REPEATED_PASSAGES_SQL),
+    ],
+    ids=["near", "passages"],
+)
+def test_sifting_changes_no_row(spark, medium_dir, limit_broadcasts, report, statement):
+    limit_broadcasts(1000)
+    assert_matches_sql(report(spark, medium_dir), statement, medium_dir)
+
+
 @pytest.mark.parametrize(
     ("report", "label", "accuracy"),
     [(reports.quality_scores, "quality", 0.97), (reports.toxicity_scores, "toxic", 0.92)],
