@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import measured, unused_name
+from tallyhouse.llm.corpus import unused_name, with_listed
 from tallyhouse.llm.spans import finding, let, matches, only_if, redacted
 from tallyhouse.llm.trigram_queries import EVERY_TEXT, Query, trigram_query
 from tallyhouse.operators.snapshots import snapshot
@@ -53,8 +53,9 @@ RULES = (
 )
 
 # Rows that share an id, or have none, share a bit. That can only add candidates.
-_BLOCK = "shiftright(coalesce(bigint(doc_id), 0), 6)"
-_BIT = "shiftleft(1L, int(coalesce(bigint(doc_id), 0) & 63))"
+_ID = "coalesce(bigint(doc_id), 0)"
+_BLOCK = f"shiftright({_ID}, 6)"
+_BIT = f"shiftleft(1L, int({_ID} & 63))"
 
 
 def trigram_index(docs: DataFrame) -> DataFrame:
@@ -85,6 +86,16 @@ def candidate_bitmaps(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return blocks.agg(bitmaps.alias("bitmaps")).where("exists(bitmaps, bitmap -> bitmap != 0)")
 
 
+def candidate_documents(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
+    """Return each candidate's ``doc_id``, with the places of the ``queries`` that select it."""
+    set_bits = "filter(sequence(0, 63), at -> exists(bitmaps, bitmap -> getbit(bitmap, at) = 1))"
+    bits = candidate_bitmaps(index, queries).withColumn("bit", F.explode(F.expr(set_bits)))
+    return bits.selectExpr(
+        "shiftleft(block, 6) | bit AS doc_id",
+        "filter(sequence(0, size(bitmaps) - 1), at -> getbit(bitmaps[at], bit) = 1) AS queries",
+    )
+
+
 def find_secrets(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
@@ -100,24 +111,21 @@ def find_secrets(
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule, query in queries.items() if query != EVERY_TEXT]
-    candidates = candidate_bitmaps(
+    candidates = candidate_documents(
         trigram_index(docs) if index is None else index, [queries[rule] for rule in indexed]
     )
-    block, bitmaps = unused_name(docs, f"{output}_block"), unused_name(docs, f"{output}_bitmaps")
+    key, selected_by = unused_name(docs, f"{output}_id"), unused_name(docs, f"{output}_queries")
 
     def spans(rank: int, rule: Rule) -> Column:
         verified = _verified(rule, rank)
         if rule not in indexed:
             return verified
-        return only_if(F.col(bitmaps)[indexed.index(rule)].bitwiseAND(F.expr(_BIT)) != 0, verified)
+        return only_if(F.array_contains(selected_by, indexed.index(rule)), verified)
 
     found = F.sort_array(F.concat(*(spans(rank, rule) for rank, rule in enumerate(rules))))
-    return (
-        docs.withColumn(block, F.expr(_BLOCK))
-        .join(measured(snapshot(candidates)).toDF(block, bitmaps), block, "left")
-        .withColumn(output, found)
-        .drop(block, bitmaps)
-    )
+    listed = snapshot(candidates.toDF(key, selected_by))
+    marked = with_listed(docs.withColumn(key, F.expr(_ID)), listed, [key])
+    return marked.withColumn(output, found).drop(key, selected_by)
 
 
 def redact_secrets(

@@ -105,3 +105,14 @@ def test_overlapping_secrets_are_masked_once(spark):
     }
     docs = corpus(spark, enumerate(masked))
     assert_rows(redact_secrets(docs, mask="#"), enumerate(masked.values()))
+
+
+@pytest.mark.parametrize("bound", [1 << 20, 300, -1], ids=["broadcast", "sifted", "shuffled"])
+def test_secrets_are_found_under_any_id_and_broadcast_bound(spark, limit_broadcasts, bound):
+    limit_broadcasts(bound)
+    texts = {"password = abcdefgh": ["assign"], "f" * 32: ["hex"], "plain words": []}
+    ids = [-(1 << 63), (1 << 63) - 1, None, *range(-70, 70)]
+    rows = [(doc_id, list(texts)[max(place - 2, 0) % 3]) for place, doc_id in enumerate(ids)]
+    found = find_secrets(corpus(spark, rows)).select("doc_id", "spans.kind").collect()
+    assert len(found) == len(rows)
+    assert dict(found) == {doc_id: texts[text] for doc_id, text in rows}
