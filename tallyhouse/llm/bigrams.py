@@ -2,6 +2,9 @@
 
 A *pack* holds the token ids of many documents, each followed by ``END``. That token is also the
 context of the next document's first word, so the bigrams of a pack are its adjacent tokens.
+
+Ids refer to the pack's own sorted list of word hashes. Between packs, words and bigrams go by their
+64-bit hashes, the *keys*. A bucket is a range of keys, so sorted keys are in the order of buckets.
 """
 
 from collections.abc import Iterator
@@ -9,19 +12,31 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from tallyhouse.llm.packing import bucket_of, pack, runs, unpack
-from tallyhouse.llm.words import WITHOUT_PUNCTUATION, hash_words, owners, split_words, text_chunks
-
-WORD_COUNT_SCHEMA = "word bigint, in_target bigint, in_all bigint"
-PACK_SCHEMA = "doc_ids array<bigint>, is_target array<boolean>, tokens binary"
+from tallyhouse.llm.packing import pack, runs, unpack
+from tallyhouse.llm.words import (
+    WITHOUT_PUNCTUATION,
+    hash_runs,
+    hash_words,
+    owners,
+    split_words,
+    text_chunks,
+)
+
+PACK_SCHEMA = (
+    "doc_ids array<bigint>, is_target array<boolean>, tokens binary, words binary,"
+    " in_target bigint, in_all bigint"
+)
+VOCABULARY_SCHEMA = "words bigint, in_target bigint, in_all bigint"
 COUNTS_SCHEMA = "pack bigint, bucket bigint, counts binary"
 LOSS_SCHEMA = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 END, UNKNOWN, FIRST_WORD = range(3)
 
+# Words that the target has only once stand for those that it lacks, and give UNKNOWN its counts.
+_LEAST_USES = 2
+
 
 class _Stretch(NamedTuple):
     """Consecutive documents, with the hashes of all their words."""
@@ -32,29 +47,63 @@ class _Stretch(NamedTuple):
     words: np.ndarray
 
 
-def count_words(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Count word hashes, in the target and in all documents, a pack's worth at a time."""
+def make_packs(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Turn documents into packs, each with its number of words in the target and in all."""
     for stretch in _stretches(batches, pack_tokens):
-        words, _, (in_target, in_all) = _tally(
-            stretch.words, np.repeat(stretch.is_target, stretch.lengths), None
+        words, ids = np.unique(stretch.words, return_inverse=True)
+        whole = [0, len(stretch.lengths)]
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays(whole, stretch.doc_ids),
+                "is_target": pa.ListArray.from_arrays(whole, pa.array(stretch.is_target)),
+                "tokens": [pack([np.insert(ids + FIRST_WORD, np.cumsum(stretch.lengths), END)])],
+                "words": [pack([np.diff(words, prepend=0)])],
+                "in_target": [stretch.lengths[stretch.is_target].sum()],
+                "in_all": [len(ids)],
+            }
         )
-        yield pa.record_batch({"word": words, "in_target": in_target, "in_all": in_all})
+
+
+def word_requests(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send each pack's distinct words, with their counts, to their buckets."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        tokens, doc, is_target = _opened(row)
+        counts = np.array([np.bincount(tokens, is_target[doc]), np.bincount(tokens)], np.int64)
+        yield from _requests(row["pack"], _words(row), counts[:, FIRST_WORD:], buckets).to_batches()
+
+
+def bigram_requests(packs: pa.Table, word_answers: pa.Table, buckets: int) -> pa.Table:
+    """Send one pack's distinct bigrams, with their counts, to their buckets."""
+    (row,) = packs.to_pylist()
+    tokens, doc, is_target = _opened(row)
+    tokens = _with_unknown(tokens, _received(word_answers))
+    bigrams, _, counts = _tally(_bigrams(tokens, _words(row)), is_target[doc], None)
+    return _requests(row["pack"], bigrams, counts, buckets)
+
+
+def vocabulary_size(requests: pa.Table) -> pa.Table:
+    """Count the vocabulary's words in one bucket, and their uses in the target and in all."""
+    _, _, totals = _added_up(requests)
+    in_target, in_all = totals[:, totals[0] >= _LEAST_USES]
+    return pa.table(
+        {"words": [len(in_all)], "in_target": [in_target.sum()], "in_all": [in_all.sum()]}
+    )
 
 
 def total_counts(requests: pa.Table) -> pa.Table:
-    """Add up one bucket's bigram counts, and answer each pack with the totals of its bigrams."""
+    """Add up one bucket's counts, and answer each pack with the totals of its keys."""
     _, shares, totals = _added_up(requests)
     return _answers(requests, shares, totals)
 
 
 def merged_request(requests: pa.Table) -> pa.Table:
     """Turn the requests that one ``relay`` holds for a bucket into a single request of its own."""
-    bigrams, _, totals = _added_up(requests)
+    keys, _, totals = _added_up(requests)
     return pa.table(
         {
             "pack": requests["relay"][:1],
             "bucket": requests["bucket"][:1],
-            "counts": [pack([np.diff(bigrams, prepend=0), *totals])],
+            "counts": [pack([np.diff(keys, prepend=0), *totals])],
         }
     )
 
@@ -67,60 +116,36 @@ def relayed_counts(requests: pa.Table, answer: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class BigramModels:
-    """The shared vocabulary, and the count of each token id in the target and in all documents."""
+    """What all packs share of the two models.
 
-    vocabulary: np.ndarray
-    token_counts: np.ndarray
+    ``kinds`` is the number of distinct tokens. For the target and then for all documents, ``sizes``
+    has the number of tokens, and ``mark_counts`` the uses of ``END`` and ``UNKNOWN``.
+    """
+
+    kinds: int
+    sizes: np.ndarray
+    mark_counts: np.ndarray
     smoothing: float
-    pack_tokens: int
-    buckets: int
-
-    def packs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn documents into packs."""
-        vocabulary = pd.Index(self.vocabulary)
-        for stretch in _stretches(batches, self.pack_tokens):
-            ids = vocabulary.get_indexer(stretch.words) + FIRST_WORD
-            whole = [0, len(stretch.lengths)]
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays(whole, stretch.doc_ids),
-                    "is_target": pa.ListArray.from_arrays(whole, pa.array(stretch.is_target)),
-                    "tokens": [pack([np.insert(ids, np.cumsum(stretch.lengths), END)])],
-                }
-            )
-
-    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each pack's distinct bigrams, with their counts, to their buckets."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            tokens, doc, is_target = _opened(row)
-            bigrams, _, counts = _tally(self._bigrams(tokens), is_target[doc], None)
-            buckets, order = self._bucket_order(bigrams)
-            bigrams, counts = bigrams[order], counts[:, order]
-            requests = [
-                {
-                    "pack": row["pack"],
-                    "bucket": bucket,
-                    "counts": pack([np.diff(bigrams[own], prepend=0), *counts[:, own]]),
-                }
-                for bucket, own in runs(buckets[order])
-            ]
-            yield pa.RecordBatch.from_pylist(requests)
 
     def losses(self, packs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Give each document of one pack its bits per token under both models."""
+        """Give each document of one pack its bits per token under both models.
+
+        ``answers`` has the totals of the pack's words, of ``width`` 1, and of its bigrams, of 2.
+        """
         (row,) = packs.to_pylist()
         tokens, doc, is_target = _opened(row)
-        bigrams, which = np.unique(self._bigrams(tokens), return_inverse=True)
-        totals = np.empty((2, len(bigrams)), np.int64)
-        parts = [unpack(packed, 2) for packed in answers.sort_by("bucket")["counts"].to_pylist()]
-        totals[:, self._bucket_order(bigrams)[1]] = np.concatenate(parts, axis=1)
+        widths = answers["width"].to_numpy()
+        word_totals, totals = (_received(answers.filter(widths == width)) for width in (1, 2))
+        tokens = _with_unknown(tokens, word_totals)
+        token_counts = np.concatenate([self.mark_counts, word_totals], axis=1)
+        _, which = np.unique(_bigrams(tokens, _words(row)), return_inverse=True)
         lengths = np.bincount(doc)
         own_pairs, own_tokens = _uses_in_document(which, doc), _uses_in_document(tokens, doc)
-        sizes, kinds = self.token_counts.sum(axis=1), self.token_counts.shape[1]
+        sizes, kinds = self.sizes, self.kinds
 
         def loss(model: int, is_counted: np.ndarray) -> np.ndarray:
             scale, is_own = sizes[0] / max(sizes[model], 1), is_counted[doc]
-            uses = scale * (self.token_counts[model][tokens] - own_tokens * is_own)
+            uses = scale * (token_counts[model][tokens] - own_tokens * is_own)
             chance = (uses + 1) / (scale * (sizes[model] - lengths * is_counted) + kinds)[doc]
             chance *= self.smoothing
             chance += scale * (totals[model][which] - own_pairs * is_own)
@@ -137,13 +162,6 @@ class BigramModels:
             }
         )
 
-    def _bigrams(self, tokens: np.ndarray) -> np.ndarray:
-        return np.roll(tokens, 1) * self.token_counts.shape[1] + tokens
-
-    def _bucket_order(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        buckets = bucket_of(bigrams, self.buckets).astype(np.min_scalar_type(self.buckets))
-        return buckets, np.argsort(buckets, kind="stable")
-
 
 def _stretches(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator[_Stretch]:
     def joined(parts: list[_Stretch]) -> _Stretch:
@@ -165,12 +183,25 @@ def _stretches(batches: Iterator[pa.RecordBatch], pack_tokens: int) -> Iterator[
         yield joined(held)
 
 
+def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """Cut sorted keys and their counts into one request per bucket."""
+    shares = dict(runs((((keys >> 32) + (1 << 31)) * buckets) >> 32))
+    packed = [pack([np.diff(keys[own], prepend=0), *counts[:, own]]) for own in shares.values()]
+    return pa.table(
+        {
+            "pack": pa.array([sender] * len(shares), pa.int64()),
+            "bucket": pa.array(list(shares), pa.int64()),
+            "counts": pa.array(packed, pa.binary()),
+        }
+    )
+
+
 def _added_up(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Return the distinct bigrams, those of each request by number, and their summed counts."""
+    """Return the distinct keys, those of each request by number, and their summed counts."""
     parts = [unpack(packed, 3) for packed in requests["counts"].to_pylist()]
     asked = np.concatenate([np.cumsum(part[0]) for part in parts])
-    bigrams, which, totals = _tally(asked, *np.concatenate([part[1:] for part in parts], axis=1))
-    return bigrams, np.split(which, np.cumsum([part.shape[1] for part in parts])[:-1]), totals
+    keys, which, totals = _tally(asked, *np.concatenate([part[1:] for part in parts], axis=1))
+    return keys, np.split(which, np.cumsum([part.shape[1] for part in parts])[:-1]), totals
 
 
 def _answers(requests: pa.Table, shares: list[np.ndarray], totals: np.ndarray) -> pa.Table:
@@ -178,6 +209,14 @@ def _answers(requests: pa.Table, shares: list[np.ndarray], totals: np.ndarray) -
     return requests.select(["pack", "bucket"]).append_column("counts", answers)
 
 
+def _received(answers: pa.Table) -> np.ndarray:
+    """Join the answers to one pack into both totals of its sorted keys, if it has any."""
+    if not len(answers):
+        return np.zeros((2, 0), np.int64)
+    parts = [unpack(packed, 2) for packed in answers.sort_by("bucket")["counts"].to_pylist()]
+    return np.concatenate(parts, axis=1)
+
+
 def _tally(
     keys: np.ndarray, in_target: np.ndarray, in_all: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,6 +233,22 @@ def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, owners(lengths), np.array(row["is_target"])
 
 
+def _words(row: dict) -> np.ndarray:
+    return np.cumsum(unpack(row["words"], 1)[0])
+
+
+def _with_unknown(tokens: np.ndarray, word_totals: np.ndarray) -> np.ndarray:
+    """Replace the words outside the vocabulary by ``UNKNOWN``."""
+    is_known = np.concatenate([np.ones(FIRST_WORD, bool), word_totals[0] >= _LEAST_USES])
+    return np.where(is_known[tokens], tokens, UNKNOWN)
+
+
+def _bigrams(tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Give each token the key of the bigram that it ends."""
+    hashes = np.concatenate([[END, UNKNOWN], words]).view(np.uint64)
+    return hash_runs(hashes[np.insert(tokens, 0, END)], 2).view(np.int64)
+
+
 def _uses_in_document(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
     keys = doc * (values.max() + 1) + values
     _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)

@@ -4,10 +4,11 @@ Two word bigram models are counted, one on the target documents and one on all.
 vocabulary and smoothing, and the background's counts are scaled to the size of the target, so a
 difference in loss reflects the text and not the amount of training data.
 
-No bigram is pruned, so the models grow with the corpus and are never in one place. Each pack of
-documents sends its distinct bigrams to buckets, which add them up and send the totals back. However
-frequent a bigram is, it travels once per pack. Where that is still too often for one task, relays
-each add up the counts of some packs first.
+The vocabulary has no bound and no bigram is pruned, so the models grow with the corpus and are
+never in one place. Each pack of documents sends its distinct words to buckets, which add them up
+and send the totals back. The pack then knows which of its words are in the vocabulary, and does the
+same with its bigrams. However frequent a word or bigram is, it travels once per pack. Where that is
+still too often for one task, relays each add up the counts of some packs first.
 
 Every row counts with its whole text, also if it is repeated or its id is null. No rows give no
 rows, and other columns are ignored whatever their names.
@@ -18,13 +19,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnLike, column
 from tallyhouse.llm import bigrams
 from tallyhouse.llm.batches import map_batches
-from tallyhouse.operators.snapshots import snapshot
+from tallyhouse.operators.snapshots import Snapshot, checkpoint, snapshot
 from tallyhouse.session import shuffle_partitions
 
 
@@ -32,7 +33,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: ColumnLike,
     *,
-    least_share: float = 1e-6,
     smoothing: float = 1000.0,
     pack_tokens: int = 750_000,
     packs_per_task: int = 50_000,
@@ -44,12 +44,11 @@ def cross_entropy_difference(
     counts are left out of both models when it is scored, but those of its copies are not.
 
     Tokens are words without ASCII case and punctuation, and one end mark, which is all that a null
-    or empty text has. The vocabulary is the words that the target has twice or more and that make
-    up ``least_share`` of it, so it has at most ``1 / least_share`` entries. All other words count
-    as one unknown word. A word's chance after another is ``(pairs + smoothing * p) / (uses of the
-    other + smoothing)``, where ``p`` is its add-one unigram chance. Without a target all scores
-    are 0. ``pack_tokens`` and ``packs_per_task`` bound a task's memory and do not change the
-    result.
+    or empty text has. The vocabulary is all words that the target has twice or more, however large
+    it is. All other words count as one unknown word. A word's chance after another is ``(pairs +
+    smoothing * p) / (uses of the other + smoothing)``, where ``p`` is its add-one unigram chance.
+    Without a target all scores are 0. ``pack_tokens`` and ``packs_per_task`` bound a task's memory
+    and do not change the result.
     """
     if packs_per_task < 2:
         raise ValueError(f"A task must add up at least 2 packs, not {packs_per_task}")
@@ -58,50 +57,76 @@ def cross_entropy_difference(
         F.expr("string(text) AS text"),
         column(is_target).eqNullSafe(True).alias("is_target"),
     )
-    vocabulary, token_counts = _vocabulary(texts, least_share, pack_tokens)
-    buckets = max(
-        math.ceil(token_counts[1].sum() / pack_tokens), shuffle_partitions(docs.sparkSession)
-    )
-    models = bigrams.BigramModels(vocabulary, token_counts, smoothing, pack_tokens, buckets)
+    packs = _packs(texts, pack_tokens)
+    tokens = packs.metrics["words_in_all"] + packs.metrics["ends_in_all"]
+    buckets = max(math.ceil(tokens / pack_tokens), shuffle_partitions(docs.sparkSession))
+    ask_for_words = partial(bigrams.word_requests, buckets=buckets)
+    words = map_batches(packs.rows.drop("doc_ids"), ask_for_words, bigrams.COUNTS_SCHEMA)
+    models = _models(packs, _vocabulary_size(words, packs.row_count, packs_per_task), smoothing)
+
+    def ask_for_bigrams(pack: pa.Table, totals: pa.Table) -> pa.Table:
+        return bigrams.bigram_requests(pack, totals, buckets)
 
     def score_pack(pack: pa.Table, totals: pa.Table) -> pa.Table:
         return models.losses(pack, totals)
 
-    unnumbered = map_batches(texts, models.packs, bigrams.PACK_SCHEMA)
-    packs = snapshot(unnumbered.withColumn("pack", F.monotonically_increasing_id()))
-    requests = map_batches(packs.rows.drop("doc_ids"), models.requests, bigrams.COUNTS_SCHEMA)
-    answers = _totals(requests, packs.row_count, packs_per_task)
-    paired = packs.rows.groupBy("pack").cogroup(answers.groupBy("pack"))
-    losses = paired.applyInArrow(score_pack, bigrams.LOSS_SCHEMA)
+    by_pack = packs.rows.groupBy("pack")
+    word_totals = checkpoint(_totals(words, packs.row_count, packs_per_task))
+    with_words = by_pack.cogroup(word_totals.groupBy("pack"))
+    pairs = with_words.applyInArrow(ask_for_bigrams, bigrams.COUNTS_SCHEMA)
+    pair_totals = _totals(pairs, packs.row_count, packs_per_task)
+    answers = word_totals.selectExpr("*", "1 AS width").union(pair_totals.selectExpr("*", "2"))
+    losses = by_pack.cogroup(answers.groupBy("pack")).applyInArrow(score_pack, bigrams.LOSS_SCHEMA)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _packs(texts: DataFrame, pack_tokens: int) -> Snapshot:
+    """Store the texts as numbered packs, and count their words and end marks."""
+    make_packs = partial(bigrams.make_packs, pack_tokens=pack_tokens)
+    unnumbered = map_batches(texts, make_packs, bigrams.PACK_SCHEMA)
+    counts = {
+        "words_in_target": "in_target",
+        "words_in_all": "in_all",
+        "ends_in_target": "size(array_remove(is_target, false))",
+        "ends_in_all": "size(is_target)",
+    }
+    sums = {name: F.expr(f"coalesce(sum({count}), 0)") for name, count in counts.items()}
+    return snapshot(unnumbered.withColumn("pack", F.monotonically_increasing_id()), **sums)
+
+
+def _models(packs: Snapshot, vocabulary_size: list[int], smoothing: float) -> bigrams.BigramModels:
+    """Derive what all packs share. Every use of a word outside the vocabulary is one of UNKNOWN."""
+    words, ends = (
+        np.array([packs.metrics[f"{name}_in_target"], packs.metrics[f"{name}_in_all"]])
+        for name in ("words", "ends")
+    )
+    known, *uses = vocabulary_size
+    mark_counts = np.column_stack([ends, words - uses])
+    return bigrams.BigramModels(bigrams.FIRST_WORD + known, words + ends, mark_counts, smoothing)
+
+
+def _vocabulary_size(requests: DataFrame, senders: int, senders_per_task: int) -> list[int]:
+    """Return the number of the vocabulary's words, and of their uses in the target and in all."""
+    while senders > senders_per_task:
+        senders = math.ceil(senders / senders_per_task)
+        by_relay = _by_relay(requests, senders)
+        requests = by_relay.applyInArrow(bigrams.merged_request, bigrams.COUNTS_SCHEMA)
+    by_bucket = requests.groupBy("bucket")
+    sizes = by_bucket.applyInArrow(bigrams.vocabulary_size, bigrams.VOCABULARY_SCHEMA)
+    return [total or 0 for total in sizes.groupBy().sum().first()]
+
+
 def _totals(requests: DataFrame, senders: int, senders_per_task: int) -> DataFrame:
-    """Answer each request with its bigrams' totals, through as many levels of relays as needed."""
+    """Answer each request with its keys' totals, through as many levels of relays as needed."""
     if senders <= senders_per_task:
         return requests.groupBy("bucket").applyInArrow(bigrams.total_counts, bigrams.COUNTS_SCHEMA)
     relays = math.ceil(senders / senders_per_task)
-    held = requests.withColumn("relay", F.pmod(F.xxhash64("pack"), relays))
-    by_relay = held.groupBy("relay", "bucket")
+    by_relay = _by_relay(requests, relays)
     merged = by_relay.applyInArrow(bigrams.merged_request, bigrams.COUNTS_SCHEMA)
     answers = _totals(merged, relays, senders_per_task).groupBy("pack", "bucket")
     return by_relay.cogroup(answers).applyInArrow(bigrams.relayed_counts, bigrams.COUNTS_SCHEMA)
 
 
-def _vocabulary(
-    texts: DataFrame, least_share: float, pack_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count all words. Return the vocabulary's hashes, and both counts of every token id."""
-    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("in_target", "in_all")}
-    count_words = partial(bigrams.count_words, pack_tokens=pack_tokens)
-    counted = map_batches(texts, count_words, bigrams.WORD_COUNT_SCHEMA).groupBy("word")
-    words = snapshot(counted.agg(*(total.alias(name) for name, total in sums.items())), **sums)
-
-    least_uses = max(2, least_share * words.metrics["in_target"])
-    known = words.rows.where(F.col("in_target") >= least_uses).toArrow()
-    known = known.sort_by([("in_all", "descending"), ("word", "ascending")])
-    counts = np.zeros((2, bigrams.FIRST_WORD + len(known)), np.int64)
-    counts[:, bigrams.FIRST_WORD :] = [known[name].to_numpy() for name in sums]
-    counts[:, bigrams.UNKNOWN] = [words.metrics[name] for name in sums] - counts.sum(axis=1)
-    counts[:, bigrams.END] = tuple(texts.agg(F.count_if("is_target"), F.count("*")).first())
-    return known["word"].to_numpy(), counts
+def _by_relay(requests: DataFrame, relays: int) -> GroupedData:
+    held = requests.withColumn("relay", F.pmod(F.xxhash64("pack"), relays))
+    return held.groupBy("relay", "bucket")

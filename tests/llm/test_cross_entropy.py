@@ -60,6 +60,16 @@ def test_unmarked_texts_in_the_targets_word_order_score_lowest(spark):
     assert_rows(scores.selectExpr("doc_id", "score < 0"), [(n, n < 200) for n in range(400)])
 
 
+def test_a_word_used_twice_is_known_however_large_the_target(spark):
+    # Made up for the test: 2.5 million words of filler, a rare word, and gibberish in its place.
+    filler = spark.range(10, 260, 1, 2).selectExpr("id", "repeat('a b ', 5000)", "true")
+    rows = [(0, "a quokka b", True)] * 2 + [(1, "a quokka b", False), (2, "a xqzzv b", False)]
+    docs = spark.createDataFrame(rows, SCHEMA).union(filler)
+    scores = cross_entropy_difference(docs, "wanted")
+    losses = dict(scores.select("doc_id", "target_loss").collect())
+    assert losses[1] < losses[2] - 1
+
+
 def test_without_a_target_all_scores_are_zero(spark):
     docs = spark.createDataFrame([(1, "a b a b", False), (2, None, None)], SCHEMA)
     assert values_of(cross_entropy_difference(docs, "wanted").select("score")) == [0.0, 0.0]
