@@ -6,7 +6,8 @@ Ensemble" (2016), and each partition is searched with signatures of document seg
 longer than its items. Under one hash function, an item's least shingle is in the document with a
 chance equal to the containment, and is then the least of its segment at least half of the time.
 That holds for any length of document, and wherever the shingles lie. Every candidate is verified
-against all shingles of the document.
+against all shingles of the document. Items with fewer words than a shingle are indexed apart, by
+their number of words, and searched in the same pass with document shingles of just that many.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is
 searched shard by shard, with one pass over the documents each. A shard's matches are stored before
@@ -19,8 +20,8 @@ reports and kept by the filter.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ from tallyhouse.llm.words import (
     run_starts,
     segment_sums,
     shingles,
+    split_words,
     text_chunks,
 )
 from tallyhouse.operators.joins import join_on
@@ -77,8 +79,7 @@ class Containment:
 
     def shingles(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hash the shingles of each text, in order."""
-        lowered = [text.decode(errors="replace").casefold().encode() for text in texts]
-        return shingles(lowered, self.shingle_words, WITHOUT_PUNCTUATION)
+        return shingles(_folded(texts), self.shingle_words, WITHOUT_PUNCTUATION)
 
 
 def contained_items(
@@ -87,8 +88,9 @@ def contained_items(
     """Return a row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
     The columns are the document's ``ROW_KEY``, ``item_id``, ``shared``, ``item_shingles`` and
-    ``containment``. An item without words is in no document, and one shorter than a shingle only
-    in a document of just those words. Repeated items count once. Null ids are reported as null.
+    ``containment``. An item without words is in no document, and one shorter than a shingle is in
+    every document that has its words in a row. Repeated items count once. Null ids are reported as
+    null.
     """
     items = snapshot(benchmark.selectExpr("bigint(item_id)", "string(text)").distinct())
     index_bytes = 4 * items.byte_count + items.row_count * method.hashes * (16 + _SLOTS_PER_MINIMUM)
@@ -96,8 +98,8 @@ def contained_items(
 
     def search(shard: int) -> DataFrame:
         own = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard)
-        index = _Index(own.toArrow(), method)
-        return checkpoint(map_batches(keyed_texts(docs), index.search, _MATCH_SCHEMA))
+        find = partial(_search, indexes=_indexes(own.toArrow(), method))
+        return checkpoint(map_batches(keyed_texts(docs), find, _MATCH_SCHEMA))
 
     matches = reduce(DataFrame.union, map(search, range(shards)))
     return matches.withColumn("containment", F.col("shared") / F.col("item_shingles"))
@@ -136,15 +138,17 @@ def drop_contaminated(
 
 
 class _Index:
-    """The minima and the full shingle sets of some items."""
+    """The minima and the full shingle sets of some items, all of which have words."""
 
     def __init__(self, items: pa.Table, method: Containment) -> None:
-        self.method, self.functions = method, list(zip(*hash_family(method.hashes, method.seed)))
         sets = [distinct_per_text(*method.shingles(part)) for _, part in text_chunks(items["text"])]
-        sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
-        self.item_ids = items["item_id"].combine_chunks().filter(pa.array(sizes > 0))
-        self.sets, self.sizes = np.concatenate([values for values, _ in sets]), sizes[sizes > 0]
+        self.item_ids = items["item_id"].combine_chunks()
+        self.sets = np.concatenate([values for values, _ in sets])
+        self.sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
         self.starts = bounds_of(self.sizes)[:-1]
+        # An only shingle is the least under every function, so one function cannot miss it.
+        hashes = method.hashes if (self.sizes > 1).any() else 1
+        self.method, self.functions = method, list(zip(*hash_family(hashes, method.seed)))
 
         partitions = np.minimum(np.log2(self.sizes), _PARTITIONS - 1).astype(np.uint64)
         self.partitions = set(partitions.tolist())
@@ -156,25 +160,24 @@ class _Index:
         self.slots = np.zeros(1 << (len(keys) * _SLOTS_PER_MINIMUM // 2).bit_length(), bool)
         self.slots[self._slot(keys)] = True
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn batches of documents into batches of verified matches."""
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]) if self.partitions else ():
-                values, bounds = self.method.shingles(texts)
-                matches = [
-                    self._verified(rows.start + at, values[bounds[at] : bounds[at + 1]], items)
-                    for at, items in self._candidates(values, bounds)
-                ]
-                if matches:
-                    row, item, shared = np.concatenate(matches, axis=1)
-                    yield pa.record_batch(
-                        {
-                            **{name: batch[name].take(row) for name in ROW_KEY},
-                            "item_id": self.item_ids.take(item),
-                            "shared": shared,
-                            "item_shingles": self.sizes[item],
-                        }
-                    )
+    def search(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Turn a batch of documents into batches of verified matches."""
+        for rows, texts in text_chunks(batch["text"]):
+            values, bounds = self.method.shingles(texts)
+            matches = [
+                self._verified(rows.start + at, values[bounds[at] : bounds[at + 1]], items)
+                for at, items in self._candidates(values, bounds)
+            ]
+            if matches:
+                row, item, shared = np.concatenate(matches, axis=1)
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name].take(row) for name in ROW_KEY},
+                        "item_id": self.item_ids.take(item),
+                        "shared": shared,
+                        "item_shingles": self.sizes[item],
+                    }
+                )
 
     def _candidates(
         self, values: np.ndarray, bounds: np.ndarray
@@ -225,3 +228,24 @@ class _Index:
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return keys.view(np.int64) & (len(self.slots) - 1)
+
+
+def _indexes(items: pa.Table, method: Containment) -> list[_Index]:
+    """Index the items that have words, each with shingles no wider than itself."""
+    words = (split_words(_folded(p), WITHOUT_PUNCTUATION) for _, p in text_chunks(items["text"]))
+    word_counts = np.concatenate([np.diff(part.bounds) for part in words])
+    widths = np.minimum(word_counts, method.shingle_words)
+    return [
+        _Index(items.filter(widths == width), replace(method, shingle_words=width))
+        for width in np.unique(widths[widths > 0]).tolist()
+    ]
+
+
+def _search(batches: Iterator[pa.RecordBatch], indexes: list[_Index]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index in indexes:
+            yield from index.search(batch)
+
+
+def _folded(texts: Sequence[bytes]) -> list[bytes]:
+    return [text.decode(errors="replace").casefold().encode() for text in texts]

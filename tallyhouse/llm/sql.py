@@ -7,6 +7,10 @@ _SHINGLES = """list_distinct([
     array_to_string(words[place:place + 4], ' ')
     FOR place IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
 ])"""
+_RUNS_OF_WIDTH = """list_distinct([
+    array_to_string(words[place:place + width - 1], ' ')
+    FOR place IN range(1, len(words) - width + 2)
+])"""
 
 EXACT_DUPLICATES_SQL = r"""
 SELECT doc_id, first(doc_id) OVER (equal ORDER BY size DESC, doc_id) AS keep_id,
@@ -40,12 +44,15 @@ FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY
 """
 
 BENCHMARK_CONTAMINATION_SQL = f"""
-WITH wanted AS (
-    SELECT item_id, len({_SHINGLES}) AS size, unnest({_SHINGLES}) AS shingle
-    FROM (SELECT DISTINCT item_id, {_BARE_WORDS} AS words FROM benchmark)
+WITH items AS (
+    SELECT DISTINCT item_id, {_BARE_WORDS} AS words, least(len(words), 5) AS width
+    FROM benchmark
+    WHERE width > 0
+), wanted AS (
+    SELECT item_id, len({_RUNS_OF_WIDTH}) AS size, unnest({_RUNS_OF_WIDTH}) AS shingle FROM items
 ), held AS (
-    SELECT doc_id, unnest({_SHINGLES}) AS shingle
-    FROM (SELECT doc_id, {_BARE_WORDS} AS words FROM documents)
+    SELECT doc_id, unnest({_RUNS_OF_WIDTH}) AS shingle
+    FROM (SELECT doc_id, {_BARE_WORDS} AS words FROM documents), (SELECT DISTINCT width FROM items)
 ), matches AS (
     SELECT doc_id, item_id, count(*) / size AS share
     FROM held JOIN wanted USING (shingle)

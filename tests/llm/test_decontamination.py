@@ -15,8 +15,12 @@ ITEM_SCHEMA = "item_id bigint, text string"
 NO_PUNCTUATION = str.maketrans(dict.fromkeys(string.punctuation, " "))
 
 
-def set_of(text):
-    return shingle_set(words_of((text or "").casefold().translate(NO_PUNCTUATION)))
+def set_of(text, width=5):
+    return shingle_set(words_of((text or "").casefold().translate(NO_PUNCTUATION)), width)
+
+
+def runs_of(text):
+    return set().union(*(set_of(text, width) for width in range(1, 6)))
 
 
 @pytest.mark.parametrize("method", [Containment(), Containment(threshold=0.5, index_bytes=30_000)])
@@ -34,7 +38,7 @@ def test_matches_equal_those_of_comparing_every_item_with_every_document(spark,
     wanted = [(item_id, set_of(text)) for item_id, text in items if set_of(text)]
     expected = [
         (doc_id, item_id, len(item & held), len(item))
-        for doc_id, held in enumerate(map(set_of, texts))
+        for doc_id, held in enumerate(map(runs_of, texts))
         for item_id, item in wanted
         if len(item & held) / len(item) >= method.threshold
     ]
@@ -43,6 +47,25 @@ def test_matches_equal_those_of_comparing_every_item_with_every_document(spark,
     assert_rows(found.drop("variant", "containment"), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = ["red", "red fox", "Red fox, runs", "red fox runs far", "red fox runs far off"]
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), ITEM_SCHEMA)
+    held = {
+        f"{prose(0, 200)} RED fox (runs) far off {prose(1, 200)}": [1, 2, 3, 4, 5],
+        f"red fox runs far {prose(2, 70)}": [1, 2, 3, 4],
+        f"{prose(3, 70)} red fox": [1, 2],
+        "runs far off": [],
+        "a red fox runs": [1, 2, 3],
+        "far runs fox red": [1],
+        "tired fox runs far": [],
+    }
+    found = contained_items(corpus(spark, enumerate(held)).coalesce(1), benchmark)
+    assert_rows(
+        found.select("doc_id", "item_id", "containment"),
+        [(doc_id, item_id, 1.0) for doc_id, own in enumerate(held.values()) for item_id in own],
+    )
+
+
 def test_each_row_is_judged_by_its_own_text_and_ties_go_to_the_first_item(spark):
     leak, other, clean = prose(0, 20), prose(1, 20), prose(2, 20)
     benchmark = spark.createDataFrame([(8, leak), (7, leak), (None, other)], ITEM_SCHEMA)

@@ -78,6 +78,15 @@ def test_a_report_matches_its_sql(spark, medium_dir, report, statement):
     assert_matches_sql(report(spark, medium_dir), statement, medium_dir)
 
 
+def test_the_leak_report_matches_its_sql_on_short_items(spark, tmp_path):
+    folder = write_tables(tmp_path, CLEAN[:10])
+    items = [" ".join(text.split()[20 : 20 + doc_id]) for doc_id, text in CLEAN[:7]]
+    pq.write_table(pa.table({"item_id": range(7), "text": items}), f"{folder}/benchmark.parquet")
+    report = reports.benchmark_contamination(spark, folder)
+    assert report.where("doc_id BETWEEN 1 AND 6 AND contaminated").count() == 6
+    assert_matches_sql(report, sql.BENCHMARK_CONTAMINATION_SQL, folder)
+
+
 @pytest.mark.parametrize(
     ("report", "statement"),
     [
