@@ -19,6 +19,7 @@ _TELLING_SHAPES = {
 }
 # Shapes that are personal only after a cue.
 _PLAIN_SHAPES = {
+    "spelled_email": ("~~~~ at ~~~~~~~.~~~", "~~.~~~~~ at ~~~~.~~~~~.~~"),
     "local_phone": ("%#########", "%##-####", "%## ### ###", "0%### ######", "0% ## ## ## ##"),
     "national_id": ("%########", "%## ## ####"),
     "grouped_card": ("#### #### #### ####", "################"),

@@ -71,7 +71,7 @@ DOUBTFUL = (
         "spelled_email",
         r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z][\w-]++){1,8}",
-        gate=r"(?i)[\[( ](?:at[\])]|dot[\]) ])",
+        gate=r"(?i)[\[( ](?:at[\])]|dot[\]) ]|at [\w-]++\.[a-z])",
         cues=("email", "mail", "write to", "contact"),
     ),
     Generator(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.personal_data import calibrate, default_model, fit_personal_data_model
 from tallyhouse.llm.personal_examples import made_up_examples
+from tallyhouse.llm.personal_patterns import DOUBTFUL
 from tallyhouse.llm.spans import listing, of_kinds
 from tests.comparison import assert_maps, plan_of
 from tests.llm.corpora import ODD_TEXTS, corpus
@@ -76,6 +77,28 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
     assert_maps(spark, lambda name: model.redact(name, "#"), cases)
 
 
+def test_the_gate_passes_every_spelling_of_an_address(spark):
+    (generator,) = (generator for generator in DOUBTFUL if generator.kind == "spelled_email")
+    cases = {
+        f"jo{at}my-host{dot}Org": True
+        for at in (" at ", " AT ", "[at]", " (at) ")
+        for dot in (".", " dot ", "(dot)", " [DOT] ")
+    }
+    assert_maps(spark, lambda name: F.col(f"`{name}`").rlike(generator.pattern), cases)
+    assert_maps(spark, lambda name: F.col(f"`{name}`").rlike(generator.gate), cases)
+
+
+def test_a_plain_at_is_an_address_after_a_cue_whatever_the_rest_of_the_text(spark, model):
+    redactions = {
+        "email jane at example.com": "email #",
+        "Write to jo.smith at mail.example.org today": "Write to # today",
+        "Have a look at example.com": "Have a look at example.com",
+    }
+    endings = ("", f"{' and so on' * 20}, then dot the i")
+    cases = {text + end: kept + end for text, kept in redactions.items() for end in endings}
+    assert_maps(spark, lambda name: model.redact(name, "#"), cases)
+
+
 def test_examples_that_were_not_trained_on_are_judged_rightly(spark, model):
     fresh = made_up_examples(spark, 10_000).offset(8_000).withColumn("found", model.spans())
     doubtful = fresh.where(F.size(of_kinds(F.col("found"), PLAIN_RULES)) == 0)
